@@ -1,0 +1,77 @@
+"""Gradient-boosted trees of depth one, for models small enough to be fitted inside a task."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A stump adds `below` to the log odds if its feature is at most `threshold`, and else `above`.
+STUMPS = "array<struct<feature:int,threshold:double,below:double,above:double>>"
+ARROW_STUMPS = pa.list_(
+    pa.struct(
+        {"feature": pa.int32(), "threshold": pa.float64(), "below": pa.float64(), "above": pa.float64()}
+    )
+)
+
+
+@dataclass(frozen=True)
+class StumpSettings:
+    """The settings of a boosted ensemble of stumps.
+
+    Attributes:
+        n_estimators: The greatest number of stumps.
+        learning_rate: The weight of each stump.
+        bins: The number of quantiles of a feature that are tried as thresholds.
+        penalty: The L2 penalty on leaf values.
+        min_gain: Boosting ends when no split lowers the log loss by this much.
+    """
+
+    n_estimators: int = 30
+    learning_rate: float = 0.3
+    bins: int = 16
+    penalty: float = 10.0
+    min_gain: float = 1.0
+
+
+STANDARD_STUMPS = StumpSettings()
+
+
+def fit_stumps(features: np.ndarray, labels: np.ndarray, settings: StumpSettings) -> list[dict]:
+    """Boost stumps on the logistic loss by Newton steps, and return them as `STUMPS`."""
+    levels = np.arange(1, settings.bins + 1) / settings.bins
+    thresholds = np.quantile(features, levels, axis=0, method="lower").T
+    # A threshold at the greatest value splits nothing off, so that stump is a plain intercept.
+    thresholds[thresholds == thresholds[:, -1:]] = np.inf
+    bins = [np.searchsorted(edges, column) for edges, column in zip(thresholds, features.T)]
+
+    def either_side(values: np.ndarray) -> np.ndarray:
+        below = np.cumsum([np.bincount(column, values, settings.bins) for column in bins], axis=1)
+        return np.stack([below, below[:, -1:] - below])
+
+    stumps, log_odds = [], np.zeros(len(labels))
+    for _ in range(settings.n_estimators):
+        probability = 1 / (1 + np.exp(-log_odds))
+        residual = either_side(labels - probability)
+        steps = residual / (either_side(probability * (1 - probability)) + settings.penalty)
+        gain = (residual * steps).sum(axis=0) / 2
+        feature, edge = np.unravel_index(gain.argmax(), gain.shape)
+        if stumps and gain[feature, edge] < settings.min_gain:
+            break
+        below, above = settings.learning_rate * steps[:, feature, edge]
+        log_odds += np.where(bins[feature] <= edge, below, above)
+        threshold = thresholds[feature, edge]
+        stumps.append({"feature": feature, "threshold": threshold, "below": below, "above": above})
+    return stumps
+
+
+def stump_log_odds(stumps: Column, features: Sequence[str]) -> Column:
+    """Apply a column of `STUMPS` to the features of the same row."""
+
+    def add(total: Column, stump: Column) -> Column:
+        value = F.get(F.array(*features), stump["feature"])
+        return total + F.when(value <= stump["threshold"], stump["below"]).otherwise(stump["above"])
+
+    return F.aggregate(stumps, F.lit(0.0), add)

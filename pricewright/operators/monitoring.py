@@ -1,7 +1,6 @@
 """Checks on the direction model's inputs, and the simple rules that it has to beat."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,12 +75,12 @@ def warm_up_error(bars: DataFrame, histories: Sequence[int] = (31, 60, 120)) ->
     )
 
 
-def feature_drift(populations: Mapping[str, DataFrame]) -> DataFrame:
-    """Describe the distribution of each feature in each named population of feature rows."""
-    named = (
-        rows.select(F.lit(name).alias("population"), *FEATURES) for name, rows in populations.items()
+def feature_drift(split_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Describe each feature in the populations train, test and requests, over all symbols."""
+    pooled = split_rows.selectExpr("split AS population", *FEATURES).union(
+        requests.selectExpr("'requests'", *FEATURES)
     )
-    values = reduce(DataFrame.union, named).unpivot("population", FEATURES, "feature", "value")
+    values = pooled.unpivot("population", FEATURES, "feature", "value")
     return value_ranges(values, ["population", "feature"], "value")
 
 

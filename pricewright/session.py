@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricewright.sources.paths import SharedPath
 
@@ -88,6 +91,12 @@ class Scratch:
         return self.keep(rows.observe(observation, *aggregates)), observation.get
 
 
+def local_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
+    """Make a DataFrame of a few records, such as a job's report, without starting any task."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def side_by_side[T](
     spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

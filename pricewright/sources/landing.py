@@ -16,6 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from pricewright.session import Scratch
+
 # A bulletin lies directly in the landing folder and has this ending, in lower case.
 IS_BULLETIN = "endswith(file_name, '.xls') AND NOT contains(file_name, '/')"
 
@@ -49,6 +51,12 @@ class Folder:
 
         return spark.range(1, numPartitions=1).mapInArrow(list_once, LISTING)
 
+    def read_bulletins(self, spark: SparkSession) -> DataFrame:
+        """Return the `LISTING` of all the bulletins in the folder, with their ``content``."""
+        listed = self.list_files(spark).where(IS_BULLETIN)
+        listed, found = Scratch(spark).keep_and_measure(listed, files="count(*)")
+        return self.read(spread(listed, found["files"]))
+
     def read(self, files: DataFrame) -> DataFrame:
         """Add the ``content`` of each row's ``file_name``; null if the file is gone."""
 

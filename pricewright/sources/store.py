@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.schemas import column_names
+from pricewright.session import Scratch
 from pricewright.sources.paths import SharedPath
 
 
@@ -132,6 +133,12 @@ class Table:
         partitions = rows.selectExpr(self.spec.partitioning.expression).distinct()
         return sorted(row[0] for row in partitions.collect())
 
+    def stage(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int]]:
+        """Compute rows once, into ``scratch``; return them and the partitions they belong in."""
+        partitions = f"sort_array(collect_set({self.spec.partitioning.expression}))"
+        rows, found = scratch.keep_and_measure(rows, partitions=partitions)
+        return rows, list(found["partitions"])
+
     def greatest(self, column: str, default: int = 0) -> int:
         """Return the greatest value of an integer column, or ``default`` if there is none."""
         if self._pending.exists():
@@ -154,6 +161,10 @@ class Table:
         self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         return written.get["rows"]
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in. Not atomic: the caller must be repeatable."""
+        self._arranged(rows).write.insertInto(self.name, overwrite=True)
+
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of each partition that they fall in, all or nothing."""
         self._arranged(rows).write.parquet(self._journal, mode="overwrite")
@@ -162,14 +173,21 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows with distinct keys in place of the stored rows with those keys."""
-        if partitions := self.partitions_of(rows):
-            others = self.read(partitions).join(rows, list(key), "left_anti")
-            self.rewrite(others.unionByName(rows.select(*self.spec.columns)))
-
-    def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append those of the rows, whose keys are distinct, that are not stored yet."""
-        if partitions := self.partitions_of(rows):
-            self.append(rows.join(self.read(partitions), list(key), "left_anti"))
+        with Scratch(self._spark) as scratch:
+            rows, partitions = self.stage(rows.select(*self.spec.columns), scratch)
+            if partitions:
+                others = self.read(partitions).join(rows, list(key), "left_anti")
+                self.rewrite(others.unionByName(rows))
+
+    def insert_absent(
+        self, rows: DataFrame, key: Sequence[str], partitions: Sequence[int] | None = None
+    ) -> None:
+        """Append those of some rows with distinct keys that are not stored yet.
+
+        Naming the ``partitions`` that the rows belong in spares looking through the others.
+        """
+        stored = self.read(partitions)
+        self.append(rows.join(stored, list(key), "left_anti") if stored.inputFiles() else rows)
 
     def publish_pending(self) -> None:
         """Copy a pending journal into the table."""
