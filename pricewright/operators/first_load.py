@@ -35,7 +35,8 @@ def row_outcomes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     holders = claims.groupBy(*WHOLESALE_KEY).agg(
         F.expr("min((is_new, arrival, source_file, price)) AS holder")
     )
-    skipped = """CASE WHEN NOT holder.is_new THEN 'already_stored'
+    skipped = """CASE WHEN holder IS NULL THEN NULL
+                      WHEN NOT holder.is_new THEN 'already_stored'
                       WHEN (holder.arrival, holder.source_file) < (arrival, source_file)
                       THEN 'earlier_file' END"""
     return (
