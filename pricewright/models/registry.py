@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.models.trend import TrendModel, load_trend_model
 from pricewright.operators.runs import CANDIDATE, CANDIDATE_TAG
 from pricewright.schemas import INPUTS
 from pricewright.session import local_table
@@ -47,7 +48,7 @@ class Candidate:
 
     run_id: str
     run_name: str
-    model: PipelineModel
+    model: TrendModel
 
 
 class Registry:
@@ -60,7 +61,7 @@ class Registry:
     def runs(self) -> DataFrame:
         return self.store.read(RUNS)
 
-    def save_model(self, model: PipelineModel) -> str:
+    def save_model(self, model: TrendModel | PipelineModel) -> str:
         """Save a model under a new path, from which any session can load it."""
         path = self.store.path(f"models/{uuid.uuid4().hex}")
         model.save(path)
@@ -94,4 +95,5 @@ class Registry:
             raise NoCandidateError(f"No run of the experiment {experiment} is tagged {CANDIDATE}.")
         if newest.model_path is None:
             raise NoCandidateError(f"The newest candidate, run {newest.run_id}, has no saved model.")
-        return Candidate(newest.run_id, newest.run_name, PipelineModel.load(newest.model_path))
+        model = load_trend_model(self.store.spark, newest.model_path)
+        return Candidate(newest.run_id, newest.run_name, model)

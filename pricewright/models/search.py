@@ -2,24 +2,20 @@
 
 import math
 import random
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pricewright.models.trend import (
-    DEFAULT_SEED,
-    TreeSettings,
-    first_trees,
-    fit_trend_model,
-    predict,
-    score,
-)
+from pricewright.models.cells import MAX_CELLS, count_cells
+from pricewright.models.forest import TreeSettings
+from pricewright.models.trend import DEFAULT_SEED, fit_with_mllib, predict, score
+from pricewright.operators.features import FEATURES
+from pricewright.operators.splits import IS_TEST, IS_TRAIN
 from pricewright.session import side_by_side
 
-# Each running fit keeps its own binned copy of the training rows.
+# Each running MLlib fit keeps its own binned copy of the training rows.
 FITS_AT_ONCE = 5
 
 # `propose` counts this share of the trials as good, weighs this many candidates for each
@@ -74,20 +70,10 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: (trial.accuracy, -trial.number))
 
 
-def draw(
-    space: SearchSpace, count: int, seed: int = DEFAULT_SEED, sizes_per_fit: int = 3
-) -> list[TreeSettings]:
-    """Draw settings at random, in groups that differ only in their number of trees.
-
-    `run_trials` needs one fit per group. With ``sizes_per_fit=1`` all draws are independent.
-    """
-    rng, drawn = random.Random(seed), []
-    sizes = range(space.n_estimators[0], space.n_estimators[1] + 1)
-    while len(drawn) < count:
-        shared = space.random_settings(rng)
-        group = sorted(rng.sample(sizes, min(sizes_per_fit, len(sizes), count - len(drawn))))
-        drawn += [replace(shared, n_estimators=size) for size in group]
-    return drawn
+def draw(space: SearchSpace, count: int, seed: int = DEFAULT_SEED) -> list[TreeSettings]:
+    """Draw settings at random. One seed always gives the same ones."""
+    rng = random.Random(seed)
+    return [space.random_settings(rng) for _ in range(count)]
 
 
 def propose(space: SearchSpace, trials: Sequence[Trial], rng: random.Random) -> TreeSettings:
@@ -116,49 +102,59 @@ def propose(space: SearchSpace, trials: Sequence[Trial], rng: random.Random) ->
     )
 
 
-def run_trials(
-    train: DataFrame,
-    test: DataFrame,
-    planned: Mapping[int, TreeSettings],
-    seed: int = DEFAULT_SEED,
-    on_scored: Callable[[list[Trial]], None] = lambda trials: None,
-) -> list[Trial]:
-    """Fit the numbered settings on ``train`` and score them on ``test``, several at a time.
+class Holdout:
+    """Rows with a ``split``, prepared once so that many settings can be tried on them.
 
-    Boosting adds trees one by one, so a smaller ensemble is the start of a larger one. Trials that
-    differ only in their number of trees therefore share a fit. ``on_scored`` gets the trials of
-    each fit as soon as they are known, possibly from several threads.
+    If the rows fall into few enough cells, all trials together are one Spark job that does not
+    read the rows again. Otherwise each trial is an MLlib fit.
     """
-    groups = defaultdict(dict)
-    for number, settings in planned.items():
-        groups[replace(settings, n_estimators=0)][number] = settings
-
-    def run_group(group: Mapping[int, TreeSettings]) -> list[Trial]:
-        largest = max(group.values(), key=lambda settings: settings.n_estimators)
-        model = fit_trend_model(train, largest, seed=seed)
-        scored = []
-        for number, settings in group.items():
-            predictions = predict(first_trees(model, settings.n_estimators), test)
-            scored.append(Trial(number, settings, score(predictions).accuracy))
-        on_scored(scored)
-        return scored
 
-    steps = [partial(run_group, group) for group in groups.values()]
-    results = side_by_side(train.sparkSession, steps, FITS_AT_ONCE)
-    return sorted((trial for scored in results for trial in scored), key=lambda trial: trial.number)
+    def __init__(
+        self, split_rows: DataFrame, seed: int = DEFAULT_SEED, max_cells: int = MAX_CELLS
+    ) -> None:
+        self._train, self._test = split_rows.where(IS_TRAIN), split_rows.where(IS_TEST)
+        self._seed = seed
+        self._train_cells = count_cells(self._train, FEATURES, max_cells=max_cells)
+        self._test_cells = None
+        if self._train_cells:
+            self._test_cells = count_cells(self._test, FEATURES, self._train_cells.edges, max_cells)
+
+    def run_trials(
+        self,
+        planned: Mapping[int, TreeSettings],
+        on_scored: Callable[[list[Trial]], None] = lambda trials: None,
+    ) -> list[Trial]:
+        """Fit the numbered settings on the training rows and score them on the test rows.
+
+        ``on_scored`` gets trials as soon as they are known, possibly from several threads.
+        """
+        if self._test_cells:
+            scores = self._train_cells.accuracies([*planned.values()], self._test_cells, self._seed)
+            trials = [Trial(*plan, share) for plan, share in zip(planned.items(), scores, strict=True)]
+            on_scored(trials)
+            return trials
+
+        def run(number: int, settings: TreeSettings) -> Trial:
+            model = fit_with_mllib(self._train, settings, seed=self._seed)
+            trial = Trial(number, settings, score(predict(model, self._test)).accuracy)
+            on_scored([trial])
+            return trial
+
+        steps = [partial(run, *plan) for plan in planned.items()]
+        return side_by_side(self._train.sparkSession, steps, FITS_AT_ONCE)
 
 
 def adaptive_search(
-    train: DataFrame,
-    test: DataFrame,
+    holdout: Holdout,
     space: SearchSpace = FULL_SPACE,
     waves: int = 3,
-    trials_per_wave: int = FITS_AT_ONCE,
+    trials_per_wave: int = 5,
     seed: int = DEFAULT_SEED,
-) -> list[Trial]:
-    """Run trials in waves, each chosen from the accuracy of all the trials before it."""
-    rng, trials = random.Random(seed), []
+) -> list[list[Trial]]:
+    """Run waves of trials, each chosen from the accuracy of all the trials before it."""
+    rng, done = random.Random(seed), []
     for _ in range(waves):
-        numbers = range(len(trials), len(trials) + trials_per_wave)
-        trials += run_trials(train, test, {n: propose(space, trials, rng) for n in numbers}, seed)
-    return trials
+        earlier = [trial for wave in done for trial in wave]
+        numbers = range(len(earlier), len(earlier) + trials_per_wave)
+        done.append(holdout.run_trials({n: propose(space, earlier, rng) for n in numbers}))
+    return done

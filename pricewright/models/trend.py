@@ -1,20 +1,34 @@
-"""The direction model: gradient-boosted trees that predict whether the next value is higher."""
+"""The direction model: gradient-boosted trees that predict whether the next value is higher.
+
+A model holds the names of its features, so column order never matters when it is applied.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import all_finite
+from pricewright.models import forest
+from pricewright.models.cells import count_cells
+from pricewright.models.forest import TreeSettings
 from pricewright.operators.features import FEATURES
-from pricewright.session import shared_folder
+from pricewright.session import local_table, shared_folder
+from pricewright.sources.paths import SharedPath
 
 DEFAULT_SEED = 42
+QUICK_SETTINGS = TreeSettings()
+
+# MLlib reads all rows once per level of every tree. An ensemble that would take more passes than
+# this is fitted from counted cells instead, if there are few enough.
+MAX_PASSES = 50
 
 # What a prediction of 1 and of 0 is called in an answer.
 TREND_UP, TREND_DOWN = "Trend Up", "Trend Down"
@@ -25,25 +39,50 @@ class NoTrainingRowsError(ValueError):
 
 
 @dataclass(frozen=True)
-class TreeSettings:
-    """The settings of a boosted ensemble. The defaults give a small model that is quick to fit.
-
-    Attributes:
-        n_estimators: The number of trees.
-        max_depth: The depth of each tree. Every level of every tree is one pass over the rows.
-        learning_rate: The weight of each tree.
-        subsample: The share of the rows that each tree sees.
-        colsample_bytree: The share of the features on offer. MLlib draws them anew for each node.
-    """
+class MLlibTrees:
+    """A model fitted by MLlib, saved as a standard pipeline."""
 
-    n_estimators: int = 10
-    max_depth: int = 3
-    learning_rate: float = 0.1
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
+    pipeline: PipelineModel
 
+    @property
+    def features(self) -> list[str]:
+        return self.pipeline.stages[0].getInputCols()
 
-QUICK_SETTINGS = TreeSettings()
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        chances = vector_to_array(F.col("_probability"))
+        return self.pipeline.transform(rows).withColumn("up_probability", chances[1])
+
+    def save(self, path: str) -> None:
+        self.pipeline.save(path)
+
+
+@dataclass(frozen=True)
+class CellTrees:
+    """A model fitted from counted cells, saved as one Parquet row."""
+
+    spark: SparkSession
+    features: list[str]
+    trees: list[forest.Tree]
+
+    SCHEMA = f"features array<string>, trees array<{forest.TREE}>"
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        trees = self.spark.sparkContext.broadcast(self.trees)
+
+        @F.arrow_udf("double")
+        def up_probability(*features: pa.Array) -> pa.Array:
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in features])
+            return pa.array(forest.probability(forest.apply_trees(trees.value, values)))
+
+        values = (F.col(name).cast("double") for name in self.features)
+        return rows.withColumn("up_probability", up_probability(*values))
+
+    def save(self, path: str) -> None:
+        record = {"features": self.features, "trees": self.trees}
+        local_table(self.spark, [record], self.SCHEMA).write.parquet(f"{path}/trees")
+
+
+TrendModel = MLlibTrees | CellTrees
 
 
 def fit_trend_model(
@@ -51,18 +90,27 @@ def fit_trend_model(
     settings: TreeSettings = QUICK_SETTINGS,
     features: Sequence[str] = FEATURES,
     seed: int = DEFAULT_SEED,
-) -> PipelineModel:
-    """Fit boosted trees with logistic loss to ``target``, across the cluster.
+) -> TrendModel:
+    """Fit boosted trees with logistic loss to ``target``, on all the rows."""
+    if settings.n_estimators * settings.max_depth > MAX_PASSES:
+        if cells := count_cells(rows, features):
+            return CellTrees(rows.sparkSession, list(features), cells.fit(settings, seed))
+    return fit_with_mllib(rows, settings, features, seed)
 
-    The model holds the names of its features, so column order never matters when it is applied.
-    """
+
+def fit_with_mllib(
+    rows: DataFrame,
+    settings: TreeSettings,
+    features: Sequence[str] = FEATURES,
+    seed: int = DEFAULT_SEED,
+) -> MLlibTrees:
     if rows.isEmpty():
         raise NoTrainingRowsError("No series is long enough to give a row to train on.")
     # MLlib cuts the lineage of a long fit only once the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_inputs", handleInvalid="keep")
     trees = GBTClassifier(
-        featuresCol="_features",
+        featuresCol="_inputs",
         labelCol="target",
         predictionCol="",
         maxIter=settings.n_estimators,
@@ -73,33 +121,26 @@ def fit_trend_model(
         seed=seed,
     )
     trees.setProbabilityCol("_probability").setRawPredictionCol("")
-    return PipelineModel([assembler, trees.fit(assembler.transform(rows))])
-
-
-def first_trees(model: PipelineModel, count: int) -> PipelineModel:
-    """Return the model that the same fit would have given had it stopped after ``count`` trees."""
-    assembler, trees = model.stages
-    if count == trees.getNumTrees:
-        return model
-    # MLlib's constructor from trees and weights is public, but has no Python wrapper.
-    jvm, whole = SparkSession.active()._jvm, trees._java_obj
-    kept = whole.trees()[:count], whole.treeWeights()[:count]
-    shorter = GBTClassificationModel(
-        jvm.org.apache.spark.ml.classification.GBTClassificationModel(trees.uid, *kept)
-    )
-    shorter.setFeaturesCol("_features").setPredictionCol("")
-    return PipelineModel([assembler, shorter.setProbabilityCol("_probability").setRawPredictionCol("")])
+    return MLlibTrees(PipelineModel([assembler, trees.fit(assembler.transform(rows))]))
+
+
+def load_trend_model(spark: SparkSession, path: str) -> TrendModel:
+    """Load a saved model of either kind."""
+    if not SharedPath(spark, f"{path}/trees").exists():
+        return MLlibTrees(PipelineModel.load(path))
+    saved = spark.read.schema(CellTrees.SCHEMA).parquet(f"{path}/trees").toArrow()
+    trees = forest.trees_from_arrow(saved["trees"][0].values)
+    return CellTrees(spark, saved["features"][0].as_py(), trees)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: TrendModel, rows: DataFrame) -> DataFrame:
     """Add ``up_probability``, ``prediction`` and ``prediction_meaning``.
 
     They are null for a row that lacks one of the model's features.
     """
-    complete = all_finite(*model.stages[0].getInputCols())
     return (
-        model.transform(rows)
-        .withColumn("up_probability", F.when(complete, vector_to_array(F.col("_probability"))[1]))
+        model.with_probability(rows)
+        .withColumn("up_probability", F.when(all_finite(*model.features), F.col("up_probability")))
         .selectExpr(
             *rows.columns,
             "up_probability",

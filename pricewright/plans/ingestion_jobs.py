@@ -1,11 +1,11 @@
 """The three ingestion jobs that a scheduler starts by name."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +19,7 @@ from pricewright.sources.inputs import read_input
 from pricewright.sources.klines import HISTORY_START
 from pricewright.sources.landing import Folder
 from pricewright.sources.paths import SharedPath
-from pricewright.sources.sheets import SheetDecoder, decode_text_export
+from pricewright.sources.sheets import SheetDecoder, decode_workbook
 from pricewright.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ class JobSettings:
     start: datetime = HISTORY_START
     symbols: Sequence[str] | None = None
     mode: Mode = Mode.NEW
-    decoder: SheetDecoder = decode_text_export
+    decoder: SheetDecoder = decode_workbook
     retry_delay: timedelta = timedelta(minutes=60)
 
 
@@ -115,7 +115,7 @@ def _run_job(spark: SparkSession, name: str, settings: JobSettings) -> JobReport
     job, before = JOBS[name], None
     for attempt in range(job.retries + 1):
         if attempt:
-            time.sleep(settings.retry_delay.total_seconds())
+            sleep(settings.retry_delay.total_seconds())
         try:
             if before is None:
                 before = job.count_rows(spark, settings)

@@ -1,7 +1,7 @@
 """One direction model per symbol, each fitted on that symbol's rows alone.
 
 Most symbols are small and there are many of them, so each is fitted inside a task and all of them
-in one Spark job. A symbol with too many rows for that is fitted across the cluster by MLlib.
+in one Spark job. A symbol with too many rows for that is fitted across the cluster.
 """
 
 import uuid
@@ -11,41 +11,39 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pricewright.models import forest
+from pricewright.models.forest import TreeSettings
 from pricewright.models.registry import Registry
 from pricewright.models.search import FITS_AT_ONCE
-from pricewright.models.stumps import (
-    ARROW_STUMPS,
-    STANDARD_STUMPS,
-    STUMPS,
-    StumpSettings,
-    fit_stumps,
-    stump_log_odds,
-)
-from pricewright.models.trend import TreeSettings, fit_trend_model, predict
+from pricewright.models.trend import DEFAULT_SEED, fit_trend_model, load_trend_model, predict
+from pricewright.operators.bars import BAR_SERIES
 from pricewright.operators.features import FEATURES
 from pricewright.operators.keyed import look_up
 from pricewright.operators.runs import SYMBOL_EXPERIMENT_PREFIX
+from pricewright.operators.series import BLOCK
 from pricewright.operators.splits import IS_TEST, IS_TRAIN
 from pricewright.session import local_table, materialize, side_by_side
 from pricewright.sources.store import Store, TableSpec
 
+# One symbol gives few rows to learn from, so its trees are shallow.
+SYMBOL_SETTINGS = TreeSettings(n_estimators=20, max_depth=1, learning_rate=0.1)
+
 # The most training rows of one symbol that a task is given: about 20 MB.
 MAX_TASK_ROWS = 250_000
 
-# A model is stored either as its `stumps` or as the `model_path` of a saved MLlib model.
-SYMBOL_MODELS = TableSpec(
-    "symbol_models", f"symbol string, train_rows bigint, stumps {STUMPS}, model_path string"
-)
+_IN_TASK_MODEL = f"symbol string, train_rows bigint, trees array<{forest.TREE}>"
+
+# A model is stored either as its `trees` or as the `model_path` where it was saved.
+SYMBOL_MODELS = TableSpec("symbol_models", f"{_IN_TASK_MODEL}, model_path string")
 
 
 def backtest_symbol_models(
     registry: Registry,
     split_rows: DataFrame,
-    settings: StumpSettings = STANDARD_STUMPS,
+    settings: TreeSettings = SYMBOL_SETTINGS,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Fit and save each symbol's model, record its run, and return its test predictions."""
@@ -74,43 +72,67 @@ def backtest_symbol_models(
 def fit_symbol_models(
     registry: Registry,
     rows: DataFrame,
-    settings: StumpSettings = STANDARD_STUMPS,
+    settings: TreeSettings = SYMBOL_SETTINGS,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> None:
     """Fit a model for each symbol among the rows, and store it in place of any earlier one."""
     spark, sizes = rows.sparkSession, rows.groupBy("symbol").agg(F.count("*").alias("train_rows"))
     large = sizes.where(F.col("train_rows") > max_task_rows)
 
-    def fit_in_task(group: pa.Table) -> pa.Table:
-        group = group.sort_by("open_time")
-        features = np.column_stack([group[name].to_numpy() for name in FEATURES])
-        stumps = pa.array([fit_stumps(features, group["target"].to_numpy(), settings)], ARROW_STUMPS)
-        return pa.table({"symbol": group["symbol"][:1], "train_rows": [len(group)], "stumps": stumps})
-
     def fit_on_cluster(size: Row) -> dict:
-        trees = TreeSettings(settings.n_estimators, 1, settings.learning_rate)
-        model = fit_trend_model(rows.where(F.col("symbol") == size.symbol), trees)
+        model = fit_trend_model(rows.where(F.col("symbol") == size.symbol), settings)
         return {**size.asDict(), "model_path": registry.save_model(model)}
 
     small_models = (
         look_up(rows, large.select("symbol"), ["symbol"], "left_anti")
         .groupBy("symbol")
-        .applyInArrow(fit_in_task, f"symbol string, train_rows bigint, stumps {STUMPS}")
+        .applyInArrow(lambda group: _fit_in_task(group, settings), _IN_TASK_MODEL)
     )
     steps = [partial(fit_on_cluster, size) for size in large.collect()]
-    large_models = local_table(spark, side_by_side(spark, steps, FITS_AT_ONCE), SYMBOL_MODELS.schema)
-    models = large_models.unionByName(small_models, allowMissingColumns=True)
+    models = local_table(spark, side_by_side(spark, steps, FITS_AT_ONCE), SYMBOL_MODELS.schema)
+    models = models.unionByName(small_models, allowMissingColumns=True)
     registry.store.table(SYMBOL_MODELS).upsert(models, ["symbol"])
 
 
 def predict_by_symbol(store: Store, rows: DataFrame) -> DataFrame:
-    """Add ``prediction`` and ``train_rows`` from each symbol's stored model, if it has one."""
-    models = store.read(SYMBOL_MODELS)
-    rises = (stump_log_odds(F.col("stumps"), FEATURES) > 0).cast("int").alias("prediction")
-    stumps = models.where("stumps IS NOT NULL")
-    parts = [rows.join(stumps, "symbol").select(*rows.columns, "train_rows", rises)]
+    """Add ``train_rows`` and ``prediction`` to the rows of the symbols that have a model."""
+    models, key = store.read(SYMBOL_MODELS), BAR_SERIES.block_key
+    # A model is sent once to each block of its symbol's rows, not once to each row.
+    blocked = rows.withColumn(BLOCK, F.expr(BAR_SERIES.block))
+    blocks = rows.selectExpr("symbol", f"{BAR_SERIES.block} AS {BLOCK}").distinct()
+    per_block = models.where("trees IS NOT NULL").join(blocks, "symbol")
+    schema = rows.selectExpr("*", "bigint(NULL) AS train_rows", "int(NULL) AS prediction").schema
+    parts = [blocked.groupBy(*key).cogroup(per_block.groupBy(*key)).applyInArrow(_apply, schema)]
     for large in models.where("model_path IS NOT NULL").collect():
-        own_rows = rows.where(F.col("symbol") == large.symbol)
-        predicted = predict(PipelineModel.load(large.model_path), own_rows)
+        model = load_trend_model(store.spark, large.model_path)
+        predicted = predict(model, rows.where(F.col("symbol") == large.symbol))
         parts.append(predicted.select(*rows.columns, F.lit(large.train_rows), "prediction"))
     return reduce(DataFrame.union, parts)
+
+
+def _fit_in_task(rows: pa.Table, settings: TreeSettings) -> pa.Table:
+    rows = rows.sort_by("open_time")
+    values, ups = _feature_values(rows), rows["target"].to_numpy()
+    edges = np.quantile(values, np.linspace(0, 1, forest.BINS + 1)[1:], axis=1, method="lower").T
+    edges[:, -1] = np.inf
+    bins = np.stack([np.searchsorted(*feature) for feature in zip(edges, values, strict=True)])
+    trees = forest.boost(edges, bins, np.stack([1 - ups, ups]), settings, DEFAULT_SEED)
+    stored = pa.array([trees], pa.list_(forest.ARROW_TREE))
+    return pa.table({"symbol": rows["symbol"][:1], "train_rows": [len(rows)], "trees": stored})
+
+
+def _apply(rows: pa.Table, model: pa.Table) -> pa.Table:
+    if len(model):
+        trees = forest.trees_from_arrow(model["trees"][0].values)
+    else:
+        rows, trees = rows[:0], []
+    rises = forest.apply_trees(trees, _feature_values(rows)) > 0
+    return (
+        rows.drop_columns(BLOCK)
+        .append_column("train_rows", model["train_rows"].take(np.zeros(len(rows), dtype=int)))
+        .append_column("prediction", pa.array(rises.astype(np.int32)))
+    )
+
+
+def _feature_values(rows: pa.Table) -> np.ndarray:
+    return np.stack([rows[name].to_numpy() for name in FEATURES])

@@ -9,17 +9,18 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.models import search
+from pricewright.models.forest import TreeSettings
 from pricewright.models.registry import Registry, Run
 from pricewright.models.trend import (
     DEFAULT_SEED,
     QUICK_SETTINGS,
-    TreeSettings,
+    TrendModel,
     fit_trend_model,
+    load_trend_model,
     predict,
     score,
 )
@@ -47,7 +48,9 @@ class Study:
     trials: int = 15
     space: search.SearchSpace = search.FULL_SPACE
     seed: int = DEFAULT_SEED
-    sizes_per_fit: int = 3
+
+
+FULL_STUDY = Study()
 
 
 def split_features(bars: DataFrame, test_share: float = 0.2) -> DataFrame:
@@ -61,7 +64,7 @@ def train_candidate(
     settings: TreeSettings = QUICK_SETTINGS,
     run: Run | None = None,
     seed: int = DEFAULT_SEED,
-) -> PipelineModel:
+) -> TrendModel:
     """Fit a model on all the given rows, save it, and only then record it as the candidate.
 
     Its ``final_accuracy`` is measured on those same rows, so it flatters the model.
@@ -138,7 +141,7 @@ def backtest(
     """
     run, rows = Run(experiment, "backtest", asdict(settings)), materialize(split_rows)
     path = registry.save_model(fit_trend_model(rows.where(IS_TRAIN), settings, features))
-    predictions = predict(PipelineModel.load(path), rows.where(IS_TEST))
+    predictions = predict(load_trend_model(rows.sparkSession, path), rows.where(IS_TEST))
     metrics = {"accuracy": score(predictions).accuracy}
     registry.record([replace(run, metrics=metrics, model_path=path)])
     return predictions
@@ -196,11 +199,11 @@ def _tune(
         )
 
     done, open_trials = [], {}
-    planned = search.draw(study.space, study.trials, study.seed, study.sizes_per_fit)
-    for number, settings in enumerate(planned):
+    for number, settings in enumerate(search.draw(study.space, study.trials, study.seed)):
         if f"trial_{number}" in recorded:
             done.append(search.Trial(number, settings, recorded[f"trial_{number}"]))
         else:
             open_trials[number] = settings
-    train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
-    return done + search.run_trials(train, test, open_trials, study.seed, record)
+    if open_trials:
+        done += search.Holdout(rows, study.seed).run_trials(open_trials, record)
+    return done

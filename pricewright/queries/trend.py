@@ -13,7 +13,7 @@ from pricewright.operators.splits import IS_TEST, IS_TRAIN, chronological_split
 from pricewright.plans import trend_scoring, trend_training
 from pricewright.plans.bar_refresh import refresh_bars
 from pricewright.plans.symbol_models import backtest_symbol_models
-from pricewright.plans.trend_training import TREND_EXPERIMENT, Study, split_features
+from pricewright.plans.trend_training import FULL_STUDY, TREND_EXPERIMENT, Study, split_features
 from pricewright.queries.snapshot import load_bars, new_store, registry_with_candidate
 from pricewright.schemas import BAR_KEY, CITY_PRICE_KEY
 from pricewright.session import Scratch, local_table, new_workspace
@@ -22,11 +22,8 @@ from pricewright.sources.inputs import load
 
 ANSWER = ("prediction", "prediction_meaning")
 
-SHORT_STUDY = Study(space=search.SearchSpace((100, 120), (3, 4)), sizes_per_fit=5)
-SMALL_MODELS = search.SearchSpace(n_estimators=(5, 15), max_depth=(2, 4))
 
-
-def train_trend_model(spark: SparkSession, data_dir: str, study: Study = SHORT_STUDY) -> DataFrame:
+def train_trend_model(spark: SparkSession, data_dir: str, study: Study = FULL_STUDY) -> DataFrame:
     """Tune from a CSV folder of the bars, refit and tag the best settings; return the runs."""
     folder = new_workspace(spark)
     write_bars_csv(load_bars(spark, data_dir), folder)
@@ -35,22 +32,23 @@ def train_trend_model(spark: SparkSession, data_dir: str, study: Study = SHORT_S
 
 
 def adaptive_trend_search(
-    spark: SparkSession, data_dir: str, space: search.SearchSpace = SMALL_MODELS
+    spark: SparkSession, data_dir: str, space: search.SearchSpace = search.FULL_SPACE
 ) -> DataFrame:
     """Tune in waves that each learn from the trials before; return all trials and the best."""
     with Scratch(spark) as scratch:
-        rows = scratch.keep(split_features(load_bars(spark, data_dir)))
-        trials = search.adaptive_search(rows.where(IS_TRAIN), rows.where(IS_TEST), space)
-    best = search.best_trial(trials)
+        holdout = search.Holdout(scratch.keep(split_features(load_bars(spark, data_dir))))
+        waves = search.adaptive_search(holdout, space)
+    best = search.best_trial([trial for wave in waves for trial in wave])
     report = [
         {
             "trial": trial.number,
-            "wave": trial.number // search.FITS_AT_ONCE,
+            "wave": number,
             **asdict(trial.settings),
             "accuracy": trial.accuracy,
             "is_best": trial is best,
         }
-        for trial in trials
+        for number, wave in enumerate(waves)
+        for trial in wave
     ]
     schema = (
         "trial int, wave int, n_estimators int, max_depth int, learning_rate double, "

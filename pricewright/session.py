@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every Column costs more than running a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the default cache of 100 holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

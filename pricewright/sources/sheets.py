@@ -2,9 +2,12 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.sources import xls
+
 # Turns a binary column into ``array<array<string>>``, line by line; null if it is undecodable.
 SheetDecoder = Callable[[Column], Column]
 
@@ -21,6 +24,18 @@ def decode_text_export(content: Column) -> Column:
     return F.when((F.length(content) > 0) & F.is_valid_utf8(text), grid)
 
 
+def decode_workbook(content: Column) -> Column:
+    """Decode the first sheet of a binary ``.xls`` workbook, or else a text export of one."""
+
+    @F.arrow_udf("array<array<string>>")
+    def first_sheets(workbooks: pa.Array) -> pa.Array:
+        grids = (xls.read_first_sheet(workbook.as_py()) for workbook in workbooks)
+        return pa.array(grids, pa.list_(pa.list_(pa.string())))
+
+    is_workbook = F.substring(content, 1, len(xls.SIGNATURE)) == F.lit(xls.SIGNATURE)
+    return F.coalesce(first_sheets(F.when(is_workbook, content)), decode_text_export(content))
+
+
 def decode_sheets(files: DataFrame, decoder: SheetDecoder = decode_text_export) -> DataFrame:
     """Turn ``file_name`` and ``content`` into ``source_file`` and ``grid``; blanks become null.
 

@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ class Store:
 
     def _registered_root(self) -> str:
         location = self.spark.catalog.getDatabase(self.schema).locationUri
-        return SharedPath(self.spark, location).qualified()
+        return SharedPath(self.spark, unquote(location)).qualified()
 
 
 class Table:

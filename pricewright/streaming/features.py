@@ -12,7 +12,6 @@ cluster, which per-key stream state would not allow.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewright.functions.dates import further_apart
 from pricewright.functions.smoothing import STANDARD_PERIODS
 from pricewright.models.registry import Registry
-from pricewright.models.trend import predict
+from pricewright.models.trend import TrendModel, predict
 from pricewright.operators.bars import current_bars
 from pricewright.operators.features import FEATURE_ROW, continue_series, is_feature_row, last_bars
 from pricewright.plans.feature_table import INDICATOR_SCHEMA
@@ -42,14 +41,14 @@ class FeatureStream:
     Attributes:
         store: Where the tables and the checkpoint lie.
         name: The name of the table of settled rows, and the start of the state table's.
-        lateness: A row received longer than this after its bar opened is ignored.
         experiment: If given, each row is scored by this experiment's newest candidate.
+        lateness: A row received longer than this after its bar opened is ignored.
     """
 
     store: Store
     name: str = "streamed_features"
-    lateness: timedelta = ALLOWED_LATENESS
     experiment: str | None = None
+    lateness: timedelta = ALLOWED_LATENESS
 
     @property
     def _settled(self) -> TableSpec:
@@ -80,7 +79,7 @@ class FeatureStream:
         return earlier.select(*_OUTPUT).union(recent.where(is_feature_row()).select(*_OUTPUT))
 
     def apply_batch(
-        self, versions: DataFrame, batch_id: int, model: PipelineModel | None = None
+        self, versions: DataFrame, batch_id: int, model: TrendModel | None = None
     ) -> None:
         """Advance the state by one batch. Doing so again overwrites what the first time wrote."""
         state, settled = self.store.table(self._state), self.store.table(self._settled)

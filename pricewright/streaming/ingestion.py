@@ -1,5 +1,7 @@
 """The ingestion jobs as streams. Each batch runs the batch job, which is safe to repeat."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,12 @@ from pricewright.plans.bar_refresh import merge_pages
 from pricewright.plans.bulletin_load import BulletinLoad, Mode, pending_files
 from pricewright.plans.price_sync import sync_prices
 from pricewright.plans.tables import FILE_LEDGER
-from pricewright.schemas import INPUTS
+from pricewright.schemas import INPUTS, column_names
 from pricewright.sources.paths import SharedPath
 from pricewright.sources.store import Store
 from pricewright.streaming.feeds import Feed, start_stream
 
-# A notice that a file has landed, as object stores send them or `announce_arrivals` writes them.
+# A notice that a file has landed, as object stores send them or `watch_landing` writes them.
 ARRIVALS = "file_name string, modified_at timestamp"
 
 
@@ -51,10 +53,24 @@ def stream_arrivals(job: BulletinLoad, feed: Feed) -> StreamingQuery:
     return start_stream(job.store, "bulletins", feed, ARRIVALS, load)
 
 
-def announce_arrivals(job: BulletinLoad, feed: Feed) -> None:
-    """Add a notice to the feed for every landed bulletin that the ledger lacks."""
-    landed = job.landing.list_files(job.store.spark)
-    feed.deliver(pending_files(landed, job.store.read(FILE_LEDGER)).select("file_name", "modified_at"))
+def watch_landing(job: BulletinLoad, feed: Feed) -> None:
+    """Run `stream_arrivals` for a landing folder that sends no notices, by listing it.
+
+    Returns once the landed files are loaded or, if the feed polls, when the stream is stopped.
+    """
+
+    def announce() -> None:
+        landed = job.landing.list_files(job.store.spark)
+        new = pending_files(landed, job.store.read(FILE_LEDGER)).select(*column_names(ARRIVALS))
+        if not new.isEmpty():
+            feed.deliver(new)
+
+    announce()
+    stream = stream_arrivals(job, feed)
+    while feed.poll_every and stream.isActive:
+        time.sleep(feed.poll_every.total_seconds())
+        announce()
+    stream.awaitTermination()
 
 
 def _last_id_at_first_start(store: Store) -> int:
