@@ -46,10 +46,13 @@ from pricewright.streaming.requests import monitor_requests, serve_requests
 
 log = logging.getLogger(__name__)
 
-_QUERY_MODULES = (bars, bulletins, operations, prices, reports, requests, runs, samples, streams, trend)
+# Errors that say what is wrong with the data, and need no stack trace.
+_REFUSALS = (NoCandidateError, NoTrainingRowsError, QualityError, price_sync.StrictMergeError)
+
+_TOPICS = (bars, bulletins, operations, prices, reports, requests, runs, samples, streams, trend)
 QUERIES = {
     name: function
-    for module in _QUERY_MODULES
+    for module in _TOPICS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -63,7 +66,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("pricewright").setLevel(logging.INFO)
     try:
         return options.command(spark or get_spark(options.master), options) or 0
-    except (NoCandidateError, NoTrainingRowsError, QualityError, price_sync.StrictMergeError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
 
@@ -194,8 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        name, purpose = run.__name__.strip("_").replace("_", "-"), run.__doc__
+        parser = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         parser.set_defaults(command=run, parser=parser)
         return parser
 
@@ -235,9 +238,9 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{name.replace('_', '-')}"
         add(flag, nargs=2, type=type(low), default=(low, high), metavar=("LOW", "HIGH"))
 
-    add = command(_score, store, model, output).add_mutually_exclusive_group(required=True).add_argument
-    add("--bars", help="a CSV folder of bars")
-    add("--requests", help="a table of prediction requests")
+    scored = command(_score, store, model, output).add_mutually_exclusive_group(required=True)
+    scored.add_argument("--bars", help="a CSV folder of bars")
+    scored.add_argument("--requests", help="a table of prediction requests")
 
     command(_train_classifier, store).add_argument("--samples", required=True)
 

@@ -96,10 +96,7 @@ def count_cells(
     The bins lie between the given ``edges``, by default the rows' own quantiles.
     """
     edges = _quantile_edges(rows, features) if edges is None else edges
-    bins = (
-        "tinyint(" + " + ".join(f"int({name} > double('{edge}'))" for edge in upper) + f") AS {name}"
-        for name, upper in zip(features, edges, strict=True)
-    )
+    bins = (_bin_sql(name, upper) for name, upper in zip(features, edges, strict=True))
     cells = (
         rows.selectExpr(*bins, "target")
         .groupBy(*features)
@@ -114,6 +111,12 @@ def count_cells(
     return Cells(rows.sparkSession, edges, np.stack(columns[:-2]), np.stack(columns[-2:]))
 
 
+def _bin_sql(feature: str, upper_edges: np.ndarray) -> str:
+    """A value's bin is the number of edges below it."""
+    passed = " + ".join(f"int({feature} > double('{edge}'))" for edge in upper_edges[:-1])
+    return f"tinyint({passed}) AS {feature}"
+
+
 def _quantile_edges(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
     levels = ", ".join(f"{step / BINS}D" for step in range(1, BINS))
     estimates = (f"percentile_approx(double({name}), array({levels}), 1000)" for name in features)

@@ -34,9 +34,9 @@ def fit_classifier(
     indexer = StringIndexerModel.from_labels(
         [str(label) for label in sorted(classes)], inputCol="target", outputCol="_label"
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_inputs", handleInvalid="keep")
     regression = LogisticRegression(
-        featuresCol="_features",
+        featuresCol="_inputs",
         labelCol="_label",
         probabilityCol="_probability",
         predictionCol="_index",
@@ -79,6 +79,7 @@ def class_weights(model: PipelineModel | None, training_rows: DataFrame) -> Data
                 {"target": int(label), "term": term, "weight": weight}
                 for term, weight in zip(terms, [*slopes[index], intercept], strict=True)
             ]
-    listed = local_table(training_rows.sparkSession, weights, "target int, term string, weight double")
+    schema = "target int, term string, weight double"
+    listed = local_table(training_rows.sparkSession, weights, schema)
     sizes = training_rows.groupBy("target").agg(F.count("*").alias("class_rows"))
     return listed.join(sizes, "target").select("target", "term", "class_rows", "weight")

@@ -66,7 +66,9 @@ def boost(
         residual, curvature = ups - (ups + downs) * chance, (ups + downs) * chance * (1 - chance)
         features = np.sort(rng.choice(len(bins), offered, replace=False)).astype(np.int32)
         chosen, cut, leaf_of = _grow(bins[features], residual, curvature, settings.max_depth)
-        totals = [np.bincount(leaf_of, part, 2**settings.max_depth) for part in (residual, curvature)]
+        totals = [
+            np.bincount(leaf_of, part, 2**settings.max_depth) for part in (residual, curvature)
+        ]
         leaf = settings.learning_rate * totals[0] / (totals[1] + _L2_PENALTY)
         log_odds += leaf[leaf_of]
         feature = features[chosen]

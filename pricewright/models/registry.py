@@ -86,7 +86,8 @@ class Registry:
         """Load the model of the experiment's newest candidate run, whatever its accuracy."""
         newest = (
             self.runs()
-            .where((F.col("experiment") == experiment) & (F.col("tags")[CANDIDATE_TAG] == CANDIDATE))
+            .where(F.col("experiment") == experiment)
+            .where(F.col("tags")[CANDIDATE_TAG] == CANDIDATE)
             .orderBy(F.desc("start_time"), "run_id")
             .select("run_id", "run_name", "model_path")
             .first()
@@ -94,6 +95,6 @@ class Registry:
         if newest is None:
             raise NoCandidateError(f"No run of the experiment {experiment} is tagged {CANDIDATE}.")
         if newest.model_path is None:
-            raise NoCandidateError(f"The newest candidate, run {newest.run_id}, has no saved model.")
+            raise NoCandidateError(f"The newest candidate, {newest.run_id}, has no saved model.")
         model = load_trend_model(self.store.spark, newest.model_path)
         return Candidate(newest.run_id, newest.run_name, model)

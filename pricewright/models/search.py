@@ -130,7 +130,7 @@ class Holdout:
         """
         if self._test_cells:
             scores = self._train_cells.accuracies([*planned.values()], self._test_cells, self._seed)
-            trials = [Trial(*plan, share) for plan, share in zip(planned.items(), scores, strict=True)]
+            trials = list(map(Trial, planned, planned.values(), scores))
             on_scored(trials)
             return trials
 

@@ -114,7 +114,8 @@ def compare_candidates(runs: DataFrame, entries: DataFrame) -> DataFrame:
     """Set each candidate beside the one that it replaced, and rank it within its experiment."""
     keys, newest_first = ["experiment"], ["age", "run_id"]
     tagged = _with_candidacy(runs, entries, "final_accuracy").where("is_candidate")
-    candidates = in_ranges(tagged.select(*keys, *newest_first, "final_accuracy"), keys, newest_first)
+    scored = tagged.select(*keys, *newest_first, "final_accuracy")
+    candidates = in_ranges(scored, keys, newest_first)
     with_replaced = over_series(
         candidates,
         Series.by_range(keys, newest_first),

@@ -69,5 +69,5 @@ def merge_pages(store: Store, pages: DataFrame, start: datetime = HISTORY_START)
 
 def read_history(store: Store) -> DataFrame:
     """Read the bar table, with each bar's ``origin``: kept, replaced by a page or added by one."""
-    origin = "CASE WHEN page_id IS NULL THEN 'kept' WHEN was_loaded THEN 'replaced' ELSE 'added' END"
+    origin = "if(page_id IS NULL, 'kept', if(was_loaded, 'replaced', 'added'))"
     return store.read(BAR_HISTORY).selectExpr(*BAR_COLUMNS, f"{origin} AS origin")

@@ -58,10 +58,11 @@ def pending_files(files: DataFrame, ledger: DataFrame, mode: Mode = Mode.NEW) ->
 
 @dataclass(frozen=True)
 class Claims:
-    """The ledger entries of a run's files, each with its ``arrival``."""
+    """The ledger entries of a run's files, each with its ``arrival``, and their partitions."""
 
     entries: DataFrame
     count: int
+    blocks: list[int]
     mode: Mode
 
 
@@ -103,7 +104,7 @@ class BulletinLoad:
             claims = self.claim(files, mode, scratch)
             loaded = self.store_rows(claims, scratch)
             self.finish(claims, loaded)
-            self.archive_loaded(scratch)
+            self.archive_loaded()
         return loaded
 
     def claim(self, files: DataFrame, mode: Mode, scratch: Scratch) -> Claims:
@@ -125,14 +126,14 @@ class BulletinLoad:
             .withColumn("processed_at", F.lit(datetime.now(UTC)))
         )
         entries, found = scratch.keep_and_measure(
-            entries, files="count(*)", known="count_if(was_known)"
+            entries, files="count(*)", known="count_if(was_known)", blocks=FILE_LEDGER.partitions
         )
         if found["known"]:
             ledger.upsert(entries, ["id"])
         elif found["files"]:
             ledger.append(entries)
         log.info("Loading %(files)d bulletins, %(known)d of them not for the first time.", found)
-        return Claims(entries, found["files"], mode)
+        return Claims(entries, found["files"], found["blocks"], mode)
 
     def store_rows(self, claims: Claims, scratch: Scratch) -> Loaded:
         """Read the claimed files once each, and store the rows whose keys are free."""
@@ -150,7 +151,8 @@ class BulletinLoad:
             rejected = outcomes.where("outcome = 'rejected'")
             rejects.insert_absent(rejected, ["source_file", *WHOLESALE_KEY], months)
         if counts["inserted"]:
-            rows = outcomes.where("outcome = 'inserted'").withColumn("price", F.col("rounded_price"))
+            inserted = outcomes.where("outcome = 'inserted'")
+            rows = inserted.withColumn("price", F.col("rounded_price"))
             prices.append(assign_ids(rows, WHOLESALE_KEY, above=prices.greatest("id")))
         log.info("Inserted %(inserted)d prices and rejected %(rejected)d.", counts)
         return Loaded(bulletins.verdicts(values), outcomes, months)
@@ -174,19 +176,19 @@ class BulletinLoad:
         )
         summary = load_summary(names, outcomes).withColumnRenamed("source_file", "file_name")
         results = claims.entries.join(loaded.verdicts, "file_name").join(summary, "file_name")
-        self.store.table(FILE_LEDGER).upsert(_final_entries(results, claims.mode), ["id"])
+        ledger = self.store.table(FILE_LEDGER)
+        others = ledger.read(claims.blocks).join(claims.entries, "id", "left_anti")
+        ledger.rewrite(others.unionByName(_final_entries(results, claims.mode)))
 
-    def archive_loaded(self, scratch: Scratch) -> None:
+    def archive_loaded(self) -> None:
         """Archive the landed files that the ledger has as loaded, by this run or an earlier one.
 
         A move that fails leaves the file and its status as they are, for the next run to try.
         """
         landed = self.landing.list_files(self.store.spark).where(IS_BULLETIN)
-        loaded = landed.join(self.store.read(FILE_LEDGER).where(IS_LOADED), "file_name", "left_semi")
-        loaded, found = scratch.keep_and_measure(loaded, files="count(*)")
-        if found["files"]:
-            if stuck := self.landing.move(spread(loaded, found["files"]), self.archive):
-                log.warning("%d loaded bulletins could not be moved to the archive.", stuck)
+        loaded = self.store.read(FILE_LEDGER).where(IS_LOADED)
+        if stuck := self.landing.move(landed.join(loaded, "file_name", "left_semi"), self.archive):
+            log.warning("%d loaded bulletins could not be moved to the archive.", stuck)
 
 
 def _final_entries(results: DataFrame, mode: Mode) -> DataFrame:
@@ -200,13 +202,15 @@ def _final_entries(results: DataFrame, mode: Mode) -> DataFrame:
         "first_error_product",
         "first_error_city",
     )
-    count_if_failed = F.col("row_count") if mode is Mode.RETRY_FAILED else None
+    old_count = F.col("row_count") if mode is Mode.RETRY_FAILED else None
     status = F.when(failed, "failed").when(has_rejects, "completed_with_errors")
-    return results.withColumns(
-        {
-            "status": status.otherwise("success"),
-            "row_count": F.when(failed, count_if_failed).otherwise(F.col("inserted_rows")),
-            "error_message": F.coalesce(causes[F.col("verdict")], F.when(has_rejects, rejects_message)),
-            "finished_at": F.greatest("processed_at", F.lit(datetime.now(UTC))),
-        }
+    message = F.when(failed, causes[F.col("verdict")]).when(has_rejects, rejects_message)
+    return results.select(
+        "id",
+        "file_name",
+        status.otherwise("success").alias("status"),
+        "processed_at",
+        F.greatest("processed_at", F.lit(datetime.now(UTC))).alias("finished_at"),
+        F.when(failed, old_count).otherwise(F.col("inserted_rows")).alias("row_count"),
+        message.alias("error_message"),
     )

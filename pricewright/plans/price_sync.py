@@ -77,7 +77,9 @@ def log_staged_responses(store: Store) -> None:
     store.table(RESPONSE_LOG).insert_absent(store.read(STAGED_RESPONSES), ["response_id"])
 
 
-def upsert_batch(store: Store, staged: DataFrame, load_time: datetime, strict: bool = False) -> None:
+def upsert_batch(
+    store: Store, staged: DataFrame, load_time: datetime, strict: bool = False
+) -> None:
     """Merge an extracted batch, in which the greatest ``record_id`` of a key wins.
 
     Records that the table cannot hold are kept in `UNFIT_RECORDS`. With ``strict``, such a record

@@ -85,7 +85,7 @@ def train_classifier(
         if not any(deliveries.values()):
             raise QualityError("There are no samples.")
         registry.store.table(REFUSED_DELIVERIES).replace(verdicts.where(f"NOT {_HAS_PASSED}"))
-        log.info("Passed %(deliveries_passed)d deliveries, refused %(deliveries_refused)d.", deliveries)
+        log.info("Refused %(deliveries_refused)d deliveries.", deliveries)
 
         usable = scratch.keep(mark_usable(samples, verdicts).where("usable"))
         rows = random_split(usable, ["sample_id"], test_share, seed)
@@ -95,5 +95,9 @@ def train_classifier(
     path = registry.save_model(model) if model else None
     registry.record([replace(run, metrics={"accuracy": tested.accuracy}, model_path=path)])
     return TrainingReport(
-        MODEL_TYPE, **deliveries, train_rows=train_rows, test_rows=tested.rows, accuracy=tested.accuracy
+        MODEL_TYPE,
+        **deliveries,
+        train_rows=train_rows,
+        test_rows=tested.rows,
+        accuracy=tested.accuracy,
     )

@@ -20,7 +20,9 @@ WHOLESALE_PRICES = TableSpec(
     "wholesale_prices", INPUTS["wholesale_prices"], Partitioning.by_month_of_date("report_date")
 )
 # New entries have the highest ids, so a run rewrites only the newest blocks of the ledger.
-FILE_LEDGER = TableSpec("file_ledger", INPUTS["file_ledger"], Partitioning("block", "id div 1000000"))
+FILE_LEDGER = TableSpec(
+    "file_ledger", INPUTS["file_ledger"], Partitioning("block", "id div 1000000")
+)
 
 PRICE_TABLES = (CITY_PRICES, WHOLESALE_PRICES, FILE_LEDGER)
 

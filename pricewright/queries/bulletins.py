@@ -25,7 +25,8 @@ def decode_sheet_cells(
     spark: SparkSession, data_dir: str, decoder: SheetDecoder = decode_text_export
 ) -> DataFrame:
     """The non-blank cells of all the sheets in the landing folder, in one table."""
-    return sheet_cells(decode_sheets(restore_landing(spark, data_dir).read_bulletins(spark), decoder))
+    files = restore_landing(spark, data_dir).read_bulletins(spark)
+    return sheet_cells(decode_sheets(files, decoder))
 
 
 def melt_bulletin_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +134,6 @@ def _pending(spark: SparkSession, data_dir: str, mode: Mode = Mode.NEW) -> DataF
 
 def _planned_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes that a run would give the rows of the new files, without running it."""
-    candidates = bulletins.price_rows(bulletins.first_values(decode_sheets(_pending(spark, data_dir))))
-    return first_load.row_outcomes(materialize(candidates), load(spark, data_dir, "wholesale_prices"))
+    values = bulletins.first_values(decode_sheets(_pending(spark, data_dir)))
+    candidates = materialize(bulletins.price_rows(values))
+    return first_load.row_outcomes(candidates, load(spark, data_dir, "wholesale_prices"))

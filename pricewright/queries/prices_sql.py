@@ -7,7 +7,8 @@ _HAS_KEY = "(product_code IS NOT NULL AND city_name IS NOT NULL AND capture_date
 _CHECKED_RECORDS = f"""
 SELECT *, try_cast(average_price::VARCHAR AS DECIMAL(10, 2)) AS rounded,
        coalesce(length(product_name) > 255 OR length(city_name) > 255
-                OR (NOT isnan(average_price) AND abs(average_price) >= 99999999.995), false) AS unfit,
+                OR (NOT isnan(average_price) AND abs(average_price) >= 99999999.995),
+                false) AS unfit,
        {_HAS_KEY} AND record_id < max(record_id) OVER (PARTITION BY {_KEY}, unfit) AS superseded
 FROM staged_prices"""
 

@@ -62,7 +62,8 @@ SELECT run_id, experiment, final_accuracy,
        lag(run_id) OVER w AS previous_run_id, lag(final_accuracy) OVER w AS previous_accuracy,
        final_accuracy < lag(final_accuracy) OVER w AS got_worse,
        CASE WHEN final_accuracy IS NOT NULL THEN rank() OVER (
-           PARTITION BY experiment ORDER BY final_accuracy DESC NULLS LAST)::INT END AS accuracy_rank
+           PARTITION BY experiment ORDER BY final_accuracy DESC NULLS LAST
+           )::INT END AS accuracy_rank
 FROM candidates LEFT JOIN scores USING (run_id)
 WINDOW w AS (PARTITION BY experiment ORDER BY start_time, run_id DESC)"""
 

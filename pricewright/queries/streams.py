@@ -61,7 +61,8 @@ def stream_trend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a candidate, stream the requests, and return the answers and refusals."""
-    store = snapshot.registry_with_candidate(feature_rows(snapshot.load_bars(spark, data_dir))).store
+    training_rows = feature_rows(snapshot.load_bars(spark, data_dir))
+    store = snapshot.registry_with_candidate(training_rows).store
     arriving = load(spark, data_dir, "score_requests")
     replay(arriving, F.unix_seconds("received_at"), partial(requests.serve_requests, store))
     return store.read(requests.ANSWERS).select("request_id", "status", "open_time", "rsi", *ANSWER)

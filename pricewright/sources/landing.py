@@ -37,7 +37,9 @@ class Folder:
     def list_files(self, spark: SparkSession, recursive: bool = False) -> DataFrame:
         """Return a `LISTING` of the folder as it is whenever the result is computed."""
 
-        def list_once(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_once(trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Spark discards a Python worker that leaves input unread.
+            list(trigger)
             system, root = self._resolve()
             found = system.get_file_info(fs.FileSelector(root, True, recursive))
             for files in batched((info for info in found if info.is_file), _NAMES_PER_BATCH):
@@ -100,14 +102,15 @@ class Folder:
         """
 
         def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (system, root), (_, destination) = self._resolve(), target._resolve()
-            for batch in batches:
-                names = batch["file_name"].to_pylist()
-                moved = [_move_file(system, f"{root}/{n}", f"{destination}/{n}") for n in names]
-                yield pa.record_batch({"moved": pa.array(moved, pa.bool_())})
-
-        moves = files.select("file_name").mapInArrow(move_files, "moved boolean")
-        return moves.where("NOT moved").count()
+            (system, root), (_, new_root) = self._resolve(), target._resolve()
+            names = (name for batch in batches for name in batch["file_name"].to_pylist())
+            moves = (_move_file(system, f"{root}/{name}", f"{new_root}/{name}") for name in names)
+            yield pa.record_batch({"failures": [sum(not moved for moved in moves)]})
+
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        tasks = files.select("file_name").repartition(cores, "file_name")
+        counts = tasks.mapInArrow(move_files, "failures bigint")
+        return sum(task.failures for task in counts.collect())
 
     def _resolve(self) -> tuple[fs.FileSystem, str]:
         location = re.sub(r"^file:(//)?", "", self.location).rstrip("/")

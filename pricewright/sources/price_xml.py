@@ -60,7 +60,8 @@ def _records(envelope: Column, record_tag: str) -> Column:
 
     @F.arrow_udf(RECORDS_SCHEMA)
     def read_records(envelopes: pa.Array) -> pa.Array:
-        return pa.array((_read_envelope(text.as_py(), record_tag) for text in envelopes), arrow_type)
+        records = (_read_envelope(text.as_py(), record_tag) for text in envelopes)
+        return pa.array(records, arrow_type)
 
     return read_records(envelope)
 

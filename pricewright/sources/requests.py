@@ -51,7 +51,8 @@ def _sent_bars(body: Column) -> Column:
     """The elements of ``data`` with their fields as text; an element that is no object is null."""
 
     def data(schema: str) -> Column:
-        return parse_whole_json(body, f"struct<data: {schema}, end: string>", '{"end":"%d"}')["data"]
+        request = f"struct<data: {schema}, end: string>"
+        return parse_whole_json(body, request, '{"end":"%d"}')["data"]
 
     # One element of another kind makes the typed parser give up on the whole array. Only such
     # bodies go on to the variant reader, which converts element by element.

@@ -33,7 +33,8 @@ class Partitioning:
 
     @classmethod
     def by_month_of_time(cls, time: str) -> "Partitioning":
-        return cls.by_month_of_date(f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))")
+        utc_day = f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+        return cls.by_month_of_date(utc_day)
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return column_names(self.schema)
 
+    @property
+    def partitions(self) -> str:
+        """The SQL aggregate that lists the partitions in which some rows belong."""
+        return f"sort_array(collect_set({self.partitioning.expression}))"
+
 
 class Store:
     """A catalog schema whose tables lie in one folder."""
@@ -131,14 +137,12 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """Return the partitions in which the given rows belong."""
-        partitions = rows.selectExpr(self.spec.partitioning.expression).distinct()
-        return sorted(row[0] for row in partitions.collect())
+        return rows.selectExpr(self.spec.partitions).collect()[0][0]
 
     def stage(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int]]:
         """Compute rows once, into ``scratch``; return them and the partitions they belong in."""
-        partitions = f"sort_array(collect_set({self.spec.partitioning.expression}))"
-        rows, found = scratch.keep_and_measure(rows, partitions=partitions)
-        return rows, list(found["partitions"])
+        rows, found = scratch.keep_and_measure(rows, partitions=self.spec.partitions)
+        return rows, found["partitions"]
 
     def greatest(self, column: str, default: int = 0) -> int:
         """Return the greatest value of an integer column, or ``default`` if there is none."""
@@ -163,7 +167,7 @@ class Table:
         return written.get["rows"]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in. Not atomic: the caller must be repeatable."""
+        """Replace the partitions that ``rows`` fall in. Not atomic: repeat it after a stop."""
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def rewrite(self, rows: DataFrame) -> None:

@@ -13,6 +13,11 @@ from itertools import accumulate
 
 SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 
+_SECTOR_SIZES = {9: 512, 12: 4096}
+_SMALL_SECTOR_SIZE = 64
+# A directory entry: its name, the bytes that the name uses, its first sector and its length.
+_ENTRY = struct.Struct("<64sH50xiI4x")
+
 # Record types, by their names in the specification.
 _BOF, _EOF, _CONTINUE, _FILE_PASS, _BOUND_SHEET, _SST = 0x809, 0x0A, 0x3C, 0x2F, 0x85, 0xFC
 _LABEL_SST, _LABEL, _NUMBER, _RK, _MUL_RK, _BOOL_ERR = 0xFD, 0x204, 0x203, 0x27E, 0xBD, 0x205
@@ -41,31 +46,43 @@ def read_first_sheet(content: bytes | None) -> list[list[str | None]] | None:
 
 def _workbook_stream(content: bytes) -> bytes:
     """Take the workbook out of the compound file, which stores it as a chain of sectors."""
-    size = {9: 512, 12: 4096}[content[30]]
-    directory, _, small_limit, small_links, _, more_links = struct.unpack_from("<6i", content, 48)
+    size = _SECTOR_SIZES[content[30]]
+    directory, _, small_limit, small_links, _, next_list = struct.unpack_from("<6i", content, 48)
     sectors = content[size:]
 
-    def numbers(data: bytes) -> list[int]:
-        return [number for (number,) in struct.iter_unpack("<i", data)]
-
-    def chain(data: bytes, links: list[int], at: int, step: int) -> bytes:
-        parts = {}
-        while at >= 0 and at not in parts:
-            parts[at], at = data[at * step : (at + 1) * step], links[at]
-        return b"".join(parts.values())
+    def numbers_in(sector: int) -> list[int]:
+        return _numbers(sectors[sector * size : (sector + 1) * size])
 
-    link_sectors = numbers(content[76:512])
-    while more_links >= 0 and len(link_sectors) * size < len(content):
-        *listed, more_links = numbers(sectors[more_links * size : (more_links + 1) * size])
+    # The links between sectors fill sectors themselves. The header lists the first of these.
+    link_sectors = _numbers(content[76:512])
+    while next_list >= 0 and len(link_sectors) * size < len(content):
+        *listed, next_list = numbers_in(next_list)
         link_sectors += listed
-    links = numbers(b"".join(sectors[at * size : (at + 1) * size] for at in link_sectors if at >= 0))
-    entries = list(struct.iter_unpack("<64sH50xiI4x", chain(sectors, links, directory, size)))
-    streams = {name[: used - 2].decode("utf-16-le").lower(): at for name, used, *at in entries[::-1]}
+    links = [link for sector in link_sectors if sector >= 0 for link in numbers_in(sector)]
+
+    streams = {}
+    for name, used, *extent in _ENTRY.iter_unpack(_chain(sectors, size, links, directory)):
+        streams.setdefault(name[: used - 2].decode("utf-16-le").lower(), extent)
     start, length = streams["workbook"]
-    if length >= small_limit:
-        return chain(sectors, links, start, size)[:length]
-    small_sectors = chain(sectors, links, entries[0][2], size)
-    return chain(small_sectors, numbers(chain(sectors, links, small_links, size)), start, 64)[:length]
+    if length < small_limit:
+        # Short streams share the first entry's stream, in small sectors with links of their own.
+        shared = _chain(sectors, size, links, next(iter(streams.values()))[0])
+        links = _numbers(_chain(sectors, size, links, small_links))
+        sectors, size = shared, _SMALL_SECTOR_SIZE
+    return _chain(sectors, size, links, start)[:length]
+
+
+def _numbers(data: bytes) -> list[int]:
+    return [number for (number,) in struct.iter_unpack("<i", data)]
+
+
+def _chain(sectors: bytes, size: int, links: list[int], at: int) -> bytes:
+    """Join the sectors that are linked from ``at`` on, stopping short of a loop."""
+    parts = {}
+    while at >= 0 and at not in parts:
+        parts[at] = sectors[at * size : (at + 1) * size]
+        at = links[at]
+    return b"".join(parts.values())
 
 
 def _records(stream: bytes, at: int) -> Iterator[tuple[int, list[bytes]]]:

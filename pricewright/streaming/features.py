@@ -103,4 +103,5 @@ class FeatureStream:
             ).withColumns({"batch_id": F.lit(batch_id), "frontier": F.lit(found["frontier"])})
             no_answer = dict.fromkeys(column_names(_ANSWER), F.lit(None))
             state.overwrite(predict(model, after) if model else after.withColumns(no_answer))
-        settled.overwrite(state.read([batch_id % 2]).where("stage = 'settled'").where(is_feature_row()))
+        newly_settled = state.read([batch_id % 2]).where("stage = 'settled'")
+        settled.overwrite(newly_settled.where(is_feature_row()))

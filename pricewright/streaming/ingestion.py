@@ -21,15 +21,20 @@ ARRIVALS = "file_name string, modified_at timestamp"
 
 def stream_pages(store: Store, feed: Feed) -> StreamingQuery:
     """Keep the bar table current from a feed of kline pages."""
-    return start_stream(
-        store, "pages", feed, INPUTS["kline_pages"], lambda pages, _: merge_pages(store, pages)
-    )
+
+    def merge(pages: DataFrame, _: int) -> None:
+        merge_pages(store, pages)
+
+    return start_stream(store, "pages", feed, INPUTS["kline_pages"], merge)
 
 
 def stream_responses(store: Store, feed: Feed) -> StreamingQuery:
     """Keep the city price table current from a feed of price responses."""
-    schema = INPUTS["price_responses"]
-    return start_stream(store, "responses", feed, schema, lambda batch, _: sync_prices(store, batch))
+
+    def sync(responses: DataFrame, _: int) -> None:
+        sync_prices(store, responses)
+
+    return start_stream(store, "responses", feed, INPUTS["price_responses"], sync)
 
 
 def stream_arrivals(job: BulletinLoad, feed: Feed) -> StreamingQuery:

@@ -63,7 +63,7 @@ def _store_once(store: Store, spec: TableSpec, requests: DataFrame) -> DataFrame
     with Scratch(store.spark) as scratch:
         requests, span = scratch.keep_and_measure(
             requests,
-            months=f"collect_set({spec.partitioning.expression})",
+            months=spec.partitions,
             start=f"min({day}) * {_SECONDS_PER_DAY}",
             end=f"(max({day}) + 1) * {_SECONDS_PER_DAY}",
         )

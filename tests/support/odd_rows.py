@@ -70,7 +70,8 @@ def _bars() -> list[tuple]:
 
 def _kline_pages() -> list[tuple]:
     good = json.dumps([kline()])
-    times = [MILLIS_2020 - 1, "1577836800001", 1577836800002.0, -1, 253402300799999, 253402300800000]
+    last = 253_402_300_799_999
+    times = [MILLIS_2020 - 1, "1577836800001", 1577836800002.0, -1, last, last + 1]
     closes = ["NaN", "1d", "", "1e999", " +.5 ", "5.", "1\n", "0x1p3", "٣", None, True, [1], 1e-7]
     payloads = [
         *(None, "", " ", "null", "[]", "[[]]", "{}", "[null]", '["[1]"]', "[[NaN]]", "[[1,]]"),
@@ -103,7 +104,9 @@ def _score_requests() -> list[tuple]:
         *(json.dumps({"data": [*bars[:3], odd, *bars]}) for odd in odd_bars),
     ]
     symbols = [None, "", "TIES"]
-    rows = [(FIRST_ID + n, symbols[n % 3], NOON + n % 2 * 12 * HOUR, b) for n, b in enumerate(bodies)]
+    rows = [
+        (FIRST_ID + n, symbols[n % 3], NOON + n % 2 * 12 * HOUR, b) for n, b in enumerate(bodies)
+    ]
     return rows + rows
 
 
@@ -112,14 +115,17 @@ def _price_responses() -> list[tuple]:
         *(None, "", "text", envelope(record()) + "x", envelope(record())[:-3], envelope()),
         envelope(f"<!-- {record()} -->", "<s:return/>"),
         envelope(record(2, " Ñame &amp; <![CDATA[<b>]]> ", "Cali ", price="1.005"), "<return/>"),
-        f'<a xmlns="urn:default"><b><c>{record(3, price="-0.125")}</c></b>{record(4, price="")}</a>',
+        f'<a xmlns="urn:x"><b><c>{record(3, price="-0.125")}</c></b>{record(4, price="")}</a>',
         record(5, "😀" * 255, price="99999999.994"),
         envelope(record(code=""), record(code=""), record(when=""), record(city="")),
         *(envelope(record(6, price=price)) for price in ("1", "1.001", "2", "", "", "1")),
         envelope(record(7), record(7, when="2025-07-04")),
         envelope(record(8, price="99999999.995")),
         envelope(record(8, city="x" * 256)),
-        *(envelope(record(8, when=w)) for w in ("2025-02-30", "2025-7-4", "0000-01-01", " 2025-07-04")),
+        *(
+            envelope(record(8, when=w))
+            for w in ("2025-02-30", "2025-7-4", "0000-01-01", " 2025-07-04")
+        ),
         *(envelope(record(code)) for code in ("1.0", " ", "9" * 20, " +9 ")),
     ]
     return [(FIRST_ID + n, NOON, text) for n, text in enumerate(envelopes)]
@@ -144,14 +150,18 @@ def _landing_files() -> list[tuple]:
     dates = ["2 DE julio DE 2025", "2 de setiembre de 2025", "31 de febrero de 2025", "", "NA"]
     dates += ["1 de año de 2025, 2 de mayo de 2025", "112 de JULIO de 20251", "1 de mayo de 0000"]
     files = {
-        "_under.xls": sheet("Papa *|1500|0.05", "Ajo|1e8|0", "***|7", "|1|1", "Mora|n.d.|0", "Mora|1"),
+        "_under.xls": sheet(
+            "Papa *|1500|0.05", "Ajo|1e8|0", "***|7", "|1|1", "Mora|n.d.|0", "Mora|1"
+        ),
         ".dot.xls": sheet("Yuca|99999999.995", "x" * 256 + "|1", "Lulo||0.1", "Lulo|1.005|0.2"),
         "it's [1]: 100%*?.xls": sheet("Yuca|5", "Papa|1501", "Lulo|1.01|9", "Lulo *|3"),
         "😀.xls": sheet("Uva|1", "Papa|1e9"),
         "￮.xls": sheet("Uva|2").replace(b"\n", b"\r\n") + b"\r\n",
         "wide.xls": sheet("Pera|1|2|3|4", "Kiwi", dated="5 de julio de 2025"),
         "shifted.xls": sheet("0|1|Pera|2|3|4|5", labels="|Cali.1|Precio $/Kg||Cali|Buga|Cali"),
-        "side.xls": sheet("Higo|1|2|3|4", title=f"{TITLE}||Otro|{TITLE}", labels="Precio $/Kg|A||A|B"),
+        "side.xls": sheet(
+            "Higo|1|2|3|4", title=f"{TITLE}||Otro|{TITLE}", labels="Precio $/Kg|A||A|B"
+        ),
         "stuck.xls": sheet("Coco|1", "Lima|2", "Haba|1e8"),
         "stuck and broken.xls": b"\xff",
         "mended.xls": sheet("Soya|1", "Lima|3"),

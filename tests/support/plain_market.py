@@ -106,7 +106,8 @@ def read_request(request: dict) -> dict:
         return row | {"status": "malformed"}
     sent = [item if isinstance(item, dict) else {} for item in body["data"]]
     bars = [
-        {"open_time": instant(bar.get("open_time"))} | {name: number(bar.get(name)) for name in VALUES}
+        {"open_time": instant(bar.get("open_time"))}
+        | {name: number(bar.get(name)) for name in VALUES}
         for bar in sent
     ]
     bad = [index for index, bar in enumerate(bars) if None in bar.values()]

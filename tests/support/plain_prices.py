@@ -83,7 +83,9 @@ def accepted_records(responses: list[dict]) -> list[tuple[dict, dict]]:
     for response in sorted(responses, key=lambda r: (r["fetched_at"], r["response_id"])):
         records = records_of(response)
         for record in records if response_status(records) == "ok" else []:
-            row = {n: record[n] for n in ("product_code", "product_name", "city_name", "capture_date")}
+            row = {
+                n: record[n] for n in ("product_code", "product_name", "city_name", "capture_date")
+            }
             accepted.append((row | {"average_price": cents(record["average_price"])}, response))
     return accepted
 

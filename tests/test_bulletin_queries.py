@@ -39,7 +39,8 @@ def test_cells(snapshot, sheets):
     for sheet in sheets:
         error = "undecodable" if sheet.verdict == "undecodable" else None
         expected += [
-            {"source_file": sheet.name, "row_idx": row, "col_idx": col, "value": value, "error": error}
+            {"source_file": sheet.name, "row_idx": row, "col_idx": col}
+            | {"value": value, "error": error}
             for (row, col), value in ({(-1, -1): None} if error else sheet.cells).items()
         ]
     assert_same_rows(snapshot.run(bulletins.decode_sheet_cells), expected)
@@ -57,7 +58,8 @@ def test_price_rows(snapshot, sheets):
 
 def test_verdicts(snapshot, sheets):
     expected = [
-        {"file_name": s.name, "verdict": s.verdict, "report_date": s.date, "priced_rows": len(s.prices)}
+        {"file_name": s.name, "verdict": s.verdict}
+        | {"report_date": s.date, "priced_rows": len(s.prices)}
         for s in sheets
     ]
     assert_same_rows(snapshot.run(bulletins.validate_bulletins), expected)
@@ -91,7 +93,8 @@ def test_ignored_corrections(snapshot, load):
         pick([row], "source_file", *WHOLESALE_KEY)[0]
         | {"offered_price": offered, "kept_price": kept["price"], "kept_file": kept["source_file"]}
         for row in load.outcomes
-        if (kept := row["holder"]) and (offered := plain.cents(row["price"])) not in (None, kept["price"])
+        if (kept := row["holder"])
+        if (offered := plain.cents(row["price"])) not in (None, kept["price"])
     ]
     assert_same_rows(snapshot.run(bulletins.ignored_bulletin_corrections), expected)
 
@@ -124,7 +127,8 @@ def test_loaded_files_are_archived_and_all_others_stay(snapshot, load, ledger):
         name = file["file_name"]
         status = (ledger | load.files).get(name, {}).get("status")
         moves = plain.is_bulletin(name) and status in ("success", "completed_with_errors")
-        place = {"location": "archive" if moves else "landing", "size_bytes": len(file["content"] or "")}
+        size = len(file["content"] or "")
+        place = {"location": "archive" if moves else "landing", "size_bytes": size}
         expected.append({"file_name": name, "status": status, **place})
     assert_same_rows(snapshot.run(bulletins.archive_bulletins), expected)
 
@@ -150,9 +154,11 @@ def test_retrying_failed_files(snapshot, sheets, ledger, stored):
     for name, entry in ledger.items():
         if entry["status"] != "failed":
             continue
-        row = entry | {"retried": name in load.files, "has_error": entry["error_message"] is not None}
+        had_error = entry["error_message"] is not None
+        row = entry | {"retried": name in load.files, "has_error": had_error}
         if file := load.files.get(name):
             row |= {"status": file["status"], "has_error": file["status"] != "success"}
-            row["row_count"] = entry["row_count"] if file["status"] == "failed" else file["row_count"]
+            if file["status"] != "failed":
+                row["row_count"] = file["row_count"]
         expected += pick([row], "file_name", "id", "retried", "status", "row_count", "has_error")
     assert_same_rows(snapshot.run(bulletins.retry_failed_bulletins), expected)

@@ -48,8 +48,9 @@ CASES = {
     ),
     dates.spanish_date: (
         "string",
-        {"Miércoles 2 de JULIO de 2025": date(2025, 7, 2), "29 de febrero de 2024": date(2024, 2, 29)}
-        | dict.fromkeys(["2 de julio del 2025", "2 de setiembre de 2025", "31 de abril de 2025", None]),
+        {"Miércoles 2 de JULIO de 2025": date(2025, 7, 2), "31 de abril de 2025": None}
+        | {"29 de febrero de 2024": date(2024, 2, 29)}
+        | dict.fromkeys(["2 de julio del 2025", "2 de setiembre de 2025", None]),
     ),
 }
 

@@ -28,7 +28,9 @@ def batch_features(spark, versions: list[tuple]):
 
 def test_updates_in_any_order_give_the_batch_features(spark, store):
     busy, idle = bar_rows("BUSY", CLOSES), bar_rows("IDLE", CLOSES[:40], NOON - timedelta(days=99))
-    later = [*busy[70:], busy[50], revised(busy[45], None, 99 * HOUR), revised(busy[60], 3.0, 99 * HOUR)]
+    later = [
+        *busy[70:], busy[50], revised(busy[45], None, 99 * HOUR), revised(busy[60], 3.0, 99 * HOUR)
+    ]
 
     feature_table.update_features(store, frame(spark, "bars", [*busy[:50], *busy[51:70], *idle]))
     files = set(store.read(feature_table.BAR_INDICATORS).inputFiles())

@@ -40,7 +40,8 @@ def test_the_price_sync_is_retried_three_times_an_hour_apart(spark, monkeypatch,
             raise ConnectionError
 
     monkeypatch.setattr(ingestion_jobs, "sleep", waits.append)
-    monkeypatch.setitem(JOBS, "sync_prices", replace(JOBS["sync_prices"], run=flaky, count_rows=lambda *_: 5))
+    job = replace(JOBS["sync_prices"], run=flaky, count_rows=lambda *_: 5)
+    monkeypatch.setitem(JOBS, "sync_prices", job)
 
     reports = run_jobs(spark, ["sync_prices"], JobSettings())
 
@@ -54,7 +55,8 @@ def test_the_market_chain_stage_by_stage_from_the_command_line(spark, tmp_path,
     (tmp_path / "pages.json").write_text(json.dumps(page))
 
     def run(command: str) -> int:
-        return cli.main(f"{command} --store @/store --bars @/bars".replace("@", str(tmp_path)).split(), spark)
+        words = f"{command} --store @/store --bars @/bars".split()
+        return cli.main([word.replace("@", str(tmp_path)) for word in words], spark)
 
     inputs = "--pages @/pages.json --responses @/absent --input-format json --retry-minutes 0"
     assert run(f"ingest sync_prices ingest_bars {inputs}") == 1
@@ -70,7 +72,8 @@ def test_the_market_chain_stage_by_stage_from_the_command_line(spark, tmp_path,
 
 
 def test_a_query_by_name_from_the_command_line(snapshot, capsys):
-    assert cli.main(["query", "quality_gate_report", "--data", str(snapshot.folder)], snapshot.spark) == 0
+    arguments = ["query", "quality_gate_report", "--data", str(snapshot.folder)]
+    assert cli.main(arguments, snapshot.spark) == 0
     assert "not_empty" in capsys.readouterr().out
 
 

@@ -67,7 +67,9 @@ def test_revision_history(snapshot):
 
 
 def test_upsert_of_the_staged_batch(snapshot):
-    merged = without_new_ids(snapshot.run(prices.upsert_staged_prices), snapshot.table("city_prices"))
+    merged = without_new_ids(
+        snapshot.run(prices.upsert_staged_prices), snapshot.table("city_prices")
+    )
     assert_same_rows(merged, snapshot.sql(prices_sql.MERGED_PRICES))
 
 
@@ -105,7 +107,9 @@ def test_an_empty_or_strictly_refused_batch_changes_nothing(spark, stocked):
     }
     for cause, batch in refused.items():
         with pytest.raises(price_sync.StrictMergeError, match=cause):
-            price_sync.upsert_batch(stocked, frame(spark, "staged_prices", batch), NOON, strict=True)
+            price_sync.upsert_batch(
+                stocked, frame(spark, "staged_prices", batch), NOON, strict=True
+            )
     assert stocked.read(CITY_PRICES).inputFiles() == files
 
 

@@ -83,7 +83,8 @@ def test_the_saved_classifier_agrees_with_the_optimum(snapshot, optimum):
     rows, used = snapshot.table("wine_samples"), {row["sample_id"] for row in optimum.rows}
     for row in rows:
         answer = answers[row["sample_id"]]
-        assert (answer["target"], answer["used_in_fit"]) == (row["target"], row["sample_id"] in used)
+        assert answer["target"] == row["target"]
+        assert answer["used_in_fit"] == (row["sample_id"] in used)
         assert (answer["prediction"] is None) == (answer["probability"] is None) != is_complete(row)
     complete = list(filter(is_complete, rows))
     predicted = [answers[row["sample_id"]]["prediction"] for row in complete]
@@ -120,7 +121,9 @@ def test_the_random_split_depends_only_on_the_seed_and_the_ids(spark):
     ids = spark.range(178)
     assert len(held_out(ids)) == 54
     assert held_out(ids) == held_out(ids.repartition(3)) != held_out(ids, seed=7)
-    sizes = {count: len(held_out(spark.range(count), test_share=0.1)) for count in (0, 1, 30, 90_001)}
+    sizes = {
+        count: len(held_out(spark.range(count), test_share=0.1)) for count in (0, 1, 30, 90_001)
+    }
     assert sizes == {0: 0, 1: 1, 30: 3, 90_001: 9_001}
 
 

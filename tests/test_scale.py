@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.first_load import row_outcomes
 from pricewright.operators.keyed import assign_ids
-from pricewright.operators.price_merge import batch_records, merge_prices, null_key_repeats, preview_merge
+from pricewright.operators.price_merge import (
+    batch_records,
+    merge_prices,
+    null_key_repeats,
+    preview_merge,
+)
 from pricewright.plans.tables import CITY_PRICES
 from pricewright.queries import bars, reports, runs
 from tests.support.odd_rows import NOON
@@ -21,6 +26,10 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def blanked(rows, *names):
+    return rows.withColumns({name: F.lit(None).cast(rows.schema[name].dataType) for name in names})
+
+
 @pytest.fixture
 def hot(spark, configure):
     """Price rows of which half share one key, in a session to which these look large."""
@@ -55,7 +64,7 @@ def hot(spark, configure):
     [
         lambda hot: merge_prices(hot.select(*CITY_PRICES.columns), batch_records(hot, NOON), ROWS),
         lambda hot: preview_merge(hot, hot),
-        lambda hot: null_key_repeats(hot.withColumn("city_name", F.expr("string(NULL)"))),
+        lambda hot: null_key_repeats(blanked(hot, "city_name", "average_price")),
         lambda hot: row_outcomes(hot, hot),
     ],
     ids=["merge_prices", "preview_merge", "null_key_repeats", "row_outcomes"],

@@ -16,7 +16,8 @@ def assert_describes(values: list, row: dict, count: str, least: str, greatest:
     assert (row[count], row[least], row[greatest]) == pytest.approx((size, values[0], values[-1]))
     for name, share in QUANTILES.items():
         noise = abs(row[name]) / 10**9
-        first, last = bisect_left(values, row[name] - noise) + 1, bisect_right(values, row[name] + noise)
+        first = bisect_left(values, row[name] - noise) + 1
+        last = bisect_right(values, row[name] + noise)
         assert first <= last
         assert first - 0.01 * size - 1 <= share * size <= last + 0.01 * size + 1
 
@@ -32,7 +33,9 @@ def test_monthly_price_quantiles(snapshot):
 
 
 def test_feature_drift(snapshot):
-    valid = [row for row in read_requests(snapshot.table("score_requests")) if row["status"] == "ok"]
+    valid = [
+        row for row in read_requests(snapshot.table("score_requests")) if row["status"] == "ok"
+    ]
     groups = defaultdict(list)
     for row in [*snapshot.sql(bars_sql.SPLIT_FEATURES), *valid]:
         for feature in FEATURES:

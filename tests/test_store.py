@@ -41,7 +41,8 @@ def test_writes_and_reads_by_name(spark, store):
     table.upsert(items(spark, {2: "B", 35: "d"}), ["id"])
     table.insert_absent(items(spark, {1: "ignored", 3: "e"}), ["id"])
 
-    assert dict(spark.table(table.name).drop("tens").collect()) == {1: "a", 2: "B", 3: "e", 21: "c", 35: "d"}
+    by_name = spark.table(table.name).drop("tens")
+    assert dict(by_name.collect()) == {1: "a", 2: "B", 3: "e", 21: "c", 35: "d"}
     assert dict(table.read([2]).collect()) == {21: "c"}
     assert table.greatest("id") == 35
     assert table.replace(items(spark, {40: "f"})) == 1

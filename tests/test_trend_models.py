@@ -91,8 +91,11 @@ def test_trials_fall_back_to_mllib_when_there_are_too_many_cells(planted):
 
 def test_draws_repeat_and_ties_go_to_the_earliest_trial():
     drawn = search.draw(search.FULL_SPACE, 15, seed=1)
-    assert drawn == search.draw(search.FULL_SPACE, 15, seed=1) != search.draw(search.FULL_SPACE, 15, 2)
-    trials = [search.Trial(number, drawn[0], share) for number, share in [(2, 0.6), (1, 0.6), (0, 0.5)]]
+    assert drawn == search.draw(search.FULL_SPACE, 15, seed=1)
+    assert drawn != search.draw(search.FULL_SPACE, 15, seed=2)
+    trials = [
+        search.Trial(number, drawn[0], share) for number, share in [(2, 0.6), (1, 0.6), (0, 0.5)]
+    ]
     assert search.best_trial(trials).number == 1
 
 
@@ -108,7 +111,9 @@ def test_later_waves_close_in_on_good_settings():
 
 def test_a_study_goes_on_to_the_refit_after_a_stop(spark, store, monkeypatch):
     registry, study = Registry(store), trend_training.Study(trials=3, space=TINY_SPACE)
-    bars = current_bars(frame(spark, "bars", bar_rows("A", [10.0 + n * 7 % 11 for n in range(200)])))
+    bars = current_bars(
+        frame(spark, "bars", bar_rows("A", [10.0 + n * 7 % 11 for n in range(200)]))
+    )
 
     def stop(*_):
         raise InterruptedError
@@ -122,7 +127,8 @@ def test_a_study_goes_on_to_the_refit_after_a_stop(spark, store, monkeypatch):
     monkeypatch.setattr(search.Holdout, "run_trials", stop)
     runs = trend_training.tune_and_train(registry, bars, study)
 
-    assert sorted(run.run_name for run in runs.collect()) == ["final_model", "trial_0", "trial_1", "trial_2"]
+    names = sorted(run.run_name for run in runs.collect())
+    assert names == ["final_model", "trial_0", "trial_1", "trial_2"]
     assert registry.load_candidate(study.experiment).run_name == "final_model"
 
 
@@ -136,7 +142,9 @@ def test_the_newest_candidate_is_served_whatever_its_score(spark, store):
         replace(tagged, run_name="untagged", tags={}),
         replace(tagged, experiment="theirs", model_path=None),
     ]
-    registry.record([replace(r, run_id=str(n), start_time=NOON + n * HOUR) for n, r in enumerate(runs)])
+    registry.record(
+        [replace(r, run_id=str(n), start_time=NOON + n * HOUR) for n, r in enumerate(runs)]
+    )
     registry.record_table(registry.runs())
 
     assert registry.runs().count() == 4
@@ -147,7 +155,9 @@ def test_the_newest_candidate_is_served_whatever_its_score(spark, store):
 
 def test_each_symbol_learns_its_own_rule_however_large_it_is(store, planted):
     early = planted.where(planted.open_time < NOON + 500 * HOUR)
-    contrary = early.selectExpr("* EXCEPT (symbol, target)", "'B' AS symbol", "1 - target AS target")
+    contrary = early.selectExpr(
+        "* EXCEPT (symbol, target)", "'B' AS symbol", "1 - target AS target"
+    )
     rising = early.selectExpr("* EXCEPT (symbol, target)", "'C' AS symbol", "1 AS target")
     registry, rows = Registry(store), planted.unionByName(contrary).unionByName(rising)
 

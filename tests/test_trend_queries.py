@@ -92,7 +92,9 @@ def test_the_backtest(snapshot, held_out):
 
 def test_the_backtest_per_symbol(snapshot, features, held_out):
     sizes = Counter(row["symbol"] for row in features if row["split"] == "train")
-    expected = [row | {"train_rows": sizes[row["symbol"]]} for row in held_out if sizes[row["symbol"]]]
+    expected = [
+        row | {"train_rows": sizes[row["symbol"]]} for row in held_out if sizes[row["symbol"]]
+    ]
     predictions = snapshot.run(trend.per_symbol_trend_models)
     assert_backtest(predictions, expected, (*BAR_KEY, "train_rows"), margin=0.07)
 
@@ -102,7 +104,9 @@ def test_the_backtest_on_food_prices(snapshot):
     warm = sorted((r for r in prices if r["sma_30"] is not None), key=lambda r: r["capture_date"])
     series = grouped(warm, "product_code", "city_name")
     expected = [row for rows in series for row in rows[-len(rows) // 5 :]]
-    assert_backtest(snapshot.run(trend.commodity_trend_model), expected, CITY_PRICE_KEY, margin=0.04)
+    assert_backtest(
+        snapshot.run(trend.commodity_trend_model), expected, CITY_PRICE_KEY, margin=0.04
+    )
 
 
 def test_walking_forward(snapshot, features):
@@ -115,7 +119,8 @@ def test_walking_forward(snapshot, features):
     for fold in folds:
         tested = parts[fold["fold"]]
         assert fold["train_rows"] == sum(len(parts[part]) for part in range(fold["fold"]))
-        assert (fold["test_rows"], fold["up_rows"]) == (len(tested), sum(r["target"] for r in tested))
+        assert fold["test_rows"] == len(tested)
+        assert fold["up_rows"] == sum(row["target"] for row in tested)
         assert fold["accuracy"] >= rule_accuracy(tested) - 0.05
 
 

@@ -29,7 +29,7 @@ def section(*records: bytes, version: int = 0x600) -> bytes:
 
 
 def workbook(book_records: bytes, first_sheet: bytes) -> bytes:
-    """A compound file whose workbook is so short that it lies in 64-byte sectors, here backwards."""
+    """A compound file whose workbook is short enough for small sectors, here laid backwards."""
 
     def book(sheet_at: int) -> bytes:
         chart, worksheet = struct.pack("<IBB", 0, 0, 2), struct.pack("<IBB", sheet_at, 0, 0)
@@ -45,13 +45,15 @@ def workbook(book_records: bytes, first_sheet: bytes) -> bytes:
     backwards = b"".join(stream[at : at + 64].ljust(64) for at in range(960, -1, -64))
     header = struct.pack("<8s22xH16x8i", xls.SIGNATURE, 9, 1, 0, 4096, 2, 1, -2, 0, 0)
     directory = entry("Root Entry", 3, 1024) + entry("Workbook", 15, len(stream))
-    sectors = [links(-3, -2, -2, 4, -2), directory.ljust(512, b"\0"), links(-2, *range(15)), backwards]
+    sector_links, small_links = links(-3, -2, -2, 4, -2), links(-2, *range(15))
+    sectors = [sector_links, directory.ljust(512, b"\0"), small_links, backwards]
     return header.ljust(512, b"\xff") + b"".join(sectors)
 
 
 # Two shared strings. The first has a styled run; the second goes on in wide characters.
 SHARED = record(
-    0xFC, struct.pack("<IIHBH", 2, 2, 4, 8, 1) + b"Papa" + bytes(4) + struct.pack("<HB", 4, 0) + b"\xd1a"
+    0xFC,
+    struct.pack("<IIHBH4s4x", 2, 2, 4, 8, 1, b"Papa") + struct.pack("<HB", 4, 0) + b"\xd1a",
 ) + record(0x3C, b"\x01" + "m€".encode("utf-16-le"))
 
 BULLETIN = workbook(
