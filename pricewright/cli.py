@@ -141,8 +141,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     store, feed = _store(spark, options), Feed(options.feed, options.poll_every)
     if options.name == "bulletins":
         _require(options, options.name, "landing", "archive")
-        job = BulletinLoad(store, Folder(options.landing), Folder(options.archive), decode_workbook)
-        ingestion.watch_landing(job, feed)
+        folders = Folder.at(spark, options.landing), Folder.at(spark, options.archive)
+        ingestion.watch_landing(BulletinLoad(store, *folders, decode_workbook), feed)
         return
     starts = {
         "pages": partial(ingestion.stream_pages, store),

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from pricewright.models.forest import (
     TreeSettings,
     apply_trees,
     boost,
+    stacked,
     trees_from_arrow,
 )
 from pricewright.session import Scratch
@@ -32,6 +34,8 @@ from pricewright.session import Scratch
 # A cell takes 24 bytes, so no more than 24 MB are collected and broadcast.
 MAX_CELLS = 1_000_000
 
+LABEL_COUNTS = ("downs", "ups")
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -96,29 +100,35 @@ def count_cells(
     The bins lie between the given ``edges``, by default the rows' own quantiles.
     """
     edges = _quantile_edges(rows, features) if edges is None else edges
-    bins = (_bin_sql(name, upper) for name, upper in zip(features, edges, strict=True))
-    cells = (
-        rows.selectExpr(*bins, "target")
-        .groupBy(*features)
-        .agg(F.expr("count_if(target = 0) AS downs"), F.expr("count_if(target = 1) AS ups"))
+    if np.isinf(edges).all():
+        return None
+    # A bucket includes its lower bound and a bin its upper edge, hence the next double up.
+    splits = [[-np.inf, *np.unique(np.nextafter(upper, np.inf)).tolist()] for upper in edges]
+    buckets = [f"_bucket_{name}" for name in features]
+    binned = (
+        Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=buckets)
+        .transform(rows)
+        .selectExpr(*(f"tinyint(_bucket_{name}) AS {name}" for name in features), "target")
     )
     with Scratch(rows.sparkSession) as scratch:
-        cells, found = scratch.keep_and_measure(cells, cells="count(*)")
+        cells, found = scratch.keep_and_measure(count_labels(binned), cells="count(*)")
         if not 0 < found["cells"] <= max_cells:
             return None
         table = cells.toArrow().sort_by([(name, "ascending") for name in features])
-    columns = [column.to_numpy() for column in table.columns]
-    return Cells(rows.sparkSession, edges, np.stack(columns[:-2]), np.stack(columns[-2:]))
+    return Cells(rows.sparkSession, edges, stacked(table, features), stacked(table, LABEL_COUNTS))
 
 
-def _bin_sql(feature: str, upper_edges: np.ndarray) -> str:
-    """A value's bin is the number of edges below it."""
-    passed = " + ".join(f"int({feature} > double('{edge}'))" for edge in upper_edges[:-1])
-    return f"tinyint({passed}) AS {feature}"
+def count_labels(binned: DataFrame) -> DataFrame:
+    """Replace ``target`` by its `LABEL_COUNTS` for each combination of the other columns."""
+    counts = (f"count_if(target = {label}) AS {name}" for label, name in enumerate(LABEL_COUNTS))
+    return binned.groupBy(*binned.drop("target").columns).agg(*map(F.expr, counts))
 
 
 def _quantile_edges(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
     levels = ", ".join(f"{step / BINS}D" for step in range(1, BINS))
     estimates = (f"percentile_approx(double({name}), array({levels}), 1000)" for name in features)
-    quantiles = rows.selectExpr(*estimates).collect()[0]
-    return np.array([[*(inner or [np.inf] * (BINS - 1)), np.inf] for inner in quantiles])
+    edges = np.full((len(features), BINS), np.inf)
+    for upper, quantiles in zip(edges, rows.selectExpr(*estimates).collect()[0], strict=True):
+        distinct = np.unique(quantiles or [])
+        upper[: len(distinct)] = distinct
+    return edges

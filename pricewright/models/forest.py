@@ -4,6 +4,7 @@ Trees are grown level by level with the second-order gain and leaf values of Che
 "A Scalable Tree Boosting System" (2016), on the logistic loss.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,10 +88,20 @@ def apply_trees(trees: list[Tree], values: np.ndarray) -> np.ndarray:
     return log_odds
 
 
+def to_bins(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Return each value's bin, which is the number of its feature's edges below it."""
+    return np.stack([np.searchsorted(*feature) for feature in zip(edges, values, strict=True)])
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def stacked(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """Lay out the named columns as the functions here take them, one array row per column."""
+    return np.stack([table[name].to_numpy() for name in names])
+
+
 def trees_from_arrow(stored: pa.Array) -> list[Tree]:
     return [{name: part.values.to_numpy() for name, part in tree.items()} for tree in stored]
 

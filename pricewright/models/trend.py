@@ -62,23 +62,31 @@ class CellTrees:
 
     spark: SparkSession
     features: list[str]
+    edges: np.ndarray
     trees: list[forest.Tree]
 
-    SCHEMA = f"features array<string>, trees array<{forest.TREE}>"
+    SCHEMA = f"features array<string>, edges array<array<double>>, trees array<{forest.TREE}>"
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        trees = self.spark.sparkContext.broadcast(self.trees)
+        shared = self.spark.sparkContext.broadcast((self.edges, self.trees))
 
         @F.arrow_udf("double")
         def up_probability(*features: pa.Array) -> pa.Array:
+            edges, trees = shared.value
             values = np.stack([column.to_numpy(zero_copy_only=False) for column in features])
-            return pa.array(forest.probability(forest.apply_trees(trees.value, values)))
+            # Only one row of each cell has to go through the trees. NaN has a bin of its own.
+            cell = np.ravel_multi_index(
+                forest.to_bins(edges, values), [forest.BINS + 1] * len(edges)
+            )
+            _, one_of_each, cell_of = np.unique(cell, return_index=True, return_inverse=True)
+            log_odds = forest.apply_trees(trees, values[:, one_of_each])
+            return pa.array(forest.probability(log_odds)[cell_of])
 
         values = (F.col(name).cast("double") for name in self.features)
         return rows.withColumn("up_probability", up_probability(*values))
 
     def save(self, path: str) -> None:
-        record = {"features": self.features, "trees": self.trees}
+        record = {"features": self.features, "edges": self.edges.tolist(), "trees": self.trees}
         local_table(self.spark, [record], self.SCHEMA).write.parquet(f"{path}/trees")
 
 
@@ -94,7 +102,8 @@ def fit_trend_model(
     """Fit boosted trees with logistic loss to ``target``, on all the rows."""
     if settings.n_estimators * settings.max_depth > MAX_PASSES:
         if cells := count_cells(rows, features):
-            return CellTrees(rows.sparkSession, list(features), cells.fit(settings, seed))
+            trees = cells.fit(settings, seed)
+            return CellTrees(rows.sparkSession, list(features), cells.edges, trees)
     return fit_with_mllib(rows, settings, features, seed)
 
 
@@ -130,7 +139,9 @@ def load_trend_model(spark: SparkSession, path: str) -> TrendModel:
         return MLlibTrees(PipelineModel.load(path))
     saved = spark.read.schema(CellTrees.SCHEMA).parquet(f"{path}/trees").toArrow()
     trees = forest.trees_from_arrow(saved["trees"][0].values)
-    return CellTrees(spark, saved["features"][0].as_py(), trees)
+    return CellTrees(
+        spark, saved["features"][0].as_py(), np.array(saved["edges"][0].as_py()), trees
+    )
 
 
 def predict(model: TrendModel, rows: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from pricewright.functions.numbers import all_finite
 from pricewright.operators.series import BLOCK, Series
 from pricewright.schemas import BAR_KEY, BAR_VALUES
 
-# A week holds 168 hourly bars, and still only 604,800 at one bar per second.
-BAR_SERIES = Series.by_time(["symbol"], "open_time", timedelta(weeks=1))
+# A day holds 24 hourly bars, and still only 86,400 at one bar per second.
+BAR_SERIES = Series.by_time(["symbol"], "open_time", timedelta(days=1))
+
+_INCOMPLETE, _IMPOSSIBLE = 1, 2
 
 
 def current_bars(versions: DataFrame) -> DataFrame:
@@ -52,28 +54,33 @@ def series_quality(
     A bar is late if it first arrived more than ``lateness`` after it opened, and there is a gap
     where neighbouring bars open more than ``interval`` apart.
     """
+    flaw = (
+        F.when(~all_finite(*BAR_VALUES), _INCOMPLETE)
+        .when(F.expr("high < low OR volume < 0"), _IMPOSSIBLE)
+        .otherwise(0)
+    )
     bars = (
         versions.groupBy(*BAR_KEY, "received_at")
-        .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in BAR_VALUES))
-        .groupBy(*BAR_KEY)
+        .agg(F.count("*").alias("copies"), F.max(flaw).alias("flaw"))
+        .withColumn(BLOCK, BAR_SERIES.block_of_row)
+        .repartition(*BAR_SERIES.block_key)
+        .groupBy(*BAR_SERIES.block_key, "open_time")
         .agg(
             F.expr("sum(copies) AS copies"),
             F.expr("count(*) AS versions"),
             F.expr("min(received_at) AS first_received_at"),
-            *(F.expr(f"max_by({name}, received_at) AS {name}") for name in BAR_VALUES),
+            F.expr("max_by(flaw, received_at) AS flaw"),
         )
-        .withColumn(BLOCK, F.expr(BAR_SERIES.block))
         .withColumn("previous_time", F.lag("open_time").over(BAR_SERIES.within_block))
     )
-    complete = all_finite(*BAR_VALUES)
     counts = {
         "raw_rows": F.sum("copies"),
         "repeated_rows": F.expr("sum(copies - versions)"),
         "bar_count": F.count("*"),
         "revised_bars": F.expr("count_if(versions > 1)"),
         "late_bars": F.count_if(further_apart("open_time", "first_received_at", lateness)),
-        "incomplete_bars": F.count_if(~complete),
-        "impossible_bars": F.count_if(complete & F.expr("high < low OR volume < 0")),
+        "incomplete_bars": F.expr(f"count_if(flaw = {_INCOMPLETE})"),
+        "impossible_bars": F.expr(f"count_if(flaw = {_IMPOSSIBLE})"),
         "gaps": F.count_if(further_apart("previous_time", "open_time", interval)),
     }
     blocks = (

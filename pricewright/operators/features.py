@@ -43,7 +43,9 @@ def relative_strength(bars: DataFrame, period: int = STANDARD_PERIODS.rsi) -> Da
 def next_bar_labels(bars: DataFrame) -> DataFrame:
     """Return each close with the bar after it, and ``target``: 1 if that closes higher, else 0."""
     closes = bars.select(*BAR_KEY, "close").where(all_finite("close"))
-    return over_series(closes, BAR_SERIES, next=next_row("open_time", "close")).selectExpr(
+    # With each block in one place from the start, its summary needs no shuffle of its own.
+    blocks = closes.repartition("symbol", BAR_SERIES.block_of_row)
+    return over_series(blocks, BAR_SERIES, next=next_row("open_time", "close")).selectExpr(
         *closes.columns,
         "next.open_time AS next_open_time",
         "next.close AS next_close",

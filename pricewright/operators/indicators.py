@@ -5,36 +5,37 @@ it series by series would put a long series into one task. The recursion is line
 stretch of m rows turns an incoming average ``g`` into ``decay ** m * g + b``, where ``b`` depends
 on the stretch alone. So the rows are sorted into even ranges, and then
 
-1. every range reports its two ends, in a few hundred bytes;
+1. every range is checkpointed and reports its two ends, in about a kilobyte;
 2. the reports are chained, which tells each range where its first series stands;
 3. every range streams through its rows from there, one Arrow batch at a time.
 
 The moving averages and the label come out of the same pass, which spares them a shuffle.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from pricewright.functions.smoothing import FLAT, STANDARD_PERIODS, Periods, Progress, advance
-from pricewright.operators.series import RANGE, in_ranges
+from pricewright.operators.series import RANGE, sort_into_ranges
+from pricewright.session import checkpoint
 
 # The columns from which a series can be taken up again at any of its rows.
 RESUME_COLUMNS = ("position", "avg_gain", "avg_loss")
 
 _VALUE = "_value"
-_REPORT = (
-    "range_id bigint, first_key string, first_value double, last_key string, "
-    "origin array<double>, head array<double>, "
-    "size bigint, recent array<double>, averages array<double>"
-)
+
+# A range is checkpointed as whole Arrow batches, which are far quicker to write and read than
+# single rows, followed by its report.
+_PACKED = pa.schema({"batch": pa.binary(), "report": pa.string()})
 
 # What a range needs from its neighbours: the key and progress of the series before it, and the
 # key and value of the row after it. Plain tuples, so that executors can unpickle them.
@@ -57,27 +58,29 @@ def with_indicators(
     If ``rows`` already have the `RESUME_COLUMNS`, a series whose first row holds them is taken up
     from there, and its moving averages are right once a full period of rows has been given.
     """
-    ranges = in_ranges(rows, keys, [order]).withColumn(_VALUE, F.col(value).cast("double"))
-    known = [name for name in RESUME_COLUMNS if name in rows.columns]
+    ranges = sort_into_ranges(rows, keys, [order]).withColumn(_VALUE, F.col(value).cast("double"))
+    packed = checkpoint(
+        ranges.mapInArrow(lambda part: _pack(part, keys, periods), "batch binary, report string")
+    )
 
     # There is one report, and one border, per partition, whatever the size of the data.
-    reports = ranges.select(*keys, RANGE, _VALUE, *known).mapInArrow(
-        lambda batches: _report(_Batch.read(batches, keys), periods), _REPORT
-    )
-    borders = rows.sparkSession.sparkContext.broadcast(_chain(reports.collect(), periods))
+    reports = [
+        _Report(**json.loads(text)) for (text,) in packed.select("report").dropna().collect()
+    ]
+    borders = rows.sparkSession.sparkContext.broadcast(_chain(reports, periods))
 
-    kept = [column for column in rows.schema if column.name not in known]
+    kept = [column for column in rows.schema if column.name not in RESUME_COLUMNS]
     added = [*periods.columns, "target", *RESUME_COLUMNS]
     types = {"target": IntegerType(), "position": LongType()}
     schema = StructType(kept + [StructField(name, types.get(name, DoubleType())) for name in added])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, columns in _scan(_Batch.read(batches, keys), borders.value, periods):
+        for batch, columns in _scan(_unpack(batches, keys), borders.value, periods):
             arrays = [batch.rows[column.name] for column in kept]
             arrays += [pa.array(columns[name], from_pandas=True) for name in added]
             yield pa.record_batch(arrays, names=schema.names)
 
-    return ranges.mapInArrow(finish, schema)
+    return packed.mapInArrow(finish, schema)
 
 
 def indicators_of_array(values: Column, periods: Periods = STANDARD_PERIODS) -> dict[str, Column]:
@@ -100,7 +103,7 @@ def indicators_of_array(values: Column, periods: Periods = STANDARD_PERIODS) ->
         last = F.slice(values, -period, period)
         return F.aggregate(last, F.lit(0.0), lambda total, item: total + item) / period
 
-    changes = F.sequence(F.lit(1), F.size(values) - 1)
+    changes = F.sequence(F.lit(1), F.array_size(values) - 1)
     rsi = F.aggregate(changes, F.expr("struct(0D AS gain, 0D AS loss)"), step, strength)
     return {**{f"sma_{period}": mean_of_last(period) for period in periods.sma}, "rsi": rsi}
 
@@ -112,10 +115,6 @@ class _Batch:
     rows: pa.RecordBatch
     keys: Sequence[str]
 
-    @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator["_Batch"]:
-        return (cls(rows, keys) for rows in batches if rows.num_rows)
-
     def __len__(self) -> int:
         return self.rows.num_rows
 
@@ -150,62 +149,76 @@ class _Batch:
         return given[at]
 
 
-def _continued(progress: Progress, values: np.ndarray, periods: Periods) -> Progress:
-    no_starts, no_origins = np.zeros(len(values), dtype=bool), np.empty((0, len(RESUME_COLUMNS)))
-    return advance(progress, values, no_starts, no_origins, periods)[1]
-
-
-def _report(batches: Iterator[_Batch], periods: Periods) -> Iterator[pa.RecordBatch]:
-    """Describe a range by its first row and by its part of its last series.
+@dataclass(frozen=True)
+class _Report:
+    """A range's first row, and its part of its last series.
 
     How the first values of that part count depends on whether the series is still warming up, so
-    they are reported as they are. Only the rest is folded into averages.
+    they are given as they are, in ``head``. Only the ``folded`` others are summed up.
     """
-    first = next(batches, None)
-    if first is None:
-        return
-    key = None
-    for batch in chain([first], batches):
+
+    range_id: int
+    first_key: str
+    first_value: float
+    last_key: str
+    origin: list[float]
+    head: list[float]
+    folded: int
+    recent: list[float]
+    averages: list[float]
+
+
+def _pack(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], periods: Periods
+) -> Iterator[pa.RecordBatch]:
+    """Turn a range into one row per batch and one for its report."""
+    first, key = None, None
+    for rows in filter(len, batches):
+        with pa.BufferOutputStream() as sink:
+            with pa.ipc.new_stream(sink, rows.schema) as stream:
+                stream.write_batch(rows)
+            yield pa.record_batch([[sink.getvalue().to_pybytes()], [None]], _PACKED)
+
+        batch = _Batch(rows, keys)
+        first = first or (batch.range_id, batch.key(0), batch.values[0])
         starts = np.flatnonzero(batch.starts(key))
         if len(starts):
             batch = batch[int(starts[-1]) :]
-            key, origin, head = batch.key(0), batch.origins(0), np.empty(0)
+            key, origin, head = batch.key(0), batch.origins(0), []
         to_head, to_fold = np.split(batch.values, [periods.rsi + 1 - len(head)])
         if len(to_head):
-            head = np.append(head, to_head)
-            folded = Progress(len(head), head[-periods.warm_up :])
+            head += to_head.tolist()
+            rest = Progress(len(head), np.array(head[-periods.warm_up :]))
         if len(to_fold):
-            folded = _continued(folded, to_fold, periods)
-    report = {
-        "range_id": first.range_id,
-        "first_key": first.key(0),
-        "first_value": first.values[0],
-        "last_key": key,
-        "origin": origin,
-        "head": head,
-        "size": folded.count,
-        "recent": folded.recent,
-        "averages": folded.averages.tolist(),
-    }
-    yield pa.RecordBatch.from_pylist([report])
-
-
-def _chain(reports: list[Row], periods: Periods) -> dict[int, _Border]:
+            no_starts = np.zeros(len(to_fold), dtype=bool)
+            _, rest = advance(rest, to_fold, no_starts, np.empty((0, len(origin))), periods)
+    if first:
+        summed_up = (rest.count - len(head), rest.recent.tolist(), rest.averages.tolist())
+        report = _Report(*first, key, origin.tolist(), head, *summed_up)
+        yield pa.record_batch([[None], [json.dumps(asdict(report))]], _PACKED)
+
+
+def _unpack(packed: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[_Batch]:
+    for rows in packed:
+        for stored in rows["batch"].drop_null():
+            yield _Batch(pa.ipc.open_stream(stored.as_py()).read_next_batch(), keys)
+
+
+def _chain(reports: list[_Report], periods: Periods) -> dict[int, _Border]:
     """Walk through the ranges' reports in order and note what crosses each border."""
     borders, key, progress = {}, None, Progress()
-    for report, after in pairwise([*sorted(reports, key=lambda row: row.range_id), None]):
+    for report, after in pairwise([*sorted(reports, key=lambda report: report.range_id), None]):
         ahead = (after.first_key, after.first_value) if after else (None, np.nan)
         borders[report.range_id] = (key, astuple(progress), *ahead)
 
-        head = np.array(report.head)
-        starts = (np.arange(len(head)) == 0) & (report.last_key != key)
+        starts = (np.arange(len(report.head)) == 0) & (report.last_key != key)
         origins = np.array([report.origin])[starts[:1]]
-        progress = advance(progress, head, starts, origins, periods)[1]
-        if folded := report.size - len(head):
+        _, progress = advance(progress, np.array(report.head), starts, origins, periods)
+        if report.folded:
             progress = Progress(
-                progress.count + folded,
-                np.append(progress.recent, report.recent[-folded:])[-periods.warm_up :],
-                progress.averages * periods.decay**folded + report.averages,
+                progress.count + report.folded,
+                np.append(progress.recent, report.recent[-report.folded :])[-periods.warm_up :],
+                progress.averages * periods.decay**report.folded + report.averages,
             )
         key = report.last_key
     return borders

@@ -54,6 +54,11 @@ class Series:
         """Series whose blocks are the partitions that `in_ranges` gave them."""
         return cls(tuple(keys), tuple(order), RANGE)
 
+    @property
+    def block_of_row(self) -> Column:
+        # Were it nullable, a join would add a filter to one side that stops a shuffle's reuse.
+        return F.expr(f"coalesce({self.block}, 0)")
+
     @property
     def block_key(self) -> list[str]:
         return [*self.keys, BLOCK]
@@ -67,15 +72,19 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
 
-def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def sort_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Sort series into partitions of similar size, numbered in the new column `RANGE`.
 
     The bounds follow the data, so a long series spreads over many partitions however its rows
-    crowd in time. They come from a sample, so the result is checkpointed before anything relies
-    on them.
+    crowd in time. They come from a sample, and differ each time that the result is computed.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return checkpoint(ranged.withColumn(RANGE, F.spark_partition_id()))
+    return ranged.withColumn(RANGE, F.spark_partition_id())
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `sort_into_ranges`, but checkpointed, so that the ranges can be relied on."""
+    return checkpoint(sort_into_ranges(rows, keys, order))
 
 
 @dataclass(frozen=True)
@@ -95,7 +104,7 @@ class SeriesFunction:
 
 def over_series(rows: DataFrame, series: Series, **functions: SeriesFunction) -> DataFrame:
     """Add one column per function. All of them share one shuffle of ``rows``."""
-    blocked = rows.withColumn(BLOCK, F.expr(series.block))
+    blocked = rows.withColumn(BLOCK, series.block_of_row)
     sort_key, across, within = F.struct(*series.order), series.across_blocks, series.within_block
     steps = functions.items()
     context = (

@@ -8,7 +8,7 @@ from pricewright.operators.bars import current_bars
 from pricewright.operators.features import FEATURE_ROW, continue_series, is_feature_row, last_bars
 from pricewright.schemas import BAR_KEY, INPUTS
 from pricewright.session import Scratch
-from pricewright.sources.store import Partitioning, Store, TableSpec
+from pricewright.sources.store import Partitioning, Store, Table, TableSpec
 
 INDICATOR_SCHEMA = (
     f"{INPUTS['bars']}, sma_10 double, sma_30 double, rsi double, "
@@ -29,20 +29,34 @@ def update_features(store: Store, versions: DataFrame) -> None:
     rewritten. Applying the same versions again changes nothing.
     """
     table = store.table(BAR_INDICATORS)
+    if table.is_empty():
+        table.append(continue_series(table.read(), current_bars(versions)))
+        return
     with Scratch(store.spark) as scratch:
-        changes = versions.groupBy("symbol").agg(F.min("open_time").alias("changed_from"))
-        touched = table.read().join(scratch.keep(changes), "symbol")
-
-        # One bar more than the warm-up, because the last unchanged bar gets a new label.
-        unchanged = touched.where("open_time < changed_from")
-        lead_in = last_bars(unchanged, STANDARD_PERIODS.warm_up + 1)
-        affected = touched.where("open_time >= changed_from").select(*versions.columns)
-        bars = current_bars(affected.unionByName(versions)).withColumn("age", F.lit(0))
-
-        recomputed = continue_series(lead_in, bars).where("age = 0")
-        table.upsert(recomputed, BAR_KEY)
+        earliest = versions.groupBy("symbol").agg(F.min("open_time").alias("open_time"))
+        earliest, months = table.stage(earliest, scratch)
+        if not months:
+            return
+        changes = earliest.withColumnRenamed("open_time", "changed_from")
+        affected = table.read_from(min(months)).join(changes, "symbol")
+        affected = affected.where("open_time >= changed_from").select(*versions.columns)
+        bars = current_bars(affected.union(versions)).withColumn("age", F.lit(0))
+        recomputed = continue_series(_lead_in(table, changes, scratch), bars)
+        table.upsert(recomputed.where("age = 0"), BAR_KEY)
 
 
 def read_features(store: Store) -> DataFrame:
     """Read the stored feature rows with their ``target``."""
     return store.read(BAR_INDICATORS).where(is_feature_row()).select(*FEATURE_ROW, "target")
+
+
+def _lead_in(table: Table, changes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored bars just before each symbol's first change, with their ``age``.
+
+    They are one more than the warm-up, because the newest of them gets a new label. They may lie
+    any time back, so they are found from the keys alone, and only their months are read in full.
+    """
+    keys = table.read().select(*BAR_KEY, "position").join(changes, "symbol")
+    newest = last_bars(keys.where("open_time < changed_from"), STANDARD_PERIODS.warm_up + 1)
+    newest, months = table.stage(newest.select(*BAR_KEY, "age"), scratch)
+    return table.read(months).join(newest, list(BAR_KEY))

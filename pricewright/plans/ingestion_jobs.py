@@ -75,7 +75,7 @@ def _sync_prices(spark: SparkSession, settings: JobSettings) -> None:
 
 
 def _ingest_bulletins(spark: SparkSession, settings: JobSettings) -> None:
-    folders = Folder(settings.landing), Folder(settings.archive)
+    folders = Folder.at(spark, settings.landing), Folder.at(spark, settings.archive)
     BulletinLoad(_store(spark, settings), *folders, settings.decoder).run(settings.mode)
 
 

@@ -1,54 +1,52 @@
-"""One direction model per symbol, each fitted on that symbol's rows alone.
+"""One direction model per symbol, each fitted on that symbol's rows alone, all in one Spark job.
 
-Most symbols are small and there are many of them, so each is fitted inside a task and all of them
-in one Spark job. A symbol with too many rows for that is fitted across the cluster.
+As in `pricewright.models.cells`, rows are first counted per combination of feature bins. With six
+bins for each of eight features, the task that fits a symbol gets at most 6 ** 8 counts, and in
+practice a few hundred, however many rows the symbol has.
 """
 
 import uuid
 from dataclasses import asdict
-from datetime import UTC, datetime
-from functools import partial, reduce
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.models import forest
+from pricewright.models.cells import LABEL_COUNTS, count_labels
 from pricewright.models.forest import TreeSettings
 from pricewright.models.registry import Registry
-from pricewright.models.search import FITS_AT_ONCE
-from pricewright.models.trend import DEFAULT_SEED, fit_trend_model, load_trend_model, predict
-from pricewright.operators.bars import BAR_SERIES
+from pricewright.models.trend import DEFAULT_SEED
 from pricewright.operators.features import FEATURES
-from pricewright.operators.keyed import look_up
 from pricewright.operators.runs import SYMBOL_EXPERIMENT_PREFIX
-from pricewright.operators.series import BLOCK
+from pricewright.operators.series import BLOCK, Series
 from pricewright.operators.splits import IS_TEST, IS_TRAIN
-from pricewright.session import local_table, materialize, side_by_side
+from pricewright.session import Scratch, materialize
 from pricewright.sources.store import Store, TableSpec
 
 # One symbol gives few rows to learn from, so its trees are shallow.
 SYMBOL_SETTINGS = TreeSettings(n_estimators=20, max_depth=1, learning_rate=0.1)
 
-# The most training rows of one symbol that a task is given: about 20 MB.
-MAX_TASK_ROWS = 250_000
+SYMBOL_MODELS = TableSpec(
+    "symbol_models", f"symbol string, train_rows bigint, trees array<{forest.TREE}>"
+)
 
-_IN_TASK_MODEL = f"symbol string, train_rows bigint, trees array<{forest.TREE}>"
+# Bin edges, in standard deviations from the symbol's mean. Unlike estimated quantiles, these do
+# not depend on how the rows are partitioned, and so on which other symbols there are.
+_EDGE_DEVIATIONS = (-1.0, -0.5, 0.0, 0.5, 1.0)
 
-# A model is stored either as its `trees` or as the `model_path` where it was saved.
-SYMBOL_MODELS = TableSpec("symbol_models", f"{_IN_TASK_MODEL}, model_path string")
+_SCORED_TOGETHER = Series.by_time(["symbol"], "open_time", timedelta(weeks=1))
 
 
 def backtest_symbol_models(
-    registry: Registry,
-    split_rows: DataFrame,
-    settings: TreeSettings = SYMBOL_SETTINGS,
-    max_task_rows: int = MAX_TASK_ROWS,
+    registry: Registry, split_rows: DataFrame, settings: TreeSettings = SYMBOL_SETTINGS
 ) -> DataFrame:
     """Fit and save each symbol's model, record its run, and return its test predictions."""
     started, rows = datetime.now(UTC), materialize(split_rows)
-    fit_symbol_models(registry, rows.where(IS_TRAIN), settings, max_task_rows)
+    fit_symbol_models(registry.store, rows.where(IS_TRAIN), settings)
     predictions = materialize(predict_by_symbol(registry.store, rows.where(IS_TEST)))
 
     params = (F.lit(str(text)) for setting in asdict(settings).items() for text in setting)
@@ -70,69 +68,58 @@ def backtest_symbol_models(
 
 
 def fit_symbol_models(
-    registry: Registry,
-    rows: DataFrame,
-    settings: TreeSettings = SYMBOL_SETTINGS,
-    max_task_rows: int = MAX_TASK_ROWS,
+    store: Store, rows: DataFrame, settings: TreeSettings = SYMBOL_SETTINGS
 ) -> None:
     """Fit a model for each symbol among the rows, and store it in place of any earlier one."""
-    spark, sizes = rows.sparkSession, rows.groupBy("symbol").agg(F.count("*").alias("train_rows"))
-    large = sizes.where(F.col("train_rows") > max_task_rows)
-
-    def fit_on_cluster(size: Row) -> dict:
-        model = fit_trend_model(rows.where(F.col("symbol") == size.symbol), settings)
-        return {**size.asDict(), "model_path": registry.save_model(model)}
-
-    small_models = (
-        look_up(rows, large.select("symbol"), ["symbol"], "left_anti")
-        .groupBy("symbol")
-        .applyInArrow(lambda group: _fit_in_task(group, settings), _IN_TASK_MODEL)
-    )
-    steps = [partial(fit_on_cluster, size) for size in large.collect()]
-    models = local_table(spark, side_by_side(spark, steps, FITS_AT_ONCE), SYMBOL_MODELS.schema)
-    models = models.unionByName(small_models, allowMissingColumns=True)
-    registry.store.table(SYMBOL_MODELS).upsert(models, ["symbol"])
+    edge_columns = [f"{name}_edges" for name in FEATURES]
+
+    def edges_of(name: str) -> str:
+        steps = (f"avg({name}) + {step}D * stddev_pop({name})" for step in _EDGE_DEVIATIONS)
+        return f"array({', '.join(steps)}) AS {name}_edges"
+
+    def bin_of(name: str) -> str:
+        passed = (f"int({name} > {name}_edges[{index}])" for index in range(len(_EDGE_DEVIATIONS)))
+        return f"{' + '.join(passed)} AS {name}"
+
+    def fit(cells: pa.Table, symbol: pa.Table) -> pa.Table:
+        cells = cells.sort_by([(name, "ascending") for name in FEATURES])
+        edges = np.full((len(FEATURES), forest.BINS), np.inf)
+        edges[:, : len(_EDGE_DEVIATIONS)] = [symbol[name][0].as_py() for name in edge_columns]
+        bins, counts = forest.stacked(cells, FEATURES), forest.stacked(cells, LABEL_COUNTS)
+        trees = forest.boost(edges, bins, counts, settings, DEFAULT_SEED)
+        stored = pa.array([trees], pa.list_(forest.ARROW_TREE))
+        return pa.table({"symbol": symbol["symbol"], "train_rows": [counts.sum()], "trees": stored})
+
+    with Scratch(store.spark) as scratch:
+        symbols = scratch.keep(rows.groupBy("symbol").agg(*map(F.expr, map(edges_of, FEATURES))))
+        binned = rows.join(symbols, "symbol").selectExpr("symbol", *map(bin_of, FEATURES), "target")
+        models = (
+            count_labels(binned)
+            .groupBy("symbol")
+            .cogroup(symbols.toDF(*symbols.columns).groupBy("symbol"))
+            .applyInArrow(fit, SYMBOL_MODELS.schema)
+        )
+        store.table(SYMBOL_MODELS).upsert(models, ["symbol"])
 
 
 def predict_by_symbol(store: Store, rows: DataFrame) -> DataFrame:
     """Add ``train_rows`` and ``prediction`` to the rows of the symbols that have a model."""
-    models, key = store.read(SYMBOL_MODELS), BAR_SERIES.block_key
-    # A model is sent once to each block of its symbol's rows, not once to each row.
-    blocked = rows.withColumn(BLOCK, F.expr(BAR_SERIES.block))
-    blocks = rows.selectExpr("symbol", f"{BAR_SERIES.block} AS {BLOCK}").distinct()
-    per_block = models.where("trees IS NOT NULL").join(blocks, "symbol")
-    schema = rows.selectExpr("*", "bigint(NULL) AS train_rows", "int(NULL) AS prediction").schema
-    parts = [blocked.groupBy(*key).cogroup(per_block.groupBy(*key)).applyInArrow(_apply, schema)]
-    for large in models.where("model_path IS NOT NULL").collect():
-        model = load_trend_model(store.spark, large.model_path)
-        predicted = predict(model, rows.where(F.col("symbol") == large.symbol))
-        parts.append(predicted.select(*rows.columns, F.lit(large.train_rows), "prediction"))
-    return reduce(DataFrame.union, parts)
-
-
-def _fit_in_task(rows: pa.Table, settings: TreeSettings) -> pa.Table:
-    rows = rows.sort_by("open_time")
-    values, ups = _feature_values(rows), rows["target"].to_numpy()
-    edges = np.quantile(values, np.linspace(0, 1, forest.BINS + 1)[1:], axis=1, method="lower").T
-    edges[:, -1] = np.inf
-    bins = np.stack([np.searchsorted(*feature) for feature in zip(edges, values, strict=True)])
-    trees = forest.boost(edges, bins, np.stack([1 - ups, ups]), settings, DEFAULT_SEED)
-    stored = pa.array([trees], pa.list_(forest.ARROW_TREE))
-    return pa.table({"symbol": rows["symbol"][:1], "train_rows": [len(rows)], "trees": stored})
-
-
-def _apply(rows: pa.Table, model: pa.Table) -> pa.Table:
-    if len(model):
+    models, key = store.read(SYMBOL_MODELS), _SCORED_TOGETHER.block_key
+    block = _SCORED_TOGETHER.block_of_row.alias(BLOCK)
+    modelled = rows.join(models.drop("trees"), "symbol")
+    schema = modelled.selectExpr("*", "int(NULL) AS prediction").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(group: pa.Table, model: pa.Table) -> pa.Table:
         trees = forest.trees_from_arrow(model["trees"][0].values)
-    else:
-        rows, trees = rows[:0], []
-    rises = forest.apply_trees(trees, _feature_values(rows)) > 0
+        rises = pa.array(forest.apply_trees(trees, forest.stacked(group, FEATURES)) > 0)
+        return group.drop_columns(BLOCK).append_column("prediction", rises).cast(arrow_schema)
+
+    # A model is sent once to each block of its symbol's rows, not once to each row.
+    per_block = rows.select("symbol", block).distinct().join(models.drop("train_rows"), "symbol")
     return (
-        rows.drop_columns(BLOCK)
-        .append_column("train_rows", model["train_rows"].take(np.zeros(len(rows), dtype=int)))
-        .append_column("prediction", pa.array(rises.astype(np.int32)))
+        modelled.select("*", block)
+        .groupBy(*key)
+        .cogroup(per_block.toDF(*key, "trees").groupBy(*key))
+        .applyInArrow(apply, schema)
     )
-
-
-def _feature_values(rows: pa.Table) -> np.ndarray:
-    return np.stack([rows[name].to_numpy() for name in FEATURES])

@@ -16,9 +16,10 @@ from pricewright.sources.sheets import SheetDecoder, decode_sheets, decode_text_
 
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed bulletins that the ledger lacks: the backlog of the next run."""
-    return _pending(spark, data_dir).selectExpr(
+    listing = load(spark, data_dir, "landing_files").selectExpr(
         "file_name", "modified_at", "bigint(coalesce(length(content), 0)) AS size_bytes"
     )
+    return pending_files(listing, load(spark, data_dir, "file_ledger")).select(*listing.columns)
 
 
 def decode_sheet_cells(

@@ -1,6 +1,7 @@
 """Setting up the store, and running the scheduled jobs as an operator would."""
 
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,8 @@ def run_ingestion_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         landing=restored.landing.location,
         archive=restored.archive.location,
         store=restored.store.root,
+        # A snapshot does not get better by waiting.
+        retry_delay=timedelta(0),
     )
     reports = [asdict(report) for report in run_jobs(spark, list(JOBS), settings)]
     schema = "job string, status string, rows_before bigint, rows_after bigint"

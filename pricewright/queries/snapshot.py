@@ -33,7 +33,7 @@ def restore_store(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Sto
 
 def restore_landing(spark: SparkSession, data_dir: str) -> Folder:
     """Return a new landing folder that holds the snapshot's files."""
-    landing = Folder(new_workspace(spark))
+    landing = Folder.at(spark, new_workspace(spark))
     landing.write(load(spark, data_dir, "landing_files"))
     return landing
 
@@ -47,7 +47,7 @@ def restore_bulletin_job(spark: SparkSession, data_dir: str, *more: TableSpec) -
             partial(restore_landing, spark, data_dir),
         ],
     )
-    return BulletinLoad(store, landing, Folder(new_workspace(spark)))
+    return BulletinLoad(store, landing, Folder.at(spark, new_workspace(spark)))
 
 
 def registry_with_candidate(training_rows: DataFrame) -> Registry:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.schemas import INPUTS
+from pricewright.sources.paths import SharedPath
 
 # Tables in which one row is a whole document that has to be parsed.
 DOCUMENT_TABLES = ("kline_pages", "score_requests", "price_responses", "landing_files")
@@ -14,14 +15,14 @@ def read_input(
     """Read the files at ``path`` as the input table of the given name.
 
     Spark sizes scan tasks by compressed bytes, which says little about the cost of parsing a
-    document. Documents are therefore spread over all cores if the scan alone would leave some
-    idle. Larger inputs are never shuffled here.
+    document, and cannot split a row group. Documents are therefore spread over all cores if they
+    are few or lie in a single file. Larger inputs are never shuffled here.
     """
     rows = spark.read.format(file_format).schema(INPUTS[table]).load(path)
     if table in DOCUMENT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < cores:
-            return rows.repartition(cores)
+        cores, tasks = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+        if tasks < cores or SharedPath(spark, path).is_file():
+            return rows.repartition(max(cores, tasks))
     return rows
 
 

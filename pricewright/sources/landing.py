@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pricewright.session import Scratch
+from pricewright.sources.paths import SharedPath
 
 # A bulletin lies directly in the landing folder and has this ending, in lower case.
 IS_BULLETIN = "endswith(file_name, '.xls') AND NOT contains(file_name, '/')"
@@ -34,6 +35,11 @@ class Folder:
 
     location: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Folder":
+        """The folder that Spark means by a path, which may be relative or lack a scheme."""
+        return cls(SharedPath(spark, path).qualified())
+
     def list_files(self, spark: SparkSession, recursive: bool = False) -> DataFrame:
         """Return a `LISTING` of the folder as it is whenever the result is computed."""
 

@@ -25,6 +25,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in a folder matches a glob."""
+        return bool(self._system.globStatus((self / pattern)._path))
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

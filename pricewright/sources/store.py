@@ -21,10 +21,17 @@ from pricewright.sources.paths import SharedPath
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A bigint partition column, and the SQL that derives it from a row. It is never null."""
+    """How a table is divided into folders.
+
+    Attributes:
+        column: The name of the bigint partition column.
+        expression: The SQL that derives it from a row. It is never null.
+        one_per_write: Whether all the rows of a write fall in one partition anyway.
+    """
 
     column: str
     expression: str
+    one_per_write: bool = False
 
     @classmethod
     def by_month_of_date(cls, date: str) -> "Partitioning":
@@ -43,7 +50,7 @@ class TableSpec:
 
     name: str
     schema: str
-    partitioning: Partitioning = Partitioning("part", "0")
+    partitioning: Partitioning = Partitioning("part", "0", one_per_write=True)
 
     @property
     def columns(self) -> list[str]:
@@ -123,17 +130,19 @@ class Table:
         self._pending = SharedPath(store.spark, f"{self._journal}/_PENDING")
         self._create()
 
+    def is_empty(self) -> bool:
+        return not self._pending.exists() and not self._folder.holds(f"{self._partition}=*")
+
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """Read the declared columns, of all partitions or of the given ones."""
-        self._spark.catalog.refreshTable(self.name)
-        rows = self._spark.table(self.name)
-        if self._pending.exists():
-            journal = self._read_journal()
-            replaced = F.col(self._partition).isin(self.partitions_of(journal))
-            rows = rows.where(~replaced).unionByName(journal)
-        if partitions is not None:
-            rows = rows.where(f"{self._partition} IN ({', '.join(map(str, partitions)) or 'NULL'})")
-        return rows.drop(self._partition)
+        if partitions is None:
+            return self._read_where("true")
+        listed = ", ".join(map(str, partitions)) or "NULL"
+        return self._read_where(f"{self._partition} IN ({listed})")
+
+    def read_from(self, partition: int) -> DataFrame:
+        """Read the declared columns of one partition and all later ones."""
+        return self._read_where(f"{self._partition} >= {partition}")
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """Return the partitions in which the given rows belong."""
@@ -178,6 +187,9 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows with distinct keys in place of the stored rows with those keys."""
+        if self.is_empty():
+            self.append(rows)
+            return
         with Scratch(self._spark) as scratch:
             rows, partitions = self.stage(rows.select(*self.spec.columns), scratch)
             if partitions:
@@ -191,8 +203,9 @@ class Table:
 
         Naming the ``partitions`` that the rows belong in spares looking through the others.
         """
-        stored = self.read(partitions)
-        self.append(rows.join(stored, list(key), "left_anti") if stored.inputFiles() else rows)
+        if not self.is_empty():
+            rows = rows.join(self.read(partitions), list(key), "left_anti")
+        self.append(rows)
 
     def publish_pending(self) -> None:
         """Copy a pending journal into the table."""
@@ -213,12 +226,25 @@ class Table:
             self._spark.catalog.recoverPartitions(self.name)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Put rows into the table's layout. Rebalancing merges small files and splits hot ones."""
+        """Put rows into the table's layout, so that no task writes to many partitions."""
         declared = (column.split(" ", 1) for column in self.spec.schema.split(", "))
-        return rows.selectExpr(
+        typed = rows.selectExpr(
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in declared),
             f"CAST({self.spec.partitioning.expression} AS bigint) AS {self._partition}",
-        ).hint("rebalance", self._partition)
+        )
+        if self.spec.partitioning.one_per_write:
+            return typed
+        # Unlike repartitioning, rebalancing splits a large partition over several tasks.
+        return typed.hint("rebalance", self._partition)
+
+    def _read_where(self, condition: str) -> DataFrame:
+        self._spark.catalog.refreshTable(self.name)
+        rows = self._spark.table(self.name)
+        if self._pending.exists():
+            journal = self._read_journal()
+            replaced = F.col(self._partition).isin(self.partitions_of(journal))
+            rows = rows.where(~replaced).unionByName(journal)
+        return rows.where(condition).drop(self._partition)
 
     def _read_journal(self) -> DataFrame:
         return self._spark.read.schema(self._layout).parquet(self._journal)

@@ -16,7 +16,7 @@ SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 _SECTOR_SIZES = {9: 512, 12: 4096}
 _SMALL_SECTOR_SIZE = 64
 # A directory entry: its name, the bytes that the name uses, its first sector and its length.
-_ENTRY = struct.Struct("<64sH50xiI4x")
+_ENTRY = "<64sH50xiI4x"
 
 # Record types, by their names in the specification.
 _BOF, _EOF, _CONTINUE, _FILE_PASS, _BOUND_SHEET, _SST = 0x809, 0x0A, 0x3C, 0x2F, 0x85, 0xFC
@@ -61,7 +61,7 @@ def _workbook_stream(content: bytes) -> bytes:
     links = [link for sector in link_sectors if sector >= 0 for link in numbers_in(sector)]
 
     streams = {}
-    for name, used, *extent in _ENTRY.iter_unpack(_chain(sectors, size, links, directory)):
+    for name, used, *extent in struct.iter_unpack(_ENTRY, _chain(sectors, size, links, directory)):
         streams.setdefault(name[: used - 2].decode("utf-16-le").lower(), extent)
     start, length = streams["workbook"]
     if length < small_limit:

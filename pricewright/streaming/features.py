@@ -24,7 +24,6 @@ from pricewright.operators.bars import current_bars
 from pricewright.operators.features import FEATURE_ROW, continue_series, is_feature_row, last_bars
 from pricewright.plans.feature_table import INDICATOR_SCHEMA
 from pricewright.schemas import BAR, INPUTS, column_names
-from pricewright.session import Scratch
 from pricewright.sources.store import Partitioning, Store, TableSpec
 from pricewright.streaming.feeds import Feed, start_stream
 
@@ -53,13 +52,14 @@ class FeatureStream:
     @property
     def _settled(self) -> TableSpec:
         schema = f"{BAR}, sma_10 double, sma_30 double, rsi double, {_ANSWER}, batch_id bigint"
-        return TableSpec(self.name, schema, Partitioning("batch", "batch_id"))
+        return TableSpec(self.name, schema, Partitioning("batch", "batch_id", one_per_write=True))
 
     @property
     def _state(self) -> TableSpec:
         """Batches write two partitions in turn, so the one before stays whole until they commit."""
         schema = f"{INDICATOR_SCHEMA}, {_ANSWER}, stage string, batch_id bigint, frontier bigint"
-        return TableSpec(f"{self.name}_state", schema, Partitioning("slot", "batch_id % 2"))
+        in_turn = Partitioning("slot", "batch_id % 2", one_per_write=True)
+        return TableSpec(f"{self.name}_state", schema, in_turn)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume the stream. With an experiment, it refuses to start without a model."""
@@ -83,25 +83,24 @@ class FeatureStream:
     ) -> None:
         """Advance the state by one batch. Doing so again overwrites what the first time wrote."""
         state, settled = self.store.table(self._state), self.store.table(self._settled)
-        before = state.read([(batch_id - 1) % 2])
+        before = state.read([(batch_id - 1) % 2]).where(F.col("batch_id") == batch_id - 1)
         in_time = versions.where(~further_apart("open_time", "received_at", self.lateness))
-        with Scratch(self.store.spark) as scratch:
-            # The frontier is the open time, in microseconds, before which all bars are settled.
-            lateness = self.lateness // timedelta(microseconds=1)
-            rows, found = scratch.keep_and_measure(
-                before.unionByName(in_time, allowMissingColumns=True),
-                old_frontier="max(frontier)",
-                frontier=f"greatest(max(frontier), unix_micros(max(received_at)) - {lateness})",
-            )
-            time = F.unix_micros("open_time")
-            unsettled = rows.where(~(time < found["old_frontier"]).eqNullSafe(True))
-            stage = F.when(time < found["frontier"], "settled").otherwise("open")
-            lead_in = last_bars(rows.where("stage != 'open'"), STANDARD_PERIODS.warm_up)
-            after = continue_series(
-                lead_in.withColumn("stage", F.lit("lead_in")),
-                current_bars(unsettled).withColumn("stage", stage),
-            ).withColumns({"batch_id": F.lit(batch_id), "frontier": F.lit(found["frontier"])})
-            no_answer = dict.fromkeys(column_names(_ANSWER), F.lit(None))
-            state.overwrite(predict(model, after) if model else after.withColumns(no_answer))
+        rows = before.unionByName(in_time, allowMissingColumns=True)
+
+        # The frontier is the open time, in microseconds, before which all bars are settled.
+        reached = F.unix_micros(F.max("received_at")) - self.lateness // timedelta(microseconds=1)
+        frontiers = rows.agg(F.max("frontier"), F.greatest(F.max("frontier"), reached))
+        [(old, frontier)] = frontiers.collect()
+        unsettled = rows if old is None else rows.where(F.unix_micros("open_time") >= old)
+        stage = F.when(F.unix_micros("open_time") < frontier, "settled").otherwise("open")
+
+        lead_in = last_bars(before.where("stage != 'open'"), STANDARD_PERIODS.warm_up)
+        after = continue_series(
+            lead_in.withColumn("stage", F.lit("lead_in")),
+            current_bars(unsettled).withColumn("stage", stage),
+        ).withColumns({"batch_id": F.lit(batch_id), "frontier": F.lit(frontier)})
+        no_answer = dict.fromkeys(column_names(_ANSWER), F.lit(None))
+        state.overwrite(predict(model, after) if model else after.withColumns(no_answer))
+
         newly_settled = state.read([batch_id % 2]).where("stage = 'settled'")
         settled.overwrite(newly_settled.where(is_feature_row()))

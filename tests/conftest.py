@@ -14,16 +14,23 @@ from tests.support.snapshot import Snapshot
 def pytest_addoption(parser):
     parser.addoption(
         "--snapshot",
-        help="run the queries on this subfolder of TEST_DATA_DIR as it is, without added odd rows",
+        help="test only the queries, on this subfolder of TEST_DATA_DIR without added odd rows",
     )
 
 
+def pytest_collection_modifyitems(config, items):
+    if config.getoption("--snapshot", None):
+        items[:] = [item for item in items if "snapshot" in item.fixturenames]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        # The tests run many small jobs, for which optimising the JVM's code does not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.

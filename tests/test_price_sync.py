@@ -1,6 +1,5 @@
 """Price responses and staged batches, and their merge into the price table."""
 
-import uuid
 from datetime import timedelta
 from decimal import Decimal
 
@@ -11,7 +10,7 @@ from pricewright.plans import price_sync
 from pricewright.plans.database_sync import PriceDatabase
 from pricewright.plans.tables import CITY_PRICES, load_existing
 from pricewright.queries import prices, prices_sql, streams
-from pricewright.sources.database import Database
+from pricewright.sources.database import embedded_database
 from tests.support import plain_prices as plain
 from tests.support.odd_rows import DAY, HOUR, NOON, envelope, record
 from tests.support.snapshot import assert_same_rows, frame, pick, rows_of, without_new_ids
@@ -28,6 +27,12 @@ def stocked(spark, store):
     return store
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield PriceDatabase(embedded)
+
+
 def test_extracted_records(snapshot):
     responses = snapshot.table("price_responses")
     expected = [record for response in responses for record in plain.records_of(response) or []]
@@ -123,8 +128,7 @@ def test_a_purge_removes_only_the_copies_and_only_once(spark, stocked):
     assert_same_rows(rows_of(price_sync.read_prices(stocked)), remaining)
 
 
-def test_a_database_merge_that_fails_midway_changes_nothing(spark):
-    database = PriceDatabase(Database.embedded(spark, uuid.uuid4().hex))
+def test_a_database_merge_that_fails_midway_changes_nothing(spark, database):
     stored = frame(spark, "city_prices", STORED)
     database.create()
     database.load_existing(stored)

@@ -134,7 +134,7 @@ def test_a_study_goes_on_to_the_refit_after_a_stop(spark, store, monkeypatch):
 
 def test_the_newest_candidate_is_served_whatever_its_score(spark, store):
     registry = Registry(store)
-    path = registry.save_model(trend.CellTrees(spark, ["rsi"], []))
+    path = registry.save_model(trend.CellTrees(spark, ["rsi"], np.array([[np.inf]]), []))
     tagged = Run("ours", "", tags={"model_type": "production_candidate"}, model_path=path)
     runs = [
         replace(tagged, run_name="better", metrics={"final_accuracy": 0.9}),
@@ -153,7 +153,7 @@ def test_the_newest_candidate_is_served_whatever_its_score(spark, store):
         registry.load_candidate("theirs")
 
 
-def test_each_symbol_learns_its_own_rule_however_large_it_is(store, planted):
+def test_each_symbol_learns_its_own_rule_whatever_the_others_hold(store, planted):
     early = planted.where(planted.open_time < NOON + 500 * HOUR)
     contrary = early.selectExpr(
         "* EXCEPT (symbol, target)", "'B' AS symbol", "1 - target AS target"
@@ -161,12 +161,15 @@ def test_each_symbol_learns_its_own_rule_however_large_it_is(store, planted):
     rising = early.selectExpr("* EXCEPT (symbol, target)", "'C' AS symbol", "1 AS target")
     registry, rows = Registry(store), planted.unionByName(contrary).unionByName(rising)
 
-    symbol_models.backtest_symbol_models(registry, rows, TreeSettings(3, 2), max_task_rows=1000)
+    together = symbol_models.backtest_symbol_models(registry, rows, TreeSettings(3, 2))
 
     scores = {run.experiment: run.metrics["accuracy"] for run in registry.runs().collect()}
     assert scores["trend_A"] > 0.9 and scores["trend_B"] > 0.9 and scores["trend_C"] == 1
-    models = store.read(symbol_models.SYMBOL_MODELS)
-    assert [model.symbol for model in models.where("model_path IS NOT NULL").collect()] == ["A"]
+
+    symbol_models.fit_symbol_models(store, planted.where(IS_TRAIN), TreeSettings(3, 2))
+
+    after_refit_alone = symbol_models.predict_by_symbol(store, rows.where(IS_TEST))
+    assert_same_rows(rows_of(after_refit_alone), rows_of(together))
 
 
 def test_no_rows_give_a_clear_error(planted):
