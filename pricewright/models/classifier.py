@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import PCA, PCAModel, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,11 @@ from pricewright.session import local_table
 MODEL_TYPE = "LogisticRegression"
 MAX_ITERATIONS = 3000
 
+_TOLERANCE = 1e-8
+
+# Along an axis with a smaller standard deviation, all rows are equal but for rounding.
+_NO_SPREAD = 1e-8
+
 
 def fit_classifier(
     rows: DataFrame,
@@ -27,25 +33,29 @@ def fit_classifier(
 
     The objective is the summed log loss plus the squared weights over twice ``inverse_penalty``.
     MLlib minimises the mean loss instead, so its penalty is that divided by the number of rows.
+
+    The measurements are first rotated onto their principal axes. That changes neither the loss nor
+    the penalty, but with few or correlated rows the solver otherwise stalls short of the optimum.
     """
     classes = dict(rows.groupBy("target").count().collect())
     if not classes:
         return None
-    indexer = StringIndexerModel.from_labels(
-        [str(label) for label in sorted(classes)], inputCol="target", outputCol="_label"
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_inputs", handleInvalid="keep")
+    labels = [str(label) for label in sorted(classes)]
+    indexer = StringIndexerModel.from_labels(labels, inputCol="target", outputCol="_label")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_raw", handleInvalid="keep")
+    rotation, slicer = _principal_axes(assembler.transform(rows), sum(classes.values()))
     regression = LogisticRegression(
         featuresCol="_inputs",
         labelCol="_label",
         probabilityCol="_probability",
         predictionCol="_index",
         family="multinomial",
+        tol=_TOLERANCE,
         maxIter=max_iterations,
         regParam=1 / (inverse_penalty * sum(classes.values())),
         standardization=False,
     )
-    return Pipeline(stages=[indexer, assembler, regression]).fit(rows)
+    return Pipeline(stages=[indexer, assembler, rotation, slicer, regression]).fit(rows)
 
 
 def classify(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -55,10 +65,11 @@ def classify(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """
     if model is None:
         return rows.selectExpr("*", "int(NULL) AS prediction", "double(NULL) AS probability")
-    indexer, assembler, regression = model.stages
+    indexer, assembler = model.stages[:2]
     complete = all_finite(*assembler.getInputCols())
     predicted = F.get(F.lit([int(label) for label in indexer.labels]), F.col("_index").cast("int"))
-    return regression.transform(assembler.transform(rows)).select(
+    scored = PipelineModel(model.stages[1:]).transform(rows)
+    return scored.select(
         *rows.columns,
         F.when(complete, predicted).alias("prediction"),
         F.when(complete, F.array_max(vector_to_array(F.col("_probability")))).alias("probability"),
@@ -69,9 +80,11 @@ def class_weights(model: PipelineModel | None, training_rows: DataFrame) -> Data
     """List the ``weight`` of each class and ``term``, with the class's number of training rows."""
     weights = []
     if model is not None:
-        indexer, assembler, regression = model.stages
+        indexer, assembler, rotation, slicer, regression = model.stages
         terms = [*assembler.getInputCols(), "intercept"]
-        slopes, intercepts = regression.coefficientMatrix.toArray(), regression.interceptVector
+        axes = rotation.pc.toArray()[:, slicer.getIndices()]
+        slopes = regression.coefficientMatrix.toArray() @ axes.T
+        intercepts = regression.interceptVector
         for index, label in enumerate(indexer.labels):
             # MLlib gives a lone class an infinite intercept; any value predicts it just as well.
             intercept = intercepts[index] if len(intercepts) > 1 else 0.0
@@ -83,3 +96,15 @@ def class_weights(model: PipelineModel | None, training_rows: DataFrame) -> Data
     listed = local_table(training_rows.sparkSession, weights, schema)
     sizes = training_rows.groupBy("target").agg(F.count("*").alias("class_rows"))
     return listed.join(sizes, "target").select("target", "term", "class_rows", "weight")
+
+
+def _principal_axes(vectors: DataFrame, count: int) -> tuple[PCAModel, VectorSlicer]:
+    """The stages that rotate ``_raw`` into ``_inputs`` and drop the axes that do not vary."""
+    if count == 1:
+        # A covariance needs two rows.
+        vectors = vectors.union(vectors)
+    size = vectors.schema["_raw"].metadata["ml_attr"]["num_attrs"]
+    rotation = PCA(k=size, inputCol="_raw", outputCol="_rotated").fit(vectors)
+    [(spread,)] = rotation.transform(vectors).select(Summarizer.std(F.col("_rotated"))).collect()
+    varying = [axis for axis in range(size) if spread[axis] > _NO_SPREAD] or [0]
+    return rotation, VectorSlicer(inputCol="_rotated", outputCol="_inputs", indices=varying)

@@ -68,8 +68,8 @@ def optimum(snapshot, passed):
     return Optimum([row for row in rows if passed[row["delivery_id"]] and is_complete(row)])
 
 
-def test_the_weights_are_within_a_thousandth_of_the_optimum(snapshot, optimum):
-    rows = {(row["target"], row["term"]): row for row in snapshot.run(samples.fit_logistic_weights)}
+def assert_optimal(listed: list[dict], optimum: Optimum) -> None:
+    rows = {(row["target"], row["term"]): row for row in listed}
     terms = (*MEASUREMENTS, "intercept")
     weights = np.array([[rows[c, term]["weight"] for term in terms] for c in optimum.classes])
     assert len(rows) == weights.size
@@ -78,6 +78,15 @@ def test_the_weights_are_within_a_thousandth_of_the_optimum(snapshot, optimum):
     assert [rows[c, "ash"]["class_rows"] for c in optimum.classes] == [*optimum.truth.sum(axis=0)]
 
 
+def test_the_weights_are_within_a_thousandth_of_the_optimum(snapshot, optimum):
+    assert_optimal(snapshot.run(samples.fit_logistic_weights), optimum)
+
+
+def test_the_optimum_is_reached_with_fewer_rows_than_measurements(spark, optimum):
+    few = frame(spark, "wine_samples", optimum.rows[:6]).coalesce(1)
+    assert_optimal(rows_of(class_weights(fit_classifier(few), few)), Optimum(optimum.rows[:6]))
+
+
 def test_the_saved_classifier_agrees_with_the_optimum(snapshot, optimum):
     answers = {row["sample_id"]: row for row in snapshot.run(samples.classify_samples)}
     rows, used = snapshot.table("wine_samples"), {row["sample_id"] for row in optimum.rows}
@@ -168,7 +177,7 @@ def test_training_without_usable_samples(spark, store):
     assert registry.runs().first().params == {"model_type": "LogisticRegression"}
 
 
-@pytest.mark.parametrize("labels", [[7, 7, 7, 7], [-1, -1, 2, 2]])
+@pytest.mark.parametrize("labels", [[7], [-1, -1, 2, 2]])
 def test_classes_need_not_be_numbered_from_zero(spark, labels):
     rows = frame(spark, "hue double, target int", zip([0.0, 1.0, 8.0, 9.0], labels))
     model = fit_classifier(rows, ["hue"])
