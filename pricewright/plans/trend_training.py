@@ -7,6 +7,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,9 @@ log = logging.getLogger(__name__)
 
 TREND_EXPERIMENT = "trend_direction"
 
+# The settings of a candidate that is trained without a study: the cautious end of its ranges.
+UNTUNED_SETTINGS = TreeSettings(n_estimators=100, max_depth=3, learning_rate=0.02)
+
 
 @dataclass(frozen=True)
 class Study:
@@ -61,7 +65,7 @@ def split_features(bars: DataFrame, test_share: float = 0.2) -> DataFrame:
 def train_candidate(
     registry: Registry,
     rows: DataFrame,
-    settings: TreeSettings = QUICK_SETTINGS,
+    settings: TreeSettings = UNTUNED_SETTINGS,
     run: Run | None = None,
     seed: int = DEFAULT_SEED,
 ) -> TrendModel:
@@ -102,17 +106,16 @@ def tune_and_train(registry: Registry, bars: DataFrame, study: Study) -> DataFra
         if "final_model" not in recorded:
             best = search.best_trial(_tune(registry, rows, study, study_id, recorded, found))
             log.info("Trial %d is best, with an accuracy of %.4f.", best.number, best.accuracy)
-            final = Run(study.experiment, "final_model", run_id=study_id)
+            final = Run(study.experiment, "final_model", parent_run_id=study_id)
             train_candidate(registry, rows, best.settings, final, study.seed)
     return study_runs(registry, study_id)
 
 
 def study_runs(registry: Registry, study_id: str) -> DataFrame:
     """List the trials and the final run of a study, with their settings and accuracy."""
-    in_study = (F.col("parent_run_id") == study_id) | (F.col("run_id") == study_id)
     return (
         registry.runs()
-        .where(in_study)
+        .where(F.col("parent_run_id") == study_id)
         .selectExpr(
             "run_name",
             "int(params.n_estimators) AS n_estimators",
@@ -183,6 +186,7 @@ def _tune(
     sizes: dict[str, int],
 ) -> list[search.Trial]:
     """Run and record the study's trials that are not recorded yet, and return all of them."""
+    started = datetime.now(UTC)
 
     def record(trials: list[search.Trial]) -> None:
         registry.record(
@@ -193,6 +197,7 @@ def _tune(
                     asdict(trial.settings),
                     {"accuracy": trial.accuracy, **sizes},
                     parent_run_id=study_id,
+                    start_time=started,
                 )
                 for trial in trials
             ]
