@@ -69,13 +69,9 @@ def feature_rows(bars: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFr
 
 def latest_features(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     """Return the last feature row of each symbol whose series has at least ``min_bars`` bars."""
-    return latest_of_indicators(bar_indicators(bars.select(*BAR_COLUMNS)), min_bars)
-
-
-def latest_of_indicators(indicators: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
-    """Like `latest_features`, from the result of `bar_indicators`."""
     return (
-        indicators.withColumn("feature_time", F.when(is_feature_row(), F.col("open_time")))
+        bar_indicators(bars.select(*BAR_COLUMNS))
+        .withColumn("feature_time", F.when(is_feature_row(), F.col("open_time")))
         .groupBy("symbol")
         .agg(
             F.expr("count(*) AS bar_count"),

@@ -101,6 +101,7 @@ class BulletinLoad:
         if files is None:
             files = self.landing.list_files(self.store.spark).withColumn("arrival", F.expr("0L"))
         with only_one_run(self.store, "bulletins"):
+            self.store.refresh()
             claims = self.claim(files, mode, scratch)
             loaded = self.store_rows(claims, scratch)
             self.finish(claims, loaded)

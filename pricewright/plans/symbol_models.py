@@ -34,9 +34,9 @@ SYMBOL_MODELS = TableSpec(
     "symbol_models", f"symbol string, train_rows bigint, trees array<{forest.TREE}>"
 )
 
-# Bin edges, in standard deviations from the symbol's mean. Unlike estimated quantiles, these do
-# not depend on how the rows are partitioned, and so on which other symbols there are.
-_EDGE_DEVIATIONS = (-1.0, -0.5, 0.0, 0.5, 1.0)
+# The inner bins lie evenly within one standard deviation of the symbol's mean. Unlike estimated
+# quantiles, these do not depend on how the rows are partitioned, and so on the other symbols.
+_INNER_BINS = 4
 
 _SCORED_TOGETHER = Series.by_time(["symbol"], "open_time", timedelta(weeks=1))
 
@@ -71,27 +71,32 @@ def fit_symbol_models(
     store: Store, rows: DataFrame, settings: TreeSettings = SYMBOL_SETTINGS
 ) -> None:
     """Fit a model for each symbol among the rows, and store it in place of any earlier one."""
-    edge_columns = [f"{name}_edges" for name in FEATURES]
-
-    def edges_of(name: str) -> str:
-        steps = (f"avg({name}) + {step}D * stddev_pop({name})" for step in _EDGE_DEVIATIONS)
-        return f"array({', '.join(steps)}) AS {name}_edges"
+    bounds = [
+        F.expr(f"avg({name}) {sign} stddev_pop({name}) AS {name}_{side}")
+        for name in FEATURES
+        for side, sign in (("from", "-"), ("to", "+"))
+    ]
 
     def bin_of(name: str) -> str:
-        passed = (f"int({name} > {name}_edges[{index}])" for index in range(len(_EDGE_DEVIATIONS)))
-        return f"{' + '.join(passed)} AS {name}"
+        # Counting down from the top puts a value on an edge into the bin below, as a tree does.
+        from_top = f"width_bucket({name}, {name}_to, {name}_from, {_INNER_BINS})"
+        return f"coalesce({_INNER_BINS + 1} - {from_top}, 0) AS {name}"
 
     def fit(cells: pa.Table, symbol: pa.Table) -> pa.Table:
-        cells = cells.sort_by([(name, "ascending") for name in FEATURES])
+        [bound] = symbol.to_pylist()
         edges = np.full((len(FEATURES), forest.BINS), np.inf)
-        edges[:, : len(_EDGE_DEVIATIONS)] = [symbol[name][0].as_py() for name in edge_columns]
+        edges[:, : _INNER_BINS + 1] = [
+            np.linspace(bound[f"{name}_from"], bound[f"{name}_to"], _INNER_BINS + 1)
+            for name in FEATURES
+        ]
+        cells = cells.sort_by([(name, "ascending") for name in FEATURES])
         bins, counts = forest.stacked(cells, FEATURES), forest.stacked(cells, LABEL_COUNTS)
         trees = forest.boost(edges, bins, counts, settings, DEFAULT_SEED)
         stored = pa.array([trees], pa.list_(forest.ARROW_TREE))
         return pa.table({"symbol": symbol["symbol"], "train_rows": [counts.sum()], "trees": stored})
 
     with Scratch(store.spark) as scratch:
-        symbols = scratch.keep(rows.groupBy("symbol").agg(*map(F.expr, map(edges_of, FEATURES))))
+        symbols = scratch.keep(rows.groupBy("symbol").agg(*bounds))
         binned = rows.join(symbols, "symbol").selectExpr("symbol", *map(bin_of, FEATURES), "target")
         models = (
             count_labels(binned)

@@ -91,6 +91,11 @@ class Store:
         """Read a whole table. Unlike `table`, this leaves another writer's work alone."""
         return self._open(spec).read()
 
+    def refresh(self) -> None:
+        """Look for partitions that other processes have added since the tables were opened."""
+        for table in list(self._tables.values()):
+            self.spark.catalog.recoverPartitions(table.name)
+
     @cached_property
     def footer_session(self) -> SparkSession:
         """A session that answers ``max`` from Parquet footers instead of scanning the rows."""
@@ -153,14 +158,13 @@ class Table:
         rows, found = scratch.keep_and_measure(rows, partitions=self.spec.partitions)
         return rows, found["partitions"]
 
-    def greatest(self, column: str, default: int = 0) -> int:
-        """Return the greatest value of an integer column, or ``default`` if there is none."""
+    def greatest(self, column: str) -> int:
+        """Return the greatest value of an integer column, or 0 if there is none."""
         if self._pending.exists():
             rows = self.read()
         else:
             rows = self._store.footer_session.read.schema(self._layout).parquet(str(self._folder))
-        greatest = rows.selectExpr(f"max({column})").collect()[0][0]
-        return default if greatest is None else greatest
+        return rows.selectExpr(f"max({column})").collect()[0][0] or 0
 
     def append(self, rows: DataFrame) -> None:
         self._arranged(rows).write.insertInto(self.name)
@@ -169,9 +173,8 @@ class Table:
         """Replace the whole table and return its row count. Not atomic: use it for staging."""
         written = Observation()
         counted = self._arranged(rows).observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(self._partition).options(partitionOverwriteMode="static").parquet(
-            str(self._folder), mode="overwrite"
-        )
+        writer = counted.write.partitionBy(self._partition).options(partitionOverwriteMode="static")
+        writer.parquet(str(self._folder), mode="overwrite")
         self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         return written.get["rows"]
 

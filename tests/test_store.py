@@ -74,6 +74,13 @@ def test_a_rewrite_that_fails_while_computing_changes_nothing(spark, store):
     assert dict(store.table(ITEMS).read().collect()) == {1: "a"}
 
 
+def test_a_refresh_finds_what_another_catalog_has_added(spark, store):
+    table = store.table(ITEMS)
+    Store(spark, store.root, "another_process").table(ITEMS).append(items(spark, {1: "a"}))
+    store.refresh()
+    assert dict(table.read().collect()) == {1: "a"}
+
+
 def test_a_schema_name_cannot_serve_two_folders(spark, tmp_path):
     Store(spark, str(tmp_path / "first store"), "taken")
     with pytest.raises(ValueError, match="already lies in"):
