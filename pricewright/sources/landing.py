@@ -6,7 +6,6 @@ file systems, which take local paths and ``hdfs://``, ``s3://`` and ``gs://`` ad
 """
 
 import posixpath
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pricewright.session import Scratch
-from pricewright.sources.paths import SharedPath
+from pricewright.sources.paths import SharedPath, arrow_path
 
 # A bulletin lies directly in the landing folder and has this ending, in lower case.
 IS_BULLETIN = "endswith(file_name, '.xls') AND NOT contains(file_name, '/')"
@@ -46,7 +45,7 @@ class Folder:
         def list_once(trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Spark discards a Python worker that leaves input unread.
             list(trigger)
-            system, root = self._resolve()
+            system, root = arrow_path(self.location)
             found = system.get_file_info(fs.FileSelector(root, True, recursive))
             for files in batched((info for info in found if info.is_file), _NAMES_PER_BATCH):
                 yield pa.record_batch(
@@ -69,7 +68,7 @@ class Folder:
         """Add the ``content`` of each row's ``file_name``; null if the file is gone."""
 
         def add_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = self._resolve()
+            system, root = arrow_path(self.location)
             for batch in batches:
                 for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                     part = batch.slice(start, _FILES_PER_BATCH)
@@ -84,7 +83,7 @@ class Folder:
         """Write each row's ``content`` to its ``file_name``; null content gives an empty file."""
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = self._resolve()
+            system, root = arrow_path(self.location)
             made = set()
             for batch in batches:
                 for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -108,7 +107,7 @@ class Folder:
         """
 
         def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (system, root), (_, new_root) = self._resolve(), target._resolve()
+            (system, root), (_, new_root) = arrow_path(self.location), arrow_path(target.location)
             names = (name for batch in batches for name in batch["file_name"].to_pylist())
             moves = (_move_file(system, f"{root}/{name}", f"{new_root}/{name}") for name in names)
             yield pa.record_batch({"failures": [sum(not moved for moved in moves)]})
@@ -118,12 +117,6 @@ class Folder:
         counts = tasks.mapInArrow(move_files, "failures bigint")
         return sum(task.failures for task in counts.collect())
 
-    def _resolve(self) -> tuple[fs.FileSystem, str]:
-        location = re.sub(r"^file:(//)?", "", self.location).rstrip("/")
-        if "://" in location:
-            return fs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", location))
-        return fs.LocalFileSystem(), location
-
 
 def spread(files: DataFrame, count: int) -> DataFrame:
     """Deal ``count`` file names out to enough tasks. Their own size says nothing of the work."""

@@ -1,8 +1,19 @@
 """Marker files and folders on whichever file system Spark is configured for."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """Return the Arrow file system and path by which a task reaches a qualified location."""
+    location = re.sub(r"^file:(//)?", "", location).rstrip("/")
+    if "://" in location:
+        return fs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", location))
+    return fs.LocalFileSystem(), location
+
+
 class SharedPath:
     """A path resolved through the session's Hadoop configuration, as Spark's writers resolve it."""
 
