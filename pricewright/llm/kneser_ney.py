@@ -6,6 +6,10 @@ divided between the classes. An expression that enough documents show to lean on
 as it was seen. A rare one is divided like the expression it backs off to: a bigram like its last
 word, a word like the corpus. So rare expressions are about equally likely under both models, and
 do not drown the few that tell the classes apart.
+
+The marked class is taken to be ordinary text with marked expressions in it, so no expression is
+evidence against it, and padding a text with a well-known harmless passage does not excuse it. A
+bigram counts once in a training text, so that spam is not mistaken for evidence.
 """
 
 from collections.abc import Iterator
@@ -16,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.arrays import SLICE_BYTES, find, run_offsets, run_sums, slices
+from pricewright.llm.arrays import SLICE_BYTES, find, mix, owners_of, run_offsets, run_sums, slices
 from pricewright.llm.words import split_words
 
 DISCOUNT = 0.75
 # The odds, before seeing any data, that an expression leans towards a class.
-PRIOR_ODDS = 1e-3
+PRIOR_ODDS = 0.003
 
 # An expression is 32 bits of its history above 32 bits of its word. A word alone has history 0,
 # and the start of a text is the word 1.
@@ -98,12 +102,12 @@ def fit_class_models(examples: DataFrame) -> ClassModels:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=2 * SLICE_BYTES):
-        histories, words, offsets = word_pairs(batch["text"])
-        texts = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        starts = histories == _START
-        expressions = np.concatenate([histories << 32 | words, words, histories[starts]])
+        bigrams, texts = _distinct_bigrams(batch["text"])
+        starts = bigrams >> 32 == _START
+        expressions = np.concatenate([bigrams, bigrams & _WORD, bigrams[starts] >> 32])
+        texts = np.concatenate([texts, texts, texts[starts]])
         order = np.argsort(expressions, kind="stable")
-        expressions, texts = expressions[order], np.concatenate([texts, texts, texts[starts]])[order]
+        expressions, texts = expressions[order], texts[order]
 
         runs = run_offsets(expressions)
         marked = batch["marked"].to_numpy(zero_copy_only=False)[texts].astype(np.int64)
@@ -115,13 +119,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _distinct_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return each text's bigrams once, in the order of the texts, and the text of each."""
+    histories, words, offsets = word_pairs(texts)
+    bigrams, owners = histories << 32 | words, owners_of(np.diff(offsets))
+    firsts = np.unique(mix(bigrams.view(np.uint64)).view(np.int64) ^ owners, return_index=True)[1]
+    firsts.sort()
+    return bigrams[firsts], owners[firsts]
+
+
 def _smooth(words: dict[str, np.ndarray], bigrams: dict[str, np.ndarray]) -> ClassModels:
     vocabulary = words["expression"]
     histories = find(vocabulary, bigrams["expression"] >> 32 & _WORD)
     corpus_share = (words["marked_documents"].sum() + 1) / (words["documents"].sum() + 2)
-    word_shares = _marked_shares(words, corpus_share)
+    word_shares = _marked_shares(words, corpus_share, corpus_share)
     last_words = find(vocabulary, bigrams["expression"] & _WORD)
-    bigram_shares = _marked_shares(bigrams, word_shares[last_words])
+    bigram_shares = _marked_shares(bigrams, word_shares[last_words], corpus_share)
 
     def by_class(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """Divide counts between the classes, each scaled up to the size of the corpus."""
@@ -146,7 +159,9 @@ def _smooth(words: dict[str, np.ndarray], bigrams: dict[str, np.ndarray]) -> Cla
     )
 
 
-def _marked_shares(counts: dict[str, np.ndarray], backoff: np.ndarray | float) -> np.ndarray:
+def _marked_shares(
+    counts: dict[str, np.ndarray], backoff: np.ndarray | float, corpus_share: float
+) -> np.ndarray:
     """Return the marked class's share of each expression's count.
 
     The share that was seen is trusted as far as a share of its own explains the expression's
@@ -158,7 +173,8 @@ def _marked_shares(counts: dict[str, np.ndarray], backoff: np.ndarray | float) -
     if_own = log_factorials[marked] + log_factorials[ordinary] - log_factorials[documents + 1]
     if_shared = marked * np.log(backoff) + ordinary * np.log1p(-backoff)
     trust = logistic(if_own - if_shared + np.log(PRIOR_ODDS))
-    return trust * (counts["marked_count"] + backoff) / (counts["count"] + 1) + (1 - trust) * backoff
+    seen = (counts["marked_count"] + backoff) / (counts["count"] + 1)
+    return trust * np.maximum(seen, corpus_share) + (1 - trust) * backoff
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewright.llm.arrays import slices
 from pricewright.llm.frames import broadcast_if_small, text_of
 from pricewright.llm.kneser_ney import ClassModels, fit_class_models, logistic
+from pricewright.llm.words import ngrams, split_words
 from pricewright.session import Scratch
 
 THRESHOLD = 0.3
@@ -22,6 +23,7 @@ THRESHOLD = 0.3
 # Every text counts as this many neutral words longer, so one word cannot decide a short one.
 _NEUTRAL_WORDS = 20
 _FOLDS = 4
+_SHINGLE_WORDS = 5
 # The curve sees evidence in units of this many nats per word, and logarithmically beyond that.
 _EVIDENCE_UNIT = 0.01
 _RIDGE = 0.05
@@ -55,9 +57,9 @@ def fit_toxicity(
     Each class is represented by its distinct texts with the least hashes, up to
     ``max_rows_per_class`` and ``max_bytes_per_class``. That bounds the size of the model.
 
-    Rows with a null id or label are left out, an id with both labels is toxic, and a repeated text
-    counts once. If either class has no example, all texts with words get the same score: near 1 if
-    there were only toxic ones, else near 0. Other columns are ignored.
+    Rows with a null id or label are left out, an id with both labels is toxic, and copies of a
+    text count once, as do most near copies. If either class has no example, all texts with words
+    get one score: near 1 if there were only toxic ones, else near 0. Other columns are ignored.
     """
     spark = docs.sparkSession
     marked = F.max(F.col(label_column).cast("boolean")).alias("marked")
@@ -70,12 +72,12 @@ def fit_toxicity(
         labelled = labelled.groupBy("hash", "bytes").agg(F.max("marked").alias("marked"))
         chosen = _least_hashes(scratch.keep(labelled), max_rows_per_class, max_bytes_per_class)
         examples = texts.join(broadcast_if_small(chosen), ["hash", "bytes"])
-        examples = scratch.keep(examples.select("hash", "text", "marked").dropDuplicates(["hash"]))
+        examples = scratch.keep(_one_of_each_family(examples))
 
         def fit(rows: DataFrame) -> Broadcast:
             return spark.sparkContext.broadcast(tuple(fit_class_models(rows)))
 
-        held_back = F.pmod("hash", F.lit(_FOLDS)) == 0
+        held_back = F.pmod("family", F.lit(_FOLDS)) == 0
         trial = fit(examples.where(~held_back))
         unseen = examples.where(held_back).select(_evidence(trial, "text").alias("x"), "marked")
         curve = _fit_curve(unseen.toArrow().drop_null())
@@ -122,6 +124,21 @@ def _least_hashes(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFra
     return labelled.where(within_bounds)
 
 
+def _one_of_each_family(examples: DataFrame) -> DataFrame:
+    """Keep one text per class and least shingle, lest a much-copied text's words seem typical."""
+
+    @F.arrow_udf("bigint")
+    def least_shingle(texts: pa.Array) -> pa.Array:
+        least = []
+        for part in slices([pa.record_batch({"text": texts})]):
+            shingles = ngrams(split_words(part["text"]), _SHINGLE_WORDS, keep_short=True)
+            least += (shingles.of(n).min(initial=2**64 - 1) >> 1 for n in range(part.num_rows))
+        return pa.array(least, pa.int64())
+
+    families = examples.withColumn("family", least_shingle("text")).groupBy("family", "marked")
+    return families.agg(F.min_by("text", "hash").alias("text"))
+
+
 def _evidence(tables: Broadcast, text: str | Column) -> Column:
     """The toxic less the ordinary log-likelihood per word, compressed; null without words."""
 
