@@ -162,7 +162,7 @@ def _settle(
     """Settle the contents that fit the bucket's table. The others pass on, all of their records."""
     table = ContentTable(table_bytes)
     for batch in batches:
-        yield batch.filter(batch["content"].is_null())
+        yield batch.filter(batch["content"].is_null()).cast(schema)
         for part in slices([batch.filter(batch["content"].is_valid())], "content"):
             rows = part.to_pylist()
             for row in rows:
