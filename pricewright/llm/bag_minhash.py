@@ -118,7 +118,7 @@ def _early_units(
         holds_point = (states & 1).astype(bool)
         lower, upper = mix(states + np.uint64(1)), mix(states + np.uint64(2))
         restarted = times + _waits(mix(states + np.uint64(3))) / widths
-        times = np.r_[np.where(holds_point, times, restarted), np.where(holds_point, restarted, times)]
+        times = np.where(holds_point, [times, restarted], [restarted, times]).ravel()
         states, covered = np.r_[lower, upper], np.r_[covered, covered - widths]
         owners, widths = np.tile(owners, 2), np.tile(widths, 2)
     return [np.concatenate(parts) for parts in zip(*units)]

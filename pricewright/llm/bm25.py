@@ -75,7 +75,9 @@ def build_index(entries: Words, statistics: Statistics) -> Index:
     )
 
 
-def search(index: Index, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
+def search(
+    index: Index, queries: np.ndarray, terms: np.ndarray, threshold: float
+) -> Iterator[Hits]:
     """Find, for many queries at once, all the entries that score ``threshold`` or more.
 
     Query ``queries[i]`` holds the term at ``index.terms[terms[i]]``. The pairs are distinct and

@@ -22,8 +22,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         family = look_up(look_up(links, parents, ["node"]), grandparents, ["root"])
         hooks = F.col("root") == F.col("parent")
         start = F.when(hooks, F.col("node")).otherwise(F.col("parent"))
+        end = F.coalesce("grandparent", "root")
         moved = ~hooks | F.col("grandparent").isNotNull()
-        links = scratch.keep(_pointing_down(family, start, F.coalesce("grandparent", "root"), moved))
+        links = scratch.keep(_pointing_down(family, start, end, moved))
     return links.drop("moved")
 
 

@@ -20,7 +20,9 @@ PARAGRAPHS = frozenset(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN = frozenset("audio button canvas datalist noscript object select svg template video".split())
+UNSHOWN = frozenset(
+    "audio button canvas datalist noscript object select svg template video".split()
+)
 
 # Elements, roles, and words in a class or id, by which pages name what surrounds their article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())

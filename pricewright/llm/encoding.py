@@ -140,7 +140,9 @@ def _encode_whole(tokenizer: Tokenizer, dtype: str, texts: pa.Array) -> Encoded:
 class WordwiseEncoder:
     """Encodes texts word by word, and remembers the ids of a bounded number of words."""
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str, max_bytes: int = _KNOWN_WORD_BYTES) -> None:
+    def __init__(
+        self, tokenizer: Tokenizer, dtype: str, max_bytes: int = _KNOWN_WORD_BYTES
+    ) -> None:
         self._tokenizer, self._dtype, self._max_bytes = tokenizer, np.dtype(dtype), max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 

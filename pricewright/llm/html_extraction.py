@@ -173,8 +173,8 @@ class Wrapper:
         slot.template = frozenset(constant)
 
         varying = sum(size for block, size in sizes.items() if block not in constant)
-        linked = (b.linked * n for b, n in slot.blocks.items() if not (b in constant or b.is_headline))
-        slot.is_menu = sum(linked) > LINK_SHARE * varying
+        body = (block for block in sizes if block not in constant and not block.is_headline)
+        slot.is_menu = sum(b.linked * slot.blocks[b] for b in body) > LINK_SHARE * varying
         for child in slot.children:
             self._judge(child)
         slot.content = (0 if slot.is_menu else varying) + sum(c.content for c in slot.children)

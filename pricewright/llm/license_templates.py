@@ -79,7 +79,12 @@ _GNU_LICENSES = (
     ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
     ("AGPL", "GNU Affero General Public License", ("3",)),
 )
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _PHRASES = ("licensed under", "released under", "distributed under", "available under")
 

@@ -93,7 +93,9 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _clusters(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
+def _clusters(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
     texts = docs.select(
         F.col(id_column).alias("id"),
         address_of(id_column, text_column),
@@ -176,7 +178,8 @@ def _block_among(blocks: Column) -> Column:
 
 
 def _blocks_with_leaders(seats: DataFrame) -> DataFrame:
-    followers = seats.where("node != leader").selectExpr("leader", "block", "block AS other", "node")
+    tiles = seats.selectExpr("leader", "block", "block AS other", "node")
+    followers = tiles.where("node != leader")
     leaders = followers.withColumn("node", F.col("leader")).distinct()
     return followers.unionByName(leaders)
 

@@ -80,12 +80,12 @@ def _stitch(blocks: DataFrame, block_tokens: int) -> DataFrame:
     return (
         blocks.join(carried, ["path", "block_start"])
         .withColumn("ends", ends)
-        .select("path", "file_tokens", "documents_before", F.posexplode(pairs).alias("turn", "ends"))
+        .select("path", "file_tokens", "documents_before", F.posexplode(pairs).alias("turn", "at"))
         .selectExpr(
             "path",
             "documents_before + turn AS position",
-            "ends.previous + 1 AS start",
-            "ends.own - ends.previous - 1 AS n_tokens",
-            "ends.own < file_tokens AS terminated",
+            "at.previous + 1 AS start",
+            "at.own - at.previous - 1 AS n_tokens",
+            "at.own < file_tokens AS terminated",
         )
     )

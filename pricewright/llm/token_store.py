@@ -75,9 +75,8 @@ class TokenStore:
         """
         key = (f"{copy}" if document_id is None else f"{copy}:{document_id}").encode()
         salted = xxhash.xxh64_intdigest(_FINGERPRINT_SALT.encode(), _SPARK_SEED)
-        hashes, fingerprints = (
-            np.array([xxhash.xxh64_intdigest(key, seed)], np.uint64) for seed in (_SPARK_SEED, salted)
-        )
+        halves = [[xxhash.xxh64_intdigest(key, seed)] for seed in (_SPARK_SEED, salted)]
+        hashes, fingerprints = np.array(halves, np.uint64)
         part = self._index_part(int(hashes.view(np.int64)[0]) % self.index_parts)
         found, slots = _probe(*part, hashes, fingerprints)
         if not len(found):
@@ -110,8 +109,8 @@ class TokenStore:
 
         keys = keys.select("id", "copy")
         schema = ", ".join([keys.schema.toDDL(), *(f"{name} bigint" for name in _PLACE)])
-        hashed = _with_hashes(keys, self.index_parts)
-        return hashed.hint("rebalance", "part").sortWithinPartitions("part").mapInArrow(probe, schema)
+        by_part = _with_hashes(keys, self.index_parts).hint("rebalance", "part")
+        return by_part.sortWithinPartitions("part").mapInArrow(probe, schema)
 
     def fetch(self, keys: DataFrame, packed: bool = False) -> DataFrame:
         """Like `locate`, and read each document's ``token_ids`` from the shards.
@@ -136,9 +135,9 @@ class TokenStore:
         places = self.locate(keys)
         schema = f"{places.schema.toDDL()}, token_ids {'binary' if packed else 'array<int>'}"
         # A place is small and its ids are not, so adaptive execution must not merge these tasks.
-        tasks, stretch = shuffle_partitions(keys.sparkSession), F.expr(f"offset DIV {_IDS_PER_READ}")
-        in_order = places.repartition(tasks, "shard", stretch).sortWithinPartitions("shard", "offset")
-        return in_order.mapInArrow(read, schema)
+        tasks = shuffle_partitions(keys.sparkSession)
+        stretches = places.repartition(tasks, "shard", F.expr(f"offset DIV {_IDS_PER_READ}"))
+        return stretches.sortWithinPartitions("shard", "offset").mapInArrow(read, schema)
 
     def _index_part(self, number: int) -> tuple[PerfectHash, np.ndarray]:
         with open_file(_index_file(self.location, number)) as file:

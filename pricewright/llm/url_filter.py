@@ -158,8 +158,9 @@ def fit_url_model(
         return pa.array([[FEATURES, *each] for each in own], pa.list_(pa.int32()))
 
     blocked = F.col("blocked").cast("boolean")
+    feature = F.explode(features(host_of("url"), path_of("url"))).alias("feature")
     table = (
-        examples.select(blocked, F.explode(features(host_of("url"), path_of("url"))).alias("feature"))
+        examples.select(blocked, feature)
         .groupBy("feature")
         .agg(F.count_if(~blocked).alias(ALLOW), F.count_if(blocked).alias(BLOCK))
         .toArrow()
@@ -201,7 +202,9 @@ def judge_urls(
         fitting.append(F.when(fits, F.lit([rule.host + rule.path, rule.verdict])))
 
     parts = pages.select(
-        F.col(id_column).alias("id"), host_of(url_column).alias("host"), path_of(url_column).alias("path")
+        F.col(id_column).alias("id"),
+        host_of(url_column).alias("host"),
+        path_of(url_column).alias("path"),
     )
     ruled = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     judged = parts.withColumns({"ruled": ruled, "found": model.judge(host, path)})
