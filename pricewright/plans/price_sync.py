@@ -100,9 +100,9 @@ def upsert_batch(
 def purge_null_key_repeats(store: Store) -> DataFrame:
     """Take the `null_key_repeats` out of the price table, and return them."""
     table = store.table(CITY_PRICES)
-    removed, months = table.stage(null_key_repeats(table.read()), Scratch(store.spark))
-    if months:
-        table.rewrite(table.read(months).join(removed, "id", "left_anti"))
+    removed, days = table.stage(null_key_repeats(table.read()), Scratch(store.spark))
+    if days:
+        table.rewrite(table.read(days).join(removed, "id", "left_anti"))
     return removed.select("id", "created_at", "kept_id")
 
 
@@ -113,5 +113,5 @@ def read_prices(store: Store) -> DataFrame:
 
 def _merge(store: Store, records: DataFrame) -> None:
     table = store.table(CITY_PRICES)
-    if months := table.partitions_of(records):
-        table.rewrite(merge_prices(table.read(months), records, table.greatest("id")))
+    if days := table.partitions_of(records):
+        table.rewrite(merge_prices(table.read(days), records, table.greatest("id")))

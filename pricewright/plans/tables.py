@@ -14,8 +14,9 @@ from pricewright.sources.store import Partitioning, Store, TableSpec
 CITY_PRICES = TableSpec(
     "city_prices",
     f"{INPUTS['city_prices']}, response_id bigint, record_idx bigint",
-    Partitioning.by_month_of_date("capture_date"),
+    Partitioning.by_date("capture_date"),
 )
+# Bulletins only ever add rows, so no partition is rewritten and months are fine enough.
 WHOLESALE_PRICES = TableSpec(
     "wholesale_prices", INPUTS["wholesale_prices"], Partitioning.by_month_of_date("report_date")
 )

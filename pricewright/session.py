@@ -1,9 +1,11 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# The session setting that names the subfolder of the shared folder in which workspaces are made.
+_WORKSPACES = "spark.pricewright.workspaces"
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. The jobs also run in any other session."""
@@ -41,7 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="pricewright-")
+        own = tempfile.TemporaryDirectory(prefix="pricewright-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,7 +56,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession) -> str:
     """Return a path below the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/pricewright/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{spark.conf.get(_WORKSPACES, 'pricewright')}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspaces(spark: SparkSession) -> Iterator[None]:
+    """Release, when the block ends, all the workspaces that the session has made within it.
+
+    A lazy result reads its intermediate tables, so write or collect it before the block ends.
+    """
+    outer = spark.conf.get(_WORKSPACES, "pricewright")
+    own = f"{outer}/{uuid.uuid4().hex}"
+    spark.conf.set(_WORKSPACES, own)
+    try:
+        yield
+    finally:
+        spark.conf.set(_WORKSPACES, outer)
+        SharedPath(spark, f"{shared_folder(spark)}/{own}").remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

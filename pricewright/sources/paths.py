@@ -1,6 +1,7 @@
 """Marker files and folders on whichever file system Spark is configured for."""
 
 import re
+from copy import copy
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -18,16 +19,19 @@ class SharedPath:
     """A path resolved through the session's Hadoop configuration, as Spark's writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._text = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        child = copy(self)
+        child._text = f"{self._text}/{name}"
+        child._path = self._new_path(child._text)
+        return child
 
     def qualified(self) -> str:
         """Return the absolute form of the path, with its scheme."""
@@ -58,6 +62,11 @@ class SharedPath:
         """Remove a file or folder that the running job has made."""
         self._system.delete(self._path, True)
 
+    def names(self, pattern: str) -> list[str]:
+        """Return the names in a folder that match a glob."""
+        found = self._system.globStatus((self / pattern)._path) or []
+        return [entry.getPath().getName() for entry in found]
+
     def entries(self, pattern: str = "*") -> dict[str, float]:
         """Return the names in a folder that match a glob, each with its epoch time of change."""
         found = self._system.globStatus((self / pattern)._path) or []

@@ -6,6 +6,7 @@ rewrite only those.
 
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,6 +34,16 @@ class Partitioning:
     expression: str
     one_per_write: bool = False
 
+    @classmethod
+    def by_date(cls, date: str) -> "Partitioning":
+        """Partitions such as ``day=20240731``; rows without a date go to ``day=0``."""
+        return cls("day", f"coalesce(year({date}) * 10000L + month({date}) * 100 + day({date}), 0)")
+
+    @classmethod
+    def by_days_of_time(cls, time: str, days: int) -> "Partitioning":
+        """Partitions of some UTC days each, named by the number of their first day since 1970."""
+        return cls("first_day", f"floor(unix_seconds({time}) / {days * 86400}) * {days}")
+
     @classmethod
     def by_month_of_date(cls, date: str) -> "Partitioning":
         """Partitions such as ``month=202407``; rows without a date go to ``month=0``."""
@@ -121,6 +132,9 @@ class Table:
     contents into a journal folder and marks it as pending. From that moment the rewrite counts:
     reads take those partitions from the journal, and publishing them can be repeated until it has
     succeeded. A stop at any point thus leaves either the old table or the new one.
+
+    Publishing only renames folders, so rows are written once. The partitions that it replaces are
+    kept as they were under ``previous`` in the store.
     """
 
     def __init__(self, store: Store, spec: TableSpec) -> None:
@@ -131,8 +145,8 @@ class Table:
         self._partition = spec.partitioning.column
         self._layout = f"{spec.schema}, {self._partition} bigint"
         self._folder = SharedPath(store.spark, store.path(spec.name))
-        self._journal = store.path(f"journal/{spec.name}")
-        self._pending = SharedPath(store.spark, f"{self._journal}/_PENDING")
+        self._journal = SharedPath(store.spark, store.path(f"journal/{spec.name}"))
+        self._pending = self._journal / "_PENDING"
         self._create()
 
     def is_empty(self) -> bool:
@@ -149,6 +163,10 @@ class Table:
         """Read the declared columns of one partition and all later ones."""
         return self._read_where(f"{self._partition} >= {partition}")
 
+    def partitions(self) -> list[int]:
+        """Return the partitions that have been published, in ascending order."""
+        return self._partitions_in(self._folder)
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """Return the partitions in which the given rows belong."""
         return rows.selectExpr(self.spec.partitions).collect()[0][0]
@@ -178,13 +196,10 @@ class Table:
         self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         return written.get["rows"]
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in. Not atomic: repeat it after a stop."""
-        self._arranged(rows).write.insertInto(self.name, overwrite=True)
-
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of each partition that they fall in, all or nothing."""
-        self._arranged(rows).write.parquet(self._journal, mode="overwrite")
+        writer = self._arranged(rows).write.options(partitionOverwriteMode="static")
+        writer.parquet(str(self._journal), mode="overwrite", partitionBy=self._partition)
         self._pending.touch()
         self.publish_pending()
 
@@ -211,10 +226,22 @@ class Table:
         self.append(rows)
 
     def publish_pending(self) -> None:
-        """Copy a pending journal into the table."""
-        if self._pending.exists():
-            self._read_journal().write.insertInto(self.name, overwrite=True)
-            self._pending.rename(SharedPath(self._spark, f"{self._journal}/_PUBLISHED"))
+        """Move the partitions of a pending journal into the table."""
+        if not self._pending.exists():
+            return
+        stored, waiting = set(self.partitions()), self._partitions_in(self._journal)
+        version = f"previous/{self.spec.name}/{uuid.uuid4().hex}"
+        previous = SharedPath(self._spark, self._store.path(version))
+        if stored.intersection(waiting):
+            previous.make_folder()
+        for partition in waiting:
+            name = f"{self._partition}={partition}"
+            target = self._folder / name
+            if partition in stored:
+                target.rename(previous / name)
+            (self._journal / name).rename(target)
+        self._spark.catalog.recoverPartitions(self.name)
+        self._pending.rename(self._journal / "_PUBLISHED")
 
     def _create(self) -> None:
         existed = self._folder.exists()
@@ -241,13 +268,16 @@ class Table:
         return typed.hint("rebalance", self._partition)
 
     def _read_where(self, condition: str) -> DataFrame:
-        self._spark.catalog.refreshTable(self.name)
-        rows = self._spark.table(self.name)
-        if self._pending.exists():
-            journal = self._read_journal()
-            replaced = F.col(self._partition).isin(self.partitions_of(journal))
-            rows = rows.where(~replaced).unionByName(journal)
-        return rows.where(condition).drop(self._partition)
+        if not self._pending.exists():
+            self._spark.catalog.refreshTable(self.name)
+            return self._spark.table(self.name).where(condition).drop(self._partition)
+        # The catalog does not know yet of the partitions that have been moved already.
+        stored, journal = (
+            self._spark.read.schema(self._layout).parquet(str(folder))
+            for folder in (self._folder, self._journal)
+        )
+        replaced = F.col(self._partition).isin(self._partitions_in(self._journal))
+        return stored.where(~replaced).unionByName(journal).where(condition).drop(self._partition)
 
-    def _read_journal(self) -> DataFrame:
-        return self._spark.read.schema(self._layout).parquet(self._journal)
+    def _partitions_in(self, folder: SharedPath) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in folder.names(f"{self._partition}=*"))

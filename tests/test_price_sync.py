@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -89,14 +90,17 @@ def test_refused_responses_are_logged_and_leave_the_table_alone(spark, stocked):
     assert stocked.read(CITY_PRICES).inputFiles() == files
 
 
-def test_an_upsert_rewrites_only_its_months_and_keeps_unfit_records(spark, stocked):
+def test_an_upsert_rewrites_only_its_days_once_and_keeps_unfit_records(spark, stocked):
+    next_day = [(1, 1, "Papa", "Cali", DAY.replace(day=5), 1.0)]
+    price_sync.upsert_batch(stocked, frame(spark, "staged_prices", next_day), NOON)
     files = set(stocked.read(CITY_PRICES).inputFiles())
     batch = [(1, 1, "Papa criolla", "Cali", DAY, 1550.555), (2, 3, "Ajo", "Cali", DAY, 1e8)]
 
     price_sync.upsert_batch(stocked, frame(spark, "staged_prices", batch), NOON + HOUR)
 
-    [untouched] = files & set(stocked.read(CITY_PRICES).inputFiles())
-    assert "month=202504" in untouched
+    [replaced] = files - set(stocked.read(CITY_PRICES).inputFiles())
+    assert "day=20250704" in replaced and len(files) == 3
+    assert not list(Path(stocked.path("journal").removeprefix("file:")).rglob("*.parquet"))
     [updated] = rows_of(price_sync.read_prices(stocked).where("id = 1"))
     assert (updated["average_price"], updated["created_at"]) == (Decimal("1550.56"), NOON + HOUR)
     unfit = pick(rows_of(stocked.read(price_sync.UNFIT_RECORDS)), "record_id", "reason")

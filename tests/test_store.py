@@ -11,7 +11,8 @@ from pricewright.plans.lock import AlreadyRunningError, only_one_run
 from pricewright.plans.tables import PRICE_TABLES
 from pricewright.queries import operations
 from pricewright.schemas import INPUTS
-from pricewright.session import Scratch, shared_folder
+from pricewright.session import Scratch, materialize, shared_folder, temporary_workspaces
+from pricewright.sources.paths import SharedPath
 from pricewright.sources.store import Partitioning, Store, Table, TableSpec
 from tests.support.snapshot import assert_same_rows, frame
 
@@ -66,6 +67,25 @@ def test_a_rewrite_that_stops_while_publishing_loses_nothing(spark, store, monke
     assert dict(spark.table(reopened.table(ITEMS).name).drop("tens").collect()) == merged
 
 
+@pytest.mark.parametrize("renames", [1, 2, 5])
+def test_a_rewrite_that_stops_between_two_renames_loses_nothing(spark, store, monkeypatch, renames):
+    table, rename, done = store.table(ITEMS), SharedPath.rename, []
+    table.append(items(spark, {1: "a", 2: "b", 11: "c", 21: "d"}))
+    merged = {1: "A", 2: "b", 11: "C", 21: "d", 31: "e"}
+
+    def rename_or_stop(source, target):
+        if len(done) == renames:
+            raise InterruptedError
+        done.append(rename(source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "rename", rename_or_stop)
+        table.upsert(items(spark, {1: "A", 11: "C", 31: "e"}), ["id"])
+
+    assert dict(store.read(ITEMS).collect()) == merged
+    assert dict(spark.table(store.table(ITEMS).name).drop("tens").collect()) == merged
+
+
 def test_a_rewrite_that_fails_while_computing_changes_nothing(spark, store):
     table = store.table(ITEMS)
     table.upsert(items(spark, {1: "a"}), ["id"])
@@ -94,6 +114,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not file.exists()
 
 
+def test_a_block_releases_only_the_workspaces_that_were_made_in_it(spark):
+    before = materialize(spark.range(3))
+    with temporary_workspaces(spark):
+        within = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert within.exists()
+    assert not within.exists() and before.count() == 3
+
+
 def test_a_lock_keeps_out_a_second_run_for_as_long_as_the_first_lives(store):
     with only_one_run(store, "job"):
         with pytest.raises(AlreadyRunningError), only_one_run(store, "job"):
