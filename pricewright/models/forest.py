@@ -1,16 +1,17 @@
-"""Gradient-boosted trees on a bounded table of binned features, for use inside a task.
+"""Small boosted ensembles, one for each symbol, of which a single Spark job fits thousands.
+
+MLlib would need a series of jobs for every one of them.
 
 Trees are grown level by level with the second-order gain and leaf values of Chen and Guestrin,
 "A Scalable Tree Boosting System" (2016), on the logistic loss.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-BINS = 16
+from pricewright.models.trend import TreeSettings
 
 _L2_PENALTY = 1.0
 _LEAST_CHILD_CURVATURE = 1.0
@@ -28,32 +29,13 @@ ARROW_TREE = pa.struct(
 Tree = dict[str, np.ndarray]
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """The settings of a boosted ensemble. The defaults give a small model that is quick to fit.
-
-    Attributes:
-        n_estimators: The number of trees.
-        max_depth: The depth of each tree.
-        learning_rate: The weight of each tree.
-        subsample: The share of the rows that each tree sees.
-        colsample_bytree: The share of the features that a tree may use; in MLlib, that a node may.
-    """
-
-    n_estimators: int = 10
-    max_depth: int = 3
-    learning_rate: float = 0.1
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
-
-
 def boost(
     edges: np.ndarray, bins: np.ndarray, counts: np.ndarray, settings: TreeSettings, seed: int
 ) -> list[Tree]:
     """Fit trees to groups of rows that share their bin in every feature.
 
     Args:
-        edges: Per feature, the upper edge of each of its `BINS` bins; the last is infinite.
+        edges: Per feature, the upper edge of each of its bins; the last is infinite.
         bins: Per feature, the bin of each group.
         counts: For the labels 0 and 1, the number of rows in each group.
         settings: The size of the ensemble and how it samples.
@@ -66,7 +48,7 @@ def boost(
         chance = probability(log_odds)
         residual, curvature = ups - (ups + downs) * chance, (ups + downs) * chance * (1 - chance)
         features = np.sort(rng.choice(len(bins), offered, replace=False)).astype(np.int32)
-        chosen, cut, leaf_of = _grow(bins[features], residual, curvature, settings.max_depth)
+        chosen, cut, leaf_of = _grow(bins[features], residual, curvature, settings)
         totals = [
             np.bincount(leaf_of, part, 2**settings.max_depth) for part in (residual, curvature)
         ]
@@ -88,11 +70,6 @@ def apply_trees(trees: list[Tree], values: np.ndarray) -> np.ndarray:
     return log_odds
 
 
-def to_bins(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Return each value's bin, which is the number of its feature's edges below it."""
-    return np.stack([np.searchsorted(*feature) for feature in zip(edges, values, strict=True)])
-
-
 def probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
@@ -107,20 +84,21 @@ def trees_from_arrow(stored: pa.Array) -> list[Tree]:
 
 
 def _grow(
-    bins: np.ndarray, residual: np.ndarray, curvature: np.ndarray, depth: int
+    bins: np.ndarray, residual: np.ndarray, curvature: np.ndarray, settings: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return each node's feature and last bin to the left, and the leaf of each group."""
+    depth, width = settings.max_depth, settings.max_bins
     # A cut after the last bin sends everything to the left, which leaves the node unsplit.
-    feature, cut = np.zeros(2**depth - 1, dtype=int), np.full(2**depth - 1, BINS - 1)
+    feature, cut = np.zeros(2**depth - 1, dtype=int), np.full(2**depth - 1, width - 1)
     group = np.arange(len(residual))
     node = np.zeros_like(group)
     for _ in range(depth):
         reached = np.bincount(node) > 0
-        nodes, slot = np.flatnonzero(reached), (np.cumsum(reached) - 1)[node] * BINS
+        nodes, slot = np.flatnonzero(reached), (np.cumsum(reached) - 1)[node] * width
         places = slot + bins
         left, left_weight = (
-            np.array([np.bincount(place, part, len(nodes) * BINS) for place in places])
-            .reshape(len(bins), len(nodes), BINS)
+            np.array([np.bincount(place, part, len(nodes) * width) for place in places])
+            .reshape(len(bins), len(nodes), width)
             .cumsum(axis=2)
             for part in (residual, curvature)
         )
@@ -129,6 +107,6 @@ def _grow(
         allowed = np.minimum(left_weight, right_weight) >= _LEAST_CHILD_CURVATURE
         gain = np.hstack((fit - fit[..., -1:]) * allowed)
         split = gain.max(axis=1) > 1e-6
-        feature[nodes[split]], cut[nodes[split]] = np.divmod(gain.argmax(axis=1)[split], BINS)
+        feature[nodes[split]], cut[nodes[split]] = np.divmod(gain.argmax(axis=1)[split], width)
         node = 2 * node + 1 + (bins[feature[node], group] > cut[node])
     return feature, cut, node - len(feature)

@@ -1,22 +1,32 @@
-"""Searching for the boosted-tree settings that are most accurate on a holdout."""
+"""Searching for the boosted-tree settings that are most accurate on a holdout.
+
+A fit passes over its rows once for each level of each tree, so passes are what a search costs.
+Trials that differ only in their number of trees therefore share one fit.
+"""
 
 import math
 import random
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pricewright.models.cells import MAX_CELLS, count_cells
-from pricewright.models.forest import TreeSettings
-from pricewright.models.trend import DEFAULT_SEED, fit_with_mllib, predict, score
-from pricewright.operators.features import FEATURES
+from pricewright.models.trend import (
+    DEFAULT_SEED,
+    TreeSettings,
+    first_trees,
+    fit_trend_model,
+    predict,
+    score,
+)
 from pricewright.operators.splits import IS_TEST, IS_TRAIN
 from pricewright.session import side_by_side
 
 # Each running MLlib fit keeps its own binned copy of the training rows.
 FITS_AT_ONCE = 5
+TRIALS_PER_FIT = 3
 
 # `propose` counts this share of the trials as good, weighs this many candidates for each
 # proposal, and lets a trial speak for settings about this share of a range away.
@@ -58,11 +68,12 @@ FULL_SPACE = SearchSpace()
 
 @dataclass(frozen=True)
 class Trial:
-    """One set of settings and its accuracy on the holdout."""
+    """One set of settings, its accuracy on the holdout, and the trees that its model has."""
 
     number: int
     settings: TreeSettings
     accuracy: float
+    trees: int | None = None
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -71,9 +82,21 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def draw(space: SearchSpace, count: int, seed: int = DEFAULT_SEED) -> list[TreeSettings]:
-    """Draw settings at random. One seed always gives the same ones."""
-    rng = random.Random(seed)
-    return [space.random_settings(rng) for _ in range(count)]
+    """Draw settings that spread over every range. One seed always gives the same ones.
+
+    Each range is cut into as many strata as there are fits, and each fit gets one of them. Tree
+    counts are spread by their logarithm, and the deepest trees get the fewest, since those need
+    the fewest. A fit's other trials stop at random counts on its way.
+    """
+    rng, fits = random.Random(seed), math.ceil(count / TRIALS_PER_FIT)
+    strata = [range(fits)[::-1], range(fits), *(rng.sample(range(fits), fits) for _ in range(3))]
+    (fewest, most), drawn = space.n_estimators, []
+    for own in zip(*strata, strict=True):
+        point = [(stratum + rng.random()) / fits for stratum in own]
+        last = round(fewest * (most / fewest) ** point[0])
+        stops = rng.sample(range(fewest, last), min(TRIALS_PER_FIT - 1, last - fewest))
+        drawn += [replace(space.settings_at(point), n_estimators=n) for n in (*sorted(stops), last)]
+    return drawn[:count] + [space.random_settings(rng) for _ in range(count - len(drawn))]
 
 
 def propose(space: SearchSpace, trials: Sequence[Trial], rng: random.Random) -> TreeSettings:
@@ -103,21 +126,17 @@ def propose(space: SearchSpace, trials: Sequence[Trial], rng: random.Random) ->
 
 
 class Holdout:
-    """Rows with a ``split``, prepared once so that many settings can be tried on them.
+    """Stored rows with a ``split``, on which many settings are tried side by side.
 
-    If the rows fall into few enough cells, all trials together are one Spark job that does not
-    read the rows again. Otherwise each trial is an MLlib fit.
+    With ``stop_early``, a trial's number of trees is a ceiling: it ends as soon as a tree makes it
+    worse on the test rows.
     """
 
     def __init__(
-        self, split_rows: DataFrame, seed: int = DEFAULT_SEED, max_cells: int = MAX_CELLS
+        self, split_rows: DataFrame, seed: int = DEFAULT_SEED, stop_early: bool = False
     ) -> None:
         self._train, self._test = split_rows.where(IS_TRAIN), split_rows.where(IS_TEST)
-        self._seed = seed
-        self._train_cells = count_cells(self._train, FEATURES, max_cells=max_cells)
-        self._test_cells = None
-        if self._train_cells:
-            self._test_cells = count_cells(self._test, FEATURES, self._train_cells.edges, max_cells)
+        self._seed, self._stop_on = seed, self._test if stop_early else None
 
     def run_trials(
         self,
@@ -128,20 +147,27 @@ class Holdout:
 
         ``on_scored`` gets trials as soon as they are known, possibly from several threads.
         """
-        if self._test_cells:
-            scores = self._train_cells.accuracies([*planned.values()], self._test_cells, self._seed)
-            trials = list(map(Trial, planned, planned.values(), scores))
+        sharing = defaultdict(list)
+        for number, settings in planned.items():
+            sharing[replace(settings, n_estimators=0)].append(number)
+
+        def longest(numbers: list[int]) -> TreeSettings:
+            return max((planned[number] for number in numbers), key=lambda each: each.passes)
+
+        def run(numbers: list[int]) -> list[Trial]:
+            options = {"seed": self._seed, "stop_on": self._stop_on}
+            whole, trials = fit_trend_model(self._train, longest(numbers), **options), []
+            for number in numbers:
+                model = first_trees(whole, planned[number].n_estimators)
+                accuracy, trees = score(predict(model, self._test)).accuracy, model.stages[-1]
+                trials.append(Trial(number, planned[number], accuracy, trees.getNumTrees))
             on_scored(trials)
             return trials
 
-        def run(number: int, settings: TreeSettings) -> Trial:
-            model = fit_with_mllib(self._train, settings, seed=self._seed)
-            trial = Trial(number, settings, score(predict(model, self._test)).accuracy)
-            on_scored([trial])
-            return trial
-
-        steps = [partial(run, *plan) for plan in planned.items()]
-        return side_by_side(self._train.sparkSession, steps, FITS_AT_ONCE)
+        # The longest fits start first, so that none of them is left to run alone at the end.
+        fits = sorted(sharing.values(), key=lambda numbers: -longest(numbers).passes)
+        done = side_by_side(self._train.sparkSession, [partial(run, f) for f in fits], FITS_AT_ONCE)
+        return sorted((trial for trials in done for trial in trials), key=lambda t: t.number)
 
 
 def adaptive_search(

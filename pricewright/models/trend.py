@@ -1,34 +1,24 @@
 """The direction model: gradient-boosted trees that predict whether the next value is higher.
 
-A model holds the names of its features, so column order never matters when it is applied.
+MLlib fits it at every size, so the training rows never leave the executors. A model is a standard
+pipeline that holds the names of its features, so column order never matters when it is applied.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import all_finite
-from pricewright.models import forest
-from pricewright.models.cells import count_cells
-from pricewright.models.forest import TreeSettings
 from pricewright.operators.features import FEATURES
-from pricewright.session import local_table, shared_folder
-from pricewright.sources.paths import SharedPath
+from pricewright.session import shared_folder
 
 DEFAULT_SEED = 42
-QUICK_SETTINGS = TreeSettings()
-
-# MLlib reads all rows once per level of every tree. An ensemble that would take more passes than
-# this is fitted from counted cells instead, if there are few enough.
-MAX_PASSES = 50
 
 # What a prediction of 1 and of 0 is called in an answer.
 TREND_UP, TREND_DOWN = "Trend Up", "Trend Down"
@@ -39,58 +29,32 @@ class NoTrainingRowsError(ValueError):
 
 
 @dataclass(frozen=True)
-class MLlibTrees:
-    """A model fitted by MLlib, saved as a standard pipeline."""
+class TreeSettings:
+    """The settings of a boosted ensemble. The defaults give a small model that is quick to fit.
+
+    Attributes:
+        n_estimators: The number of trees.
+        max_depth: The depth of each tree.
+        learning_rate: The weight of each tree.
+        subsample: The share of the rows that each tree sees.
+        colsample_bytree: The share of the features that a tree may use; in MLlib, that a node may.
+        max_bins: The number of ranges into which each feature is cut.
+    """
 
-    pipeline: PipelineModel
+    n_estimators: int = 10
+    max_depth: int = 3
+    learning_rate: float = 0.1
+    subsample: float = 1.0
+    colsample_bytree: float = 1.0
+    max_bins: int = 32
 
     @property
-    def features(self) -> list[str]:
-        return self.pipeline.stages[0].getInputCols()
-
-    def with_probability(self, rows: DataFrame) -> DataFrame:
-        chances = vector_to_array(F.col("_probability"))
-        return self.pipeline.transform(rows).withColumn("up_probability", chances[1])
-
-    def save(self, path: str) -> None:
-        self.pipeline.save(path)
-
-
-@dataclass(frozen=True)
-class CellTrees:
-    """A model fitted from counted cells, saved as one Parquet row."""
-
-    spark: SparkSession
-    features: list[str]
-    edges: np.ndarray
-    trees: list[forest.Tree]
-
-    SCHEMA = f"features array<string>, edges array<array<double>>, trees array<{forest.TREE}>"
-
-    def with_probability(self, rows: DataFrame) -> DataFrame:
-        shared = self.spark.sparkContext.broadcast((self.edges, self.trees))
-
-        @F.arrow_udf("double")
-        def up_probability(*features: pa.Array) -> pa.Array:
-            edges, trees = shared.value
-            values = np.stack([column.to_numpy(zero_copy_only=False) for column in features])
-            # Only one row of each cell has to go through the trees. NaN has a bin of its own.
-            cell = np.ravel_multi_index(
-                forest.to_bins(edges, values), [forest.BINS + 1] * len(edges)
-            )
-            _, one_of_each, cell_of = np.unique(cell, return_index=True, return_inverse=True)
-            log_odds = forest.apply_trees(trees, values[:, one_of_each])
-            return pa.array(forest.probability(log_odds)[cell_of])
-
-        values = (F.col(name).cast("double") for name in self.features)
-        return rows.withColumn("up_probability", up_probability(*values))
+    def passes(self) -> int:
+        """How often a fit goes through its rows: once for each level of each tree."""
+        return self.n_estimators * self.max_depth
 
-    def save(self, path: str) -> None:
-        record = {"features": self.features, "edges": self.edges.tolist(), "trees": self.trees}
-        local_table(self.spark, [record], self.SCHEMA).write.parquet(f"{path}/trees")
 
-
-TrendModel = MLlibTrees | CellTrees
+QUICK_SETTINGS = TreeSettings()
 
 
 def fit_trend_model(
@@ -98,21 +62,12 @@ def fit_trend_model(
     settings: TreeSettings = QUICK_SETTINGS,
     features: Sequence[str] = FEATURES,
     seed: int = DEFAULT_SEED,
-) -> TrendModel:
-    """Fit boosted trees with logistic loss to ``target``, on all the rows."""
-    if settings.n_estimators * settings.max_depth > MAX_PASSES:
-        if cells := count_cells(rows, features):
-            trees = cells.fit(settings, seed)
-            return CellTrees(rows.sparkSession, list(features), cells.edges, trees)
-    return fit_with_mllib(rows, settings, features, seed)
-
+    stop_on: DataFrame | None = None,
+) -> PipelineModel:
+    """Fit boosted trees with logistic loss to ``target``, on all the rows.
 
-def fit_with_mllib(
-    rows: DataFrame,
-    settings: TreeSettings,
-    features: Sequence[str] = FEATURES,
-    seed: int = DEFAULT_SEED,
-) -> MLlibTrees:
+    Given rows to ``stop_on``, the fit ends early, before the first tree that raises their loss.
+    """
     if rows.isEmpty():
         raise NoTrainingRowsError("No series is long enough to give a row to train on.")
     # MLlib cuts the lineage of a long fit only once the session has a checkpoint folder.
@@ -124,34 +79,43 @@ def fit_with_mllib(
         predictionCol="",
         maxIter=settings.n_estimators,
         maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.subsample,
         featureSubsetStrategy=str(float(settings.colsample_bytree)),
         seed=seed,
     )
     trees.setProbabilityCol("_probability").setRawPredictionCol("")
-    return MLlibTrees(PipelineModel([assembler, trees.fit(assembler.transform(rows))]))
-
-
-def load_trend_model(spark: SparkSession, path: str) -> TrendModel:
-    """Load a saved model of either kind."""
-    if not SharedPath(spark, f"{path}/trees").exists():
-        return MLlibTrees(PipelineModel.load(path))
-    saved = spark.read.schema(CellTrees.SCHEMA).parquet(f"{path}/trees").toArrow()
-    trees = forest.trees_from_arrow(saved["trees"][0].values)
-    return CellTrees(
-        spark, saved["features"][0].as_py(), np.array(saved["edges"][0].as_py()), trees
-    )
-
-
-def predict(model: TrendModel, rows: DataFrame) -> DataFrame:
+    inputs = rows.select(*features, "target", F.lit(False).alias("_watched"))
+    if stop_on is not None:
+        inputs = inputs.union(stop_on.select(*features, "target", F.lit(True)))
+        trees.setParams(validationIndicatorCol="_watched", validationTol=0.0)
+    # Every pass starts a task for each partition and waits for the slowest, so even them out.
+    even = inputs.hint("rebalance", *features).sortWithinPartitions(*inputs.columns)
+    return PipelineModel([assembler, trees.fit(assembler.transform(even))])
+
+
+def first_trees(model: PipelineModel, count: int) -> PipelineModel:
+    """Return the model as it stood after ``count`` trees, which is what a shorter fit gives."""
+    assembler, ensemble = model.stages
+    if count >= ensemble.getNumTrees:
+        return model
+    # MLlib offers the constructor of an ensemble to Java and Scala only.
+    jvm, whole = SparkSession.active()._jvm, ensemble._java_obj
+    parts = whole.trees()[:count], whole.treeWeights()[:count]
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), *parts)
+    return PipelineModel([assembler, ensemble._copyValues(GBTClassificationModel(shorter))])
+
+
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``up_probability``, ``prediction`` and ``prediction_meaning``.
 
     They are null for a row that lacks one of the model's features.
     """
+    is_complete = all_finite(*model.stages[0].getInputCols())
     return (
-        model.with_probability(rows)
-        .withColumn("up_probability", F.when(all_finite(*model.features), F.col("up_probability")))
+        model.transform(rows)
+        .withColumn("up_probability", F.when(is_complete, vector_to_array("_probability")[1]))
         .selectExpr(
             *rows.columns,
             "up_probability",

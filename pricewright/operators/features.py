@@ -13,7 +13,7 @@ from pricewright.functions.numbers import all_finite
 from pricewright.functions.smoothing import STANDARD_PERIODS, Periods
 from pricewright.operators.bars import BAR_SERIES
 from pricewright.operators.indicators import RESUME_COLUMNS, indicators_of_array, with_indicators
-from pricewright.operators.series import next_row, over_series
+from pricewright.operators.series import moving_average, next_row, over_series, position
 from pricewright.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 from pricewright.sources.requests import MIN_BARS, parse_requests
 
@@ -30,8 +30,8 @@ def bar_indicators(bars: DataFrame, periods: Periods = STANDARD_PERIODS) -> Data
 
 def moving_averages(bars: DataFrame, periods: Sequence[int] = STANDARD_PERIODS.sma) -> DataFrame:
     """Return each close with ``sma_<period>``, the mean of the last closes up to it."""
-    averages = bar_indicators(bars.select(*BAR_KEY, "close"), Periods(sma=tuple(periods)))
-    return averages.select(*BAR_KEY, "close", *(f"sma_{period}" for period in periods))
+    averages = {f"sma_{period}": moving_average(F.col("close"), period) for period in periods}
+    return over_series(_closes_by_block(bars, "close"), BAR_SERIES, **averages)
 
 
 def relative_strength(bars: DataFrame, period: int = STANDARD_PERIODS.rsi) -> DataFrame:
@@ -42,10 +42,8 @@ def relative_strength(bars: DataFrame, period: int = STANDARD_PERIODS.rsi) -> Da
 
 def next_bar_labels(bars: DataFrame) -> DataFrame:
     """Return each close with the bar after it, and ``target``: 1 if that closes higher, else 0."""
-    closes = bars.select(*BAR_KEY, "close").where(all_finite("close"))
-    # With each block in one place from the start, its summary needs no shuffle of its own.
-    blocks = closes.repartition("symbol", BAR_SERIES.block_of_row)
-    return over_series(blocks, BAR_SERIES, next=next_row("open_time", "close")).selectExpr(
+    closes = _closes_by_block(bars, "close")
+    return over_series(closes, BAR_SERIES, next=next_row("open_time", "close")).selectExpr(
         *closes.columns,
         "next.open_time AS next_open_time",
         "next.close AS next_close",
@@ -58,6 +56,13 @@ def is_feature_row(periods: Periods = STANDARD_PERIODS) -> Column:
     return (F.col("position") >= periods.warm_up) & all_finite(*BAR_VALUES)
 
 
+def feature_keys(bars: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:
+    """Return the keys of the `feature_rows`, without computing any indicator."""
+    flagged = _closes_by_block(bars, all_finite(*BAR_VALUES).alias("is_complete"))
+    placed = over_series(flagged, BAR_SERIES, position=position())
+    return placed.where(f"position >= {periods.warm_up} AND is_complete").select(*BAR_KEY)
+
+
 def feature_rows(bars: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:
     """Return the training table: each complete bar with its indicators and ``target``.
 
@@ -122,3 +127,9 @@ def request_features(requests: DataFrame) -> DataFrame:
     ).withColumns(indicators_of_array(F.col("closes")))
     identity = ("request_id", "symbol", "received_at", "status", "bar_count")
     return described.select(*identity, "last_bar.*", *INDICATORS).distinct()
+
+
+def _closes_by_block(bars: DataFrame, column: str | Column) -> DataFrame:
+    """The key and one column of the bars with a close. A block's summary then needs no shuffle."""
+    closes = bars.where(all_finite("close")).select(*BAR_KEY, column)
+    return closes.repartition("symbol", BAR_SERIES.block_of_row)

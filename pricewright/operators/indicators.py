@@ -20,7 +20,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -36,6 +36,7 @@ _VALUE = "_value"
 # A range is checkpointed as whole Arrow batches, which are far quicker to write and read than
 # single rows, followed by its report.
 _PACKED = pa.schema({"batch": pa.binary(), "report": pa.string()})
+_PACKED_COLUMNS = "batch binary, report string"
 
 # What a range needs from its neighbours: the key and progress of the series before it, and the
 # key and value of the row after it. Plain tuples, so that executors can unpickle them.
@@ -59,14 +60,13 @@ def with_indicators(
     from there, and its moving averages are right once a full period of rows has been given.
     """
     ranges = sort_into_ranges(rows, keys, [order]).withColumn(_VALUE, F.col(value).cast("double"))
-    packed = checkpoint(
-        ranges.mapInArrow(lambda part: _pack(part, keys, periods), "batch binary, report string")
-    )
-
-    # There is one report, and one border, per partition, whatever the size of the data.
-    reports = [
-        _Report(**json.loads(text)) for (text,) in packed.select("report").dropna().collect()
-    ]
+    packed = ranges.mapInArrow(lambda part: _pack(part, keys, periods), _PACKED_COLUMNS)
+
+    # There is one report, and one border, per partition, whatever the size of the data. The
+    # reports are taken as the checkpoint is written, and a task that runs twice repeats its own.
+    written = Observation()
+    packed = checkpoint(packed.observe(written, F.collect_set("report").alias("reports")))
+    reports = [_Report(**json.loads(text)) for text in written.get["reports"]]
     borders = rows.sparkSession.sparkContext.broadcast(_chain(reports, periods))
 
     kept = [column for column in rows.schema if column.name not in RESUME_COLUMNS]

@@ -146,6 +146,26 @@ def sum_before(value: Column) -> SeriesFunction:
     )
 
 
+def moving_average(value: Column, period: int) -> SeriesFunction:
+    """The mean of a non-null double over the last ``period`` rows; null until there are so many."""
+
+    def newest_first(sort_key: Column) -> Column:
+        entries = F.collect_list(F.struct(sort_key, value.alias("value")))
+        return F.slice(F.sort_array(entries, asc=False)["value"], 1, period - 1)
+
+    def from_earlier_blocks(newest: Column, blocks: WindowSpec) -> Column:
+        earlier = F.collect_list(newest).over(blocks.rowsBetween(-period, -1))
+        return F.slice(F.flatten(F.reverse(earlier)), 1, period - 1)
+
+    def mean(carried: Column, block: WindowSpec) -> Column:
+        lacking = F.greatest(period - F.row_number().over(block), F.lit(0))
+        own = F.sum(value).over(block.rowsBetween(1 - period, 0))
+        borrowed = F.aggregate(F.slice(carried, 1, lacking), F.lit(0.0), lambda a, b: a + b)
+        return F.when(lacking <= F.size(carried), (own + borrowed) / period)
+
+    return SeriesFunction(newest_first, from_earlier_blocks, mean)
+
+
 def least_so_far(value: Column) -> SeriesFunction:
     """The least non-null ``value`` up to and including the row."""
     return SeriesFunction(

@@ -1,8 +1,8 @@
 """One direction model per symbol, each fitted on that symbol's rows alone, all in one Spark job.
 
-As in `pricewright.models.cells`, rows are first counted per combination of feature bins. With six
-bins for each of eight features, the task that fits a symbol gets at most 6 ** 8 counts, and in
-practice a few hundred, however many rows the symbol has.
+Boosted trees see a feature only through its bin, so Spark first counts the labels per combination
+of bins. With six bins for each of eight features, the task that fits a symbol gets at most 6 ** 8
+counts, and in practice a few hundred, however many rows the symbol has.
 """
 
 import uuid
@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.models import forest
-from pricewright.models.cells import LABEL_COUNTS, count_labels
-from pricewright.models.forest import TreeSettings
 from pricewright.models.registry import Registry
-from pricewright.models.trend import DEFAULT_SEED
+from pricewright.models.trend import DEFAULT_SEED, TreeSettings
 from pricewright.operators.features import FEATURES
 from pricewright.operators.runs import SYMBOL_EXPERIMENT_PREFIX
 from pricewright.operators.series import BLOCK, Series
@@ -27,17 +25,14 @@ from pricewright.operators.splits import IS_TEST, IS_TRAIN
 from pricewright.session import Scratch, materialize
 from pricewright.sources.store import Store, TableSpec
 
-# One symbol gives few rows to learn from, so its trees are shallow.
-SYMBOL_SETTINGS = TreeSettings(n_estimators=20, max_depth=1, learning_rate=0.1)
+# One symbol gives few rows to learn from, so its trees are shallow and its bins few.
+SYMBOL_SETTINGS = TreeSettings(n_estimators=20, max_depth=1, learning_rate=0.1, max_bins=6)
 
 SYMBOL_MODELS = TableSpec(
     "symbol_models", f"symbol string, train_rows bigint, trees array<{forest.TREE}>"
 )
 
-# The inner bins lie evenly within one standard deviation of the symbol's mean. Unlike estimated
-# quantiles, these do not depend on how the rows are partitioned, and so on the other symbols.
-_INNER_BINS = 4
-
+_LABEL_COUNTS = ("downs", "ups")
 _SCORED_TOGETHER = Series.by_time(["symbol"], "open_time", timedelta(weeks=1))
 
 
@@ -70,7 +65,13 @@ def backtest_symbol_models(
 def fit_symbol_models(
     store: Store, rows: DataFrame, settings: TreeSettings = SYMBOL_SETTINGS
 ) -> None:
-    """Fit a model for each symbol among the rows, and store it in place of any earlier one."""
+    """Fit a model for each symbol among the rows, and store it in place of any earlier one.
+
+    The inner bins lie evenly within one standard deviation of the symbol's mean. Unlike estimated
+    quantiles, these do not depend on how the rows are partitioned, and so on the other symbols.
+    """
+    if (inner_bins := settings.max_bins - 2) < 1:
+        raise ValueError("A symbol's model needs at least three bins.")
     bounds = [
         F.expr(f"avg({name}) {sign} stddev_pop({name}) AS {name}_{side}")
         for name in FEATURES
@@ -79,18 +80,18 @@ def fit_symbol_models(
 
     def bin_of(name: str) -> str:
         # Counting down from the top puts a value on an edge into the bin below, as a tree does.
-        from_top = f"width_bucket({name}, {name}_to, {name}_from, {_INNER_BINS})"
-        return f"coalesce({_INNER_BINS + 1} - {from_top}, 0) AS {name}"
+        from_top = f"width_bucket({name}, {name}_to, {name}_from, {inner_bins})"
+        return f"coalesce({inner_bins + 1} - {from_top}, 0) AS {name}"
 
     def fit(cells: pa.Table, symbol: pa.Table) -> pa.Table:
         [bound] = symbol.to_pylist()
-        edges = np.full((len(FEATURES), forest.BINS), np.inf)
-        edges[:, : _INNER_BINS + 1] = [
-            np.linspace(bound[f"{name}_from"], bound[f"{name}_to"], _INNER_BINS + 1)
+        edges = np.full((len(FEATURES), settings.max_bins), np.inf)
+        edges[:, :-1] = [
+            np.linspace(bound[f"{name}_from"], bound[f"{name}_to"], inner_bins + 1)
             for name in FEATURES
         ]
         cells = cells.sort_by([(name, "ascending") for name in FEATURES])
-        bins, counts = forest.stacked(cells, FEATURES), forest.stacked(cells, LABEL_COUNTS)
+        bins, counts = forest.stacked(cells, FEATURES), forest.stacked(cells, _LABEL_COUNTS)
         trees = forest.boost(edges, bins, counts, settings, DEFAULT_SEED)
         stored = pa.array([trees], pa.list_(forest.ARROW_TREE))
         return pa.table({"symbol": symbol["symbol"], "train_rows": [counts.sum()], "trees": stored})
@@ -99,7 +100,8 @@ def fit_symbol_models(
         symbols = scratch.keep(rows.groupBy("symbol").agg(*bounds))
         binned = rows.join(symbols, "symbol").selectExpr("symbol", *map(bin_of, FEATURES), "target")
         models = (
-            count_labels(binned)
+            binned.groupBy("symbol", *FEATURES)
+            .agg(F.expr("count_if(target = 0) AS downs"), F.expr("count_if(target = 1) AS ups"))
             .groupBy("symbol")
             .cogroup(symbols.toDF(*symbols.columns).groupBy("symbol"))
             .applyInArrow(fit, SYMBOL_MODELS.schema)

@@ -10,23 +10,23 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.models import search
-from pricewright.models.forest import TreeSettings
 from pricewright.models.registry import Registry, Run
 from pricewright.models.trend import (
     DEFAULT_SEED,
     QUICK_SETTINGS,
-    TrendModel,
+    TreeSettings,
     fit_trend_model,
-    load_trend_model,
     predict,
     score,
 )
 from pricewright.operators.bars import BAR_SERIES
-from pricewright.operators.features import FEATURES, feature_rows
+from pricewright.operators.features import FEATURES, feature_keys, feature_rows
+from pricewright.operators.keyed import look_up
 from pricewright.operators.runs import CANDIDATE, CANDIDATE_TAG
 from pricewright.operators.splits import (
     IS_TEST,
@@ -59,7 +59,15 @@ FULL_STUDY = Study()
 
 def split_features(bars: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Return the feature rows of current bars with their time-ordered ``split``."""
-    return chronological_split(feature_rows(bars), BAR_SERIES, test_share)
+    tested = split_feature_keys(bars, test_share).where(IS_TEST)
+    cuts = tested.groupBy("symbol").agg(F.min("open_time").alias("cut"))
+    rows = look_up(feature_rows(bars), cuts, ["symbol"])
+    return rows.selectExpr("* EXCEPT (cut)", "if(open_time >= cut, 'test', 'train') AS split")
+
+
+def split_feature_keys(bars: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """Like `split_features` for the keys alone, which takes no indicator."""
+    return chronological_split(feature_keys(bars), BAR_SERIES, test_share)
 
 
 def train_candidate(
@@ -68,7 +76,7 @@ def train_candidate(
     settings: TreeSettings = UNTUNED_SETTINGS,
     run: Run | None = None,
     seed: int = DEFAULT_SEED,
-) -> TrendModel:
+) -> PipelineModel:
     """Fit a model on all the given rows, save it, and only then record it as the candidate.
 
     Its ``final_accuracy`` is measured on those same rows, so it flatters the model.
@@ -104,7 +112,7 @@ def tune_and_train(registry: Registry, bars: DataFrame, study: Study) -> DataFra
         del found["checksum"]
         recorded = {run.run_name: run.accuracy for run in study_runs(registry, study_id).collect()}
         if "final_model" not in recorded:
-            best = search.best_trial(_tune(registry, rows, study, study_id, recorded, found))
+            best = _tune(registry, rows, study, study_id, recorded, found)
             log.info("Trial %d is best, with an accuracy of %.4f.", best.number, best.accuracy)
             final = Run(study.experiment, "final_model", parent_run_id=study_id)
             train_candidate(registry, rows, best.settings, final, study.seed)
@@ -144,7 +152,7 @@ def backtest(
     """
     run, rows = Run(experiment, "backtest", asdict(settings)), materialize(split_rows)
     path = registry.save_model(fit_trend_model(rows.where(IS_TRAIN), settings, features))
-    predictions = predict(load_trend_model(rows.sparkSession, path), rows.where(IS_TEST))
+    predictions = predict(PipelineModel.load(path), rows.where(IS_TEST))
     metrics = {"accuracy": score(predictions).accuracy}
     registry.record([replace(run, metrics=metrics, model_path=path)])
     return predictions
@@ -184,8 +192,8 @@ def _tune(
     study_id: str,
     recorded: dict[str, float],
     sizes: dict[str, int],
-) -> list[search.Trial]:
-    """Run and record the study's trials that are not recorded yet, and return all of them."""
+) -> search.Trial:
+    """Run and record the trials that are not recorded yet, then the study; return the best."""
     started = datetime.now(UTC)
 
     def record(trials: list[search.Trial]) -> None:
@@ -211,4 +219,10 @@ def _tune(
             open_trials[number] = settings
     if open_trials:
         done += search.Holdout(rows, study.seed).run_trials(open_trials, record)
-    return done
+    best = search.best_trial(done)
+    if registry.runs().where(F.col("run_id") == study_id).isEmpty():
+        params = {"trials": study.trials, "seed": study.seed, **asdict(study.space)}
+        metrics = {"best_trial": best.number, "best_accuracy": best.accuracy}
+        own = Run(study.experiment, "study", params, metrics, run_id=study_id, start_time=started)
+        registry.record([own])
+    return best

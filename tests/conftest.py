@@ -16,6 +16,9 @@ def pytest_addoption(parser):
         "--snapshot",
         help="test only the queries, on this subfolder of TEST_DATA_DIR without added odd rows",
     )
+    parser.addoption(
+        "--full-study", action="store_true", help="tune with up to 1,000 trees, which takes minutes"
+    )
 
 
 def pytest_collection_modifyitems(config, items):

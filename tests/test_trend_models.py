@@ -1,15 +1,15 @@
 """Boosting, the search for settings, and the registry of runs, on rows with a planted signal."""
 
 import random
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from pricewright.models import forest, search, trend
-from pricewright.models.cells import count_cells
-from pricewright.models.forest import TreeSettings
 from pricewright.models.registry import NoCandidateError, Registry, Run
+from pricewright.models.trend import TreeSettings
 from pricewright.operators.bars import current_bars
 from pricewright.operators.features import FEATURES
 from pricewright.operators.splits import IS_TEST, IS_TRAIN
@@ -19,6 +19,7 @@ from tests.support.odd_rows import HOUR, NOON, bar_rows
 from tests.support.snapshot import assert_same_rows, frame, rows_of
 
 TINY_SPACE = search.SearchSpace(n_estimators=(2, 4), max_depth=(2, 3))
+BINS = 16
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +37,9 @@ def planted(spark):
 
 
 def test_boosting_counted_cells_equals_boosting_their_rows():
-    rng, settings = np.random.default_rng(0), TreeSettings(n_estimators=20, max_depth=3)
-    edges = np.tile(np.append(np.arange(forest.BINS - 1), np.inf), (2, 1))
-    bins = rng.integers(0, forest.BINS, (2, 5000))
+    rng, settings = np.random.default_rng(0), TreeSettings(20, max_depth=3, max_bins=BINS)
+    edges = np.tile(np.append(np.arange(BINS - 1), np.inf), (2, 1))
+    bins = rng.integers(0, BINS, (2, 5000))
     ups = rng.binomial(1, (bins[0] + bins[1] % 3) / 20)
     cells, cell_of = np.unique(bins, axis=1, return_inverse=True)
     counts = np.array([np.bincount(cell_of, labels) for labels in (1 - ups, ups)])
@@ -52,43 +53,51 @@ def test_boosting_counted_cells_equals_boosting_their_rows():
 
 
 def test_a_stump_takes_one_newton_step_on_each_side():
-    edges = np.append(np.arange(forest.BINS - 1), np.inf)[None]
-    counts, settings = np.array([[30, 10], [10, 50]]), TreeSettings(1, 1, learning_rate=0.5)
+    edges = np.append(np.arange(BINS - 1), np.inf)[None]
+    counts, settings = np.array([[30, 10], [10, 50]]), TreeSettings(1, 1, 0.5, max_bins=BINS)
     [stump] = forest.boost(edges, np.array([[3, 9]]), counts, settings, seed=1)
     assert stump["threshold"] == [3]
     np.testing.assert_allclose(stump["leaf"], [0.5 * -10 / (40 / 4 + 1), 0.5 * 20 / (60 / 4 + 1)])
 
 
-def test_cells_count_every_row_and_are_refused_beyond_their_bound(planted):
-    cells = count_cells(planted, ["rsi", "volume"])
-    assert cells.counts.sum() == 1500 and cells.counts.shape[1] <= forest.BINS**2
-    assert count_cells(planted, ["rsi", "volume"], max_cells=100) is None
-
-
-@pytest.mark.parametrize(
-    ("settings", "kind"),
-    [(TreeSettings(3, 2), trend.MLlibTrees), (TreeSettings(60, 3, 0.2, 0.8, 0.8), trend.CellTrees)],
-)
-def test_a_saved_model_predicts_like_the_fitted_one(spark, planted, tmp_path, settings, kind):
+@pytest.mark.parametrize("settings", [TreeSettings(3, 2), TreeSettings(60, 3, 0.2, 0.8, 0.8)])
+def test_a_saved_model_predicts_like_the_fitted_one(planted, tmp_path, settings):
     fitted = trend.fit_trend_model(planted.where(IS_TRAIN), settings)
     fitted.save(str(tmp_path / "model"))
-    loaded = trend.load_trend_model(spark.newSession(), str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
 
     test = planted.where(IS_TEST)
     predicted = trend.predict(loaded, test.select(*reversed(test.columns)))
-    assert isinstance(loaded, kind) and trend.score(predicted).accuracy > 0.95
+    assert loaded.stages[-1].getNumTrees == settings.n_estimators
+    assert trend.score(predicted).accuracy > 0.95
     assert_same_rows(rows_of(predicted), rows_of(trend.predict(fitted, test)))
     incomplete = test.selectExpr("* EXCEPT (low)", "double(NULL) AS low")
     assert trend.score(trend.predict(loaded, incomplete)).accuracy is None
 
 
-def test_trials_fall_back_to_mllib_when_there_are_too_many_cells(planted):
-    planned, reported = {4: TreeSettings(1, 1), 7: TreeSettings(2, 2)}, []
-    trials = search.Holdout(planted, max_cells=10).run_trials(planned, reported.extend)
+def test_trials_are_reported_as_they_finish(planted):
+    planned, reported = {4: TreeSettings(1, 1), 7: TreeSettings(25, 4, 0.2, 0.7, 0.7)}, []
+    trials = search.Holdout(planted).run_trials(planned, reported.extend)
     assert set(reported) == set(trials)
     assert search.best_trial(trials).number == 7
 
 
+def test_a_trial_that_shares_a_longer_fit_has_the_model_of_a_fit_of_its_own(planted):
+    longer, test = TreeSettings(12, 3, 0.2, 0.7, 0.7), planted.where(IS_TEST)
+    shared = trend.first_trees(trend.fit_trend_model(planted.where(IS_TRAIN), longer), 5)
+    own = trend.fit_trend_model(planted.where(IS_TRAIN), replace(longer, n_estimators=5))
+    assert_same_rows(rows_of(trend.predict(shared, test)), rows_of(trend.predict(own, test)))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_draw_has_distinct_trials_near_both_ends_of_every_range(seed):
+    drawn = search.draw(search.FULL_SPACE, 15, seed)
+    assert len(set(drawn)) == 15
+    for name, (low, high) in asdict(search.FULL_SPACE).items():
+        values, margin = [getattr(settings, name) for settings in drawn], 0.42 * (high - low)
+        assert low <= min(values) < low + margin and high - margin < max(values) <= high
+
+
 def test_draws_repeat_and_ties_go_to_the_earliest_trial():
     drawn = search.draw(search.FULL_SPACE, 15, seed=1)
     assert drawn == search.draw(search.FULL_SPACE, 15, seed=1)
@@ -130,11 +139,13 @@ def test_a_study_goes_on_to_the_refit_after_a_stop(spark, store, monkeypatch):
     names = sorted(run.run_name for run in runs.collect())
     assert names == ["final_model", "trial_0", "trial_1", "trial_2"]
     assert registry.load_candidate(study.experiment).run_name == "final_model"
+    [own] = registry.runs().where("run_name = 'study'").collect()
+    assert {run.parent_run_id for run in registry.runs().collect()} == {None, own.run_id}
 
 
-def test_the_newest_candidate_is_served_whatever_its_score(spark, store):
+def test_the_newest_candidate_is_served_whatever_its_score(store):
     registry = Registry(store)
-    path = registry.save_model(trend.CellTrees(spark, ["rsi"], np.array([[np.inf]]), []))
+    path = registry.save_model(PipelineModel([]))
     tagged = Run("ours", "", tags={"model_type": "production_candidate"}, model_path=path)
     runs = [
         replace(tagged, run_name="better", metrics={"final_accuracy": 0.9}),
@@ -160,13 +171,15 @@ def test_each_symbol_learns_its_own_rule_whatever_the_others_hold(store, planted
     )
     rising = early.selectExpr("* EXCEPT (symbol, target)", "'C' AS symbol", "1 AS target")
     registry, rows = Registry(store), planted.unionByName(contrary).unionByName(rising)
+    settings = TreeSettings(3, 2, max_bins=6)
 
-    together = symbol_models.backtest_symbol_models(registry, rows, TreeSettings(3, 2))
+    together = symbol_models.backtest_symbol_models(registry, rows, settings)
 
     scores = {run.experiment: run.metrics["accuracy"] for run in registry.runs().collect()}
     assert scores["trend_A"] > 0.9 and scores["trend_B"] > 0.9 and scores["trend_C"] == 1
+    assert {run.params["max_bins"] for run in registry.runs().collect()} == {"6"}
 
-    symbol_models.fit_symbol_models(store, planted.where(IS_TRAIN), TreeSettings(3, 2))
+    symbol_models.fit_symbol_models(store, planted.where(IS_TRAIN), settings)
 
     after_refit_alone = symbol_models.predict_by_symbol(store, rows.where(IS_TEST))
     assert_same_rows(rows_of(after_refit_alone), rows_of(together))
