@@ -1,5 +1,7 @@
 """A stored feature table that is kept up to date as new, late and corrected bars come in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,29 +22,41 @@ BAR_INDICATORS = TableSpec(
     "bar_indicators", f"{INDICATOR_SCHEMA}, target int", Partitioning.by_month_of_time("open_time")
 )
 
+# The bars before a change: one more than the warm-up, because the newest gets a new label.
+_LEAD_IN = STANDARD_PERIODS.warm_up + 1
+_NEARBY_PARTITIONS = 2
+
 
 def update_features(store: Store, versions: DataFrame) -> None:
-    """Merge newly received versions of bars into the table, which may be empty.
+    """Merge newly received versions of bars into the store's feature table."""
+    update_indicators(store.table(BAR_INDICATORS), versions)
+
+
+def update_indicators(
+    table: Table,
+    versions: DataFrame,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Merge versions of bars into a table of indicators; ``complete`` adds its other columns.
 
     A symbol is recomputed only from its earliest changed bar on, starting from the averages that
-    are stored with the bars before. Other symbols are not recomputed, and earlier months are not
-    rewritten. Applying the same versions again changes nothing.
+    are stored with the bars before. Other symbols are not recomputed, and earlier partitions are
+    not rewritten. Versions may come in any order, and applying them again changes nothing.
     """
-    table = store.table(BAR_INDICATORS)
     if table.is_empty():
-        table.append(continue_series(table.read(), current_bars(versions)))
+        table.rewrite(complete(continue_series(table.read(), current_bars(versions))))
         return
-    with Scratch(store.spark) as scratch:
+    with Scratch(versions.sparkSession) as scratch:
         earliest = versions.groupBy("symbol").agg(F.min("open_time").alias("open_time"))
-        earliest, months = table.stage(earliest, scratch)
-        if not months:
+        earliest, touched = table.stage(earliest, scratch)
+        if not touched:
             return
         changes = earliest.withColumnRenamed("open_time", "changed_from")
-        affected = table.read_from(min(months)).join(changes, "symbol")
+        affected = table.read_from(min(touched)).join(changes, "symbol")
         affected = affected.where("open_time >= changed_from").select(*versions.columns)
         bars = current_bars(affected.union(versions)).withColumn("age", F.lit(0))
-        recomputed = continue_series(_lead_in(table, changes, scratch), bars)
-        table.upsert(recomputed.where("age = 0"), BAR_KEY)
+        recomputed = continue_series(_lead_in(table, changes, min(touched), scratch), bars)
+        table.upsert(complete(recomputed.where("age = 0")), BAR_KEY)
 
 
 def read_features(store: Store) -> DataFrame:
@@ -50,13 +64,24 @@ def read_features(store: Store) -> DataFrame:
     return store.read(BAR_INDICATORS).where(is_feature_row()).select(*FEATURE_ROW, "target")
 
 
-def _lead_in(table: Table, changes: DataFrame, scratch: Scratch) -> DataFrame:
+def _lead_in(table: Table, changes: DataFrame, first_touched: int, scratch: Scratch) -> DataFrame:
     """The stored bars just before each symbol's first change, with their ``age``.
 
-    They are one more than the warm-up, because the newest of them gets a new label. They may lie
-    any time back, so they are found from the keys alone, and only their months are read in full.
+    They mostly lie in the partitions next to the change. Older ones are searched only for symbols
+    that have been idle or are new, and only by their keys.
     """
-    keys = table.read().select(*BAR_KEY, "position").join(changes, "symbol")
-    newest = last_bars(keys.where("open_time < changed_from"), STANDARD_PERIODS.warm_up + 1)
-    newest, months = table.stage(newest.select(*BAR_KEY, "age"), scratch)
-    return table.read(months).join(newest, list(BAR_KEY))
+
+    def last_before(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+        return last_bars(bars.join(symbols, "symbol").where("open_time < changed_from"), _LEAD_IN)
+
+    earlier = [partition for partition in table.partitions() if partition < first_touched]
+    nearby = table.read_from(min(earlier[-_NEARBY_PARTITIONS:], default=first_touched))
+    found = scratch.keep(last_before(nearby, changes).drop("changed_from"))
+    whole = found.where(f"age = {_LEAD_IN - 1} OR position = 0")
+    lacking, distant = changes.join(whole, "symbol", "left_anti"), earlier[:-_NEARBY_PARTITIONS]
+    if not distant or lacking.isEmpty():
+        return found
+    keys = last_before(table.read(distant).select(*BAR_KEY, "position"), lacking)
+    keys, partitions = table.stage(keys.select(*BAR_KEY), scratch)
+    older = table.read(partitions).join(keys, list(BAR_KEY), "left_semi")
+    return last_bars(found.drop("age").unionByName(older), _LEAD_IN)

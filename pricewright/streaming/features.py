@@ -1,106 +1,78 @@
-"""Features and predictions that stay current as bars stream in, in order of ``received_at``.
+"""Features and predictions that stay current as bars stream in.
 
-A bar may be revised until the allowed lateness has passed. Until then it is open, and is computed
-again with every batch; after that it is settled, and is stored for good. Readers get both, so they
-see each symbol's newest bars at once and every bar exactly once.
-
-The state is a table of each symbol's open bars and the settled ones that lead into them. A batch
-is computed from it by the same operator as the batch job, so that a busy symbol spreads over the
-cluster, which per-key stream state would not allow.
+Each batch updates a feature table, which recomputes a symbol from its first changed bar on. So
+bars may come in any order and any number of times, wherever the batches begin, and readers see
+each symbol's newest bars at once. The table is the stream's only state. A batch is computed by the
+same operator as the batch job, so that a busy symbol spreads over the cluster, which per-key stream
+state would not allow.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.dates import further_apart
-from pricewright.functions.smoothing import STANDARD_PERIODS
 from pricewright.models.registry import Registry
-from pricewright.models.trend import TrendModel, predict
-from pricewright.operators.bars import current_bars
-from pricewright.operators.features import FEATURE_ROW, continue_series, is_feature_row, last_bars
-from pricewright.plans.feature_table import INDICATOR_SCHEMA
-from pricewright.schemas import BAR, INPUTS, column_names
+from pricewright.models.trend import predict
+from pricewright.operators.features import FEATURE_ROW, is_feature_row
+from pricewright.plans.feature_table import INDICATOR_SCHEMA, update_indicators
+from pricewright.schemas import INPUTS, column_names
 from pricewright.sources.store import Partitioning, Store, TableSpec
 from pricewright.streaming.feeds import Feed, start_stream
 
 ALLOWED_LATENESS = timedelta(hours=24)
 
 _ANSWER = "prediction int, prediction_meaning string"
-_OUTPUT = (*FEATURE_ROW, *column_names(_ANSWER))
 
 
 @dataclass(frozen=True)
 class FeatureStream:
-    """A stream of feature rows into the tables of the given name.
+    """A stream of feature rows into the table of the given name.
 
     Attributes:
-        store: Where the tables and the checkpoint lie.
-        name: The name of the table of settled rows, and the start of the state table's.
+        store: Where the table and the checkpoint lie.
+        name: The name of the table.
         experiment: If given, each row is scored by this experiment's newest candidate.
         lateness: A row received longer than this after its bar opened is ignored.
+        partition_days: The days that a partition spans, fixed for the life of the table. A batch
+            rewrites the partitions that it touches, so this should be near the span of a batch.
     """
 
     store: Store
     name: str = "streamed_features"
     experiment: str | None = None
     lateness: timedelta = ALLOWED_LATENESS
+    partition_days: int = 1
 
     @property
-    def _settled(self) -> TableSpec:
-        schema = f"{BAR}, sma_10 double, sma_30 double, rsi double, {_ANSWER}, batch_id bigint"
-        return TableSpec(self.name, schema, Partitioning("batch", "batch_id", one_per_write=True))
-
-    @property
-    def _state(self) -> TableSpec:
-        """Batches write two partitions in turn, so the one before stays whole until they commit."""
-        schema = f"{INDICATOR_SCHEMA}, {_ANSWER}, stage string, batch_id bigint, frontier bigint"
-        in_turn = Partitioning("slot", "batch_id % 2", one_per_write=True)
-        return TableSpec(f"{self.name}_state", schema, in_turn)
+    def _spec(self) -> TableSpec:
+        partitioning = Partitioning.by_days_of_time("open_time", self.partition_days)
+        return TableSpec(self.name, f"{INDICATOR_SCHEMA}, {_ANSWER}", partitioning)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume the stream. With an experiment, it refuses to start without a model."""
         model = self.experiment and Registry(self.store).load_candidate(self.experiment).model
 
-        def handle(versions: DataFrame, batch_id: int) -> None:
-            self.apply_batch(versions, batch_id, model)
+        def handle(versions: DataFrame, _: int) -> None:
+            self.apply_batch(versions, model)
 
         return start_stream(self.store, self.name, feed, INPUTS["bars"], handle)
 
     def read(self) -> DataFrame:
         """Return the feature rows so far, with their predictions if the stream makes any."""
-        state = self.store.read(self._state)
-        newest = state.agg(F.max("batch_id")).collect()[0][0]
-        recent = state.where((F.col("batch_id") == newest) & (F.col("stage") != "lead_in"))
-        earlier = self.store.read(self._settled).where(F.col("batch_id") < newest)
-        return earlier.select(*_OUTPUT).union(recent.where(is_feature_row()).select(*_OUTPUT))
-
-    def apply_batch(
-        self, versions: DataFrame, batch_id: int, model: TrendModel | None = None
-    ) -> None:
-        """Advance the state by one batch. Doing so again overwrites what the first time wrote."""
-        state, settled = self.store.table(self._state), self.store.table(self._settled)
-        before = state.read([(batch_id - 1) % 2]).where(F.col("batch_id") == batch_id - 1)
+        rows = self.store.read(self._spec).where(is_feature_row())
+        return rows.select(*FEATURE_ROW, *column_names(_ANSWER))
+
+    def apply_batch(self, versions: DataFrame, model: PipelineModel | None = None) -> None:
+        """Merge the versions that came in time. Doing so again changes nothing."""
+
+        def with_answers(rows: DataFrame) -> DataFrame:
+            no_answer = dict.fromkeys(column_names(_ANSWER), F.lit(None))
+            return predict(model, rows) if model else rows.withColumns(no_answer)
+
         in_time = versions.where(~further_apart("open_time", "received_at", self.lateness))
-        rows = before.unionByName(in_time, allowMissingColumns=True)
-
-        # The frontier is the open time, in microseconds, before which all bars are settled.
-        reached = F.unix_micros(F.max("received_at")) - self.lateness // timedelta(microseconds=1)
-        frontiers = rows.agg(F.max("frontier"), F.greatest(F.max("frontier"), reached))
-        [(old, frontier)] = frontiers.collect()
-        unsettled = rows if old is None else rows.where(F.unix_micros("open_time") >= old)
-        stage = F.when(F.unix_micros("open_time") < frontier, "settled").otherwise("open")
-
-        lead_in = last_bars(before.where("stage != 'open'"), STANDARD_PERIODS.warm_up)
-        after = continue_series(
-            lead_in.withColumn("stage", F.lit("lead_in")),
-            current_bars(unsettled).withColumn("stage", stage),
-        ).withColumns({"batch_id": F.lit(batch_id), "frontier": F.lit(frontier)})
-        no_answer = dict.fromkeys(column_names(_ANSWER), F.lit(None))
-        state.overwrite(predict(model, after) if model else after.withColumns(no_answer))
-
-        newly_settled = state.read([batch_id % 2]).where("stage = 'settled'")
-        settled.overwrite(newly_settled.where(is_feature_row()))
+        update_indicators(self.store.table(self._spec), in_time, with_answers)

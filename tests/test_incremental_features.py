@@ -5,10 +5,12 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricewright.models.registry import NoCandidateError
+from pricewright.models.registry import NoCandidateError, Registry
+from pricewright.models.trend import TreeSettings, predict
 from pricewright.operators.bars import current_bars
 from pricewright.operators.features import FEATURE_ROW, feature_rows
 from pricewright.plans import feature_table
+from pricewright.plans.trend_training import TREND_EXPERIMENT, train_candidate
 from pricewright.streaming.features import FeatureStream
 from pricewright.streaming.feeds import Feed
 from pricewright.streaming.requests import REQUEST_HEALTH, monitor_requests, serve_requests
@@ -76,6 +78,25 @@ def test_the_stream_survives_revisions_idle_symbols_and_a_repeated_batch(
     assert_same_rows(rows_of(stream.read().select(*FEATURE_ROW)), rows_of(expected))
 
 
+def test_a_delivery_that_is_cut_into_batches_out_of_order_loses_no_row(spark, store, tmp_path):
+    busy = bar_rows("BUSY", CLOSES, step=3 * HOUR)
+    idle = bar_rows("IDLE", CLOSES[:25]) + bar_rows("IDLE", CLOSES[:15], NOON + 240 * HOUR)
+    revision = revised(busy[40], 1.0, 20 * HOUR)
+    expected = batch_features(spark, [*busy, *idle, revision])
+    model = train_candidate(Registry(store), expected, TreeSettings(3, 3))
+    stream = FeatureStream(store, experiment=TREND_EXPERIMENT)
+    feed = Feed(str(tmp_path / "feed"), max_batch_bytes=1)
+    for part in ([*busy[60:], revision], busy[:30] + idle[:25], busy[30:60], idle[25:]):
+        feed.deliver(frame(spark, "bars", part).coalesce(1))
+
+    query = stream.start(feed)
+    query.awaitTermination()
+
+    assert query.lastProgress.batchId == 3
+    streamed = stream.read()
+    assert_same_rows(rows_of(streamed), rows_of(predict(model, expected).select(*streamed.columns)))
+
+
 def test_a_request_that_is_delivered_again_much_later_counts_once(spark, store, tmp_path):
     feed, first = Feed(str(tmp_path / "feed")), (1, "A", NOON, None)
     second = (2, "A", NOON + timedelta(days=400), '{"data": []}')
