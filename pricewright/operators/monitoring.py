@@ -41,6 +41,26 @@ def baseline_accuracy(test_rows: DataFrame) -> DataFrame:
     )
 
 
+def judge_answers(answers: DataFrame, labels: DataFrame, training_keys: DataFrame) -> DataFrame:
+    """Hold each stored prediction against the close that followed the last bar of its request.
+
+    The ``outcome`` is 1 if that is above the close that was sent, and null while no bar follows.
+    ``seen_in_training`` marks the bars that the model was fitted on, which flatter it.
+    """
+    seen = training_keys.select(*BAR_KEY, F.lit(True).alias("seen"))
+    known = labels.select(*BAR_KEY, "next_close").join(seen, list(BAR_KEY), "left")
+    return look_up(answers.where("prediction IS NOT NULL"), known, BAR_KEY).selectExpr(
+        "request_id",
+        *BAR_KEY,
+        "close",
+        "prediction",
+        "next_close",
+        "int(next_close > close) AS outcome",
+        "prediction = outcome AS correct",
+        "seen IS NOT NULL AS seen_in_training",
+    )
+
+
 def serving_skew(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Set the features of valid requests beside those that the full history gives the same bar."""
     trained = history.selectExpr(*BAR_KEY, "sma_30 AS history_sma_30", "rsi AS history_rsi")

@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from pricewright.models.registry import Candidate
 from pricewright.models.trend import predict
 from pricewright.operators.features import latest_features, request_features
+from pricewright.sources.store import Partitioning, TableSpec
+
+# Every answer or refusal that was given, with the run whose model gave it.
+ANSWERS = TableSpec(
+    "answers",
+    "request_id bigint, received_at timestamp, status string, symbol string, open_time timestamp, "
+    "close double, sma_10 double, sma_30 double, rsi double, prediction int, "
+    "prediction_meaning string, run_id string",
+    Partitioning.by_month_of_time("received_at"),
+)
 
 
 def score_latest(candidate: Candidate, bars: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pricewright.operators.splits import IS_TRAIN
 from pricewright.plans.bar_refresh import read_history
 from pricewright.plans.price_sync import read_prices
 from pricewright.plans.tables import CITY_PRICES, WHOLESALE_PRICES
+from pricewright.plans.trend_scoring import ANSWERS
 from pricewright.plans.trend_training import TREND_EXPERIMENT, split_features
 from pricewright.queries import snapshot
 from pricewright.queries.trend import ANSWER
@@ -19,6 +20,9 @@ from pricewright.streaming import ingestion, requests
 from pricewright.streaming.features import FeatureStream
 from pricewright.streaming.feeds import replay
 
+# A replay brings years of bars in each batch, for which daily partitions would be too fine.
+_REPLAY_DAYS = 90
+
 
 def stream_kline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages in order of id into an empty bar table, and return it."""
@@ -45,7 +49,7 @@ def stream_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bars as they were received, and return the feature rows."""
-    stream = FeatureStream(snapshot.new_store(spark))
+    stream = FeatureStream(snapshot.new_store(spark), partition_days=_REPLAY_DAYS)
     replay(load(spark, data_dir, "bars"), F.unix_seconds("received_at"), stream.start)
     return stream.read().select(*FEATURE_ROW)
 
@@ -54,7 +58,7 @@ def stream_trend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a candidate, stream the bars as they were received, and return its predictions."""
     training_rows = split_features(snapshot.load_bars(spark, data_dir)).where(IS_TRAIN)
     store = snapshot.registry_with_candidate(training_rows).store
-    stream = FeatureStream(store, "streamed_predictions", experiment=TREND_EXPERIMENT)
+    stream = FeatureStream(store, experiment=TREND_EXPERIMENT, partition_days=_REPLAY_DAYS)
     replay(load(spark, data_dir, "bars"), F.unix_seconds("received_at"), stream.start)
     return stream.read().select(*BAR_KEY, "close", *INDICATORS, *ANSWER)
 
@@ -65,7 +69,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     store = snapshot.registry_with_candidate(training_rows).store
     arriving = load(spark, data_dir, "score_requests")
     replay(arriving, F.unix_seconds("received_at"), partial(requests.serve_requests, store))
-    return store.read(requests.ANSWERS).select("request_id", "status", "open_time", "rsi", *ANSWER)
+    return store.read(ANSWERS).select("request_id", "status", "open_time", "rsi", *ANSWER)
 
 
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.models import search
 from pricewright.models.registry import Registry, Run
 from pricewright.operators import monitoring
-from pricewright.operators.features import INDICATORS, feature_rows
+from pricewright.operators.features import INDICATORS, feature_rows, next_bar_labels
 from pricewright.operators.price_reports import CITY_SERIES, price_indicators
 from pricewright.operators.splits import IS_TEST, IS_TRAIN, chronological_split
 from pricewright.plans import trend_scoring, trend_training
 from pricewright.plans.bar_refresh import refresh_bars
 from pricewright.plans.symbol_models import backtest_symbol_models
-from pricewright.plans.trend_training import FULL_STUDY, TREND_EXPERIMENT, Study, split_features
+from pricewright.plans.trend_training import (
+    FULL_STUDY,
+    TREND_EXPERIMENT,
+    Study,
+    split_feature_keys,
+    split_features,
+)
 from pricewright.queries.snapshot import load_bars, new_store, registry_with_candidate
 from pricewright.schemas import BAR_KEY, CITY_PRICE_KEY
 from pricewright.session import Scratch, local_table, new_workspace
@@ -34,16 +40,20 @@ def train_trend_model(spark: SparkSession, data_dir: str, study: Study = FULL_ST
 def adaptive_trend_search(
     spark: SparkSession, data_dir: str, space: search.SearchSpace = search.FULL_SPACE
 ) -> DataFrame:
-    """Tune in waves that each learn from the trials before; return all trials and the best."""
+    """Tune in waves that each learn from the trials before; return all trials and the best.
+
+    A trial stops once more trees no longer help, so it has ``trees`` of its ``n_estimators``.
+    """
     with Scratch(spark) as scratch:
-        holdout = search.Holdout(scratch.keep(split_features(load_bars(spark, data_dir))))
-        waves = search.adaptive_search(holdout, space)
+        rows = scratch.keep(split_features(load_bars(spark, data_dir)))
+        waves = search.adaptive_search(search.Holdout(rows, stop_early=True), space)
     best = search.best_trial([trial for wave in waves for trial in wave])
     report = [
         {
             "trial": trial.number,
             "wave": number,
             **asdict(trial.settings),
+            "trees": trial.trees,
             "accuracy": trial.accuracy,
             "is_best": trial is best,
         }
@@ -52,7 +62,7 @@ def adaptive_trend_search(
     ]
     schema = (
         "trial int, wave int, n_estimators int, max_depth int, learning_rate double, "
-        "subsample double, colsample_bytree double, accuracy double, is_best boolean"
+        "subsample double, colsample_bytree double, trees int, accuracy double, is_best boolean"
     )
     return local_table(spark, report, schema)
 
@@ -112,6 +122,17 @@ def score_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "status", "open_time", *INDICATORS, *ANSWER)
 
 
+def monitor_served_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the requests, store the answers, and judge them against the bars that followed."""
+    bars, requests = load_bars(spark, data_dir), load(spark, data_dir, "score_requests")
+    registry = registry_with_candidate(split_features(bars).where(IS_TRAIN))
+    answers = registry.store.table(trend_scoring.ANSWERS)
+    given = trend_scoring.answer_requests(registry.load_candidate(TREND_EXPERIMENT), requests)
+    answers.insert_absent(given, ["request_id"])
+    trained_on = split_feature_keys(bars).where(IS_TRAIN)
+    return monitoring.judge_answers(answers.read(), next_bar_labels(bars), trained_on)
+
+
 def refresh_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw pages to a prediction per symbol, each stage reading what the last one stored."""
     folder = new_workspace(spark)

@@ -10,25 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.models.registry import Registry
 from pricewright.operators.monitoring import daily_request_counts
-from pricewright.plans.trend_scoring import answer_requests
+from pricewright.plans.trend_scoring import ANSWERS, answer_requests
 from pricewright.plans.trend_training import TREND_EXPERIMENT
 from pricewright.schemas import INPUTS
 from pricewright.session import Scratch
 from pricewright.sources.requests import STATUSES, parse_requests
-from pricewright.sources.store import Partitioning, Store, TableSpec
+from pricewright.sources.store import Store, TableSpec
 from pricewright.streaming.feeds import Feed, start_stream
 
 _REQUEST = "request_id bigint, received_at timestamp, status string"
-_BY_ARRIVAL = Partitioning.by_month_of_time("received_at")
 _SECONDS_PER_DAY = 86_400
 
-ANSWERS = TableSpec(
-    "answers",
-    f"{_REQUEST}, symbol string, open_time timestamp, sma_10 double, sma_30 double, rsi double, "
-    "prediction int, prediction_meaning string, run_id string",
-    _BY_ARRIVAL,
-)
-SEEN_REQUESTS = TableSpec("seen_requests", _REQUEST, _BY_ARRIVAL)
+SEEN_REQUESTS = TableSpec("seen_requests", _REQUEST, ANSWERS.partitioning)
 REQUEST_HEALTH = TableSpec(
     "request_health",
     "request_date date, requests bigint, " + ", ".join(f"{status} bigint" for status in STATUSES),

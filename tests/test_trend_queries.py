@@ -6,7 +6,8 @@ from statistics import mean
 
 import pytest
 
-from pricewright.models.search import FULL_SPACE
+from pricewright.models.search import FULL_SPACE, SearchSpace
+from pricewright.plans.trend_training import Study
 from pricewright.queries import bars_sql, reports_sql, streams, trend
 from pricewright.schemas import BAR_KEY, CITY_PRICE_KEY
 from tests.support import plain_market as plain
@@ -53,18 +54,21 @@ def assert_answers(answers, expected):
     assert mean(answer["prediction"] == (answer["rsi"] < 50) for answer in predicted) >= 0.7
 
 
-def assert_within_the_space(trials):
-    for name, (low, high) in asdict(FULL_SPACE).items():
+def assert_within_the_space(trials, space=FULL_SPACE):
+    for name, (low, high) in asdict(space).items():
         assert all(low <= trial[name] <= high for trial in trials)
     assert len(grouped(trials, *asdict(FULL_SPACE))) == len(trials)
 
 
-def test_tuning_and_the_final_model(snapshot, features, held_out):
-    runs = {run["run_name"]: run for run in snapshot.run(trend.train_trend_model)}
+def test_tuning_and_the_final_model(snapshot, features, held_out, request):
+    in_full = request.config.getoption("--full-study", False)
+    space = FULL_SPACE if in_full else SearchSpace(n_estimators=(5, 50))
+    recorded = snapshot.run(trend.train_trend_model, study=Study(space=space))
+    runs = {run["run_name"]: run for run in recorded}
     trials = [runs.pop(f"trial_{number}") for number in range(15)]
     best = max(trials, key=lambda trial: trial["accuracy"])
 
-    assert_within_the_space(trials)
+    assert_within_the_space(trials, space)
     sizes = {(trial["fit_rows"], trial["scored_rows"], trial["model_type"]) for trial in trials}
     assert sizes == {(len(features) - len(held_out), len(held_out), None)}
     assert best["accuracy"] >= rule_accuracy(held_out) - 0.05
@@ -139,6 +143,24 @@ def test_predicting_on_the_stream(snapshot):
     assert_answers(snapshot.run(streams.stream_trend_predictions), expected)
 
 
+def test_judging_served_predictions(snapshot, features):
+    labels = snapshot.sql(bars_sql.NEXT_BAR_LABELS)
+    following = {(row["symbol"], row["open_time"]): row["next_close"] for row in labels}
+    trained = {(row["symbol"], row["open_time"]) for row in features if row["split"] == "train"}
+    requests = plain.read_requests(snapshot.table("score_requests"))
+    expected = pick((r for r in requests if r["status"] == "ok"), "request_id", *BAR_KEY, "close")
+    for row in expected:
+        key = row["symbol"], row["open_time"]
+        outcome = None if following.get(key) is None else int(following[key] > row["close"])
+        row.update(next_close=following.get(key), outcome=outcome, seen_in_training=key in trained)
+
+    judged = snapshot.run(trend.monitor_served_predictions)
+
+    assert_same_rows(pick(judged, *expected[0]), expected)
+    for row in judged:
+        assert row["correct"] == {None: None, row["prediction"]: True}.get(row["outcome"], False)
+
+
 def test_the_chain_from_pages_to_predictions(snapshot):
     bars = sorted(plain.fetched_bars(snapshot.table("kline_pages")), key=lambda r: r["open_time"])
     expected = [
