@@ -87,7 +87,7 @@ def price_rows(values: DataFrame) -> DataFrame:
 
 
 def verdicts(values: DataFrame) -> DataFrame:
-    """Give each file of `first_values` its ``verdict``: one of `FAILURES`, or ok."""
+    """Give each file of `first_values` its ``verdict``: a read error, one of `FAILURES` or ok."""
     return (
         values.groupBy(*_FILE)
         .agg(F.expr("count(price) FILTER (WHERE fault IS NULL) AS priced_rows"))
@@ -124,7 +124,7 @@ def _resolve_headers(sheets: DataFrame, layout: Layout) -> DataFrame:
     products = F.filter("columns", lambda column: column["label"] == layout.product_header)
     has_title = F.col("title").eqNullSafe(layout.title)
     fault = (
-        F.when(F.isnull("grid"), UNDECODABLE)
+        F.when(F.isnull("grid"), F.coalesce("read_error", F.lit(UNDECODABLE)))
         .when(~has_title, "wrong_title")
         .when(F.isnull("product_idx"), "no_product_header")
         .when(F.isnull("report_date"), "no_date")

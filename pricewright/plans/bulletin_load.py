@@ -2,7 +2,7 @@
 
 A run handles all its files together, in this order:
 
-1. `claim`: mark the files as processing in the ledger;
+1. `claim`: note where the price table stands, then mark the files as processing in the ledger;
 2. `store_rows`: keep their rejected rows, then append their new prices;
 3. `finish`: write each file's final status to the ledger;
 4. `archive_loaded`: move the loaded files out of the landing folder.
@@ -14,7 +14,7 @@ anywhere, and loses or doubles nothing.
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,21 +39,37 @@ REJECTED_ROWS = TableSpec(
     WHOLESALE_PRICES.partitioning,
 )
 
+# Where things stood when each file was first claimed. The prices under its name with a greater id
+# are those that its load has added, however many attempts that took.
+FIRST_CLAIMS = TableSpec("first_claims", "file_name string, last_price_id bigint")
+
 IS_LOADED = "status IN ('success', 'completed_with_errors')"
 
 
 class Mode(Enum):
-    """Which bulletins a run takes, as a condition on their ledger status."""
+    """Which bulletins a run takes.
+
+    `RESUME` and `REPEAT` both add the interrupted files to the new ones. `RESUME` also suits files
+    that another program left half-loaded, and logs all the rows stored under a file's name.
+    `REPEAT` logs just what an undisturbed `NEW` run would have.
+    """
 
-    NEW = "status IS NULL"
-    RESUME = "status IS NULL OR status = 'processing'"
-    RETRY_FAILED = "status = 'failed'"
+    NEW = auto()
+    RESUME = auto()
+    REPEAT = auto()
+    RETRY_FAILED = auto()
+
+    @property
+    def condition(self) -> str:
+        """What the ledger says of the files that the mode takes."""
+        conditions = {Mode.NEW: "status IS NULL", Mode.RETRY_FAILED: "status = 'failed'"}
+        return conditions.get(self, "status IS NULL OR status = 'processing'")
 
 
 def pending_files(files: DataFrame, ledger: DataFrame, mode: Mode = Mode.NEW) -> DataFrame:
     """Keep the bulletins that a run would take, with their ledger ``id`` and ``row_count``."""
     entries = ledger.select("file_name", "id", "status", "row_count")
-    return files.where(IS_BULLETIN).join(entries, "file_name", "left").where(mode.value)
+    return files.where(IS_BULLETIN).join(entries, "file_name", "left").where(mode.condition)
 
 
 @dataclass(frozen=True)
@@ -68,10 +84,15 @@ class Claims:
 
 @dataclass(frozen=True)
 class Loaded:
-    """What became of a run's files and of their rows, and the months that the rows lie in."""
+    """What became of a run's files and of their rows, and the months that the rows lie in.
+
+    ``outcomes`` are those of this attempt. ``added`` has the ``source_file`` of every price that
+    this attempt or a stopped one has stored.
+    """
 
     verdicts: DataFrame
     outcomes: DataFrame
+    added: DataFrame
     months: list[int]
 
 
@@ -98,14 +119,14 @@ class BulletinLoad:
         self, scratch: Scratch, mode: Mode = Mode.NEW, files: DataFrame | None = None
     ) -> Loaded:
         """Like `run`, and return details that can be read for as long as ``scratch`` lasts."""
-        if files is None:
-            files = self.landing.list_files(self.store.spark).withColumn("arrival", F.expr("0L"))
         with only_one_run(self.store, "bulletins"):
             self.store.refresh()
+            landed = scratch.keep(self.landing.list_files(self.store.spark).where(IS_BULLETIN))
+            files = landed.withColumn("arrival", F.expr("0L")) if files is None else files
             claims = self.claim(files, mode, scratch)
             loaded = self.store_rows(claims, scratch)
             self.finish(claims, loaded)
-            self.archive_loaded()
+            self.archive_loaded(landed)
         return loaded
 
     def claim(self, files: DataFrame, mode: Mode, scratch: Scratch) -> Claims:
@@ -129,6 +150,10 @@ class BulletinLoad:
         entries, found = scratch.keep_and_measure(
             entries, files="count(*)", known="count_if(was_known)", blocks=FILE_LEDGER.partitions
         )
+        if found["files"]:
+            last_price_id = F.lit(self.store.table(WHOLESALE_PRICES).greatest("id"))
+            noted = entries.withColumn("last_price_id", last_price_id)
+            self.store.table(FIRST_CLAIMS).insert_absent(noted, ["file_name"])
         if found["known"]:
             ledger.upsert(entries, ["id"])
         elif found["files"]:
@@ -156,24 +181,24 @@ class BulletinLoad:
             rows = inserted.withColumn("price", F.col("rounded_price"))
             prices.append(assign_ids(rows, WHOLESALE_KEY, above=prices.greatest("id")))
         log.info("Inserted %(inserted)d prices and rejected %(rejected)d.", counts)
-        return Loaded(bulletins.verdicts(values), outcomes, months)
+        claimed = self.store.read(FIRST_CLAIMS).join(claims.entries, "file_name", "left_semi")
+        own = F.expr("source_file = file_name AND id > last_price_id")
+        added = prices.read(months).join(claimed, own, "left_semi").select("source_file")
+        return Loaded(bulletins.verdicts(values), outcomes, added, months)
 
     def finish(self, claims: Claims, loaded: Loaded) -> None:
         """Write the final status, row count and message of the claimed files.
 
-        ``row_count`` is the number of rows that the run inserted. A resumed run cannot know what
-        the stopped one inserted, so it counts all the rows that are stored under the file's name.
+        ``row_count`` is the number of rows added since the file was first claimed or, in
+        `Mode.RESUME`, of all the rows that are stored under its name.
         """
         if not claims.count:
             return
         names = claims.entries.selectExpr("file_name AS source_file")
-        if claims.mode is Mode.RESUME:
-            inserted = self.store.read(WHOLESALE_PRICES).withColumn("outcome", F.lit("inserted"))
-        else:
-            inserted = loaded.outcomes.where("outcome = 'inserted'")
+        inserted = self.store.read(WHOLESALE_PRICES) if claims.mode is Mode.RESUME else loaded.added
         rejected = self.store.table(REJECTED_ROWS).read(loaded.months)
         outcomes = rejected.withColumn("outcome", F.lit("rejected")).unionByName(
-            inserted.select("source_file", "outcome"), allowMissingColumns=True
+            inserted.selectExpr("source_file", "'inserted' AS outcome"), allowMissingColumns=True
         )
         summary = load_summary(names, outcomes).withColumnRenamed("source_file", "file_name")
         results = claims.entries.join(loaded.verdicts, "file_name").join(summary, "file_name")
@@ -181,12 +206,11 @@ class BulletinLoad:
         others = ledger.read(claims.blocks).join(claims.entries, "id", "left_anti")
         ledger.rewrite(others.unionByName(_final_entries(results, claims.mode)))
 
-    def archive_loaded(self) -> None:
+    def archive_loaded(self, landed: DataFrame) -> None:
         """Archive the landed files that the ledger has as loaded, by this run or an earlier one.
 
         A move that fails leaves the file and its status as they are, for the next run to try.
         """
-        landed = self.landing.list_files(self.store.spark).where(IS_BULLETIN)
         loaded = self.store.read(FILE_LEDGER).where(IS_LOADED)
         if stuck := self.landing.move(landed.join(loaded, "file_name", "left_semi"), self.archive):
             log.warning("%d loaded bulletins could not be moved to the archive.", stuck)
@@ -205,7 +229,8 @@ def _final_entries(results: DataFrame, mode: Mode) -> DataFrame:
     )
     old_count = F.col("row_count") if mode is Mode.RETRY_FAILED else None
     status = F.when(failed, "failed").when(has_rejects, "completed_with_errors")
-    message = F.when(failed, causes[F.col("verdict")]).when(has_rejects, rejects_message)
+    cause = F.coalesce(causes[F.col("verdict")], "verdict")
+    message = F.when(failed, cause).when(has_rejects, rejects_message)
     return results.select(
         "id",
         "file_name",

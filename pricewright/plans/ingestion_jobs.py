@@ -19,7 +19,7 @@ from pricewright.sources.inputs import read_input
 from pricewright.sources.klines import HISTORY_START
 from pricewright.sources.landing import Folder
 from pricewright.sources.paths import SharedPath
-from pricewright.sources.sheets import SheetDecoder, decode_workbook
+from pricewright.sources.sheets import SheetDecoder, decode_workbook_or_export
 from pricewright.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ class JobSettings:
     start: datetime = HISTORY_START
     symbols: Sequence[str] | None = None
     mode: Mode = Mode.NEW
-    decoder: SheetDecoder = decode_workbook
+    decoder: SheetDecoder = decode_workbook_or_export
     retry_delay: timedelta = timedelta(minutes=60)
 
 

@@ -11,12 +11,18 @@ from pricewright.schemas import WHOLESALE_KEY
 from pricewright.session import Scratch, materialize
 from pricewright.sources.inputs import load
 from pricewright.sources.landing import IS_BULLETIN
-from pricewright.sources.sheets import SheetDecoder, decode_sheets, decode_text_export, sheet_cells
+from pricewright.sources.sheets import (
+    SheetDecoder,
+    decode_sheets,
+    decode_text_export,
+    decode_workbook,
+    sheet_cells,
+)
 
 
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed bulletins that the ledger lacks: the backlog of the next run."""
-    listing = load(spark, data_dir, "landing_files").selectExpr(
+    listing = load(spark, data_dir, "landing_files", parsed=False).selectExpr(
         "file_name", "modified_at", "bigint(coalesce(length(content), 0)) AS size_bytes"
     )
     return pending_files(listing, load(spark, data_dir, "file_ledger")).select(*listing.columns)
@@ -30,6 +36,14 @@ def decode_sheet_cells(
     return sheet_cells(decode_sheets(files, decoder))
 
 
+def decode_xls_workbooks(
+    spark: SparkSession, data_dir: str, decoder: SheetDecoder = decode_workbook
+) -> DataFrame:
+    """The non-blank cells of the first sheets of all the landed binary workbooks, in one table."""
+    files = load(spark, data_dir, "landing_workbooks").where(IS_BULLETIN)
+    return sheet_cells(decode_sheets(files, decoder))
+
+
 def melt_bulletin_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet in long form: one raw value per product line and city column."""
     return bulletins.melt(_sheets(spark, data_dir))
@@ -92,15 +106,14 @@ def resume_bulletin_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the interrupted files along with the new ones, and report on each of them."""
     job = restore_bulletin_job(spark, data_dir)
     loaded = job.run_in(Scratch(spark), Mode.RESUME)
-    added = loaded.outcomes.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.expr("count_if(outcome = 'inserted') AS inserted_rows")
-    )
+    added = loaded.added.groupBy(F.col("source_file").alias("file_name")).count()
+    inserted_rows = "if(status = 'failed', NULL, coalesce(count, 0)) AS inserted_rows"
     return (
         _pending(spark, data_dir, Mode.RESUME)
         .selectExpr("file_name", "id IS NOT NULL AS resumed")
         .join(job.store.read(FILE_LEDGER), "file_name")
         .join(added, "file_name", "left")
-        .select("file_name", "resumed", "status", "inserted_rows", "row_count")
+        .selectExpr("file_name", "resumed", "status", inserted_rows, "row_count")
     )
 
 
@@ -108,7 +121,7 @@ def retry_failed_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the failed files again, and return their ledger entries as they stand afterwards."""
     job = restore_bulletin_job(spark, data_dir)
     loaded = job.run_in(Scratch(spark), Mode.RETRY_FAILED)
-    had_failed = load(spark, data_dir, "file_ledger").where(Mode.RETRY_FAILED.value)
+    had_failed = load(spark, data_dir, "file_ledger").where(Mode.RETRY_FAILED.condition)
     return (
         job.store.read(FILE_LEDGER)
         .join(had_failed, "id", "left_semi")

@@ -39,6 +39,7 @@ INPUTS = {
         "capture_date date, average_price decimal(10,2), created_at timestamp"
     ),
     "landing_files": "file_name string, modified_at timestamp, content binary",
+    "landing_workbooks": "file_name string, modified_at timestamp, content binary",
     "wholesale_prices": (
         "id bigint, product_name string, city_name string, report_date date, "
         "price decimal(10,2), variation double, source_file string"

@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.schemas import INPUTS
-from pricewright.sources.paths import SharedPath
 
 # Tables in which one row is a whole document that has to be parsed.
-DOCUMENT_TABLES = ("kline_pages", "score_requests", "price_responses", "landing_files")
+DOCUMENT_TABLES = (
+    "kline_pages",
+    "score_requests",
+    "price_responses",
+    "landing_files",
+    "landing_workbooks",
+)
 
 
 def read_input(
-    spark: SparkSession, path: str, table: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, table: str, file_format: str = "parquet", parsed: bool = True
 ) -> DataFrame:
     """Read the files at ``path`` as the input table of the given name.
 
     Spark sizes scan tasks by compressed bytes, which says little about the cost of parsing a
-    document, and cannot split a row group. Documents are therefore spread over all cores if they
-    are few or lie in a single file. Larger inputs are never shuffled here.
+    document. Documents that will be ``parsed`` are therefore spread out if they fill fewer tasks
+    than there are cores. Larger inputs are never shuffled here.
     """
     rows = spark.read.format(file_format).schema(INPUTS[table]).load(path)
-    if table in DOCUMENT_TABLES:
-        cores, tasks = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-        if tasks < cores or SharedPath(spark, path).is_file():
-            return rows.repartition(max(cores, tasks))
+    cores = spark.sparkContext.defaultParallelism
+    if parsed and table in DOCUMENT_TABLES and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
     return rows
 
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, table: str, parsed: bool = True) -> DataFrame:
     """Read one table from a folder that holds each input as ``<table>.parquet``."""
-    return read_input(spark, f"{data_dir}/{table}.parquet", table)
+    return read_input(spark, f"{data_dir}/{table}.parquet", table, parsed=parsed)

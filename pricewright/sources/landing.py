@@ -9,11 +9,11 @@ import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from time import sleep
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pricewright.session import Scratch
 from pricewright.sources.paths import SharedPath, arrow_path
@@ -26,6 +26,7 @@ LISTING = "file_name string, modified_at timestamp, size_bytes bigint"
 FILES_PER_TASK = 500
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 32
+_SECONDS_BEFORE_READS = (0, 0.2, 1)
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class Folder:
         return self.read(spread(listed, found["files"]))
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Add the ``content`` of each row's ``file_name``; null if the file is gone."""
+        """Add the ``content`` of each row's ``file_name``, or after some tries a ``read_error``."""
 
         def add_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = arrow_path(self.location)
@@ -73,10 +74,11 @@ class Folder:
                 for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                     part = batch.slice(start, _FILES_PER_BATCH)
                     paths = [f"{root}/{name}" for name in part["file_name"].to_pylist()]
-                    content = pa.array([_read_file(system, path) for path in paths], pa.binary())
-                    yield part.append_column("content", content)
+                    contents, errors = zip(*(_read_file(system, path) for path in paths))
+                    part = part.append_column("content", pa.array(contents, pa.binary()))
+                    yield part.append_column("read_error", pa.array(errors, pa.string()))
 
-        schema = StructType([*files.schema, StructField("content", BinaryType())])
+        schema = f"{files.schema.toDDL()}, content binary, read_error string"
         return files.mapInArrow(add_content, schema)
 
     def write(self, files: DataFrame) -> None:
@@ -124,12 +126,17 @@ def spread(files: DataFrame, count: int) -> DataFrame:
     return files.repartition(max(min(cores, count), count // FILES_PER_TASK, 1), "file_name")
 
 
-def _read_file(system: fs.FileSystem, path: str) -> bytes | None:
-    try:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    except FileNotFoundError:
-        return None
+def _read_file(system: fs.FileSystem, path: str) -> tuple[bytes | None, str | None]:
+    for pause in _SECONDS_BEFORE_READS:
+        sleep(pause)
+        try:
+            with system.open_input_stream(path, compression=None) as stream:
+                return stream.read(), None
+        except FileNotFoundError:
+            return None, "The file is no longer in the landing folder."
+        except OSError as error:
+            cause = error
+    return None, f"The file could not be read: {cause}"
 
 
 def _move_file(system: fs.FileSystem, source: str, destination: str) -> bool:

@@ -25,29 +25,36 @@ def decode_text_export(content: Column) -> Column:
 
 
 def decode_workbook(content: Column) -> Column:
-    """Decode the first sheet of a binary ``.xls`` workbook, or else a text export of one."""
+    """Decode the first sheet of a binary ``.xls`` workbook."""
 
     @F.arrow_udf("array<array<string>>")
     def first_sheets(workbooks: pa.Array) -> pa.Array:
         grids = (xls.read_first_sheet(workbook.as_py()) for workbook in workbooks)
         return pa.array(grids, pa.list_(pa.list_(pa.string())))
 
+    return first_sheets(content)
+
+
+def decode_workbook_or_export(content: Column) -> Column:
+    """Decode each file as what it is: a binary workbook, or else a text export of one."""
     is_workbook = F.substring(content, 1, len(xls.SIGNATURE)) == F.lit(xls.SIGNATURE)
-    return F.coalesce(first_sheets(F.when(is_workbook, content)), decode_text_export(content))
+    return F.coalesce(decode_workbook(F.when(is_workbook, content)), decode_text_export(content))
 
 
 def decode_sheets(files: DataFrame, decoder: SheetDecoder = decode_text_export) -> DataFrame:
     """Turn ``file_name`` and ``content`` into ``source_file`` and ``grid``; blanks become null.
 
-    ``arrival``, a bigint that orders the files ahead of their names, is kept, or 0 if absent.
+    ``arrival``, a bigint that orders the files ahead of their names, is kept, or 0 if absent. So is
+    a ``read_error``, or else null.
     """
 
     def without_blanks(line: Column) -> Column:
         return F.transform(line, lambda cell: F.when(~cell.isin(*BLANK_CELLS), cell))
 
     grid = F.transform(decoder(F.col("content")), without_blanks)
-    arrival = "arrival" if "arrival" in files.columns else F.expr("0L AS arrival")
-    return files.select(F.col("file_name").alias("source_file"), arrival, grid.alias("grid"))
+    defaults = {"arrival": "0L", "read_error": "string(NULL)"}
+    kept = (F.expr(n if n in files.columns else value).alias(n) for n, value in defaults.items())
+    return files.select(F.col("file_name").alias("source_file"), *kept, grid.alias("grid"))
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:

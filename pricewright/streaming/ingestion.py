@@ -52,8 +52,7 @@ def stream_arrivals(job: BulletinLoad, feed: Feed) -> StreamingQuery:
             .agg(F.expr("unix_micros(min(modified_at)) AS arrival"))
             .join(ledger.where(from_before), "file_name", "left_anti")
         )
-        interrupted = ledger.where(~from_before & (F.col("status") == "processing"))
-        job.run(Mode.NEW if interrupted.isEmpty() else Mode.RESUME, files)
+        job.run(Mode.REPEAT, files)
 
     return start_stream(job.store, "bulletins", feed, ARRIVALS, load)
 

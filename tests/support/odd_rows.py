@@ -231,6 +231,7 @@ ODD_ROWS = {
     "staged_prices": _staged_prices,
     "city_prices": _city_prices,
     "landing_files": _landing_files,
+    "landing_workbooks": _landing_files,
     "wholesale_prices": _wholesale_prices,
     "file_ledger": _file_ledger,
     "wine_samples": _wine_samples,

@@ -15,7 +15,9 @@ from pricewright.operators.price_merge import (
     preview_merge,
 )
 from pricewright.plans.tables import CITY_PRICES
-from pricewright.queries import bars, reports, runs
+from pricewright.plans.trend_training import split_features
+from pricewright.queries import bars, bulletins, reports, runs
+from pricewright.queries.snapshot import load_bars
 from tests.support.odd_rows import NOON
 
 ROWS = 30_000
@@ -91,6 +93,19 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(snapshot, configure
     assert re.search(r"PushedFilters: \[.*EqualTo\(kind,tag\)", plan(runs.latest_candidate_run))
 
 
+def test_python_runs_only_for_the_rsi_and_only_once(snapshot):
+    given = snapshot.spark, str(snapshot.folder)
+    python = re.compile("Arrow|Python|Pandas")
+    assert not python.search(executed_plan(bars.moving_averages(*given)))
+    assert not python.search(executed_plan(bars.chronological_split(*given)))
+    assert len(python.findall(executed_plan(split_features(load_bars(*given))))) == 1
+
+
+def test_the_backlog_is_listed_without_shuffling_any_content(snapshot):
+    backlog = bulletins.discover_new_files(snapshot.spark, str(snapshot.folder))
+    assert "RoundRobinPartitioning" not in executed_plan(backlog)
+
+
 def test_the_greatest_id_comes_from_the_file_footers(hot, store):
     store.table(CITY_PRICES).append(hot)
     greatest = store.footer_session.read.parquet(store.path(CITY_PRICES.name)).selectExpr("max(id)")
@@ -98,7 +113,7 @@ def test_the_greatest_id_comes_from_the_file_footers(hot, store):
     assert store.table(CITY_PRICES).greatest("id") == ROWS - 1
 
 
-def test_a_hot_month_is_written_by_several_tasks(hot, store):
+def test_a_hot_day_is_written_by_several_tasks(hot, store):
     store.table(CITY_PRICES).append(hot)
     files = store.read(CITY_PRICES).inputFiles()
-    assert len(files) > 1 and {Path(file).parent.name for file in files} == {"month=202507"}
+    assert len(files) > 1 and {Path(file).parent.name for file in files} == {"day=20250704"}

@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricewright.operators import bulletins
+from pricewright.queries.bulletins import decode_xls_workbooks
 from pricewright.sources import xls
-from pricewright.sources.sheets import decode_sheets, decode_workbook
+from pricewright.sources.sheets import BLANK_CELLS, decode_sheets, decode_workbook_or_export
 from tests.support.odd_rows import DAY, NOON, TITLE, sheet
 from tests.support.snapshot import frame
 
@@ -102,9 +103,25 @@ def test_damage_never_raises(changes):
 def test_workbooks_and_text_exports_give_prices_side_by_side(spark):
     files = {"book.xls": BULLETIN, "export.xls": sheet("Ajo|9"), "cut.xls": BULLETIN[:600]}
     landed = frame(spark, "landing_files", [(name, NOON, data) for name, data in files.items()])
-    prices = bulletins.price_rows(bulletins.first_values(decode_sheets(landed, decode_workbook)))
+    sheets = decode_sheets(landed, decode_workbook_or_export)
+    prices = bulletins.price_rows(bulletins.first_values(sheets))
     assert sorted(map(tuple, prices.drop("arrival").collect())) == [
         ("book.xls", "Papa", "Cali", DAY, 1500, -0.05),
         ("book.xls", "Ñam€", "Cali", DAY, 3200.456, 0.25),
         ("export.xls", "Ajo", "Cali", DAY, 9, None),
     ]
+
+
+def test_every_landed_workbook_gives_its_cells_or_an_error(snapshot):
+    landed = {
+        file["file_name"]: file["content"] or b""
+        for file in snapshot.table("landing_workbooks")
+        if file["file_name"].endswith(".xls") and "/" not in file["file_name"]
+    }
+    cells = snapshot.run(decode_xls_workbooks)
+
+    failed = {cell["source_file"] for cell in cells if cell["error"]}
+    binary = {name for name, content in landed.items() if content.startswith(xls.SIGNATURE)}
+    titled = {cell["source_file"] for cell in cells if cell["value"] == TITLE}
+    assert failed >= landed.keys() - binary and len(titled) > 0.85 * len(binary)
+    assert not {cell["value"] for cell in cells} & set(BLANK_CELLS)
