@@ -37,12 +37,6 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), finite_or_null(text.try_cast("double")))
 
 
-def parse_number_strictly(text: Column) -> Column:
-    """Like `parse_number`, but text that is not a number fails the job."""
-    failure = F.raise_error(F.concat(F.lit("Not a number: "), text))
-    return F.when(text.isNotNull(), F.coalesce(parse_number(text), failure))
-
-
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """Read a literal without point or exponent that fits ``data_type``; else null."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(data_type))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.dates import from_epoch_millis
 from pricewright.functions.evaluation import with_computed_once
-from pricewright.functions.json_text import parse_whole_json
+from pricewright.functions.json_text import STRICT_JSON, parse_whole_json
 from pricewright.functions.numbers import parse_integer, parse_number
 from pricewright.schemas import BAR_VALUES
 
@@ -16,7 +16,9 @@ BAR_FIELDS = ("open_time", *BAR_VALUES)
 STATUSES = ("ok", "malformed", "too_short", "bad_field")
 
 # Fields are read as text first, because callers may quote their numbers.
-_SENT_BARS = "array<struct<" + ", ".join(f"{name}: string" for name in BAR_FIELDS) + ">>"
+_SENT_BAR = ", ".join(f"{name} string" for name in BAR_FIELDS)
+_REQUEST = "struct<data: array<string>, end: string>"
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 
 
 def parse_requests(requests: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
@@ -48,16 +50,14 @@ def parse_requests(requests: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
 
 
 def _sent_bars(body: Column) -> Column:
-    """The elements of ``data`` with their fields as text; an element that is no object is null."""
+    """The elements of ``data`` with their fields as text. One that is no object has none.
 
-    def data(schema: str) -> Column:
-        request = f"struct<data: {schema}, end: string>"
-        return parse_whole_json(body, request, '{"end":"%d"}')["data"]
-
-    # One element of another kind makes the typed parser give up on the whole array. Only such
-    # bodies go on to the variant reader, which converts element by element.
-    leniently = F.try_variant_get(F.try_parse_json(body), "$.data", _SENT_BARS)
-    return F.coalesce(data(_SENT_BARS), F.when(data("array<string>").isNotNull(), leniently))
+    Elements are parsed one by one, so that a bad one spoils no other. On the way they are text, so
+    quotes within strings are masked, lest a string that spells out a bar pass for one.
+    """
+    masked = F.regexp_replace(body, _ESCAPED_QUOTE_OR_BACKSLASH, "_")
+    elements = parse_whole_json(masked, _REQUEST, '{"end":"%d"}')["data"]
+    return F.transform(elements, lambda element: F.from_json(element, _SENT_BAR, STRICT_JSON))
 
 
 def _typed(bar: Column) -> Column:

@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pricewright.functions import dates, numbers
@@ -17,7 +16,6 @@ CASES = {
         {"1.500": 1.5, ".5": 0.5, " 1.2e3 ": 1200, "-7.": -7}
         | dict.fromkeys(["2,5", "1d", "NaN", "n.d.", "", ".", "1e999", "\t1", None]),
     ),
-    numbers.parse_number_strictly: ("string", {"12.5": 12.5, None: None}),
     numbers.parse_integer: (
         "string",
         {" +7 ": 7, str(-(2**63)): -(2**63)} | dict.fromkeys(["1.0", "1e3", str(2**63), "1L"]),
@@ -61,8 +59,3 @@ def test_function(spark, function):
     given = frame(spark, f"given {data_type}", [(value,) for value in cases])
     results = rows_of(given.select(function(F.col("given")).alias("result")))
     assert [row["result"] for row in results] == list(cases.values())
-
-
-def test_strict_parsing_names_the_bad_text(spark):
-    with pytest.raises(SparkRuntimeException, match="Not a number: n.d."):
-        spark.range(1).select(numbers.parse_number_strictly(F.lit("n.d."))).collect()

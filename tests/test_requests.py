@@ -1,12 +1,15 @@
 """Prediction requests: validation, features and monitoring."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from pricewright.queries import bars_sql, requests, streams
+from pricewright.sources.requests import parse_requests
 from tests.support import plain_market as plain
-from tests.support.snapshot import assert_same_rows, pick
+from tests.support.odd_rows import NOON, sent_bars
+from tests.support.snapshot import assert_same_rows, frame, pick
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +27,23 @@ def test_validation(snapshot, read):
     assert_same_rows(snapshot.run(requests.validate_score_requests), expected)
 
 
+def test_an_element_that_is_no_object_changes_no_rule_for_the_others(spark):
+    first, *rest = map(json.dumps, sent_bars(31))
+    fractional = json.dumps(sent_bars(1)[0] | {"open_time": 1700000000000.0})
+    repeated_extra = first[:-1] + ', "note": "a \\"b\\" \\\\", "note": 2}'
+    cases = {
+        (fractional, *rest, "7"): ("bad_field", 32, 0),
+        (repeated_extra, *rest, "7"): ("bad_field", 32, 31),
+        (repeated_extra, *rest): ("ok", 31, None),
+        (*rest, json.dumps(first)): ("bad_field", 31, 30),
+        (*rest, f"[{first}]"): ("bad_field", 31, 30),
+    }
+    bodies = [(n, "A", NOON, '{"data": [%s]}' % ", ".join(data)) for n, data in enumerate(cases)]
+    parsed = parse_requests(frame(spark, "score_requests", bodies)).sort("request_id")
+    verdicts = parsed.select("status", "bar_count", "first_bad_idx").collect()
+    assert list(map(tuple, verdicts)) == list(cases.values())
+
+
 def test_features(snapshot, valid):
     names = ("request_id", "bar_count", "open_time", *plain.VALUES, "sma_10", "sma_30", "rsi")
     assert_same_rows(snapshot.run(requests.request_features), pick(valid, *names))
