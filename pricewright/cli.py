@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +33,12 @@ from pricewright.queries import (
     streams,
     trend,
 )
-from pricewright.session import get_spark
+from pricewright.session import get_spark, temporary_workspaces
 from pricewright.sources.database import Database
-from pricewright.sources.exchange import read_bars_csv
+from pricewright.sources.exchange import read_bars_csv, read_symbol_csvs
 from pricewright.sources.inputs import load, read_input
 from pricewright.sources.landing import Folder
-from pricewright.sources.sheets import decode_workbook
+from pricewright.sources.sheets import decode_workbook_or_export
 from pricewright.sources.store import Store
 from pricewright.streaming import ingestion
 from pricewright.streaming.features import FeatureStream
@@ -64,8 +65,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricewright").setLevel(logging.INFO)
+    spark = spark or get_spark(options.master)
     try:
-        return options.command(spark or get_spark(options.master), options) or 0
+        with temporary_workspaces(spark):
+            return options.command(spark, options) or 0
     except _REFUSALS as error:
         log.error("%s", error)
         return 1
@@ -101,7 +104,8 @@ def _merge_batch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge_in_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert an extracted batch of prices into a table of a relational database."""
-    database = PriceDatabase(Database(spark, options.url), options.schema)
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    database = PriceDatabase(Database(spark, options.url, properties), options.schema)
     database.create()
     database.merge(read_input(spark, options.batch, "staged_prices"), datetime.now(UTC))
 
@@ -115,7 +119,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tune the direction model on a CSV folder of bars, and record the production candidate."""
     space = SearchSpace(**{name: tuple(getattr(options, name)) for name in asdict(FULL_SPACE)})
     study = trend_training.Study(options.experiment, options.trials, space, options.seed)
-    registry, history = Registry(_store(spark, options)), read_bars_csv(spark, options.bars)
+    registry, history = Registry(_store(spark, options)), _bars(spark, options)
     trend_training.tune_and_train(registry, history, study).show(options.trials + 1, truncate=False)
 
 
@@ -123,7 +127,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict with the newest candidate, for each symbol of some bars or for each request."""
     candidate = Registry(_store(spark, options)).load_candidate(options.experiment)
     if options.bars:
-        _emit(trend_scoring.score_latest(candidate, read_bars_csv(spark, options.bars)), options)
+        _emit(trend_scoring.score_latest(candidate, _bars(spark, options)), options)
     else:
         asked = read_input(spark, options.requests, "score_requests")
         _emit(trend_scoring.answer_requests(candidate, asked), options)
@@ -142,7 +146,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.name == "bulletins":
         _require(options, options.name, "landing", "archive")
         folders = Folder.at(spark, options.landing), Folder.at(spark, options.archive)
-        ingestion.watch_landing(BulletinLoad(store, *folders, decode_workbook), feed)
+        ingestion.watch_landing(BulletinLoad(store, *folders, decode_workbook_or_export), feed)
         return
     starts = {
         "pages": partial(ingestion.stream_pages, store),
@@ -164,6 +168,12 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return Store(spark, options.store, options.schema)
 
 
+def _bars(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.symbol is None:
+        return read_bars_csv(spark, options.bars)
+    return read_symbol_csvs(spark, {options.symbol: options.bars})
+
+
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -190,10 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     root.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = root.add_subparsers(required=True)
 
-    store, model, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    store, model, symbol, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--store", required=True, help="the folder of the stored tables and models")
     store.add_argument("--schema", help="the catalog schema under which to register its tables")
     model.add_argument("--experiment", default=trend_training.TREND_EXPERIMENT)
+    symbol.add_argument("--symbol", help="the symbol of bars whose CSV has no column for it")
     output.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -226,11 +237,12 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_merge_in_database).add_argument
     add("--batch", required=True)
     add("--url", required=True, help="the JDBC address of the database")
+    add("--properties", type=Path, help="a JSON file of connection properties, such as the user")
     add("--schema", default=PriceDatabase.schema)
 
     command(_update_features, store).add_argument("--bars", required=True)
 
-    add = command(_train, store, model).add_argument
+    add = command(_train, store, model, symbol).add_argument
     add("--bars", required=True)
     add("--trials", type=int, default=trend_training.FULL_STUDY.trials)
     add("--seed", type=int, default=DEFAULT_SEED)
@@ -238,7 +250,8 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{name.replace('_', '-')}"
         add(flag, nargs=2, type=type(low), default=(low, high), metavar=("LOW", "HIGH"))
 
-    scored = command(_score, store, model, output).add_mutually_exclusive_group(required=True)
+    scoring = command(_score, store, model, symbol, output)
+    scored = scoring.add_mutually_exclusive_group(required=True)
     scored.add_argument("--bars", help="a CSV folder of bars")
     scored.add_argument("--requests", help="a table of prediction requests")
 

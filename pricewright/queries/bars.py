@@ -9,12 +9,11 @@ from pricewright.operators import features, monitoring
 from pricewright.operators.bars import daily_candles, series_quality
 from pricewright.operators.indicators import RESUME_COLUMNS, with_indicators
 from pricewright.plans import bar_refresh, feature_table
-from pricewright.plans.trend_training import split_features
+from pricewright.plans.trend_training import split_feature_keys
 from pricewright.queries.snapshot import load_bars, new_store
-from pricewright.schemas import BAR_KEY
 from pricewright.session import new_workspace
 from pricewright.sources import klines
-from pricewright.sources.exchange import read_bars_csv
+from pricewright.sources.exchange import read_bars_csv, read_symbol_csvs, write_symbol_csvs
 from pricewright.sources.inputs import load
 
 FEATURE_CUT_OFF = datetime(2025, 6, 28, tzinfo=UTC)
@@ -37,6 +36,12 @@ def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bars_csv(spark, folder)
 
 
+def exchange_symbol_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each symbol's bars as CSV without a symbol column, and return them as read back."""
+    folders = write_symbol_csvs(load_bars(spark, data_dir), new_workspace(spark))
+    return read_symbol_csvs(spark, folders)
+
+
 def refresh_bars_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pages into the stored history, and return it with each bar's origin."""
     store = new_store(spark)
@@ -77,7 +82,7 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's side of the split that holds out every symbol's last fifth."""
-    return split_features(load_bars(spark, data_dir)).select(*BAR_KEY, "split")
+    return split_feature_keys(load_bars(spark, data_dir))
 
 
 def daily_bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

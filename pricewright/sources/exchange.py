@@ -1,10 +1,14 @@
 """Text formats in which tables are handed to other systems."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import finite_or_null
-from pricewright.schemas import BAR, BAR_COLUMNS
+from pricewright.schemas import BAR, BAR_COLUMNS, BAR_VALUES
+from pricewright.session import local_table
 from pricewright.sources.paths import SharedPath
 
 # A quoted symbol may hold a line break, so a CSV file is read by one task. This keeps files small.
@@ -38,6 +42,49 @@ def read_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder, schema=BAR).fillna({"symbol": ""})
 
 
+def write_symbol_csvs(bars: DataFrame, folder: str) -> dict[str, str]:
+    """Replace one subfolder of six-column CSV files per symbol, and return each symbol's path.
+
+    Lines are in time order, times are UTC with a fraction only where there is one, and values that
+    are not finite are empty. A long series is spread over several files. Symbols may hold any
+    character, so a subfolder is named by their plain characters and a hash.
+    """
+    name = F.expr("left(regexp_replace(symbol, '[^A-Za-z0-9]', ''), 32) || '-' || md5(symbol)")
+    utc_time = "timestampadd(MICROSECOND, unix_micros(open_time), TIMESTAMP_NTZ '1970-01-01')"
+    values = (finite_or_null(F.col(value)).alias(value) for value in BAR_VALUES)
+    (
+        bars.withColumn("symbol", name)
+        .repartitionByRange("symbol", "open_time")
+        .sortWithinPartitions("symbol", "open_time")
+        .select("symbol", F.expr(f"string({utc_time}) AS open_time"), *values)
+        .write.partitionBy("symbol")
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=CSV_ROWS_PER_FILE)
+        .csv(folder, mode="overwrite", header=True)
+    )
+    names = bars.select("symbol").distinct().select("symbol", name).collect()
+    return {symbol: f"{folder}/symbol={own}" for symbol, own in names}
+
+
+def read_symbol_csvs(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Read bars from the six-column CSV file, or folder of files, that is given for each symbol.
+
+    A line that does not fit the schema fails the job.
+    """
+    if not paths:
+        return local_table(spark, [], BAR)
+    named = [{"symbol": s, "path": SharedPath(spark, p).qualified()} for s, p in paths.items()]
+    literal = sorted({re.sub(r"[][{}*?\\]", r"\\\g<0>", each["path"]) for each in named})
+    if hidden := [path for path in literal if path.rpartition("/")[2].startswith(("_", "."))]:
+        raise ValueError(f"Spark would pass over {hidden[0]}, whose name marks it as hidden.")
+    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    lines = reader.csv(literal, schema=BAR.partition(", ")[2])
+
+    file = "url_decode(replace(regexp_replace(_metadata.file_path, ':///', ':/'), '+', '%2B'))"
+    file_or_folder = F.expr(f"explode(array({file}, regexp_replace({file}, '/[^/]*$', '')))")
+    symbols = local_table(spark, named, "symbol string, path string")
+    return lines.withColumn("path", file_or_folder).join(symbols, "path").select(*BAR_COLUMNS)
+
+
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace a folder of JSON records. JSON has no NaN or infinity, so these become null."""
     _check_holds_only_output(rows.sparkSession, folder)
@@ -53,6 +100,7 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def _check_holds_only_output(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite a folder with anything in it that Spark did not write."""
-    names = SharedPath(spark, folder).entries()
-    if foreign := sorted(name for name in names if not name.startswith(("part-", "_", "."))):
+    # One glob for all the names that are not hidden and do not begin with "part-".
+    others = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
+    if foreign := SharedPath(spark, folder).names(others):
         raise FileExistsError(f"{folder} is not an output folder: it holds {foreign[0]}.")

@@ -71,6 +71,15 @@ def test_the_market_chain_stage_by_stage_from_the_command_line(spark, tmp_path,
     assert (scored.symbol, scored.bar_count, scored.run_name) == ("A", 100, "final_model")
 
 
+def test_training_from_a_file_without_a_symbol_column(spark, tmp_path, capsys):
+    lines = [f"2025-01-01 00:{n:02}:00,1,2,0.5,{10 + n * 7 % 11},9" for n in range(60)]
+    (tmp_path / "a.csv").write_text("\n".join(["open_time,open,high,low,close,volume", *lines]))
+    locations = ["--store", str(tmp_path / "store"), "--bars", str(tmp_path / "a.csv")]
+    study = "train --symbol A --trials 1 --n-estimators 2 3 --max-depth 2 2".split()
+    assert cli.main([*study, *locations], spark) == 0
+    assert "production_candidate" in capsys.readouterr().out
+
+
 def test_a_query_by_name_from_the_command_line(snapshot, capsys):
     arguments = ["query", "quality_gate_report", "--data", str(snapshot.folder)]
     assert cli.main(arguments, snapshot.spark) == 0

@@ -2,16 +2,17 @@
 
 import json
 import math
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from pricewright.plans import bar_refresh
 from pricewright.queries import bars, streams
-from pricewright.schemas import BAR_COLUMNS
-from pricewright.sources.exchange import read_bars_csv
+from pricewright.schemas import BAR_COLUMNS, BAR_VALUES
+from pricewright.sources.exchange import read_bars_csv, read_symbol_csvs, write_symbol_csvs
 from tests.support import plain_market as plain
-from tests.support.odd_rows import HOUR, MILLIS_2020, NOON, kline
+from tests.support.odd_rows import HOUR, MILLIS_2020, NOON, bar_rows, kline
 from tests.support.snapshot import assert_same_rows, frame, rows_of
 
 
@@ -89,3 +90,35 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError, match="notes.txt"):
         bar_refresh.refresh_bars(frame(spark, "kline_pages", []), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_bars_come_back_from_the_files_of_their_symbols(snapshot):
+    versions = sorted(snapshot.table("bars"), key=lambda bar: bar.pop("received_at"))
+    expected = list({(bar["symbol"], bar["open_time"]): bar for bar in versions}.values())
+    for bar in expected:
+        bar.update({name: None for name in BAR_VALUES if not math.isfinite(bar[name] or 0)})
+    assert_same_rows(snapshot.run(bars.exchange_symbol_bar_files), expected)
+
+
+def test_a_symbol_file_has_six_columns_in_time_order_and_replaces_the_one_before(spark, tmp_path):
+    earlier = bar_rows("A/b", [7.0] * 5) + bar_rows("", [1.0])
+    paths = write_symbol_csvs(frame(spark, "bars", earlier), str(tmp_path))
+    later = bar_rows("A/b", [0.1 + 0.2, math.inf], step=timedelta(milliseconds=500))
+
+    write_symbol_csvs(frame(spark, "bars", later[::-1]), str(tmp_path))
+
+    [part] = Path(paths["A/b"]).glob("part-*")
+    assert part.read_text().splitlines() == [
+        "open_time,open,high,low,close,volume",
+        "2025-07-04 12:00:00,1.0,2.0,0.5,0.30000000000000004,9.0",
+        "2025-07-04 12:00:00.5,1.0,2.0,0.5,,9.0",
+    ]
+    symbols = [bar["symbol"] for bar in rows_of(read_symbol_csvs(spark, paths))]
+    assert sorted(symbols) == ["", "A/b", "A/b"]
+
+
+def test_a_file_of_any_name_is_read_under_the_symbol_given(spark, tmp_path):
+    file = tmp_path / "my [1h] bars+100% ñ.csv"
+    file.write_text("open_time,open,high,low,close,volume\n2025-07-04 12:00:00,1,2,0.5,,9\n")
+    [bar] = rows_of(read_symbol_csvs(spark, {"X": str(file)}))
+    assert list(bar.values()) == ["X", NOON, 1, 2, 0.5, None, 9]
