@@ -48,9 +48,13 @@ def price_board(wholesale: DataFrame) -> DataFrame:
 def check_variations(wholesale: DataFrame, tolerance: float = VARIATION_TOLERANCE) -> DataFrame:
     """Compare each reported variation with the change since the previous stored price.
 
-    ``mismatch`` is null unless the two rows are from consecutive market days.
+    Of rows that share a key only the first loaded counts, which has the least id. ``mismatch`` is
+    null unless the two rows are from consecutive market days.
     """
-    quotes = wholesale.select(*WHOLESALE_KEY, "price", nan_to_null("variation").alias("variation"))
+    quotes = wholesale.groupBy(*WHOLESALE_KEY).agg(
+        F.min_by("price", "id").alias("price"),
+        F.min_by(nan_to_null("variation"), "id").alias("variation"),
+    )
     days = "datediff(report_date, previous_date)"
     consecutive = f"{days} = 1 OR ({days} = 3 AND weekday(report_date) = 0)"
     return (

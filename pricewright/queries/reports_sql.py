@@ -20,11 +20,14 @@ FROM wholesale_prices
 QUALIFY row_number() OVER (PARTITION BY product_name, city_name ORDER BY report_date DESC) = 1"""
 
 REPORTED_VARIATION_CHECK = """
-WITH paired AS (
+WITH first_loads AS (
+    SELECT * FROM wholesale_prices
+    QUALIFY id = min(id) OVER (PARTITION BY product_name, city_name, report_date)
+), paired AS (
     SELECT product_name, city_name, report_date, price,
            CASE WHEN NOT isnan(variation) THEN variation END AS variation,
            lag(report_date) OVER w AS previous_date, lag(price) OVER w AS previous_price
-    FROM wholesale_prices WINDOW w AS (PARTITION BY product_name, city_name ORDER BY report_date)
+    FROM first_loads WINDOW w AS (PARTITION BY product_name, city_name ORDER BY report_date)
 )
 SELECT *, (price - previous_price)::DOUBLE / nullif(previous_price, 0) AS implied_variation,
        CASE WHEN report_date - previous_date = 1
