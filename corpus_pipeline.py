@@ -1,9 +1,13 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but
-the last return the columns of the documents.
+the last return the columns of the documents. To run them all:
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES NEW_TOKEN_STORE
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.llm.decontamination import Benchmark, drop_contaminated
@@ -18,7 +22,7 @@ from pricewright.llm.queries import (
     toxicity_model,
 )
 from pricewright.llm.toxicity import drop_toxic
-from pricewright.session import Scratch, materialize
+from pricewright.session import Scratch, get_spark, temporary_workspaces
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +45,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None
+) -> DataFrame:
     """Write the mix to a token store, and report every copy of a document as it is read back."""
-    return store_and_read_back(docs)
+    return store_and_read_back(docs, store)
 
 
 STAGES = [
@@ -55,10 +61,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, writing each result as Parquet for the next to read.
+
+    The tokens go to a new ``store``, by default one in the shared folder.
+    """
+    *earlier, (_, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
-        for _, stage in STAGES:
+        for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(docs)
+        return last_stage(spark, docs, sf_dir, store)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("store", help="the new folder for the token ids")
+    options, spark = parser.parse_args(), get_spark()
+    with temporary_workspaces(spark):
+        written = run(spark, options.tables, options.store)
+        written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

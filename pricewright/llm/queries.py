@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, ready to run on a folder of tables.
 
-The folder holds each table of `TABLES` as ``<table>.parquet``.
+It holds ``documents``, ``labels``, ``benchmark`` and ``pages``, each as ``<table>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +26,6 @@ from pricewright.llm.url_filter import (
 )
 from pricewright.session import new_workspace
 
-TABLES = ("documents", "labels", "benchmark", "pages")
-
 MIX = Mix(budget=1.5, max_epochs=2)
 SOURCE_WEIGHTS = (3, 1, 2)
 URL_RULES = (

@@ -6,24 +6,25 @@ import pytest
 
 import corpus_pipeline
 from pricewright.llm.queries import read_table
+from pricewright.llm.token_store import TokenStore
 from pricewright.session import materialize
 from tests.llm.support import ODD_DOCUMENTS, data_dir, documents, plain_size, table
 
 
-def test_every_stage_takes_effect(spark, monkeypatch):
+def test_every_stage_takes_effect(spark, monkeypatch, tmp_path):
     inputs = []
 
     def noting(stage):
-        def run(session, docs, folder):
+        def run(session, docs, *folders):
             inputs.append(docs.collect())
-            return stage(session, docs, folder)
+            return stage(session, docs, *folders)
 
         return run
 
     stages = [(name, noting(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
 
-    stored = corpus_pipeline.run(spark, data_dir()).sort("start").collect()
+    stored = corpus_pipeline.run(spark, data_dir(), f"{tmp_path}/store").sort("start").collect()
 
     raw, civil, distinct, clean, mixed = inputs
     assert set(raw) > set(civil) > set(distinct) > set(clean) > set(mixed)
@@ -38,6 +39,7 @@ def test_every_stage_takes_effect(spark, monkeypatch):
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.01)
     assert [row.doc_id for row in stored] == sorted(row.doc_id for row in mixed)
     assert [row.start for row in stored[1:]] == [row.start + row.n_tokens for row in stored[:-1]]
+    assert TokenStore.open(f"{tmp_path}/store").documents == len(mixed)
 
 
 @pytest.mark.parametrize(("rows", "counts"), [([], [0] * 5), (ODD_DOCUMENTS, [9, 6, 9, None, 9])])
