@@ -34,6 +34,8 @@ SURROUNDING_WORDS = frozenset(
 )
 # A name with one of these words, such as "has-sidebar", describes the layout and not the element.
 QUALIFIERS = frozenset("has no with without".split())
+# With one of these words, a header is the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # The open elements that a start tag ends.
 _ENDS = {
@@ -100,7 +102,7 @@ def outline(html: str) -> Node:
             builder.open(tag.lower(), attributes)
     builder.add_text(html[position:])
     builder.end_block()
-    _prune(builder.root, in_article=False)
+    _prune(builder.root, False, _size(builder.root))
     return builder.root
 
 
@@ -181,19 +183,26 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    surrounds = tag in SURROUNDING_TAGS or any(
-        QUALIFIERS.isdisjoint(words) and not SURROUNDING_WORDS.isdisjoint(words) for words in names
-    )
+    surrounds = tag in SURROUNDING_TAGS or any(map(_names_surroundings, map(set, names)))
     hidden = tag in UNSHOWN or "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     return "-".join(names[0]) if names else "", surrounds, bool(hidden)
 
 
-def _prune(node: Node, in_article: bool) -> None:
+def _names_surroundings(words: set[str]) -> bool:
+    telling = words & SURROUNDING_WORDS - ({"header"} if words & ARTICLE_WORDS else set())
+    return bool(telling) and not words & QUALIFIERS
+
+
+def _size(node: Node) -> int:
+    return sum(len(block.text) - block.linked for block in node.all_blocks())
+
+
+def _prune(node: Node, in_article: bool, page_size: int) -> None:
     """Drop surroundings and empty containers, and flatten long runs of like siblings."""
     kept = []
     for child in node.children:
-        if not child.surrounds or _holds_article(child, in_article):
-            _prune(child, in_article or child.tag in ("article", "main"))
+        if not child.surrounds or _holds_article(child, in_article, page_size):
+            _prune(child, in_article or child.tag in ("article", "main"), page_size)
             if child.children or child.blocks:
                 kept.append(child)
     node.children = []
@@ -203,8 +212,10 @@ def _prune(node: Node, in_article: bool) -> None:
         node.children += run
 
 
-def _holds_article(node: Node, in_article: bool) -> bool:
+def _holds_article(node: Node, in_article: bool, page_size: int) -> bool:
     """Whether an element that is named like surroundings wraps the article, or its headline."""
     tags = {each.tag for each in node.walk()}
-    headlines = any(block.is_headline for block in node.all_blocks())
-    return "main" in tags or headlines and node.tag != "aside" and (in_article or "article" in tags)
+    if node.tag == "aside" or not any(block.is_headline for block in node.all_blocks()):
+        return "main" in tags
+    is_most = node.tag in ("div", "form") and 2 * _size(node) > page_size
+    return in_article or is_most or bool(tags & {"article", "main"})

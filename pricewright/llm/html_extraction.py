@@ -9,7 +9,7 @@ and the part of the page in which the content gathers is its article.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +27,8 @@ from pricewright.session import materialize
 CONSTANT_SHARE = 0.8
 PAGES_FOR_MIXED_SLOT = 5
 LINK_SHARE = 0.6
-DOMINANT_SHARE = 0.6
+# The share of the content that makes a part the article: by itself, and with a tag or headline.
+DOMINANT_SHARE, MARKED_SHARE = 0.6, 0.3
 
 # Children are matched in windows of this many, which keeps very wide pages linear.
 _WINDOW = 48
@@ -191,23 +192,28 @@ class Wrapper:
         for tag in ("main", "article"):
             marked = max((n for n in node.walk() if n.tag == tag), key=self._content, default=None)
             titled = marked and any(block.is_headline for block in marked.all_blocks())
-            if marked and (titled or self._content(marked) >= DOMINANT_SHARE * self._content(node)):
+            if marked and (titled or self._content(marked) >= MARKED_SHARE * self._content(node)):
                 node = marked
 
         headlines = []
-        while node.tag != "article" and node.children:
-            best = max(node.children, key=self._content)
-            others = [child for child in node.children if child is not best]
-            share = self._content(best) / (sum(map(self._content, node.children)) or 1)
-            shared = any(self._continues(best, other) for other in others)
-            if best.tag == TEXT or share < DOMINANT_SHARE or shared:
-                break
+        while node.tag != "article" and (best := self._main_child(node)):
             if not self._has_headline(best):
                 before = node.children[: node.children.index(best)]
                 headlines += filter(self._has_headline, before)
             node = best
         return [*headlines, node]
 
+    def _main_child(self, node: Node) -> Node | None:
+        """The container that has the article to itself, if one of a node's children does."""
+        total = sum(map(self._content, node.children))
+        rich = [child for child in node.children if self._content(child) > MARKED_SHARE * total]
+        dominant = [child for child in rich if self._content(child) >= DOMINANT_SHARE * total]
+        best = next(chain(dominant, filter(self._has_headline, rich)), None)
+        if not best or best.tag == TEXT:
+            return None
+        shared = any(self._continues(best, other) for other in node.children if other is not best)
+        return None if shared else best
+
     def _continues(self, best: Node, other: Node) -> bool:
         """Whether a sibling belongs with the richest one: as loose prose, or as a like section."""
         if other.tag == TEXT:

@@ -79,6 +79,14 @@ def test_named_surroundings_go_even_from_a_single_page():
     assert extracted(page) == ["A & B\nOne bold 中 1 < 2\nTwo\nx\ny z and so on\nLast"]
 
 
+def test_a_headline_marks_the_article_among_long_unnamed_neighbours():
+    title, *paragraphs = story(0)
+    page = f"""<div class="content-sidebar-wrap"><div class=a><div class="post-header"><h1>{title}
+        </h1></div><p>{"<p>".join(paragraphs)}</div><div class=b><p>{prose("replies", 90)}</div>
+        <div class=c>{prose("teasers", 40)}</div></div>"""
+    assert extracted(page) == ["\n".join(story(0))]
+
+
 @pytest.mark.parametrize("pages", [2, 8])
 def test_near_copies_keep_the_paragraphs_that_they_share(pages):
     stories = [[*story(1), f"Update {n}"] for n in range(pages)]
