@@ -40,8 +40,9 @@ log = logging.getLogger(__name__)
 
 TREND_EXPERIMENT = "trend_direction"
 
-# The settings of a candidate that is trained without a study: the cautious end of its ranges.
-UNTUNED_SETTINGS = TreeSettings(n_estimators=100, max_depth=3, learning_rate=0.02)
+# The settings of a candidate that is trained without a study. Every tree costs passes over all
+# the rows, so it takes few steps of moderate size rather than many small ones.
+UNTUNED_SETTINGS = TreeSettings(n_estimators=20, max_depth=3, learning_rate=0.1)
 
 
 @dataclass(frozen=True)
