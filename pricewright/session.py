@@ -24,6 +24,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job generates more classes than the default cache of 100 holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per day, and by default Spark starts a task to list or count each one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.hive.gatherFastStats": "false",
+    # Writing a small batch to many days costs by the file, so its tasks should not be merged.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.enabled": "false",
 }
 
