@@ -36,6 +36,7 @@ from pricewright.llm.encoding import (
 from pricewright.llm.frames import shuffle_partitions, text_of
 from pricewright.llm.perfect_hash import PerfectHash, build_perfect_hash
 from pricewright.operators.keyed import look_up
+from pricewright.operators.series import Series, over_series, position
 from pricewright.session import Scratch
 from pricewright.sources.paths import SharedPath
 
@@ -49,6 +50,8 @@ _PLACE = ("start", "n_tokens", "shard", "offset")
 _SPARK_SEED = 42
 _FINGERPRINT_SALT = "fingerprint"
 _IDS_PER_READ = 1 << 18
+# The border between two shards is an id and this many bytes of a text.
+_BORDER_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -170,9 +173,9 @@ def write_token_store(
     """Encode every whole text, append the end id, and write a new store at ``path``.
 
     Ids are integers or strings. A null or empty text is the end id alone, and a null id comes
-    first. Every row is written: those of one id go to one shard in the order of their texts, as
-    copies 0, 1 and so on. No rows give an empty store, and other columns are ignored. A path that
-    exists is refused.
+    first. Every row is written: those of one id in the order of their texts, as copies 0, 1 and so
+    on, and over several shards if they are many and begin differently. No rows give an empty store,
+    and other columns are ignored. A path that exists is refused.
     """
     spark = docs.sparkSession
     if SharedPath(spark, path).exists():
@@ -185,7 +188,8 @@ def write_token_store(
     parts = max(min(shuffle_partitions(spark), rows), math.ceil(rows / keys_per_part), 1)
 
     with Scratch(spark) as scratch:
-        in_order = texts.repartitionByRange(shards, "id").sortWithinPartitions("id", "text")
+        border = F.substring(F.col("text").cast("binary"), 1, _BORDER_BYTES)
+        in_order = texts.repartitionByRange(shards, "id", border).sortWithinPartitions("id", "text")
         in_order = in_order.withColumn("text", text_of("text"))
         written = scratch.keep(write_shards(in_order, location, encoding))
         places = scratch.keep(_with_copies_and_starts(written))
@@ -201,9 +205,10 @@ def write_token_store(
 def _with_copies_and_starts(written: DataFrame) -> DataFrame:
     sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
-    copy = F.row_number().over(Window.partitionBy("id").orderBy("position")) - 1
-    return look_up(written, sizes.select("shard", before.alias("before")), ["shard"]).withColumns(
-        {"copy": copy, "start": F.col("before") + F.col("offset")}
+    same_id = Series(keys=("key",), order=("position",), block="shard")
+    copies = over_series(written.withColumn("key", F.struct("id")), same_id, copy=position())
+    return look_up(copies, sizes.select("shard", before.alias("before")), ["shard"]).withColumns(
+        {"copy": F.col("copy").cast("int"), "start": F.col("before") + F.col("offset")}
     )
 
 

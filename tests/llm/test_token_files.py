@@ -87,6 +87,23 @@ def test_odd_rows_make_the_round_trip_by_key_and_as_raw_files(spark, tmp_path, s
     assert {(row.id, row.copy): row.token_ids for row in store.fetch(asked).collect()} == expected
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_an_id_that_most_rows_share_is_spread_over_the_shards(spark, tmp_path, tokenizer, hot_id):
+    texts = sorted(prose(n // 2, 12) for n in range(400))
+    rows = [*((hot_id, text, "a") for text in texts[::-1]), (3, "before", "a"), (9, "after", "a")]
+    encoding = Encoding(tokenizer_file(queries.TOKENIZER), 1)
+
+    store = write_token_store(
+        documents(spark, rows), str(tmp_path / "store"), encoding, shard_text_bytes=3000
+    )
+
+    found = sorted(store.fetch(store.keys(spark)).collect(), key=lambda row: row.start)
+    assert max(Counter(row.shard for row in found).values()) < len(rows) / 4
+    assert [(row.copy, row.token_ids) for row in found if row.id == hot_id] == [
+        (copy, [*plain_ids(tokenizer, text), 1]) for copy, text in enumerate(texts)
+    ]
+
+
 def test_an_empty_store_is_complete_and_is_not_overwritten(spark, tmp_path):
     path = str(tmp_path / "store")
     assert queries.store_and_read_back(documents(spark, []), path).isEmpty()
