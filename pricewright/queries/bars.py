@@ -13,7 +13,7 @@ from pricewright.plans.trend_training import split_feature_keys
 from pricewright.queries.snapshot import load_bars, new_store
 from pricewright.session import new_workspace
 from pricewright.sources import klines
-from pricewright.sources.exchange import read_bars_csv, read_symbol_csvs, write_symbol_csvs
+from pricewright.sources.exchange import read_bars_csv, read_symbol_folders, write_symbol_csvs
 from pricewright.sources.inputs import load
 
 FEATURE_CUT_OFF = datetime(2025, 6, 28, tzinfo=UTC)
@@ -38,8 +38,8 @@ def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_symbol_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each symbol's bars as CSV without a symbol column, and return them as read back."""
-    folders = write_symbol_csvs(load_bars(spark, data_dir), new_workspace(spark))
-    return read_symbol_csvs(spark, folders)
+    folder = new_workspace(spark)
+    return read_symbol_folders(folder, write_symbol_csvs(load_bars(spark, data_dir), folder))
 
 
 def refresh_bars_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import finite_or_null
@@ -42,8 +42,8 @@ def read_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder, schema=BAR).fillna({"symbol": ""})
 
 
-def write_symbol_csvs(bars: DataFrame, folder: str) -> dict[str, str]:
-    """Replace one subfolder of six-column CSV files per symbol, and return each symbol's path.
+def write_symbol_csvs(bars: DataFrame, folder: str) -> DataFrame:
+    """Replace one ``subfolder`` of six-column CSV files per ``symbol``, and return those two.
 
     Lines are in time order, times are UTC with a fraction only where there is one, and values that
     are not finite are empty. A long series is spread over several files. Symbols may hold any
@@ -61,8 +61,18 @@ def write_symbol_csvs(bars: DataFrame, folder: str) -> dict[str, str]:
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=CSV_ROWS_PER_FILE)
         .csv(folder, mode="overwrite", header=True)
     )
-    names = bars.select("symbol").distinct().select("symbol", name).collect()
-    return {symbol: f"{folder}/symbol={own}" for symbol, own in names}
+    subfolder = F.concat(F.lit("symbol="), name).alias("subfolder")
+    return bars.select("symbol").distinct().select("symbol", subfolder)
+
+
+def read_symbol_folders(folder: str, names: DataFrame) -> DataFrame:
+    """Read bars from the six-column CSV files of each ``subfolder``, under its ``symbol``.
+
+    The names stay a table, so there may be any number. Other subfolders give no rows.
+    """
+    lines = _symbol_csv_reader(names.sparkSession).csv(_literal(folder), recursiveFileLookup=True)
+    subfolder = F.expr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))")
+    return lines.withColumn("subfolder", subfolder).join(names, "subfolder").select(*BAR_COLUMNS)
 
 
 def read_symbol_csvs(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -73,11 +83,10 @@ def read_symbol_csvs(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     if not paths:
         return local_table(spark, [], BAR)
     named = [{"symbol": s, "path": SharedPath(spark, p).qualified()} for s, p in paths.items()]
-    literal = sorted({re.sub(r"[][{}*?\\]", r"\\\g<0>", each["path"]) for each in named})
+    literal = sorted({_literal(each["path"]) for each in named})
     if hidden := [path for path in literal if path.rpartition("/")[2].startswith(("_", "."))]:
         raise ValueError(f"Spark would pass over {hidden[0]}, whose name marks it as hidden.")
-    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
-    lines = reader.csv(literal, schema=BAR.partition(", ")[2])
+    lines = _symbol_csv_reader(spark).csv(literal)
 
     file = "url_decode(replace(regexp_replace(_metadata.file_path, ':///', ':/'), '+', '%2B'))"
     file_or_folder = F.expr(f"explode(array({file}, regexp_replace({file}, '/[^/]*$', '')))")
@@ -98,6 +107,16 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.options(mode="FAILFAST", timeZone="UTC").json(folder, schema=schema)
 
 
+def _symbol_csv_reader(spark: SparkSession) -> DataFrameReader:
+    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    return reader.schema(BAR.partition(", ")[2])
+
+
+def _literal(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _check_holds_only_output(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite a folder with anything in it that Spark did not write."""
     # One glob for all the names that are not hidden and do not begin with "part-".

@@ -10,7 +10,12 @@ import pytest
 from pricewright.plans import bar_refresh
 from pricewright.queries import bars, streams
 from pricewright.schemas import BAR_COLUMNS, BAR_VALUES
-from pricewright.sources.exchange import read_bars_csv, read_symbol_csvs, write_symbol_csvs
+from pricewright.sources.exchange import (
+    read_bars_csv,
+    read_symbol_csvs,
+    read_symbol_folders,
+    write_symbol_csvs,
+)
 from tests.support import plain_market as plain
 from tests.support.odd_rows import HOUR, MILLIS_2020, NOON, bar_rows, kline
 from tests.support.snapshot import assert_same_rows, frame, rows_of
@@ -102,7 +107,8 @@ def test_bars_come_back_from_the_files_of_their_symbols(snapshot):
 
 def test_a_symbol_file_has_six_columns_in_time_order_and_replaces_the_one_before(spark, tmp_path):
     earlier = bar_rows("A/b", [7.0] * 5) + bar_rows("", [1.0])
-    paths = write_symbol_csvs(frame(spark, "bars", earlier), str(tmp_path))
+    names = write_symbol_csvs(frame(spark, "bars", earlier), str(tmp_path))
+    paths = {symbol: str(tmp_path / subfolder) for symbol, subfolder in names.collect()}
     later = bar_rows("A/b", [0.1 + 0.2, math.inf], step=timedelta(milliseconds=500))
 
     write_symbol_csvs(frame(spark, "bars", later[::-1]), str(tmp_path))
@@ -115,6 +121,14 @@ def test_a_symbol_file_has_six_columns_in_time_order_and_replaces_the_one_before
     ]
     symbols = [bar["symbol"] for bar in rows_of(read_symbol_csvs(spark, paths))]
     assert sorted(symbols) == ["", "A/b", "A/b"]
+    chosen = read_symbol_folders(str(tmp_path), names.where("symbol = 'A/b'"))
+    assert [bar["symbol"] for bar in rows_of(chosen)] == ["A/b", "A/b"]
+
+
+def test_no_bars_give_no_symbol_folders(spark, tmp_path):
+    folder = str(tmp_path / "bars [1h]")
+    names = write_symbol_csvs(frame(spark, "bars", []), folder)
+    assert read_symbol_folders(folder, names).isEmpty()
 
 
 def test_a_file_of_any_name_is_read_under_the_symbol_given(spark, tmp_path):
