@@ -7,7 +7,7 @@ counts, and in practice a few hundred, however many rows the symbol has.
 
 import uuid
 from dataclasses import asdict
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ from pricewright.models import forest
 from pricewright.models.registry import Registry
 from pricewright.models.trend import DEFAULT_SEED, TreeSettings
 from pricewright.operators.features import FEATURES
+from pricewright.operators.keyed import look_up
 from pricewright.operators.runs import SYMBOL_EXPERIMENT_PREFIX
-from pricewright.operators.series import BLOCK, Series
+from pricewright.operators.series import BLOCK
 from pricewright.operators.splits import IS_TEST, IS_TRAIN
 from pricewright.session import Scratch, materialize
 from pricewright.sources.store import Store, TableSpec
@@ -33,7 +34,6 @@ SYMBOL_MODELS = TableSpec(
 )
 
 _LABEL_COUNTS = ("downs", "ups")
-_SCORED_TOGETHER = Series.by_time(["symbol"], "open_time", timedelta(weeks=1))
 
 
 def backtest_symbol_models(
@@ -109,12 +109,20 @@ def fit_symbol_models(
         store.table(SYMBOL_MODELS).upsert(models, ["symbol"])
 
 
-def predict_by_symbol(store: Store, rows: DataFrame) -> DataFrame:
-    """Add ``train_rows`` and ``prediction`` to the rows of the symbols that have a model."""
-    models, key = store.read(SYMBOL_MODELS), _SCORED_TOGETHER.block_key
-    block = _SCORED_TOGETHER.block_of_row.alias(BLOCK)
-    modelled = rows.join(models.drop("trees"), "symbol")
-    schema = modelled.selectExpr("*", "int(NULL) AS prediction").schema
+def predict_by_symbol(store: Store, rows: DataFrame, block_rows: int = 100_000) -> DataFrame:
+    """Add ``train_rows`` and ``prediction`` to the rows of the symbols that have a model.
+
+    A symbol is scored in blocks of about ``block_rows`` rows at most, however dense its bars are.
+    """
+    key = ["symbol", BLOCK]
+    sizes = rows.groupBy("symbol").agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    models = store.read(SYMBOL_MODELS).join(sizes, "symbol")
+    modelled = (
+        look_up(rows, models.drop("trees"), ["symbol"], "inner")
+        .withColumn(BLOCK, F.pmod(F.xxhash64("open_time"), "_blocks"))
+        .drop("_blocks")
+    )
+    schema = modelled.drop(BLOCK).selectExpr("*", "int(NULL) AS prediction").schema
     arrow_schema = to_arrow_schema(schema)
 
     def apply(group: pa.Table, model: pa.Table) -> pa.Table:
@@ -123,10 +131,9 @@ def predict_by_symbol(store: Store, rows: DataFrame) -> DataFrame:
         return group.drop_columns(BLOCK).append_column("prediction", rises).cast(arrow_schema)
 
     # A model is sent once to each block of its symbol's rows, not once to each row.
-    per_block = rows.select("symbol", block).distinct().join(models.drop("train_rows"), "symbol")
+    per_block = models.selectExpr("symbol", "explode(sequence(0L, _blocks - 1))", "trees")
     return (
-        modelled.select("*", block)
-        .groupBy(*key)
+        modelled.groupBy(*key)
         .cogroup(per_block.toDF(*key, "trees").groupBy(*key))
         .applyInArrow(apply, schema)
     )

@@ -183,6 +183,8 @@ def test_each_symbol_learns_its_own_rule_whatever_the_others_hold(store, planted
 
     after_refit_alone = symbol_models.predict_by_symbol(store, rows.where(IS_TEST))
     assert_same_rows(rows_of(after_refit_alone), rows_of(together))
+    in_tiny_blocks = symbol_models.predict_by_symbol(store, rows.where(IS_TEST), block_rows=2)
+    assert_same_rows(rows_of(in_tiny_blocks), rows_of(together))
 
 
 def test_no_rows_give_a_clear_error(planted):
