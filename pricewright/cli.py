@@ -105,7 +105,8 @@ def _merge_batch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge_in_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert an extracted batch of prices into a table of a relational database."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = PriceDatabase(Database(spark, options.url, properties), options.schema)
+    connection = Database(spark, options.url, properties)
+    database = PriceDatabase(connection, options.schema, has_merge=not options.no_merge)
     database.create()
     database.merge(read_input(spark, options.batch, "staged_prices"), datetime.now(UTC))
 
@@ -239,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--url", required=True, help="the JDBC address of the database")
     add("--properties", type=Path, help="a JSON file of connection properties, such as the user")
     add("--schema", default=PriceDatabase.schema)
+    add("--no-merge", action="store_true", help="for a database that has no MERGE statement")
 
     command(_update_features, store).add_argument("--bars", required=True)
 

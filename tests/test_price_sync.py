@@ -12,6 +12,7 @@ from pricewright.plans.database_sync import PriceDatabase
 from pricewright.plans.tables import CITY_PRICES, load_existing
 from pricewright.queries import prices, prices_sql, streams
 from pricewright.sources.database import embedded_database
+from pricewright.sources.inputs import load
 from tests.support import plain_prices as plain
 from tests.support.odd_rows import DAY, HOUR, NOON, envelope, record
 from tests.support.snapshot import assert_same_rows, frame, pick, rows_of, without_new_ids
@@ -28,10 +29,10 @@ def stocked(spark, store):
     return store
 
 
-@pytest.fixture
-def database(spark):
+@pytest.fixture(params=[True, False], ids=["merge", "update_and_insert"])
+def database(spark, request):
     with embedded_database(spark) as embedded:
-        yield PriceDatabase(embedded)
+        yield PriceDatabase(embedded, has_merge=request.param)
 
 
 def test_extracted_records(snapshot):
@@ -145,3 +146,15 @@ def test_a_database_merge_that_fails_midway_changes_nothing(spark, database):
         database.merge(frame(spark, "staged_prices", batch), NOON)
 
     assert_same_rows(rows_of(database.read()), rows_of(stored))
+
+
+def test_a_database_without_merge_ends_with_the_same_rows(snapshot):
+    spark, folder, tables = snapshot.spark, str(snapshot.folder), []
+    for has_merge in (True, False):
+        with embedded_database(spark) as embedded:
+            database = PriceDatabase(embedded, has_merge=has_merge)
+            database.create()
+            database.load_existing(load(spark, folder, "city_prices"))
+            database.merge(load(spark, folder, "staged_prices"), NOON)
+            tables.append(rows_of(database.read()))
+    assert_same_rows(*tables)
