@@ -3,6 +3,11 @@
 After Ding and Suel, "Faster top-k document retrieval using block-max indexes" (2011), with blocks
 aligned on entry numbers as in Dimopoulos, Nepomnyachiy and Suel (2013). Scores are shares of the
 entry's own score, so 1 means that a query holds all of its terms, and one threshold fits all.
+
+The commonest words have most of the postings and little of the weight, and would lead every query
+to every block. So each entry defers its commonest terms, up to a fixed share of its weight. WAND
+searches the other postings for the threshold less that share, and the deferred terms are added for
+the few entries that it finds. No hit is lost, and the scores are whole.
 """
 
 from collections.abc import Iterator
@@ -11,14 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pricewright.llm.arrays import find, owners_of, ranges, run_offsets
+from pricewright.llm.arrays import find, offsets_of, owners_of, ranges, run_offsets, run_sums
 from pricewright.llm.words import Words
 
 # The customary saturation and length normalisation of BM25.
 K1, B = 1.2, 0.75
 
 BLOCK = 8
-_LANES_AT_ONCE = 1 << 16
+_LANES_AT_ONCE = 1 << 17
+_CURSORS_AT_ONCE = 1 << 15
 _ROUNDING = 1e-9
 
 
@@ -48,10 +54,15 @@ class Index(NamedTuple):
     # A posting is its block's number times BLOCK, plus its entry's place in the block's range.
     postings: np.ndarray
     weights: np.ndarray
+    # The deferred terms are listed by entry, and have no postings.
+    deferred_share: float
+    deferred_offsets: np.ndarray
+    deferred_terms: np.ndarray
+    deferred_weights: np.ndarray
 
 
-def build_index(entries: Words, statistics: Statistics) -> Index:
-    """Index entries of at least one word each."""
+def build_index(entries: Words, statistics: Statistics, deferred_share: float = 0.0) -> Index:
+    """Index entries of at least one word each, for thresholds above ``deferred_share``."""
     terms, term = np.unique(entries.hashes, return_inverse=True)
     pairs, repeats = np.unique(term << 32 | entries.owners, return_counts=True)
     term, entry = pairs >> 32, pairs & 0xFFFFFFFF
@@ -62,16 +73,26 @@ def build_index(entries: Words, statistics: Statistics) -> Index:
     weights = rarity * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * length))
     weights /= np.bincount(entry, weights)[entry]
 
-    block_postings = run_offsets(pairs // BLOCK)
-    firsts = block_postings[:-1]
+    commonest_first = np.lexsort((-frequency, entry))
+    # The weights of each entry before it add up to 1.
+    so_far = np.cumsum(weights[commonest_first]) - entry[commonest_first]
+    deferred = commonest_first[so_far < deferred_share]
+    posted = np.delete(np.arange(len(pairs)), deferred)
+
+    block_postings = run_offsets(pairs[posted] // BLOCK)
+    firsts = posted[block_postings[:-1]]
     return Index(
         terms=terms,
-        term_blocks=run_offsets(term[firsts]),
+        term_blocks=offsets_of(np.bincount(term[firsts], minlength=len(terms))),
         block_ranges=entry[firsts] // BLOCK,
-        block_maxima=np.maximum.reduceat(weights, firsts),
+        block_maxima=np.maximum.reduceat(weights[posted], block_postings[:-1]),
         block_postings=block_postings,
-        postings=owners_of(np.diff(block_postings)) * BLOCK + entry % BLOCK,
-        weights=weights,
+        postings=owners_of(np.diff(block_postings)) * BLOCK + entry[posted] % BLOCK,
+        weights=weights[posted],
+        deferred_share=np.bincount(entry[deferred], weights[deferred]).max(initial=0),
+        deferred_offsets=offsets_of(np.bincount(entry[deferred], minlength=len(entries.lengths))),
+        deferred_terms=term[deferred],
+        deferred_weights=weights[deferred],
     )
 
 
@@ -81,20 +102,46 @@ def search(
     """Find, for many queries at once, all the entries that score ``threshold`` or more.
 
     Query ``queries[i]`` holds the term at ``index.terms[terms[i]]``. The pairs are distinct and
-    sorted by query. A lane is one query against one range of entries. Lanes whose block maxima sum
-    to less than the threshold are skipped without a look at their postings.
+    sorted by query.
+    """
+    if threshold <= index.deferred_share > 0:
+        raise ValueError("The threshold must be above the share that the index defers.")
+    asked, width = np.sort(queries << 32 | terms, kind="stable"), int(index.block_ranges.max()) + 1
+    needed = threshold - index.deferred_share - _ROUNDING
+    for lanes, blocks in _live_blocks(index, queries, terms, width, needed):
+        lanes, places, scores = map(np.concatenate, zip(*_wand(index, lanes, blocks, needed)))
+        askers, entries = lanes // width, lanes % width * BLOCK + places
+
+        firsts = index.deferred_offsets[entries]
+        counts = index.deferred_offsets[entries + 1] - firsts
+        deferred = ranges(firsts, counts)
+        held = find(asked, np.repeat(askers, counts) << 32 | index.deferred_terms[deferred]) >= 0
+        scores += run_sums(index.deferred_weights[deferred] * held, offsets_of(counts))
+        found = scores >= threshold - _ROUNDING
+        yield Hits(askers[found], entries[found], scores[found])
+
+
+def _live_blocks(
+    index: Index, queries: np.ndarray, terms: np.ndarray, width: int, threshold: float
+) -> Iterator[np.ndarray]:
+    """Yield lanes beside their blocks. A lane is one query against one range of entries.
+
+    Lanes whose block maxima sum to less than the threshold are skipped without a look at their
+    postings.
     """
-    width = int(index.block_ranges.max()) + 1
-    at_once = max(_LANES_AT_ONCE // width, 1)
-    for start, end in pairwise(run_offsets(queries // at_once)):
+    waiting, cursors = [], 0
+    for start, end in pairwise(run_offsets(queries // max(_LANES_AT_ONCE // width, 1))):
         first_blocks = index.term_blocks[terms[start:end]]
         counts = index.term_blocks[terms[start:end] + 1] - first_blocks
         blocks = ranges(first_blocks, counts)
         lanes = np.repeat((queries[start:end] - queries[start]) * width, counts)
         lanes += index.block_ranges[blocks]
-        live = (np.bincount(lanes, index.block_maxima[blocks]) >= threshold - _ROUNDING)[lanes]
-        for lane, place, score in _wand(index, lanes[live], blocks[live], threshold - _ROUNDING):
-            yield Hits(lane // width + queries[start], lane % width * BLOCK + place, score)
+        live = np.bincount(lanes, index.block_maxima[blocks])[lanes] >= threshold
+        waiting.append([lanes[live] + queries[start] * width, blocks[live]])
+        cursors += live.sum()
+        if cursors >= _CURSORS_AT_ONCE or cursors and end == len(queries):
+            yield np.hstack(waiting)
+            waiting, cursors = [], 0
 
 
 def _wand(

@@ -27,6 +27,9 @@ from pricewright.session import Scratch, materialize
 # this far apart, so a copy of an entry always lies whole in one of them.
 STRIDE = 64
 
+# The part of the score threshold that an entry's commonest words may make up without postings.
+_DEFERRED = 0.6
+
 _LEAK = "item bigint, bm25 double, question_overlap double, answer_overlap double, at_word bigint"
 
 
@@ -129,6 +132,7 @@ def _index_parts(items: DataFrame, benchmark: Benchmark, scratch: Scratch) -> It
     frequencies = scratch.keep(terms.groupBy("term").count())
 
     parts = math.ceil((words or 0) / benchmark.index_words)
+    deferred_share = _DEFERRED * min(benchmark.min_score, 1)
     for part in range(parts):
         in_part = F.pmod(F.xxhash64("item"), F.lit(parts)) == part
         own_entries = entries.where(in_part).toArrow()
@@ -142,7 +146,7 @@ def _index_parts(items: DataFrame, benchmark: Benchmark, scratch: Scratch) -> It
         statistics = Statistics(count, words / count, hashes[order], counts)
         numbers = own_items["item"].to_numpy()
         yield (
-            tuple(build_index(_as_words(own_entries["words"]), statistics)),
+            tuple(build_index(_as_words(own_entries["words"]), statistics, deferred_share)),
             find(numbers, own_entries["item"].to_numpy()),
             numbers,
             [tuple(_as_words(own_items[field])) for field in ("question", "answer")],

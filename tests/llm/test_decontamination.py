@@ -18,8 +18,20 @@ from tests.support.snapshot import frame
 ITEMS = "item_id bigint, question string, answer string"
 
 
+def hashed(texts):
+    return split_words(pa.array(map(" ".join, texts)))
+
+
+def indexed(entries, deferred_share):
+    terms, frequencies = np.unique(hashed(map(set, entries)).hashes, return_counts=True)
+    mean_length = np.mean([len(entry) for entry in entries])
+    statistics = bm25.Statistics(len(entries), mean_length, terms, frequencies)
+    return bm25.build_index(hashed(entries), statistics, deferred_share)
+
+
+@pytest.mark.parametrize("deferred", [0, 0.6, 0.99])
 @pytest.mark.parametrize("threshold", [0.05, 0.2, 0.5, 1])
-def test_block_max_wand_finds_exactly_what_scoring_everything_finds(threshold):
+def test_block_max_wand_finds_exactly_what_scoring_everything_finds(threshold, deferred):
     entries = [prose(n, 3 + n % 20).split() for n in range(150)]
     passages = [prose(-n, 100).split() + entries[n][: n % 25] for n in range(1, 120)]
     holders = Counter(word for entry in entries for word in set(entry))
@@ -35,17 +47,22 @@ def test_block_max_wand_finds_exactly_what_scoring_everything_finds(threshold):
             if share >= threshold - 1e-9:
                 expected[query, number] = share
 
-    def hashed(texts):
-        return split_words(pa.array(map(" ".join, texts)))
-
-    terms, frequencies = np.unique(hashed(map(set, entries)).hashes, return_counts=True)
-    index = bm25.build_index(hashed(entries), bm25.Statistics(150, mean_length, terms, frequencies))
+    index = indexed(entries, deferred * threshold)
     asked = hashed(set(passage) & holders.keys() for passage in passages)
     hits = bm25.search(index, asked.owners, find(index.terms, asked.hashes), threshold)
     found = [((query, entry), score) for some in hits for query, entry, score in zip(*some)]
     assert len(found) == len(expected) > 0 and dict(found) == pytest.approx(expected)
 
 
+def test_a_word_of_every_entry_leads_to_no_block():
+    index = indexed([["which", *prose(n, 30).split()] for n in range(2000)], deferred_share=0.25)
+    [term] = find(index.terms, hashed([["which"]]).hashes)
+    assert np.diff(index.term_blocks)[term] == 0
+    assert not list(bm25.search(index, np.array([0]), np.array([term]), 0.45))
+    with pytest.raises(ValueError, match="defers"):
+        list(bm25.search(index, np.array([0]), np.array([term]), 0.2))
+
+
 def test_the_query_finds_the_items_that_a_plain_search_finds(spark):
     def spaced(row):
         return f" {' '.join(plain_words(row['text']))} "
