@@ -77,6 +77,8 @@ def write_shards(texts: DataFrame, folder: str, encoding: Encoding) -> DataFrame
                     stream = files.enter_context(new_file(f"{location}/{shard_name(shard)}"))
                 ids, lengths = encode(batch["text"])
                 stream.write(np.insert(ids, np.cumsum(lengths), encoding.end_id))
+                # Arrow's allocator would keep the freed pages, which count against the executor.
+                pa.default_memory_pool().release_unused()
                 offsets = written + offsets_of(lengths + 1)
                 yield pa.record_batch(
                     {
