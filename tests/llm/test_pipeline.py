@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from pricewright.llm import frames
 from pricewright.llm.queries import read_table
 from pricewright.llm.token_store import TokenStore
 from pricewright.session import materialize
@@ -42,6 +43,18 @@ def test_every_stage_takes_effect(spark, monkeypatch, tmp_path):
     assert TokenStore.open(f"{tmp_path}/store").documents == len(mixed)
 
 
+@pytest.mark.parametrize("name", ["toxicity", "near_dedup", "decontamination"])
+def test_a_filter_keeps_the_same_rows_past_the_broadcast_bound(spark, monkeypatch, configure, name):
+    stage, docs = dict(corpus_pipeline.STAGES)[name], read_table(spark, data_dir(), "documents")
+    kept = Counter(stage(spark, docs, data_dir()).collect())
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    assert Counter(stage(spark, docs, data_dir()).collect()) == kept
+    assert 0 < kept.total() < docs.count()
+
+
 @pytest.mark.parametrize(("rows", "counts"), [([], [0] * 5), (ODD_DOCUMENTS, [9, 6, 9, None, 9])])
 def test_every_stage_takes_odd_rows(spark, rows, counts):
     docs = materialize(documents(spark, rows))
