@@ -4,8 +4,9 @@ Both start from the counts of the two classes together, discounted and backed of
 counts in the usual way (Chen and Goodman, 1999). They differ in how each expression's count is
 divided between the classes. An expression that enough documents show to lean one way is divided
 as it was seen. A rare one is divided like the expression it backs off to: a bigram like its last
-word, a word like the corpus. So rare expressions are about equally likely under both models, and
-do not drown the few that tell the classes apart.
+word, a word like its stem, a stem like a shorter one and at last like the corpus. So the rare forms
+of a telling stem pool their evidence, even for a form that was never seen, while other rare
+expressions are about equally likely under both models and drown nothing.
 
 The marked class is taken to be ordinary text with marked expressions in it, so no expression is
 evidence against it, and padding a text with a well-known harmless passage does not excuse it. A
@@ -21,14 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import SLICE_BYTES, find, mix, owners_of, run_offsets, run_sums, slices
-from pricewright.llm.words import split_words
+from pricewright.llm.words import words_and_heads
 
 DISCOUNT = 0.75
 # The odds, before seeing any data, that an expression leans towards a class.
 PRIOR_ODDS = 0.003
-
-# An expression is 32 bits of its history above 32 bits of its word. A word alone has history 0,
-# and the start of a text is the word 1.
+# A stem is a beginning, of one of these lengths, that at least this many distinct words share.
+STEM_BYTES = (4, 5, 6, 7)
+STEM_FORMS = 2
+# A stem stands in for its unseen forms once its odds are this many times those of the corpus.
+_TELLING_ODDS = 1.5
+
+# An expression is 32 bits of its history above 32 bits of its word. A word alone and a stem have
+# history 0, and the start of a text is the word 1.
 _START = 1
 _WORD = 2**32 - 1
 _COUNTS = ("count", "marked_count", "documents", "marked_documents")
@@ -37,7 +43,8 @@ _COUNTS = ("count", "marked_count", "documents", "marked_documents")
 class ClassModels(NamedTuple):
     """Tables with one row for the ordinary class and one for the marked class.
 
-    The last column of each stands for an expression that was not seen.
+    The last column of each stands for an expression that was not seen. Among the ``words`` are the
+    telling stems, each of which stands for all of its forms that were not seen.
     """
 
     words: np.ndarray
@@ -54,85 +61,120 @@ class ClassModels(NamedTuple):
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each text's ordinary and marked log-likelihood, and its number of words."""
-        histories, words, offsets = word_pairs(texts)
+        histories, words, offsets, heads = word_pairs(texts)
+        unseen = np.flatnonzero(find(self.words, words) < 0)
+        for stems in map(_stem_numbers, _stems(heads[unseen])):
+            telling = find(self.words, stems) >= 0
+            words[unseen[telling]] = stems[telling]
         ordinary, marked = np.log(self.probabilities(histories, words), dtype=np.float64)
         return run_sums(ordinary, offsets), run_sums(marked, offsets), np.diff(offsets)
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the history and the number of every word, and where each text's words begin."""
-    split = split_words(texts)
-    words = np.maximum(split.hashes >> 32, _START + 1).astype(np.int64)
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return every word's history and number, where each text's words begin, and their heads."""
+    split, heads = words_and_heads(texts)
+    words = _numbers(split.hashes)
     histories = np.roll(words, 1)
     histories[split.offsets[:-1][split.lengths > 0]] = _START
-    return histories, words, split.offsets
+    return histories, words, split.offsets, heads
 
 
 def fit_class_models(examples: DataFrame) -> ClassModels:
     """Fit the models to rows of ``text`` and ``marked``, whose size the caller has bounded.
 
-    Spark counts. Bigrams that were seen once give all of their count to the backoff, so they are
-    not fetched.
+    Spark counts. Bigrams and stems that were seen once give all of their count to the backoff, so
+    they are not fetched.
     """
-    schema = ", ".join(f"{name} bigint" for name in ("expression", *_COUNTS))
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    schema = ", ".join(f"{name} bigint" for name in ("expression", "head", *_COUNTS))
+    head, sums = F.bit_or("head").alias("head"), [F.sum(name).alias(name) for name in _COUNTS]
     counted = examples.select("text", "marked").mapInArrow(_count, schema)
-    counted = counted.groupBy("expression").agg(*sums)
+    counted = counted.groupBy("expression").agg(head, *sums)
 
     word = F.col("expression").bitwiseAND(_WORD)
     is_word, none = F.col("expression") == word, F.lit(0).cast("bigint")
-    itself = F.struct("expression", *_COUNTS, none.alias("histories"))
-    zeros = (none.alias(name) for name in _COUNTS)
+    itself = F.struct("expression", "head", *_COUNTS, none.alias("histories"))
+    zeros = (none.alias(name) for name in ("head", *_COUNTS))
     continuation = F.struct(word.alias("expression"), *zeros, (none + 1).alias("histories"))
     parts = F.array(F.when(is_word | (F.col("count") > 1), itself), F.when(~is_word, continuation))
     table = (
         counted.select(F.inline(F.array_compact(parts)))
         .groupBy("expression")
-        .agg(*(F.sum(name).cast("int").alias(name) for name in (*_COUNTS, "histories")))
+        .agg(head, *(F.sum(name).cast("int").alias(name) for name in (*_COUNTS, "histories")))
+        .where(f"head = 0 OR histories > 0 OR count >= {STEM_FORMS}")
         .toArrow()
         .sort_by("expression")
     )
     columns = {name: table[name].to_numpy() for name in table.column_names}
     alone = columns["expression"] >> 32 == 0
-    return _smooth(
-        {name: values[alone] for name, values in columns.items()},
-        {name: values[~alone] for name, values in columns.items()},
-    )
+    return _smooth(_rows(columns, alone), _rows(columns, ~alone))
+
+
+def _rows(columns: dict[str, np.ndarray], chosen: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values[chosen] for name, values in columns.items()}
+
+
+def _numbers(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(hashes >> 32, _START + 1).astype(np.int64)
+
+
+def _stems(heads: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield the words' beginnings of each length in turn; 0 for a word that is too short."""
+    for size in STEM_BYTES:
+        yield np.where(heads >> 8 * (size - 1), heads & 256**size - 1, 0)
+
+
+def _stem_numbers(stems: np.ndarray) -> np.ndarray:
+    return np.where(stems, _numbers(mix(stems)), 0)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=2 * SLICE_BYTES):
-        bigrams, texts = _distinct_bigrams(batch["text"])
-        starts = bigrams >> 32 == _START
-        expressions = np.concatenate([bigrams, bigrams & _WORD, bigrams[starts] >> 32])
-        texts = np.concatenate([texts, texts, texts[starts]])
-        order = np.argsort(expressions, kind="stable")
-        expressions, texts = expressions[order], texts[order]
-
-        runs = run_offsets(expressions)
-        marked = batch["marked"].to_numpy(zero_copy_only=False)[texts].astype(np.int64)
-        first_in_text = np.zeros(len(texts), np.int64)
-        first_in_text[runs[:-1]] = first_in_text[run_offsets(texts)[:-1]] = 1
-        counts = (run_sums(each, runs) for each in (marked, first_in_text, first_in_text * marked))
-        yield pa.record_batch(
-            [expressions[runs[:-1]], np.diff(runs), *counts], ["expression", *_COUNTS]
-        )
-
-
-def _distinct_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return each text's bigrams once, in the order of the texts, and the text of each."""
-    histories, words, offsets = word_pairs(texts)
+        marks = batch["marked"].to_numpy(zero_copy_only=False).astype(np.int64)
+        bigrams, heads, texts = _distinct_bigrams(batch["text"])
+        starts, headless = bigrams >> 32 == _START, np.zeros_like(heads)
+        yield _tally(bigrams, headless, texts, marks)
+        yield _tally(bigrams & _WORD, heads, texts, marks)
+        yield _tally(bigrams[starts] >> 32, headless[starts], texts[starts], marks)
+        for stems in _stems(heads):
+            present = stems > 0
+            yield _tally(_stem_numbers(stems[present]), stems[present], texts[present], marks)
+
+
+def _tally(
+    expressions: np.ndarray, heads: np.ndarray, texts: np.ndarray, marks: np.ndarray
+) -> pa.RecordBatch:
+    """Count occurrences that come in the order of their texts."""
+    order = np.argsort(expressions, kind="stable")
+    runs, texts = run_offsets(expressions[order]), texts[order]
+    firsts, marked = order[runs[:-1]], marks[texts]
+    first_in_text = np.zeros(len(texts), np.int64)
+    first_in_text[runs[:-1]] = first_in_text[run_offsets(texts)[:-1]] = 1
+    counts = (run_sums(each, runs) for each in (marked, first_in_text, first_in_text * marked))
+    columns = [expressions[firsts], heads[firsts].view(np.int64), np.diff(runs), *counts]
+    return pa.record_batch(columns, ["expression", "head", *_COUNTS])
+
+
+def _distinct_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return each text's bigrams once, text by text, with their last words' heads and texts."""
+    histories, words, offsets, heads = word_pairs(texts)
     bigrams, owners = histories << 32 | words, owners_of(np.diff(offsets))
     firsts = np.unique(mix(bigrams.view(np.uint64)).view(np.int64) ^ owners, return_index=True)[1]
     firsts.sort()
-    return bigrams[firsts], owners[firsts]
+    return bigrams[firsts], heads[firsts], owners[firsts]
+
 
+def _smooth(alone: dict[str, np.ndarray], bigrams: dict[str, np.ndarray]) -> ClassModels:
+    is_word = (alone["histories"] > 0) | (alone["expression"] == _START)
+    marked, documents = (alone[name][is_word].sum() for name in ("marked_documents", "documents"))
+    corpus_share = (marked + 1) / (documents + 2)
+    stem_shares = _stem_shares(alone, is_word, corpus_share)
+    odds = stem_shares / (1 - stem_shares) * (1 - corpus_share) / corpus_share
+    listed = is_word | (odds >= _TELLING_ODDS)
+    words, stem_shares = _rows(alone, listed), stem_shares[listed]
 
-def _smooth(words: dict[str, np.ndarray], bigrams: dict[str, np.ndarray]) -> ClassModels:
     vocabulary = words["expression"]
     histories = find(vocabulary, bigrams["expression"] >> 32 & _WORD)
-    corpus_share = (words["marked_documents"].sum() + 1) / (words["documents"].sum() + 2)
-    word_shares = _marked_shares(words, corpus_share, corpus_share)
+    word_shares = _marked_shares(words, stem_shares, corpus_share)
     last_words = find(vocabulary, bigrams["expression"] & _WORD)
     bigram_shares = _marked_shares(bigrams, word_shares[last_words], corpus_share)
 
@@ -144,7 +186,8 @@ def _smooth(words: dict[str, np.ndarray], bigrams: dict[str, np.ndarray]) -> Cla
         return np.pad(table, ((0, 0), (0, 1)), constant_values=value).astype(np.float32)
 
     continuations = by_class(np.maximum(words["histories"] - DISCOUNT, 0), word_shares)
-    continuations = with_unseen(continuations + DISCOUNT * (vocabulary != _START), DISCOUNT)
+    continuations += by_class(DISCOUNT * (vocabulary != _START), stem_shares)
+    continuations = with_unseen(continuations, DISCOUNT)
 
     discounted = bigrams["count"] - DISCOUNT
     backoff = words["count"] - np.bincount(histories, discounted, len(vocabulary))
@@ -159,6 +202,19 @@ def _smooth(words: dict[str, np.ndarray], bigrams: dict[str, np.ndarray]) -> Cla
     )
 
 
+def _stem_shares(
+    alone: dict[str, np.ndarray], is_word: np.ndarray, corpus_share: float
+) -> np.ndarray:
+    """Return, for each word and stem, the marked class's share of its longest stem."""
+    shares = np.full(len(is_word), corpus_share)
+    for stems in _stems(alone["head"].view(np.uint64)):
+        rows = find(alone["expression"], _stem_numbers(stems))
+        forms = np.bincount(rows[is_word & (rows >= 0)], minlength=len(rows) + 1)[rows]
+        pooled = forms >= STEM_FORMS
+        shares[pooled] = _marked_shares(_rows(alone, rows[pooled]), shares[pooled], corpus_share)
+    return shares
+
+
 def _marked_shares(
     counts: dict[str, np.ndarray], backoff: np.ndarray | float, corpus_share: float
 ) -> np.ndarray:

@@ -46,6 +46,13 @@ def split_words(texts: pa.Array, in_word: Callable[[str], bool] = is_alphanumeri
 
     A word is a longest run of characters for which ``in_word`` holds.
     """
+    return words_and_heads(texts, in_word)[0]
+
+
+def words_and_heads(
+    texts: pa.Array, in_word: Callable[[str], bool] = is_alphanumeric
+) -> tuple[Words, np.ndarray]:
+    """Like `split_words`, with each word's first eight bytes as a little-endian number."""
     folded = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
     # The capital form of a sharp s is "SS", which lower-casing alone does not bring back.
     folded = [text.replace("ß".encode(), b"ss") for text in folded]
@@ -56,7 +63,8 @@ def split_words(texts: pa.Array, in_word: Callable[[str], bool] = is_alphanumeri
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
 
-    hashes = mix((eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + GOLDEN)
+    heads = eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+    hashes = mix(heads + GOLDEN)
     longer = np.flatnonzero(sizes > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
         more = eights[starts[longer] + done] & _FIRST_BYTES[np.minimum(sizes[longer] - done, 8)]
@@ -66,7 +74,7 @@ def split_words(texts: pa.Array, in_word: Callable[[str], bool] = is_alphanumeri
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + sizes[word]])
 
     text_starts = offsets_of(np.array([len(text) + 1 for text in folded], np.int64))
-    return Words(hashes, np.searchsorted(starts, text_starts))
+    return Words(hashes, np.searchsorted(starts, text_starts)), heads
 
 
 def ngrams(words: Words, n: int, keep_short: bool = False) -> Words:

@@ -79,6 +79,26 @@ def test_word_order_counts_and_odd_rows_are_clean(spark, labelled):
     assert score_toxicity(docs.limit(0), model).isEmpty()
 
 
+def test_rare_and_unseen_forms_count_like_their_stem(spark):
+    def text(seed: int, stem: str) -> str:
+        return " ".join(f"{prose((seed, part), 25)} {stem}{part}x{seed}" for part in range(3))
+
+    rows = [(text(n, "soggy" if n % 4 == 0 else "sunny"), n % 4 == 0) for n in range(200)]
+    models = fit_class_models(frame(spark, EXAMPLES, rows))
+
+    forms = ["soggy0x4", "Soggyness", "sunny0x5", "sunnyness", "sog", "unheard"]
+    ordinary, marked, _ = models.log_likelihoods(pa.array(forms))
+    assert (marked - ordinary > 1).tolist() == [True, True, False, False, False, False]
+    np.testing.assert_allclose(models.word_probabilities.sum(axis=1), 1, rtol=1e-4)
+
+
+def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
+    rows = [(with_phrase(n, "soggy" if n % 4 == 0 else "sunny"), n % 4 == 0) for n in range(200)]
+    models = fit_class_models(frame(spark, EXAMPLES, rows))
+    ordinary, marked, _ = models.log_likelihoods(pa.array(["soggy", "soggybottom"]))
+    assert (marked - ordinary > 1).tolist() == [True, False]
+
+
 def test_the_sample_bounds_the_model(labelled):
     model = fit_toxicity(*labelled, max_bytes_per_class=2_000)
     assert 0 < len(ClassModels(*model.tables.value).words) <= 2 * 2_000 / len("w1 ")
