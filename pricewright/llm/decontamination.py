@@ -7,14 +7,14 @@ its answer stands around the passage word for word.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import find, list_array, offsets_of, ranges, run_offsets, slices
@@ -67,7 +67,13 @@ def find_contamination(
     own whole text, so ids may be null or repeated. With no items every row is clean; no rows give
     no rows. Other columns are ignored.
     """
-    leaks = _leaks(docs, benchmark, id_column, text_column)
+    with Scratch(docs.sparkSession) as scratch:
+        items = scratch.keep(_item_words(benchmark))
+        parts = _index_parts(items, benchmark, scratch)
+        found = _leaks(docs, parts, id_column, text_column, scratch)
+        leak = F.struct("item_id", "bm25", "question_overlap", "answer_overlap", "at_word")
+        named = found.join(items.select("item", "item_id"), "item")
+        leaks = materialize(named.select("address", leak.alias("leak")).distinct())
     listed = leaks.groupBy("address").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     rows = docs.select(F.col(id_column).alias("id"), address_of(id_column, text_column))
     return rows.join(listed, "address", "left").select(
@@ -80,28 +86,82 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: Benchmark, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Return the rows that `find_contamination` finds clean, with all of their columns."""
-    leaks = broadcast_if_small(_leaks(docs, benchmark, id_column, text_column).select("address"))
-    return addressed(docs, id_column, text_column).join(leaks, "address", "anti").select("row.*")
+    """Return the rows that `find_contamination` finds clean, with all of their columns.
+
+    The first part of the index, which is all that most benchmarks have, filters the rows where they
+    lie, however many leak. Only what further parts find is joined back to them.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        parts = _index_parts(scratch.keep(_item_words(benchmark)), benchmark, scratch)
+        if not (first := next(parts, None)):
+            return docs
+        leaks = _leaks(docs, parts, id_column, text_column, scratch).select("address")
+        if not leaks.isEmpty():
+            rows = addressed(docs, id_column, text_column)
+            clean = rows.join(broadcast_if_small(materialize(leaks)), "address", "anti")
+            docs = clean.select("row.*")
+    return docs.where(first.is_clean(text_column))
 
 
-def _leaks(docs: DataFrame, benchmark: Benchmark, id_column: str, text_column: str) -> DataFrame:
-    """Return the distinct pairs of a document's ``address`` and a ``leak``."""
-    spark = docs.sparkSession
+@dataclass(frozen=True)
+class _IndexPart:
+    """A part of the index as the executors hold it, and the rules of its `Benchmark`."""
+
+    tables: Broadcast
+    min_score: float
+    min_overlap: float
+    run_words: int
+
+    def is_clean(self, text: str) -> Column:
+        @F.arrow_udf("boolean")
+        def holds_no_item(texts: pa.Array) -> pa.Array:
+            clean = np.ones(len(texts), bool)
+            numbered = pa.record_batch({"address": np.arange(len(texts)), "text": texts})
+            for leaks in self.scan([numbered]):
+                clean[leaks["address"].to_numpy()] = False
+            return pa.array(clean)
+
+        return holds_no_item(text_of(text))
+
+    def scan(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of ``address`` and ``text`` into their leaks."""
+        index, item_of_entry, numbers, fields = self.tables.value
+        index, fields = Index(*index), [Words(*field) for field in fields]
+        types = pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()
+        names = ["address", *(field.split()[0] for field in _LEAK.split(","))]
+
+        for batch in slices(batches):
+            words, retrieved, leaks = split_words(batch["text"]), defaultdict(list), []
+            for text, start, entry, score in _retrieve(index, words, self.min_score):
+                retrieved[text, item_of_entry[entry]].append((start, score))
+            for (text, item), passages in retrieved.items():
+                starts, scores = zip(*passages)
+                around = words.of(text)[max(min(starts) - STRIDE, 0) : max(starts) + 3 * STRIDE]
+                own = [field.of(item) for field in fields]
+                overlaps = [_overlap(field, around, self.run_words) for field in own]
+                if any(map(self._proves_leak, own, overlaps)):
+                    best = round(max(scores), 6)
+                    leaks.append((text, numbers[item], best, *overlaps, min(starts)))
+            if leaks:
+                texts, *columns = zip(*leaks)
+                arrays = [batch["address"].take(list(texts)), *map(pa.array, columns, types)]
+                yield pa.record_batch(arrays, names)
+
+    def _proves_leak(self, field: np.ndarray, overlap: float | None) -> bool:
+        return len(field) >= self.run_words and overlap >= self.min_overlap
+
+
+def _leaks(
+    docs: DataFrame, parts: Iterable[_IndexPart], id_column: str, text_column: str, scratch: Scratch
+) -> DataFrame:
+    """Return each leak that the parts find, with the ``address`` of its document."""
     texts = docs.select(address_of(id_column, text_column), text_of(text_column).alias("text"))
     schema = f"address {texts.schema['address'].dataType.simpleString()}, {_LEAK}"
-    rules = benchmark.min_score, benchmark.min_overlap, benchmark.run_words
-
-    with Scratch(spark) as scratch:
-        items = scratch.keep(_item_words(benchmark))
-        found = [spark.createDataFrame([], schema).limit(0)]
-        for part in _index_parts(items, benchmark, scratch):
-            shared = spark.sparkContext.broadcast(part)
-            found.append(scratch.keep(texts.mapInArrow(partial(_scan, shared, *rules), schema)))
-            shared.unpersist()
-        leak = F.struct("item_id", "bm25", "question_overlap", "answer_overlap", "at_word")
-        named = reduce(DataFrame.union, found).join(items.select("item", "item_id"), "item")
-        return materialize(named.select("address", leak.alias("leak")).distinct())
+    found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
+    for part in parts:
+        found.append(scratch.keep(texts.mapInArrow(part.scan, schema)))
+        part.tables.unpersist()
+    return reduce(DataFrame.union, found)
 
 
 def _item_words(benchmark: Benchmark) -> DataFrame:
@@ -118,8 +178,8 @@ def _item_words(benchmark: Benchmark) -> DataFrame:
     )
 
 
-def _index_parts(items: DataFrame, benchmark: Benchmark, scratch: Scratch) -> Iterator[tuple]:
-    """Yield each part of the index, with the words of its items, as plain arrays."""
+def _index_parts(items: DataFrame, benchmark: Benchmark, scratch: Scratch) -> Iterator[_IndexPart]:
+    """Build and broadcast one part of the index after another, with the words of its items."""
     fields = items.selectExpr("item", "explode(array(question, answer)) AS field")
     # The last entry of a long field overlaps the one before, so that no entry is a mere stub.
     starts = f"sequence(0, size(field) - 1, {STRIDE})"
@@ -145,12 +205,14 @@ def _index_parts(items: DataFrame, benchmark: Benchmark, scratch: Scratch) -> It
         counts = own_terms["count"].to_numpy()[order]
         statistics = Statistics(count, words / count, hashes[order], counts)
         numbers = own_items["item"].to_numpy()
-        yield (
+        tables = (
             tuple(build_index(_as_words(own_entries["words"]), statistics, deferred_share)),
             find(numbers, own_entries["item"].to_numpy()),
             numbers,
             [tuple(_as_words(own_items[field])) for field in ("question", "answer")],
         )
+        shared = items.sparkSession.sparkContext.broadcast(tables)
+        yield _IndexPart(shared, benchmark.min_score, benchmark.min_overlap, benchmark.run_words)
 
 
 def _as_words(column: pa.ChunkedArray) -> Words:
@@ -159,35 +221,6 @@ def _as_words(column: pa.ChunkedArray) -> Words:
     return Words(hashes, offsets_of(lists.value_lengths().to_numpy()))
 
 
-def _scan(
-    shared: Broadcast,
-    min_score: float,
-    min_overlap: float,
-    run_words: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    index, item_of_entry, numbers, fields = shared.value
-    index, fields = Index(*index), [Words(*field) for field in fields]
-    types = pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()
-    names = ["address", *(field.split()[0] for field in _LEAK.split(","))]
-
-    for batch in slices(batches):
-        words, retrieved, leaks = split_words(batch["text"]), defaultdict(list), []
-        for text, start, entry, score in _retrieve(index, words, min_score):
-            retrieved[text, item_of_entry[entry]].append((start, score))
-        for (text, item), passages in retrieved.items():
-            starts, scores = zip(*passages)
-            around = words.of(text)[max(min(starts) - STRIDE, 0) : max(starts) + 3 * STRIDE]
-            own = [field.of(item) for field in fields]
-            overlaps = [_overlap(field, around, run_words) for field in own]
-            if any(len(f) >= run_words and share >= min_overlap for f, share in zip(own, overlaps)):
-                leaks.append((text, numbers[item], round(max(scores), 6), *overlaps, min(starts)))
-        if leaks:
-            texts, *columns = zip(*leaks)
-            arrays = [batch["address"].take(list(texts)), *map(pa.array, columns, types)]
-            yield pa.record_batch(arrays, names)
-
-
 def _retrieve(index: Index, words: Words, min_score: float) -> Iterator[tuple]:
     """Yield the text, the passage's first word, the entry and the score of every hit."""
     passages = np.maximum(-(-words.lengths // STRIDE) - 1, 1)

@@ -89,8 +89,9 @@ def test_questions_and_answers_are_verified_in_any_number_of_index_parts(spark,
         (13, " ".join(essay.split()[100:])),
         (14, f"Why? Too short, forty two. {' '.join(question.split()[:8])}"),
     ]
+    docs = documents(spark, [*ODD_DOCUMENTS, *planted])
 
-    found = find_contamination(documents(spark, [*ODD_DOCUMENTS, *planted]), benchmark).collect()
+    found = find_contamination(docs, benchmark).collect()
 
     assert len(found) == len(ODD_DOCUMENTS) + len(planted)
     overlaps = {
@@ -101,6 +102,15 @@ def test_questions_and_answers_are_verified_in_any_number_of_index_parts(spark,
     nearly_all = pytest.approx(0.9, abs=0.1)
     assert overlaps == {(10, 1): (1, 1), (11, 1): (nearly_all, 0), (13, 2): (0, 2 / 3)}
     assert sum(len(row.leaks) for row in found) == 3
+    clean = Counter(row for row in docs.collect() if row.doc_id not in (10, 11, 13))
+    assert Counter(drop_contaminated(docs, benchmark).collect()) == clean
+
+
+def test_dropping_takes_neither_a_join_nor_a_shuffle(spark):
+    docs = queries.read_table(spark, support.data_dir(), "documents")
+    benchmark = Benchmark(queries.read_table(spark, support.data_dir(), "benchmark"))
+    plan = drop_contaminated(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan
 
 
 def test_an_item_is_found_wherever_it_begins(spark):
