@@ -17,9 +17,14 @@ INDICATOR_SCHEMA = (
     "position bigint, avg_gain double, avg_loss double"
 )
 
+# A correction rewrites the later months of its symbol's bucket, and of no other.
+SYMBOL_BUCKETS = 8
+
 # Every bar is stored, also those that give no feature row, with what it takes to go on from it.
 BAR_INDICATORS = TableSpec(
-    "bar_indicators", f"{INDICATOR_SCHEMA}, target int", Partitioning.by_month_of_time("open_time")
+    "bar_indicators",
+    f"{INDICATOR_SCHEMA}, target int",
+    Partitioning.by_month_of_time("open_time").in_buckets("symbol", SYMBOL_BUCKETS),
 )
 
 # The bars before a change: one more than the warm-up, because the newest gets a new label.
@@ -40,8 +45,9 @@ def update_indicators(
     """Merge versions of bars into a table of indicators; ``complete`` adds its other columns.
 
     A symbol is recomputed only from its earliest changed bar on, starting from the averages that
-    are stored with the bars before. Other symbols are not recomputed, and earlier partitions are
-    not rewritten. Versions may come in any order, and applying them again changes nothing.
+    are stored with the bars before. Other symbols are not recomputed, other buckets are not read,
+    and earlier partitions are not rewritten. Versions may come in any order, and applying them
+    again changes nothing.
     """
     if table.is_empty():
         table.rewrite(complete(continue_series(table.read(), current_bars(versions))))
@@ -52,10 +58,11 @@ def update_indicators(
         if not touched:
             return
         changes = earliest.withColumnRenamed("open_time", "changed_from")
-        affected = table.read_from(min(touched)).join(changes, "symbol")
+        _, later = table.split_at(touched)
+        affected = table.read(later).join(changes, "symbol")
         affected = affected.where("open_time >= changed_from").select(*versions.columns)
         bars = current_bars(affected.union(versions)).withColumn("age", F.lit(0))
-        recomputed = continue_series(_lead_in(table, changes, min(touched), scratch), bars)
+        recomputed = continue_series(_lead_in(table, changes, touched, scratch), bars)
         table.upsert(complete(recomputed.where("age = 0")), BAR_KEY)
 
 
@@ -64,7 +71,7 @@ def read_features(store: Store) -> DataFrame:
     return store.read(BAR_INDICATORS).where(is_feature_row()).select(*FEATURE_ROW, "target")
 
 
-def _lead_in(table: Table, changes: DataFrame, first_touched: int, scratch: Scratch) -> DataFrame:
+def _lead_in(table: Table, changes: DataFrame, touched: list[int], scratch: Scratch) -> DataFrame:
     """The stored bars just before each symbol's first change, with their ``age``.
 
     They mostly lie in the partitions next to the change. Older ones are searched only for symbols
@@ -74,11 +81,10 @@ def _lead_in(table: Table, changes: DataFrame, first_touched: int, scratch: Scra
     def last_before(bars: DataFrame, symbols: DataFrame) -> DataFrame:
         return last_bars(bars.join(symbols, "symbol").where("open_time < changed_from"), _LEAD_IN)
 
-    earlier = [partition for partition in table.partitions() if partition < first_touched]
-    nearby = table.read_from(min(earlier[-_NEARBY_PARTITIONS:], default=first_touched))
-    found = scratch.keep(last_before(nearby, changes).drop("changed_from"))
+    distant, nearby = table.split_at(touched, _NEARBY_PARTITIONS)
+    found = scratch.keep(last_before(table.read(nearby), changes).drop("changed_from"))
     whole = found.where(f"age = {_LEAD_IN - 1} OR position = 0")
-    lacking, distant = changes.join(whole, "symbol", "left_anti"), earlier[:-_NEARBY_PARTITIONS]
+    lacking = changes.join(whole, "symbol", "left_anti")
     if not distant or lacking.isEmpty():
         return found
     keys = last_before(table.read(distant).select(*BAR_KEY, "position"), lacking)

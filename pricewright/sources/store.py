@@ -7,6 +7,7 @@ rewrite only those.
 import hashlib
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,11 +29,13 @@ class Partitioning:
         column: The name of the bigint partition column.
         expression: The SQL that derives it from a row. It is never null.
         one_per_write: Whether all the rows of a write fall in one partition anyway.
+        stride: A partition's remainder by this is its bucket.
     """
 
     column: str
     expression: str
     one_per_write: bool = False
+    stride: int = 1
 
     @classmethod
     def by_date(cls, date: str) -> "Partitioning":
@@ -54,6 +57,12 @@ class Partitioning:
         utc_day = f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
         return cls.by_month_of_date(utc_day)
 
+    def in_buckets(self, key: str, buckets: int) -> "Partitioning":
+        """Divide each partition by a hash of ``key``, as in ``month_bucket=2024073``."""
+        stride = 10 ** len(str(buckets - 1))
+        expression = f"({self.expression}) * {stride}L + pmod(xxhash64({key}), {buckets})"
+        return Partitioning(f"{self.column}_bucket", expression, stride=stride)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -159,14 +168,25 @@ class Table:
         listed = ", ".join(map(str, partitions)) or "NULL"
         return self._read_where(f"{self._partition} IN ({listed})")
 
-    def read_from(self, partition: int) -> DataFrame:
-        """Read the declared columns of one partition and all later ones."""
-        return self._read_where(f"{self._partition} >= {partition}")
-
     def partitions(self) -> list[int]:
         """Return the partitions that have been published, in ascending order."""
         return self._partitions_in(self._folder)
 
+    def split_at(self, touched: Sequence[int], lead: int = 0) -> tuple[list[int], list[int]]:
+        """Return the earlier and the later partitions of the buckets that are touched.
+
+        A bucket's later ones begin ``lead`` partitions before its first touched one.
+        """
+        stride, stored = self.spec.partitioning.stride, self.partitions()
+        firsts = {partition % stride: partition for partition in sorted(touched, reverse=True)}
+        earlier, later = [], []
+        for bucket, first in firsts.items():
+            own = [partition for partition in stored if partition % stride == bucket]
+            cut = max(bisect_left(own, first) - lead, 0)
+            earlier += own[:cut]
+            later += own[cut:]
+        return earlier, later
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """Return the partitions in which the given rows belong."""
         return rows.selectExpr(self.spec.partitions).collect()[0][0]
@@ -245,6 +265,8 @@ class Table:
 
     def _create(self) -> None:
         existed = self._folder.exists()
+        if existed and self._folder.holds("*=*") and not self._folder.holds(f"{self._partition}=*"):
+            raise ValueError(f"{self._folder} is not partitioned by {self._partition}.")
         self._folder.make_folder()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout}) USING parquet "

@@ -1,6 +1,8 @@
 """Features that are kept up to date, in a stored table or from a stream."""
 
+from dataclasses import replace
 from datetime import timedelta
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from pricewright.operators.bars import current_bars
 from pricewright.operators.features import FEATURE_ROW, feature_rows
 from pricewright.plans import feature_table
 from pricewright.plans.trend_training import TREND_EXPERIMENT, train_candidate
+from pricewright.sources.store import Partitioning, Store
 from pricewright.streaming.features import FeatureStream
 from pricewright.streaming.feeds import Feed
 from pricewright.streaming.requests import REQUEST_HEALTH, monitor_requests, serve_requests
@@ -42,7 +45,31 @@ def test_updates_in_any_order_give_the_batch_features(spark, store):
     expected = batch_features(spark, [*busy, *idle, *later])
     assert_same_rows(rows_of(feature_table.read_features(store)), rows_of(expected))
     [untouched] = files & set(store.read(feature_table.BAR_INDICATORS).inputFiles())
-    assert "month=202503" in untouched
+    assert "month_bucket=202503" in untouched
+
+
+def test_an_old_correction_leaves_the_files_of_other_buckets_alone(spark, store):
+    fixed, other = (bar_rows(symbol, CLOSES, step=timedelta(days=3)) for symbol in ("A", "B"))
+    correction = revised(fixed[50], 3.0, 9999 * HOUR)
+    feature_table.update_features(store, frame(spark, "bars", [*fixed, *other]))
+    files = set(store.read(feature_table.BAR_INDICATORS).inputFiles())
+
+    feature_table.update_features(store, frame(spark, "bars", [correction]))
+
+    new_files = set(store.read(feature_table.BAR_INDICATORS).inputFiles()) - files
+    # The bar before the correction gets a new label.
+    since = fixed[49][1].replace(day=1, hour=0)
+    rewritten = [row.symbol for row in spark.read.parquet(*map(unquote, new_files)).collect()]
+    assert rewritten == ["A" for bar in fixed if bar[1] >= since]
+    expected = batch_features(spark, [*fixed, *other, correction])
+    assert_same_rows(rows_of(feature_table.read_features(store)), rows_of(expected))
+
+
+def test_a_table_in_another_layout_is_refused_rather_than_taken_for_empty(spark, store):
+    feature_table.update_features(store, frame(spark, "bars", bar_rows("A", CLOSES)))
+    by_month = Partitioning.by_month_of_time("open_time")
+    with pytest.raises(ValueError, match="not partitioned by month"):
+        Store(spark, store.root).read(replace(feature_table.BAR_INDICATORS, partitioning=by_month))
 
 
 def test_the_stream_survives_revisions_idle_symbols_and_a_repeated_batch(
