@@ -27,13 +27,24 @@ UNSHOWN = frozenset(
 # Elements, roles, and words in a class or id, by which pages name what surrounds their article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 SURROUNDING_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
+    "header masthead menu modal nav navigation newsletter notice pagination popup promo related "
+    "replies share sidebar social sponsor sponsored subscribe".split()
+)
+# Words that names run together with those, as in "topnav" and "commentlist".
+PLACES = "bottom global left main page right side site sub top".split()
+SHAPES = "area bar block box container links list section slot unit wrap wrapper".split()
+# A name with one of these words, such as "has-sidebar" or "tag-cookies", describes the layout or
+# the topic and not the element.
+QUALIFIERS = frozenset("category closed has no open tag with without".split())
+# The captions with which a box says that it holds comments, adverts or other articles.
+CAPTIONS = (
+    *("comment", "comments", "reader comments", "user comments", "leave a comment"),
+    *("replies", "leave a reply", "kommentare", "commentaires", "comentarios"),
+    *("advertisement", "sponsored", "anzeige", "publicité", "publicidad"),
+    *("related articles", "related posts", "related stories", "most read", "you may also like"),
 )
-# A name with one of these words, such as "has-sidebar", describes the layout and not the element.
-QUALIFIERS = frozenset("has no with without".split())
 # With one of these words, a header is the article's own.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -55,6 +66,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_RUN_TOGETHER = re.compile(
+    f"(?:{'|'.join(PLACES)})?({'|'.join(sorted(SURROUNDING_WORDS))})(?:{'|'.join(SHAPES)})?"
+)
+_CAPTION = re.compile(rf"[\W\d]*+(?:{'|'.join(CAPTIONS)})[\W\d]*+", re.IGNORECASE)
 _MAX_DEPTH = 120
 _LONG_RUN = 8
 
@@ -63,6 +78,7 @@ class Block(NamedTuple):
     text: str
     linked: int
     is_headline: bool
+    is_paragraph: bool
 
 
 @dataclass(eq=False)
@@ -103,6 +119,7 @@ def outline(html: str) -> Node:
     builder.add_text(html[position:])
     builder.end_block()
     _prune(builder.root, False, _size(builder.root))
+    _drop_boxes(builder.root)
     return builder.root
 
 
@@ -131,7 +148,8 @@ class _Builder:
             top = self._stack[-1]
             if not top.node.children or top.node.children[-1].tag != TEXT:
                 top.node.children.append(Node(TEXT))
-            block = Block(text, min(self._linked, len(text)), top.in_headline)
+            is_paragraph = self._innermost_block() == "p"
+            block = Block(text, min(self._linked, len(text)), top.in_headline, is_paragraph)
             top.node.children[-1].blocks.append(block)
         self._parts, self._linked = [], 0
 
@@ -189,7 +207,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
 
 
 def _names_surroundings(words: set[str]) -> bool:
-    telling = words & SURROUNDING_WORDS - ({"header"} if words & ARTICLE_WORDS else set())
+    telling = {found[1] for found in map(_RUN_TOGETHER.fullmatch, words) if found}
+    telling -= {"header"} if words & ARTICLE_WORDS else set()
     return bool(telling) and not words & QUALIFIERS
 
 
@@ -212,6 +231,29 @@ def _prune(node: Node, in_article: bool, page_size: int) -> None:
         node.children += run
 
 
+def _drop_boxes(node: Node, in_article: bool = False, after_prose: bool = False) -> bool:
+    """Drop the captioned boxes and the articles within an article that follow some prose.
+
+    Returns whether any prose has been passed by the end of the node.
+    """
+    kept = []
+    for child in node.children:
+        is_article = child.tag == "article"
+        is_box = after_prose and (is_article and in_article or _is_captioned(child))
+        if not is_box or any(block.is_headline for block in child.all_blocks()):
+            kept.append(child)
+            # An article counts its prose afresh.
+            found = _drop_boxes(child, in_article or is_article, after_prose and not is_article)
+            after_prose = after_prose or found
+    node.children = [child for child in kept if child.children or child.blocks]
+    return after_prose or any(block.is_paragraph for block in node.blocks)
+
+
+def _is_captioned(node: Node) -> bool:
+    first = node.children[0].blocks[:1] if node.children else []
+    return any(_CAPTION.fullmatch(block.text) and not block.linked for block in first)
+
+
 def _holds_article(node: Node, in_article: bool, page_size: int) -> bool:
     """Whether an element that is named like surroundings wraps the article, or its headline."""
     tags = {each.tag for each in node.walk()}

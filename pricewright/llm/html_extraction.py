@@ -9,7 +9,7 @@ and the part of the page in which the content gathers is its article.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, chain, groupby
+from itertools import batched, chain, dropwhile, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +27,12 @@ from pricewright.session import materialize
 CONSTANT_SHARE = 0.8
 PAGES_FOR_MIXED_SLOT = 5
 LINK_SHARE = 0.6
+# A paragraph of this many characters is prose even if all of it is a link.
+PROSE_CHARS = 100
 # The share of the content that makes a part the article: by itself, and with a tag or headline.
 DOMINANT_SHARE, MARKED_SHARE = 0.6, 0.3
+# The share by which a sidebar has more text in common with other pages than the article has.
+FIXTURE_SHARE = 0.5
 
 # Children are matched in windows of this many, which keeps very wide pages linear.
 _WINDOW = 48
@@ -95,8 +99,11 @@ class Slot:
     blocks: Counter = field(default_factory=Counter)
     template: frozenset = frozenset()
     is_menu: bool = False
-    # The characters of content at and below the slot, summed over the pages.
+    # The characters at and below the slot, summed over the pages: all of them, the content, and
+    # those that most pages have in common, be they template or the body of near copies.
+    size: int = 0
     content: int = 0
+    common: int = 0
 
 
 def match_trees(slot: Slot | Node, node: Node) -> list[tuple[Slot | Node, Node]]:
@@ -167,18 +174,22 @@ class Wrapper:
         sizes = {block: len(block.text) * pages for block, pages in slot.blocks.items()}
         needed = max(CONSTANT_SHARE * slot.pages, 2)
         constant = {block for block, pages in slot.blocks.items() if pages >= needed}
+        common = sum(sizes[block] for block in constant)
         if len(constant) < len(sizes):
             # If most of a varying slot is constant, the pages are near copies.
-            is_minor = 2 * sum(sizes[block] for block in constant) < sum(sizes.values())
+            is_minor = 2 * common < sum(sizes.values())
             constant = constant if is_minor and slot.pages >= PAGES_FOR_MIXED_SLOT else set()
         slot.template = frozenset(constant)
 
         varying = sum(size for block, size in sizes.items() if block not in constant)
         body = (block for block in sizes if block not in constant and not block.is_headline)
-        slot.is_menu = sum(b.linked * slot.blocks[b] for b in body) > LINK_SHARE * varying
+        entries = (b for b in body if not b.is_paragraph or len(b.text) < PROSE_CHARS)
+        slot.is_menu = sum(b.linked * slot.blocks[b] for b in entries) > LINK_SHARE * varying
         for child in slot.children:
             self._judge(child)
         slot.content = (0 if slot.is_menu else varying) + sum(c.content for c in slot.children)
+        slot.size = sum(sizes.values()) + sum(child.size for child in slot.children)
+        slot.common = common + sum(child.common for child in slot.children)
 
     def _content(self, node: Node) -> float:
         return self._slots[node].content / self._slots[node].pages
@@ -195,13 +206,24 @@ class Wrapper:
             if marked and (titled or self._content(marked) >= MARKED_SHARE * self._content(node)):
                 node = marked
 
-        headlines = []
+        opening, closing = [], []
         while node.tag != "article" and (best := self._main_child(node)):
-            if not self._has_headline(best):
-                before = node.children[: node.children.index(best)]
-                headlines += filter(self._has_headline, before)
+            place = node.children.index(best)
+            before = list(dropwhile(lambda n: not self._has_headline(n), node.children[:place]))
+            # A headline outside the richest part heads the prose on both sides of that part, too.
+            if before and not self._has_headline(best):
+                opening += (n for n in before if self._has_headline(n) or self._is_prose(n, best))
+                closing[:0] = (n for n in node.children[place + 1 :] if self._is_prose(n, best))
             node = best
-        return [*headlines, node]
+        return [*opening, node, *closing]
+
+    def _is_prose(self, node: Node, body: Node) -> bool:
+        """Whether a container has varying text, as paragraphs or in the form of the body."""
+        if self._is_fixture(node, body) or [child.tag for child in node.children] != [TEXT]:
+            return False
+        are_paragraphs = [block.is_paragraph for block in node.all_blocks()]
+        is_alike = node.label == body.label and len(are_paragraphs) == len(body.all_blocks()) == 1
+        return all(are_paragraphs) or is_alike
 
     def _main_child(self, node: Node) -> Node | None:
         """The container that has the article to itself, if one of a node's children does."""
@@ -218,7 +240,13 @@ class Wrapper:
         """Whether a sibling belongs with the richest one: as loose prose, or as a like section."""
         if other.tag == TEXT:
             return self._content(other) > 0 and not all(b.is_headline for b in other.blocks)
-        return other.label == best.label and bool(other.name or other.tag == "section")
+        is_alike = other.label == best.label and bool(other.name or other.tag == "section")
+        return is_alike and not self._is_fixture(other, best)
+
+    def _is_fixture(self, node: Node, body: Node) -> bool:
+        """Whether a node changes far less from page to page than the body does."""
+        own, other = self._slots[node], self._slots[body]
+        return own.common / own.size > other.common / other.size + FIXTURE_SHARE
 
 
 def _extract_cohort(host: str, rows: Iterator[dict]) -> Iterator[dict]:

@@ -87,6 +87,44 @@ def test_a_headline_marks_the_article_among_long_unnamed_neighbours():
     assert extracted(page) == ["\n".join(story(0))]
 
 
+LAYOUTS = {
+    "captioned comments": "<div><h1>{title}</h1>{body}</div><div><h3>2 Comments</h3>{other}</div>",
+    "comments within": "<article><h1>{title}</h1>{body}<div><h2>Kommentare:</h2>{other}</article>",
+    "article within": "<article><h1>{title}</h1>{body}<div><article>{other}</article></article>",
+    "run-together names": "<article><h1>{title}</h1><div id=topadbox>{other}</div>{body}",
+    "topics as classes": '<article class="tag-cookies comments-open"><h2>{title}</h2>{body}',
+    "split by an advert": "<main><h1>{title}</h1><div id=a>{lead}</div><div id=ad>{other}</div>"
+    "<div id=b>{rest}</div></main>",
+    "linked quotation": "<article><h1>{title}</h1><div><a href=/>{lead}</a></div>{rest}</article>",
+}
+
+
+@pytest.mark.parametrize("pages", [1, 3, 12])
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_the_whole_article_and_nothing_else_comes_out_of_a_layout(layout, pages):
+    def page(number: int) -> str:
+        title, *paragraphs = story(number)
+        lead, *rest = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        rest, other = "".join(rest), f"<p>{prose(-number - 1, 300)}</p>"
+        return layout.format(title=title, lead=lead, rest=rest, body=lead + rest, other=other)
+
+    assert extracted(*map(page, range(pages))) == ["\n".join(story(n)) for n in range(pages)]
+
+
+def test_a_column_that_hardly_changes_is_no_part_of_the_article():
+    def page(number: int) -> str:
+        title, *paragraphs = story(number)
+        return f"""<div class=col><h1>{title}</h1><p>{"<p>".join(paragraphs)}</div>
+            <div class=col><p>{prose("about us", 40)}<p>Visitor number {number}</div>"""
+
+    assert extracted(*map(page, range(3))) == ["\n".join(story(n)) for n in range(3)]
+
+
+def test_a_caption_before_all_prose_drops_nothing():
+    page = f"<div><h2>Comment</h2><p>{prose(1, 30)}</div>"
+    assert extracted(page) == [f"Comment\n{prose(1, 30)}"]
+
+
 @pytest.mark.parametrize("pages", [2, 8])
 def test_near_copies_keep_the_paragraphs_that_they_share(pages):
     stories = [[*story(1), f"Update {n}"] for n in range(pages)]
