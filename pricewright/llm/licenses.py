@@ -26,6 +26,7 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublic
 
 # A stretch ends where this many bigrams in a row occur in no template.
 _MAX_GAP = 12
+_CELLS_AT_ONCE = 1 << 14
 _ROUNDING = 1e-9
 _MATCH = pa.struct(
     {"license": pa.string(), "dice": pa.float64(), "at_word": pa.int64(), "words": pa.int64()}
@@ -126,22 +127,34 @@ class LicenseMatcher:
         self, hashes: np.ndarray, places: np.ndarray, size: int
     ) -> Iterator[tuple[float, int, int]]:
         """Yield the best passage from each place of a template's bigram, if it is good enough."""
-        wanted, limit = set(hashes[places].tolist()), int(size / self._size_ratio)
         # Repeated bigrams do not make a passage's set larger, so its length needs its own bound.
-        reach = 2 * limit
+        reach = 2 * int(size / self._size_ratio)
         ahead = np.searchsorted(places, places + reach) - np.arange(len(places))
-        for first in places[ahead >= self._size_ratio * size].tolist():
-            seen, shared, best = set(), 0, (0.0, first, first)
-            passage = hashes[first : min(first + reach, places[-1] + 1)].tolist()
-            for last, bigram in enumerate(passage, first):
-                shared += bigram in wanted and bigram not in seen
-                seen.add(bigram)
-                if len(seen) > limit:
-                    break
-                if (dice := 2 * shared / (len(seen) + int(size))) > best[0]:
-                    best = dice, first, last
-            if best[0] >= self._threshold:
-                yield best
+        origin, stretch = int(places[0]), hashes[places[0] : places[-1] + 1]
+        starts = places[ahead >= self._size_ratio * size] - origin
+        # One more cell, which is new to no passage, stands for all that lies past the stretch.
+        previous = np.append(_previous_occurrences(stretch), len(stretch))
+        wanted = np.zeros(len(previous), bool)
+        wanted[places - origin] = True
+
+        steps = np.arange(min(reach, len(stretch)))
+        at_once = max(_CELLS_AT_ONCE // len(steps), 1)
+        for done in range(0, len(starts), at_once):
+            firsts = starts[done : done + at_once, None]
+            cells = np.minimum(firsts + steps, len(stretch))
+            new = previous[cells] < firsts
+            dice = 2 * (new & wanted[cells]).cumsum(axis=1) / (new.cumsum(axis=1) + size)
+            for row in np.flatnonzero(dice.max(axis=1) >= self._threshold):
+                first, length = origin + int(firsts[row, 0]), int(dice[row].argmax())
+                yield float(dice[row, length]), first, first + length
+
+
+def _previous_occurrences(values: np.ndarray) -> np.ndarray:
+    """Return where each value last occurred before, or -1."""
+    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    repeats = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    previous[order[repeats + 1]] = order[repeats]
+    return previous
 
 
 def _bigrams(texts: pa.Array) -> Words:
