@@ -72,6 +72,10 @@ _NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"],
+    "EPL-1.0": ["the Eclipse Public License v1.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "Unlicense": ["the Unlicense"],
     "CC0-1.0": ["CC0 1.0"],
 }
 _GNU_LICENSES = (
@@ -86,7 +90,9 @@ _COMMONS_TERMS = {
     "SA": "ShareAlike",
 }
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_PHRASES = ("licensed under", "released under", "distributed under", "available under")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+# A longer phrase would reach the threshold with the name of any licence after it.
+_PHRASES = ("licensed under", "released under", "distributed under", "available under", "terms of")
 
 
 def default_templates() -> list[Template]:
@@ -98,7 +104,7 @@ def default_templates() -> list[Template]:
             templates.append(Template(f"{short}-{float(version)}", notice))
     for identifier, names in _names():
         notices = [f"{phrase} {name}" for phrase in _PHRASES for name in names]
-        notices.append(f"SPDX-License-Identifier: {identifier}")
+        notices += [f"SPDX-License-Identifier: {identifier}", f"License: {identifier}"]
         templates += [Template(identifier, notice) for notice in notices]
     return templates
 
@@ -110,7 +116,8 @@ def _names() -> Iterator[tuple[str, list[str]]]:
             names = [f"the {name}, version {version}", f"the {name} v{version}"]
             yield f"{short}-{float(version)}", [*names, f"the {short}v{version}"]
     for terms in _COMMONS_LICENSES:
-        spelt = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        for version in ("3.0", "4.0"):
+        current = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
+        for version in _COMMONS_VERSIONS:
+            spelt = current if version == "4.0" else current.replace("NoDerivatives", "NoDerivs")
             names = [f"{article} Creative Commons {spelt} {version}" for article in ("a", "the")]
             yield f"CC-{terms}-{version}", [f"CC {terms} {version}", *names]

@@ -37,6 +37,21 @@ def test_every_template_is_recognised_as_its_own_licence():
     assert [[match[:3] for match in own] for own in found] == [[(t[0], 1, 30)] for t in templates]
 
 
+def test_common_notices_name_the_licence_with_all_of_its_terms():
+    commons = "This work is licensed under a Creative Commons Attribution"
+    notices = {
+        f"{commons}-NonCommercial-NoDerivs 3.0 Unported License.": ["CC-BY-NC-ND-3.0"],
+        f"{commons}-ShareAlike 2.0 Generic License.": ["CC-BY-SA-2.0"],
+        "Licensed under the terms of the MIT license.": ["MIT"],
+        "Made available under the terms of the Eclipse Public License 2.0.": ["EPL-2.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "license: cc-by-sa-4.0": ["CC-BY-SA-4.0"],
+        "Licensed under the terms of the agreement. The license, the terms of the lease.": [],
+    }
+    found = LicenseMatcher(default_templates(), THRESHOLD).scan(pa.array(list(notices)))
+    assert [[match.license for match in own] for own in found] == list(notices.values())
+
+
 def test_changed_wordings_several_notices_and_odd_rows(spark):
     commented = edited(WORDINGS["MIT"], 4, 0).upper().replace(", ", ",\n// ")
     planted = [
