@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
+from string import digits, punctuation
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -30,21 +31,21 @@ SURROUNDING_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
     "header masthead menu modal nav navigation newsletter notice pagination popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe".split()
+    "replies share sidebar social sponsor sponsored submenu subnav subscribe".split()
 )
 # Words that names run together with those, as in "topnav" and "commentlist".
-PLACES = "bottom global left main page right side site sub top".split()
+PLACES = "bottom global left main page right side site top".split()
 SHAPES = "area bar block box container links list section slot unit wrap wrapper".split()
 # A name with one of these words, such as "has-sidebar" or "tag-cookies", describes the layout or
 # the topic and not the element.
 QUALIFIERS = frozenset("category closed has no open tag with without".split())
-# The captions with which a box says that it holds comments, adverts or other articles.
-CAPTIONS = (
+# The captions with which a box says that it lists comments or other articles, or is an advert.
+LIST_CAPTIONS = (
     *("comment", "comments", "reader comments", "user comments", "leave a comment"),
     *("replies", "leave a reply", "kommentare", "commentaires", "comentarios"),
-    *("advertisement", "sponsored", "anzeige", "publicité", "publicidad"),
     *("related articles", "related posts", "related stories", "most read", "you may also like"),
 )
+ADVERT_CAPTIONS = ("advertisement", "sponsored", "anzeige", "publicité", "publicidad")
 # With one of these words, a header is the article's own.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -69,7 +70,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RUN_TOGETHER = re.compile(
     f"(?:{'|'.join(PLACES)})?({'|'.join(sorted(SURROUNDING_WORDS))})(?:{'|'.join(SHAPES)})?"
 )
-_CAPTION = re.compile(rf"[\W\d]*+(?:{'|'.join(CAPTIONS)})[\W\d]*+", re.IGNORECASE)
+_ADVERT_BLOCKS = 3
 _MAX_DEPTH = 120
 _LONG_RUN = 8
 
@@ -234,7 +235,7 @@ def _prune(node: Node, in_article: bool, page_size: int) -> None:
 def _drop_boxes(node: Node, in_article: bool = False, after_prose: bool = False) -> bool:
     """Drop the captioned boxes and the articles within an article that follow some prose.
 
-    Returns whether any prose has been passed by the end of the node.
+    Returns whether, by the end of the node, there has been prose since the last headline.
     """
     kept = []
     for child in node.children:
@@ -243,15 +244,20 @@ def _drop_boxes(node: Node, in_article: bool = False, after_prose: bool = False)
         if not is_box or any(block.is_headline for block in child.all_blocks()):
             kept.append(child)
             # An article counts its prose afresh.
-            found = _drop_boxes(child, in_article or is_article, after_prose and not is_article)
-            after_prose = after_prose or found
+            after_prose = after_prose and not is_article
+            after_prose = _drop_boxes(child, in_article or is_article, after_prose)
     node.children = [child for child in kept if child.children or child.blocks]
-    return after_prose or any(block.is_paragraph for block in node.blocks)
+    for block in node.blocks:
+        after_prose = block.is_paragraph or after_prose and not block.is_headline
+    return after_prose
 
 
 def _is_captioned(node: Node) -> bool:
-    first = node.children[0].blocks[:1] if node.children else []
-    return any(_CAPTION.fullmatch(block.text) and not block.linked for block in first)
+    if not node.children or not (blocks := node.children[0].blocks) or blocks[0].linked:
+        return False
+    caption = blocks[0].text.strip(f" {digits}{punctuation}").lower()
+    is_advert = caption in ADVERT_CAPTIONS and len(node.all_blocks()) <= _ADVERT_BLOCKS
+    return is_advert or caption in LIST_CAPTIONS
 
 
 def _holds_article(node: Node, in_article: bool, page_size: int) -> bool:

@@ -210,10 +210,12 @@ class Wrapper:
         while node.tag != "article" and (best := self._main_child(node)):
             place = node.children.index(best)
             before = list(dropwhile(lambda n: not self._has_headline(n), node.children[:place]))
-            # A headline outside the richest part heads the prose on both sides of that part, too.
+            after = node.children[place + 1 :]
             if before and not self._has_headline(best):
                 opening += (n for n in before if self._has_headline(n) or self._is_prose(n, best))
-                closing[:0] = (n for n in node.children[place + 1 :] if self._is_prose(n, best))
+                # A headline that lies loose in a container heads all the prose in it.
+                if before[0].tag == TEXT and node.tag != "html":
+                    closing[:0] = (n for n in after if self._is_prose(n, best))
             node = best
         return [*opening, node, *closing]
 

@@ -95,6 +95,8 @@ LAYOUTS = {
     "topics as classes": '<article class="tag-cookies comments-open"><h2>{title}</h2>{body}',
     "split by an advert": "<main><h1>{title}</h1><div id=a>{lead}</div><div id=ad>{other}</div>"
     "<div id=b>{rest}</div></main>",
+    "subheading": "<article><h1>{title}</h1><div class=subheader>{lead}</div>{rest}</article>",
+    "teaser": "<div id=a><h1>{title}</h1></div><div id=b>{body}</div><div><p>More on {title}</div>",
     "linked quotation": "<article><h1>{title}</h1><div><a href=/>{lead}</a></div>{rest}</article>",
 }
 
@@ -120,9 +122,18 @@ def test_a_column_that_hardly_changes_is_no_part_of_the_article():
     assert extracted(*map(page, range(3))) == ["\n".join(story(n)) for n in range(3)]
 
 
-def test_a_caption_before_all_prose_drops_nothing():
-    page = f"<div><h2>Comment</h2><p>{prose(1, 30)}</div>"
-    assert extracted(page) == [f"Comment\n{prose(1, 30)}"]
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div><h2>Comment</h2>",
+        "<div><p>Welcome</div><h1>Title</h1><div><h2>Comment</h2>",
+        "<h1>Title</h1><p>In short<div><p>Advertisement",
+    ],
+)
+def test_a_caption_at_the_head_of_the_body_does_not_drop_it(opening):
+    _, *paragraphs = story(2)
+    [text] = extracted(f"{opening}<p>{'<p>'.join(paragraphs)}</div>")
+    assert text.endswith("\n".join(paragraphs))
 
 
 @pytest.mark.parametrize("pages", [2, 8])
