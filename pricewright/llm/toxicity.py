@@ -55,7 +55,8 @@ def fit_toxicity(
     """Fit a model to the documents that ``labels`` marks as toxic (1) or ordinary (0).
 
     Each class is represented by its distinct texts with the least hashes, up to
-    ``max_rows_per_class`` and ``max_bytes_per_class``. That bounds the size of the model.
+    ``max_rows_per_class`` and ``max_bytes_per_class``. That bounds the size of the model. In the
+    curve, an example weighs as many texts as it stands for, so the classes keep their true shares.
 
     Rows with a null id or label are left out, an id with both labels is toxic, and copies of a
     text count once, as do most near copies. If either class has no example, all texts with words
@@ -68,9 +69,10 @@ def fit_toxicity(
     texts = texts.withColumns({"hash": F.xxhash64("text"), "bytes": F.octet_length("text")})
 
     with Scratch(spark) as scratch:
-        labelled = texts.drop("text").join(marks, "id").where(F.col("bytes") <= max_bytes_per_class)
+        labelled = texts.drop("text").join(marks, "id")
         labelled = labelled.groupBy("hash", "bytes").agg(F.max("marked").alias("marked"))
-        chosen = _least_hashes(scratch.keep(labelled), max_rows_per_class, max_bytes_per_class)
+        labelled = scratch.keep(labelled)
+        chosen, rates = _least_hashes(labelled, max_rows_per_class, max_bytes_per_class)
         examples = texts.join(broadcast_if_small(chosen), ["hash", "bytes"])
         examples = scratch.keep(_one_of_each_family(examples))
 
@@ -80,13 +82,14 @@ def fit_toxicity(
         held_back = F.pmod("family", F.lit(_FOLDS)) == 0
         trial = fit(examples.where(~held_back))
         unseen = examples.where(held_back).select(_evidence(trial, "text").alias("x"), "marked")
-        curve = _fit_curve(unseen.toArrow().drop_null())
+        curve = _fit_curve(unseen.toArrow().drop_null(), rates)
         trial.destroy()
         tables = fit(examples)
         if curve is None:
             seen = examples.select(_evidence(tables, "text").alias("x"), "marked").toArrow()
             seen = seen.drop_null()
-            curve = _fit_curve(seen) or (10.0 if any(seen["marked"].to_pylist()) else -10.0, 0.0)
+            flat = 10.0 if any(seen["marked"].to_pylist()) else -10.0, 0.0
+            curve = _fit_curve(seen, rates) or flat
         return ToxicityModel(tables, *curve)
 
 
@@ -114,14 +117,20 @@ def drop_toxic(
     return docs.where(model.score(text_column) < threshold)
 
 
-def _least_hashes(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    within_bounds = F.lit(False)
-    for in_class in (F.col("marked"), ~F.col("marked")):
+def _least_hashes(
+    labelled: DataFrame, max_rows: int, max_bytes: int
+) -> tuple[DataFrame, dict[bool, float]]:
+    """Return a bounded sample of each class, and the share of each class that is in it."""
+    totals = dict(labelled.groupBy("marked").count().collect())
+    within_bounds, rates = F.lit(False), {}
+    for marked, total in totals.items():
+        in_class = (F.col("marked") == marked) & (F.col("bytes") <= max_bytes)
         least = labelled.where(in_class).orderBy("hash").limit(max_rows).toArrow().sort_by("hash")
         hashes = least["hash"].to_numpy()[np.cumsum(least["bytes"].to_numpy()) <= max_bytes]
+        rates[marked] = len(hashes) / total
         if len(hashes):
             within_bounds |= in_class & (F.col("hash") <= int(hashes[-1]))
-    return labelled.where(within_bounds)
+    return labelled.where(within_bounds), rates
 
 
 def _one_of_each_family(examples: DataFrame) -> DataFrame:
@@ -153,17 +162,22 @@ def _evidence(tables: Broadcast, text: str | Column) -> Column:
     return F.asinh(log_likelihood_ratio(text_of(text)) / _EVIDENCE_UNIT)
 
 
-def _fit_curve(points: pa.Table) -> tuple[float, float] | None:
-    """Fit a logistic curve of ``marked`` over ``x`` by Newton's method, if both classes occur."""
+def _fit_curve(points: pa.Table, rates: dict[bool, float]) -> tuple[float, float] | None:
+    """Fit a logistic curve of ``marked`` over ``x`` by Newton's method, if both classes occur.
+
+    Each point counts inversely to the rate at which its class was sampled.
+    """
     marked = points["marked"].to_numpy().astype(float)
     if len(np.unique(marked)) < 2:
         return None
     inputs = np.column_stack([np.ones(len(marked)), points["x"].to_numpy()])
+    counts = 1 / np.where(marked, rates[True], rates[False])
+    counts /= counts.mean()
     weights = np.zeros(2)
     for _ in range(100):
         fitted = logistic(inputs @ weights)
-        gradient = inputs.T @ (fitted - marked) + _RIDGE * weights
-        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(2)
+        gradient = inputs.T @ (counts * (fitted - marked)) + _RIDGE * weights
+        curvature = inputs.T * (counts * fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
     return float(weights[0]), float(weights[1])

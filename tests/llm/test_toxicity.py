@@ -104,6 +104,21 @@ def test_the_sample_bounds_the_model(labelled):
     assert 0 < len(ClassModels(*model.tables.value).words) <= 2 * 2_000 / len("w1 ")
 
 
+def test_false_alarms_stay_level_when_only_the_ordinary_class_is_thinned(spark):
+    # One text in ten is toxic, but only a third of those show it. So a text without the insult is
+    # toxic in 7% of all cases, and in 40% of a sample with equal classes.
+    texts = [(n, with_phrase(n, "wet sock" if n % 30 == 0 else "")) for n in range(4000)]
+    docs = frame(spark, "doc_id bigint, text string", texts)
+    labels = frame(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(3000)])
+    unseen = docs.where("doc_id >= 3000 AND doc_id % 10 > 0")
+
+    def false_alarms(**bounds: int) -> int:
+        model = fit_toxicity(docs, labels, **bounds)
+        return score_toxicity(unseen, model).where("predicted = 1").count()
+
+    assert false_alarms(max_rows_per_class=300) <= false_alarms() + 0.02 * unseen.count()
+
+
 def test_without_toxic_examples_nothing_is_rejected(labelled):
     docs, labels = labelled
     for few in (labels.limit(0), labels.where("toxic = 0")):
