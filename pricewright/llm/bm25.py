@@ -61,21 +61,30 @@ class Index(NamedTuple):
     deferred_weights: np.ndarray
 
 
-def build_index(entries: Words, statistics: Statistics, deferred_share: float = 0.0) -> Index:
-    """Index entries of at least one word each, for thresholds above ``deferred_share``."""
-    terms, term = np.unique(entries.hashes, return_inverse=True)
-    pairs, repeats = np.unique(term << 32 | entries.owners, return_counts=True)
-    term, entry = pairs >> 32, pairs & 0xFFFFFFFF
+def word_shares(entries: Words, statistics: Statistics) -> np.ndarray:
+    """Return each word's share of its entry's score. The repeats of a term divide its weight."""
+    *_, weights, pair_of_word = _weigh(entries, statistics)
+    return (weights / np.bincount(pair_of_word))[pair_of_word]
 
-    frequency = statistics.frequencies[find(statistics.terms, terms)][term]
-    rarity = np.log1p((statistics.entries - frequency + 0.5) / (frequency + 0.5))
-    length = entries.lengths[entry] / statistics.mean_length
-    weights = rarity * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * length))
-    weights /= np.bincount(entry, weights)[entry]
+
+def build_index(
+    entries: Words,
+    statistics: Statistics,
+    deferred_share: float = 0.0,
+    boosts: np.ndarray | None = None,
+) -> Index:
+    """Index entries of at least one word each, for thresholds above ``deferred_share``.
+
+    An entry's scores are multiplied by its boost, which lowers the threshold for it alone.
+    """
+    terms, pairs, frequency, weights, _ = _weigh(entries, statistics)
+    term, entry = pairs >> 32, pairs & 0xFFFFFFFF
 
     commonest_first = np.lexsort((-frequency, entry))
     # The weights of each entry before it add up to 1.
     so_far = np.cumsum(weights[commonest_first]) - entry[commonest_first]
+    if boosts is not None:
+        weights, so_far = weights * boosts[entry], so_far * boosts[entry[commonest_first]]
     deferred = commonest_first[so_far < deferred_share]
     posted = np.delete(np.arange(len(pairs)), deferred)
 
@@ -121,6 +130,19 @@ def search(
         yield Hits(askers[found], entries[found], scores[found])
 
 
+def _weigh(entries: Words, statistics: Statistics) -> tuple[np.ndarray, ...]:
+    """Return the terms, the term-entry pairs with frequency and weight, and each word's pair."""
+    terms, term = np.unique(entries.hashes, return_inverse=True)
+    pairs, pair_of_word = np.unique(term << 32 | entries.owners, return_inverse=True)
+    term, entry, repeats = pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(pair_of_word)
+
+    frequency = statistics.frequencies[find(statistics.terms, terms)][term]
+    rarity = np.log1p((statistics.entries - frequency + 0.5) / (frequency + 0.5))
+    length = entries.lengths[entry] / statistics.mean_length
+    weights = rarity * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * length))
+    return terms, pairs, frequency, weights / np.bincount(entry, weights)[entry], pair_of_word
+
+
 def _live_blocks(
     index: Index, queries: np.ndarray, terms: np.ndarray, width: int, threshold: float
 ) -> Iterator[np.ndarray]:

@@ -1,15 +1,16 @@
 """Finding benchmark items in training documents.
 
-The items are indexed for BM25. Every passage of every document is a query that retrieves all the
-items above a score threshold, and each of those is verified by how much of its question and of
-its answer stands around the passage word for word.
+The items are indexed for BM25. Every passage of a document is a query that retrieves all the items
+above a score threshold, and each of those is verified by how much of its question and of its answer
+stands around the passage word for word. A document that shares no run of words with any item would
+pass no verification, and is not searched.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import find, list_array, offsets_of, ranges, run_offsets, slices
-from pricewright.llm.bm25 import Index, Statistics, build_index, search
+from pricewright.llm.bm25 import Index, Statistics, build_index, search, word_shares
 from pricewright.llm.frames import address_of, addressed, broadcast_if_small, text_of
-from pricewright.llm.words import Words, split_words, window_hashes
+from pricewright.llm.words import Words, ngrams, split_words, window_hashes
 from pricewright.session import Scratch, materialize
 
 # Fields are indexed in entries of at most this many words. Passages are twice as long and start
@@ -29,6 +30,7 @@ STRIDE = 64
 
 # The part of the score threshold that an entry's commonest words may make up without postings.
 _DEFERRED = 0.6
+_ROUNDING = 1e-6
 
 _LEAK = "item bigint, bm25 double, question_overlap double, answer_overlap double, at_word bigint"
 
@@ -37,10 +39,14 @@ _LEAK = "item bigint, bm25 double, question_overlap double, answer_overlap doubl
 class Benchmark:
     """A table of test items, and what counts as a leak of one.
 
-    An item is retrieved if a passage holds ``min_score`` of the BM25 weight of one of its entries.
-    It has leaked if runs of ``run_words`` words that it shares with the text around the passage
-    cover ``min_overlap`` of its question or of its answer. Case and punctuation do not count. A
-    field shorter than a run could be there by chance: its overlap is reported, but proves no leak.
+    An item has leaked if it shares runs of ``run_words`` words with the text around a retrieved
+    passage, and they cover ``min_overlap`` of its question or of its answer. Case and punctuation
+    do not count. A field shorter than a run could be there by chance: its overlap is reported, but
+    proves no leak.
+
+    An item is retrieved if a passage holds ``min_score`` of the BM25 weight of one of its entries,
+    or the least weight that ``min_overlap`` can have there. So no copy of that much of a field is
+    missed, however common its words are.
 
     The index goes to the executors in parts of about ``index_words`` words, and the documents are
     read once for each part. The parts share their statistics, so they change no result.
@@ -62,7 +68,9 @@ def find_contamination(
     """Return each row's id, whether it is ``contaminated``, and its ``leaks``.
 
     A leak has the ``item_id``, its best ``bm25`` share, ``question_overlap``, ``answer_overlap``
-    (null for a field without words) and ``at_word``, the start of its first retrieved passage.
+    (null for a field without words) and ``at_word``: the start of the first passage that reaches
+    ``min_score``, or else of the best one.
+
     Null and empty texts are clean, and null and empty items leak nowhere. Each row is judged on its
     own whole text, so ids may be null or repeated. With no items every row is clean; no rows give
     no rows. Other columns are ignored.
@@ -125,23 +133,31 @@ class _IndexPart:
 
     def scan(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of ``address`` and ``text`` into their leaks."""
-        index, item_of_entry, numbers, fields = self.tables.value
+        index, boosts, item_of_entry, numbers, fields, runs = self.tables.value
         index, fields = Index(*index), [Words(*field) for field in fields]
         types = pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()
         names = ["address", *(field.split()[0] for field in _LEAK.split(","))]
 
+        @cache
+        def runs_of(item: int) -> list[int]:
+            own = [window_hashes(field.of(item), self.run_words) for field in fields]
+            return np.concatenate(own).tolist()
+
         for batch in slices(batches):
             words, retrieved, leaks = split_words(batch["text"]), defaultdict(list), []
-            for text, start, entry, score in _retrieve(index, words, self.min_score):
-                retrieved[text, item_of_entry[entry]].append((start, score))
+            shared = _shared_runs(ngrams(words, self.run_words), runs)
+            for text, start, entry, score in _retrieve(index, words, list(shared), self.min_score):
+                if not shared[text].isdisjoint(runs_of(item := item_of_entry[entry])):
+                    retrieved[text, item].append((start, score / float(boosts[entry])))
             for (text, item), passages in retrieved.items():
                 starts, scores = zip(*passages)
                 around = words.of(text)[max(min(starts) - STRIDE, 0) : max(starts) + 3 * STRIDE]
                 own = [field.of(item) for field in fields]
                 overlaps = [_overlap(field, around, self.run_words) for field in own]
                 if any(map(self._proves_leak, own, overlaps)):
-                    best = round(max(scores), 6)
-                    leaks.append((text, numbers[item], best, *overlaps, min(starts)))
+                    clear = min(self.min_score, max(scores)) - _ROUNDING
+                    at_word = min(start for start, score in passages if score >= clear)
+                    leaks.append((text, numbers[item], round(max(scores), 6), *overlaps, at_word))
             if leaks:
                 texts, *columns = zip(*leaks)
                 arrays = [batch["address"].take(list(texts)), *map(pa.array, columns, types)]
@@ -185,7 +201,7 @@ def _index_parts(items: DataFrame, benchmark: Benchmark, scratch: Scratch) -> It
     starts = f"sequence(0, size(field) - 1, {STRIDE})"
     entry = f"slice(field, 1 + greatest(least(start, size(field) - {STRIDE}), 0), {STRIDE})"
     entries = fields.where(F.size("field") >= benchmark.run_words).selectExpr(
-        "item", f"explode(transform({starts}, start -> {entry})) AS words"
+        "item", "size(field) AS length", f"explode(transform({starts}, start -> {entry})) AS words"
     )
     count, words = entries.agg(F.count("*"), F.sum(F.size("words"))).first()
     terms = entries.select("item", F.explode(F.array_distinct("words")).alias("term"))
@@ -205,24 +221,56 @@ def _index_parts(items: DataFrame, benchmark: Benchmark, scratch: Scratch) -> It
         counts = own_terms["count"].to_numpy()[order]
         statistics = Statistics(count, words / count, hashes[order], counts)
         numbers = own_items["item"].to_numpy()
+        indexed, lengths = _as_words(own_entries["words"]), own_entries["length"].to_numpy()
+        least = _least_scores(indexed, lengths, statistics, benchmark.min_overlap)
+        boosts = np.maximum(benchmark.min_score / least * (1 + _ROUNDING), 1)
+        own_fields = [_as_words(own_items[field]) for field in ("question", "answer")]
+        runs = [ngrams(field, benchmark.run_words).hashes for field in own_fields]
         tables = (
-            tuple(build_index(_as_words(own_entries["words"]), statistics, deferred_share)),
+            tuple(build_index(indexed, statistics, deferred_share, boosts)),
+            boosts,
             find(numbers, own_entries["item"].to_numpy()),
             numbers,
-            [tuple(_as_words(own_items[field])) for field in ("question", "answer")],
+            [tuple(field) for field in own_fields],
+            np.unique(np.concatenate(runs)),
         )
         shared = items.sparkSession.sparkContext.broadcast(tables)
         yield _IndexPart(shared, benchmark.min_score, benchmark.min_overlap, benchmark.run_words)
 
 
+def _least_scores(
+    entries: Words, field_lengths: np.ndarray, statistics: Statistics, min_overlap: float
+) -> np.ndarray:
+    """Return a score for each entry, of which a field with ``min_overlap`` reaches at least one."""
+    covered = np.maximum(np.ceil(min_overlap * field_lengths - _ROUNDING), 1)
+    earlier = (field_lengths - 1) // STRIDE
+    tail = field_lengths - earlier * STRIDE
+    # At worst the covered words spread evenly over the entries, of which the last adds only a tail.
+    needed = np.ceil(np.maximum(covered / (earlier + 1), (covered - tail) / np.maximum(earlier, 1)))
+    shares, owners = word_shares(entries, statistics), entries.owners
+    lightest_first = shares[np.lexsort((shares, owners))]
+    return np.bincount(owners, lightest_first * (ranges(0, entries.lengths) < needed[owners]))
+
+
 def _as_words(column: pa.ChunkedArray) -> Words:
     lists = column.combine_chunks()
     hashes = lists.flatten().to_numpy().view(np.uint64)
     return Words(hashes, offsets_of(lists.value_lengths().to_numpy()))
 
 
-def _retrieve(index: Index, words: Words, min_score: float) -> Iterator[tuple]:
-    """Yield the text, the passage's first word, the entry and the score of every hit."""
+def _shared_runs(runs: Words, known: np.ndarray) -> dict[int, set[int]]:
+    """Return the ``known`` runs of each text that has any."""
+    found, shared = find(known, runs.hashes) >= 0, defaultdict(set)
+    for text, run in zip(runs.owners[found].tolist(), runs.hashes[found].tolist()):
+        shared[text].add(run)
+    return shared
+
+
+def _retrieve(index: Index, words: Words, chosen: list[int], min_score: float) -> Iterator[tuple]:
+    """Yield the text, the passage's first word, the entry and the score of chosen texts' hits."""
+    if not chosen:
+        return
+    words = Words(np.concatenate([*map(words.of, chosen)]), offsets_of(words.lengths[chosen]))
     passages = np.maximum(-(-words.lengths // STRIDE) - 1, 1)
     first_passages = offsets_of(passages)
     terms = find(index.terms, words.hashes)
@@ -237,6 +285,7 @@ def _retrieve(index: Index, words: Words, min_score: float) -> Iterator[tuple]:
     for hits in search(index, pairs >> 32, pairs & 0xFFFFFFFF, min_score):
         texts = np.searchsorted(first_passages, hits.queries, "right") - 1
         starts = (hits.queries - first_passages[texts]) * STRIDE
+        texts = np.take(chosen, texts)
         yield from zip(texts.tolist(), starts.tolist(), hits.entries, hits.scores.tolist())
 
 

@@ -118,6 +118,34 @@ def test_an_item_is_found_wherever_it_begins(spark):
     docs = documents(spark, [(n, f"{prose(n, n)} {item} {prose(-n, n % 7)}") for n in range(200)])
     benchmark = Benchmark(frame(spark, "item_id bigint, text string", [(None, item)]), min_score=1)
     assert drop_contaminated(docs, benchmark).isEmpty()
+    assert {row.leaks[0].bm25 for row in find_contamination(docs, benchmark).collect()} == {1}
+
+
+def test_parts_of_items_are_judged_as_by_comparing_every_pair(spark):
+    items = [prose(f"q{n}", size).split() for n, size in enumerate([12, 37, 64, 65, 96, 150] * 3)]
+    texts = []
+    for words in items:
+        half = math.ceil(len(words) / 2)
+        parts = [words[at : at + size] for size in (half - 1, half) for at in range(0, half, 2)]
+        parts.append([*words[:5], "and", "so", "on", *words[5 - half :]][:64])
+        for part in parts:
+            texts.append([*prose(len(texts), len(texts) % 150).split(), *part, "end"])
+
+    def runs(words):
+        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    expected, item_runs = set(), list(map(runs, items))
+    for doc_id, held in enumerate(map(set, map(runs, texts))):
+        for item_id, own in enumerate(item_runs):
+            covered = {at + step for at, run in enumerate(own) if run in held for step in range(5)}
+            if 2 * len(covered) >= len(items[item_id]):
+                expected.add((doc_id, item_id))
+
+    table = frame(spark, "item_id bigint, text string", list(enumerate(map(" ".join, items))))
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = find_contamination(docs, Benchmark(table)).collect()
+    leaks = {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
+    assert len(leaks) == len(expected) > 0 and leaks == expected
 
 
 def test_no_items_and_no_rows(spark):
