@@ -3,12 +3,16 @@
 It holds ``documents``, ``labels``, ``benchmark`` and ``pages``, each as ``<table>.parquet``.
 """
 
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.decontamination import Benchmark, find_contamination
 from pricewright.llm.encoding import Encoding, tokenizer_file
 from pricewright.llm.exact_dedup import exact_duplicates
+from pricewright.llm.frames import text_of
 from pricewright.llm.html_extraction import extract_main_text
 from pricewright.llm.licenses import scan_licenses
 from pricewright.llm.mixing import Mix, cyclic_weights, plan_mix
@@ -22,7 +26,7 @@ from pricewright.llm.url_filter import (
     fit_url_model,
     judge_urls,
     label_by_host_words,
-    word_costs,
+    word_cost_table,
 )
 from pricewright.session import new_workspace
 
@@ -36,6 +40,9 @@ URL_RULES = (
 )
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
+# Scripts, styles, comments and tags: the parts of a page that hold none of its words.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^<>]*+>"
+
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with the same text."""
@@ -74,11 +81,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed.
 
-    The pages have no labels. Their titles give the vocabulary, and the classifier learns from the
-    hosts in which segmentation finds a listed word.
+    The pages have no labels. All their text gives the vocabulary, and the classifier learns from
+    the hosts in which segmentation finds a listed word.
     """
+
+    @F.arrow_udf("string")
+    def decoded(texts: pa.Array) -> pa.Array:
+        return pa.array((unescape(text.as_py()) for text in texts), pa.string(), size=len(texts))
+
     pages = read_table(spark, data_dir, "pages")
-    costs = word_costs(pages, F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1))
+    costs = word_cost_table(pages, decoded(F.regexp_replace(text_of("html"), _MARKUP, " ")))
     return judge_urls(pages, fit_url_model(label_by_host_words(pages, costs), costs), URL_RULES)
 
 

@@ -9,7 +9,6 @@ import math
 import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -17,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import text_of
+from pricewright.session import Scratch, local_table, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -41,6 +41,9 @@ _LONGEST_WORD = 24
 _LETTERS = re.compile(r"[^\W\d_]+")
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# A table of each ``word`` with its ``cost``, or a few of them by word.
+Costs = DataFrame | Mapping[str, float]
+
 
 class Rule(NamedTuple):
     """A verdict for a host and its subdomains, where the path starts with the rule's."""
@@ -54,23 +57,20 @@ class Rule(NamedTuple):
 class UrlModel:
     """The cost of each word, and the log odds of blocking: at the outset and for each feature."""
 
-    costs: Broadcast
+    costs: Costs
     prior: float
     weights: Broadcast
 
-    def judge(self, host: Column, path: Column) -> Column:
-        """A struct of the ``host_words`` and the ``block_probability``."""
-        costs, prior, weights = self.costs, self.prior, self.weights
+    def block_probability(self, host_words: Column, path: Column) -> Column:
+        prior, weights = self.prior, self.weights
 
-        @F.arrow_udf("host_words array<string>, block_probability double")
-        def judge_by_words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-            words = _segment_hosts(hosts, costs.value)
-            features = map(_features, words, paths.to_pylist())
+        @F.arrow_udf("double")
+        def judge_by_words(words: pa.Array, paths: pa.Array) -> pa.Array:
+            features = map(_features, words.to_pylist(), paths.to_pylist())
             odds = np.array([prior + weights.value[own].sum() for own in features])
-            columns = pa.array(words, pa.list_(pa.string())), np.exp(-np.logaddexp(0, -odds))
-            return pa.StructArray.from_arrays(columns, ["host_words", "block_probability"])
+            return pa.array(np.exp(-np.logaddexp(0, -odds)), pa.float64())
 
-        return judge_by_words(host, path)
+        return judge_by_words(host_words, path)
 
 
 def host_of(url: str | Column) -> Column:
@@ -83,23 +83,34 @@ def path_of(url: str | Column) -> Column:
     return F.regexp_extract(text_of(url), "://[^/?#]*([^?#]*)", 1)
 
 
-def word_costs(
+def word_cost_table(
     texts: DataFrame,
     column: str | Column = "text",
     known_words: Collection[str] = BLOCKED_WORDS + WEB_WORDS,
-    max_words: int = 200_000,
-) -> dict[str, float]:
-    """Count the words of all texts, and return the negative log-probabilities of the commonest.
+) -> DataFrame:
+    """Return each ``word`` of all texts with its ``cost``, the negative log of its share.
 
-    Each of the ``known_words`` counts as at least one word in 10,000.
+    Each of the ``known_words`` counts as at least one word in 10,000. Runs of letters that are too
+    long for `segment` to try count only towards the total.
     """
+    spark = texts.sparkSession
     words = F.explode(F.regexp_extract_all(F.lower(text_of(column)), F.lit(r"\p{L}+"), 0))
-    short = texts.select(words.alias("word")).where(F.length("word") <= _LONGEST_WORD)
-    commonest = short.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_words)
-    counts = dict(zip(*commonest.toArrow().to_pydict().values()))
-    total = sum(counts.values())
-    costs = {word: math.log(total / count) for word, count in counts.items()}
-    return costs | {word: min(costs.get(word, math.inf), math.log(10_000)) for word in known_words}
+    short = F.when(F.length("word") <= _LONGEST_WORD, F.col("word")).alias("word")
+    known = _as_table(spark, dict.fromkeys(known_words, math.log(10_000)))
+    with Scratch(spark) as scratch:
+        counts = scratch.keep(texts.select(words.alias("word")).groupBy(short).count())
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        costs = counts.dropna().select("word", F.log(total / F.col("count")).alias("cost"))
+        return materialize(costs.union(known).groupBy("word").agg(F.min("cost").alias("cost")))
+
+
+def word_costs(
+    texts: DataFrame,
+    column: str | Column = "text",
+    known_words: Collection[str] = BLOCKED_WORDS + WEB_WORDS,
+) -> dict[str, float]:
+    """Collect the whole `word_cost_table`, to `segment` names outside Spark."""
+    return dict(word_cost_table(texts, column, known_words).collect())
 
 
 def segment(name: str, costs: Mapping[str, float]) -> list[str]:
@@ -123,25 +134,18 @@ def segment(name: str, costs: Mapping[str, float]) -> list[str]:
 
 def label_by_host_words(
     pages: DataFrame,
-    costs: Mapping[str, float],
+    costs: Costs,
     blocked_words: Collection[str] = BLOCKED_WORDS,
     url_column: str = "url",
 ) -> DataFrame:
     """Make training examples where no labels exist: ``blocked`` if the host has a listed word."""
-    shared, listed = pages.sparkSession.sparkContext.broadcast(dict(costs)), set(blocked_words)
-
-    @F.arrow_udf("boolean")
-    def has_listed_word(hosts: pa.Array) -> pa.Array:
-        marks = [not listed.isdisjoint(words) for words in _segment_hosts(hosts, shared.value)]
-        return pa.array(marks, pa.bool_())
+    urls = pages.select(F.col(url_column).alias("url"), host_of(url_column).alias("host"))
+    listed = F.lit(list(blocked_words)).cast("array<string>")
+    blocked = F.arrays_overlap("host_words", listed).alias("blocked")
+    return _with_host_words(urls, costs).select("url", blocked)
 
-    blocked = has_listed_word(host_of(url_column)).alias("blocked")
-    return pages.select(F.col(url_column).alias("url"), blocked)
 
-
-def fit_url_model(
-    examples: DataFrame, costs: Mapping[str, float], smoothing: float = 0.1
-) -> UrlModel:
+def fit_url_model(examples: DataFrame, costs: Costs, smoothing: float = 0.1) -> UrlModel:
     """Fit multinomial naive Bayes to all the rows of ``url`` and ``blocked``.
 
     Every feature gets ``smoothing`` occurrences more, divided between the classes by their sizes,
@@ -149,18 +153,19 @@ def fit_url_model(
     repeat of a row counts. Without a blocked example, the model blocks nothing.
     """
     context = examples.sparkSession.sparkContext
-    shared = context.broadcast(dict(costs))
 
     @F.arrow_udf("array<int>")
-    def features(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        own = map(_features, _segment_hosts(hosts, shared.value), paths.to_pylist())
+    def features(host_words: pa.Array, paths: pa.Array) -> pa.Array:
+        own = map(_features, host_words.to_pylist(), paths.to_pylist())
         # One feature beyond the others counts the examples themselves.
         return pa.array([[FEATURES, *each] for each in own], pa.list_(pa.int32()))
 
     blocked = F.col("blocked").cast("boolean")
-    feature = F.explode(features(host_of("url"), path_of("url"))).alias("feature")
+    urls = examples.select("url", "blocked", host_of("url").alias("host"))
+    feature = F.explode(features("host_words", path_of("url"))).alias("feature")
     table = (
-        examples.select(blocked, feature)
+        _with_host_words(urls, costs)
+        .select(blocked, feature)
         .groupBy("feature")
         .agg(F.count_if(~blocked).alias(ALLOW), F.count_if(blocked).alias(BLOCK))
         .toArrow()
@@ -171,10 +176,10 @@ def fit_url_model(
     totals = counts.sum(axis=1, keepdims=True)
     if not totals.all():
         prior = math.inf if blocked_rows > allowed_rows else -math.inf
-        return UrlModel(shared, prior, context.broadcast(np.zeros(FEATURES, np.float32)))
+        return UrlModel(costs, prior, context.broadcast(np.zeros(FEATURES, np.float32)))
     if_allowed, if_blocked = np.log(counts / totals + smoothing / totals.sum())
     weights = context.broadcast((if_blocked - if_allowed).astype(np.float32))
-    return UrlModel(shared, math.log(blocked_rows / allowed_rows), weights)
+    return UrlModel(costs, math.log(blocked_rows / allowed_rows), weights)
 
 
 def judge_urls(
@@ -207,15 +212,18 @@ def judge_urls(
         path_of(url_column).alias("path"),
     )
     ruled = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    judged = parts.withColumns({"ruled": ruled, "found": model.judge(host, path)})
-    learnt = F.when(F.col("found.block_probability") > threshold, BLOCK).otherwise(ALLOW)
+    judged = _with_host_words(parts, model.costs).withColumns(
+        {"ruled": ruled, "block_probability": model.block_probability(F.col("host_words"), path)}
+    )
+    learnt = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return judged.select(
         F.col("id").alias(id_column),
         host,
         path,
         F.col("ruled")[0].alias("rule"),
         F.coalesce(F.col("ruled")[1], learnt).alias("verdict"),
-        "found.*",
+        "host_words",
+        "block_probability",
     )
 
 
@@ -223,13 +231,52 @@ def _precedence(rule: Rule) -> tuple:
     return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
 
 
-def _segment_hosts(hosts: pa.Array, costs: Mapping[str, float]) -> list[list[str]]:
-    @cache
-    def split(name: str) -> list[str]:
-        return segment(name, costs)
+def _as_table(spark: SparkSession, costs: Costs) -> DataFrame:
+    if isinstance(costs, DataFrame):
+        return costs
+    records = [{"word": word, "cost": cost} for word, cost in costs.items()]
+    return local_table(spark, records, "word string, cost double")
+
+
+def _with_host_words(rows: DataFrame, costs: Costs) -> DataFrame:
+    """Add the ``host_words`` of each row's ``host``.
+
+    Each distinct host is split once, with the costs that a join finds for its substrings. So no
+    process needs to hold the vocabulary.
+    """
 
-    names = (_LETTERS.findall(host.lower()) for host in hosts.to_pylist())
-    return [[word for name in own for word in split(name)] for own in names]
+    @F.arrow_udf("array<string>")
+    def substrings(hosts: pa.Array) -> pa.Array:
+        return pa.array(map(_substrings, hosts.to_pylist()), pa.list_(pa.string()), size=len(hosts))
+
+    @F.arrow_udf("array<string>")
+    def likeliest_words(hosts: pa.Array, found: pa.Array) -> pa.Array:
+        words = []
+        for host, entries in zip(hosts.to_pylist(), found):
+            own = {entry["word"]: entry["cost"] for entry in entries.as_py() or ()}
+            words.append([word for name in _names(host) for word in segment(name, own)])
+        return pa.array(words, pa.list_(pa.string()))
+
+    with Scratch(rows.sparkSession) as scratch:
+        hosts = scratch.keep(rows.select("host").distinct())
+        found = (
+            hosts.select("host", F.explode_outer(substrings("host")).alias("word"))
+            .join(_as_table(rows.sparkSession, costs), "word")
+            .groupBy("host")
+            .agg(F.collect_list(F.struct("word", "cost")).alias("found"))
+        )
+        words = likeliest_words("host", "found").alias("host_words")
+        split = materialize(hosts.join(found, "host", "left").select("host", words))
+    return rows.join(split, "host", "left")
+
+
+def _names(host: str) -> list[str]:
+    return _LETTERS.findall(host.lower())
+
+
+def _substrings(host: str) -> list[str]:
+    longest = {name[at : at + _LONGEST_WORD] for name in _names(host) for at in range(len(name))}
+    return list({part[: last + 1] for part in longest for last in range(len(part))})
 
 
 def _features(host_words: list[str], path: str) -> list[int]:

@@ -38,6 +38,23 @@ def test_a_learnt_vocabulary_splits_names_but_not_words(spark):
     assert segment("essexdailynews", costs) == ["essex", "daily", "news"]
 
 
+def test_the_rarest_word_of_a_large_vocabulary_has_its_share_of_all_words(spark):
+    common = " ".join(map("".join, product("abcdefghijkl", repeat=5)))
+    costs = word_costs(frame(spark, "text string", [(common,), (common,), ("zebra",)]))
+    assert costs["zebra"] == pytest.approx(math.log(2 * 12**5 + 1))
+
+
+def test_the_query_splits_hosts_by_the_words_of_whole_pages(spark, tmp_path):
+    html = "<title>Ro</title><script>crossroads</script><p id=crossroads>Cross roads, caf&eacute;"
+    rows = [(1, "http://crossroadscafé.org", html), (2, "http://casino.org", None)]
+    frame(spark, f"{PAGES}, html string", rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path)).sort("page_id").collect()
+    assert [(row.host_words, row.verdict) for row in found] == [
+        (["cross", "roads", "café", "org"], "allow"),
+        (["casino", "org"], "block"),
+    ]
+
+
 def test_the_probability_is_that_of_multinomial_naive_bayes(spark):
     examples = {
         ("http://freecasino.test/win", True): "free casino test /win",
