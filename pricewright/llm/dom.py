@@ -9,6 +9,8 @@ from itertools import groupby
 from string import digits, punctuation
 from typing import NamedTuple
 
+from pricewright.llm.recursion import Recursion, unwind
+
 TEXT = "#text"
 
 # Elements that structure a page, that only separate its text blocks, that hold no content, and
@@ -71,7 +73,6 @@ _RUN_TOGETHER = re.compile(
     f"(?:{'|'.join(PLACES)})?({'|'.join(sorted(SURROUNDING_WORDS))})(?:{'|'.join(SHAPES)})?"
 )
 _ADVERT_BLOCKS = 3
-_MAX_DEPTH = 120
 _LONG_RUN = 8
 
 
@@ -119,8 +120,8 @@ def outline(html: str) -> Node:
             builder.open(tag.lower(), attributes)
     builder.add_text(html[position:])
     builder.end_block()
-    _prune(builder.root, False, _size(builder.root))
-    _drop_boxes(builder.root)
+    unwind(_prune(builder.root, False, _size(builder.root)))
+    unwind(_drop_boxes(builder.root))
     return builder.root
 
 
@@ -130,13 +131,14 @@ class _Open(NamedTuple):
     hidden: bool = False
     in_link: bool = False
     in_headline: bool = False
+    innermost_block: str = ""
 
 
 class _Builder:
     def __init__(self) -> None:
         self.root = Node("html")
         self._stack = [_Open("", self.root)]
-        self._too_deep = Counter()
+        self._open_tags = Counter()
         self._parts, self._linked = [], 0
 
     def add_text(self, text: str) -> None:
@@ -149,7 +151,7 @@ class _Builder:
             top = self._stack[-1]
             if not top.node.children or top.node.children[-1].tag != TEXT:
                 top.node.children.append(Node(TEXT))
-            is_paragraph = self._innermost_block() == "p"
+            is_paragraph = top.innermost_block == "p"
             block = Block(text, min(self._linked, len(text)), top.in_headline, is_paragraph)
             top.node.children[-1].blocks.append(block)
         self._parts, self._linked = [], 0
@@ -160,7 +162,7 @@ class _Builder:
             self.end_block()
         if tag in EMPTY or tag in ("html", "body") or not is_block and attributes.endswith("/"):
             return
-        while is_block and (ended := self._innermost_block()) in {"p", *_ENDS.get(tag, ())}:
+        while is_block and (ended := self._stack[-1].innermost_block) in {"p", *_ENDS.get(tag, ())}:
             self._pop_to(ended)
 
         name, surrounds, hidden = _describe(tag, attributes)
@@ -168,34 +170,27 @@ class _Builder:
         top = self._stack[-1]
         if not (is_block or hidden or tag == "a" or top.hidden and tag == top.tag):
             return
-        if len(self._stack) > _MAX_DEPTH:
-            self._too_deep[tag] += 1
-            return
         node = top.node
         if tag in CONTAINERS or is_block and (name or surrounds):
             top.node.children.append(node := Node(tag, name, surrounds))
         in_link = top.in_link or tag == "a" and "href" in attributes.lower()
         in_headline = top.in_headline or tag == "h1"
-        self._stack.append(_Open(tag, node, top.hidden or hidden, in_link, in_headline))
+        block = tag if is_block else top.innermost_block
+        self._stack.append(_Open(tag, node, top.hidden or hidden, in_link, in_headline, block))
+        self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in CONTAINERS or tag in PARAGRAPHS:
             self.end_block()
-        if self._too_deep[tag]:
-            self._too_deep[tag] -= 1
-        else:
-            self._pop_to(tag)
+        self._pop_to(tag)
 
     def _pop_to(self, tag: str) -> None:
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag == tag:
-                del self._stack[depth:]
+        while self._open_tags[tag]:
+            ended = self._stack.pop().tag
+            self._open_tags[ended] -= 1
+            if ended == tag:
                 return
 
-    def _innermost_block(self) -> str:
-        tags = (each.tag for each in reversed(self._stack))
-        return next((tag for tag in tags if tag in CONTAINERS or tag in PARAGRAPHS), "")
-
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """Return an element's name, whether it says that it surrounds the article, and if hidden."""
@@ -217,12 +212,12 @@ def _size(node: Node) -> int:
     return sum(len(block.text) - block.linked for block in node.all_blocks())
 
 
-def _prune(node: Node, in_article: bool, page_size: int) -> None:
+def _prune(node: Node, in_article: bool, page_size: int) -> Recursion[None]:
     """Drop surroundings and empty containers, and flatten long runs of like siblings."""
     kept = []
     for child in node.children:
         if not child.surrounds or _holds_article(child, in_article, page_size):
-            _prune(child, in_article or child.tag in ("article", "main"), page_size)
+            yield _prune(child, in_article or child.tag in ("article", "main"), page_size)
             if child.children or child.blocks:
                 kept.append(child)
     node.children = []
@@ -232,7 +227,7 @@ def _prune(node: Node, in_article: bool, page_size: int) -> None:
         node.children += run
 
 
-def _drop_boxes(node: Node, in_article: bool = False, after_prose: bool = False) -> bool:
+def _drop_boxes(node: Node, in_article: bool = False, after_prose: bool = False) -> Recursion[bool]:
     """Drop the captioned boxes and the articles within an article that follow some prose.
 
     Returns whether, by the end of the node, there has been prose since the last headline.
@@ -245,7 +240,7 @@ def _drop_boxes(node: Node, in_article: bool = False, after_prose: bool = False)
             kept.append(child)
             # An article counts its prose afresh.
             after_prose = after_prose and not is_article
-            after_prose = _drop_boxes(child, in_article or is_article, after_prose)
+            after_prose = yield _drop_boxes(child, in_article or is_article, after_prose)
     node.children = [child for child in kept if child.children or child.blocks]
     for block in node.blocks:
         after_prose = block.is_paragraph or after_prose and not block.is_headline

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched, chain, dropwhile, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pricewright.llm.arrays import slices
 from pricewright.llm.dom import TEXT, Node, outline
 from pricewright.llm.frames import broadcast_if_small, text_of
+from pricewright.llm.recursion import Recursion, unwind
 from pricewright.llm.url_filter import host_of
 from pricewright.session import materialize
 
@@ -34,8 +36,7 @@ DOMINANT_SHARE, MARKED_SHARE = 0.6, 0.3
 # The share by which a sidebar has more text in common with other pages than the article has.
 FIXTURE_SHARE = 0.5
 
-# Children are matched in windows of this many, which keeps very wide pages linear.
-_WINDOW = 48
+_CACHED_MATCHES = 1 << 18
 _PAGES_PER_BATCH = 200
 
 
@@ -110,26 +111,68 @@ def match_trees(slot: Slot | Node, node: Node) -> list[tuple[Slot | Node, Node]]
     """Return a largest set of pairs of like nodes that keeps both ancestry and sibling order."""
     if slot.label != node.label:
         return []
-    pairs = [(slot, node)]
-    for lefts, rights in zip(batched(slot.children, _WINDOW), batched(node.children, _WINDOW)):
-        # Each cell holds a number of pairs and a linked list of the matches that make it up.
-        above = [(0, None)] * (len(rights) + 1)
-        for left in lefts:
-            row = [(0, None)]
-            for column, right in enumerate(rights):
-                best = row[-1] if row[-1][0] > above[column + 1][0] else above[column + 1]
-                below = match_trees(left, right)
-                if above[column][0] + len(below) > best[0]:
-                    best = above[column][0] + len(below), (below, above[column][1])
-                row.append(best)
-            above = row
-        chain = above[-1][1]
-        while chain:
-            below, chain = chain
-            pairs += below
+    matcher, pairs, waiting = _Matcher(slot, node), [], [(slot, node)]
+    while waiting:
+        pairs.append(waiting.pop())
+        waiting += matcher.pair_children(*pairs[-1])
     return pairs
 
 
+class _Matcher:
+    """Simple tree matching of whole child lists. Subtrees of one shape are compared only once."""
+
+    def __init__(self, *trees: Slot | Node) -> None:
+        self._shapes, self._counts = {}, {}
+        nodes, numbers = list(trees), {}
+        for node in nodes:
+            nodes += node.children
+        for node in reversed(nodes):
+            shape = node.label, *map(self._shapes.get, node.children)
+            self._shapes[node] = numbers.setdefault(shape, len(numbers))
+
+    def pair_children(self, slot: Slot | Node, node: Node) -> list[tuple[Slot | Node, Node]]:
+        pairs = []
+        # Leading children of equal shape can find no better partners than each other.
+        for left, right in zip(slot.children, node.children):
+            if self._shapes[left] != self._shapes[right]:
+                break
+            pairs.append((left, right))
+        lefts, rights, trail = slot.children[len(pairs) :], node.children[len(pairs) :], []
+        if lefts and rights:
+            unwind(self._align(lefts, rights, trail))
+        end = len(rights)
+        for left, rises in reversed(trail):
+            over_above, over_before = np.unpackbits(rises, axis=1)[:, :end]
+            if end and over_above[-1]:
+                end = np.flatnonzero(over_before)[-1]
+                pairs.append((left, rights[end]))
+        return pairs
+
+    def _align(self, lefts: list, rights: list[Node], trail: list | None = None) -> Recursion[int]:
+        """Count the pairs of a largest matching. The ``trail`` gets where its table's rows rise."""
+        kinds, by_label = {}, {}
+        columns = np.array([kinds.setdefault(self._shapes[r], len(kinds)) for r in rights], int)
+        for kind, right in zip(columns.tolist(), rights):
+            by_label.setdefault(right.label, {})[kind] = right
+
+        above = np.zeros(len(rights) + 1, np.int32)
+        for left in (left for left in lefts if left.label in by_label):
+            gains, row = np.zeros(len(kinds), np.int32), above.copy()
+            for kind, right in by_label[left.label].items():
+                shapes = self._shapes[left], self._shapes[right]
+                below = self._counts.get(shapes) if left.children and right.children else 0
+                if below is None:
+                    if len(self._counts) >= _CACHED_MATCHES:
+                        self._counts.clear()
+                    below = self._counts[shapes] = yield self._align(left.children, right.children)
+                gains[kind] = 1 + below
+            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains[columns]), out=row[1:])
+            if trail is not None:
+                trail.append((left, np.packbits([row[1:] > above[1:], row[1:] > row[:-1]], axis=1)))
+            above = row
+        return int(above[-1])
+
+
 class Wrapper:
     """The merged tree of distinct pages of one site."""
 
@@ -138,8 +181,8 @@ class Wrapper:
         root = Slot(trees[0].label)
         for tree in trees:
             self._slots.update((node, slot) for slot, node in match_trees(root, tree))
-            self._absorb(tree)
-        self._judge(root)
+            unwind(self._absorb(tree))
+        unwind(self._judge(root))
 
     def extract(self, tree: Node) -> tuple[str, int]:
         """Return the main text of one of the pages, and how many of its blocks are template."""
@@ -153,7 +196,7 @@ class Wrapper:
         template = sum(b in self._slots[node].template for node in tree.walk() for b in node.blocks)
         return "\n".join(block.text for block in varying), template
 
-    def _absorb(self, node: Node) -> None:
+    def _absorb(self, node: Node) -> Recursion[None]:
         """Count a matched node, and give its unmatched children slots after their neighbours'."""
         slot = self._slots[node]
         slot.pages += 1
@@ -165,12 +208,12 @@ class Wrapper:
             else:
                 self._slots[child] = Slot(child.label)
                 added.setdefault(neighbour, []).append(self._slots[child])
-            self._absorb(child)
+            yield self._absorb(child)
         if added:
             merged = (each for old in slot.children for each in (old, *added.get(old, ())))
             slot.children = [*added.get(None, ()), *merged]
 
-    def _judge(self, slot: Slot) -> None:
+    def _judge(self, slot: Slot) -> Recursion[None]:
         sizes = {block: len(block.text) * pages for block, pages in slot.blocks.items()}
         needed = max(CONSTANT_SHARE * slot.pages, 2)
         constant = {block for block, pages in slot.blocks.items() if pages >= needed}
@@ -186,7 +229,7 @@ class Wrapper:
         entries = (b for b in body if not b.is_paragraph or len(b.text) < PROSE_CHARS)
         slot.is_menu = sum(b.linked * slot.blocks[b] for b in entries) > LINK_SHARE * varying
         for child in slot.children:
-            self._judge(child)
+            yield self._judge(child)
         slot.content = (0 if slot.is_menu else varying) + sum(c.content for c in slot.children)
         slot.size = sum(sizes.values()) + sum(child.size for child in slot.children)
         slot.common = common + sum(child.common for child in slot.children)

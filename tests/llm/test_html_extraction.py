@@ -59,6 +59,33 @@ def test_tree_matching_finds_a_largest_ordered_matching(one, other):
     assert len(match_trees(one, other)) == in_trees(one, other)
 
 
+def test_wide_child_lists_are_aligned_whole():
+    children = [Node("div", str(n)) for n in range(200)]
+    fewer = [Node(*child.label) for child in children[70:]]
+    pairs = match_trees(Node("html", children=children), Node("html", children=fewer))
+    assert len(pairs) == 1 + len(fewer) and all(a.label == b.label for a, b in pairs)
+
+
+def test_a_constant_box_stays_template_however_wide_the_wrapper_grows():
+    def page(name: str) -> str:
+        parts = (f"<h2 id={name}x{n}>{name} {n}</h2><p>{prose((name, n), 30)}" for n in "abcdefgh")
+        return f"<article>{''.join(parts)}<div class=box>Tell a friend about us.</div></article>"
+
+    for text in extracted(*map(page, "abcdefghijklmnop")):
+        assert "Tell a friend" not in text and len(text.splitlines()) == 16
+
+
+@pytest.mark.parametrize("depth", [3, 130, 3_000])
+def test_hidden_and_surrounding_elements_go_at_any_depth(depth):
+    def page(number: int) -> str:
+        title, *paragraphs = story(number)
+        return f"""{"<div>" * depth}<form><nav>Menu {number}</nav><h1>{title}</h1>
+            <div hidden><div>No</div>Never {number}</div><span class=ad>Buy {number}</span>
+            {"<div>" * number}<p>{"<p>".join(paragraphs)}<div class=advert>Sale {number}</div>"""
+
+    assert extracted(page(0), page(1)) == ["\n".join(story(n)) for n in range(2)]
+
+
 def test_the_template_is_learnt_from_the_other_pages_of_the_host(spark, small_pieces):
     pages = [(n, f"http://daily.test/{n}", unnamed_layout(n)) for n in range(60)]
     found = extract_main_text(documents(spark, pages, PAGES), cohort_pages=20).collect()
