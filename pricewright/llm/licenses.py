@@ -2,8 +2,9 @@
 
 A licence is rarely the whole document, so it is compared with passages. Sets of sizes a and b have
 a coefficient of t or more only if the smaller has at least t / (2 - t) of the size of the larger.
-That bound rules out every template that is too large for a stretch of licence-like words, and
-limits the passages that need to be tried for the others.
+That bound rules out every template that is too large for a text's licence-like words, and limits
+the passages that need to be tried for the others. Nor can a passage hold more than (2 - 2t) / t
+times a template's size in foreign bigrams, so a gap with more splits the text into stretches.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,8 +25,6 @@ THRESHOLD = 0.85
 # Spellings that count as the same word.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense"}
 
-# A stretch ends where this many bigrams in a row occur in no template.
-_MAX_GAP = 12
 _CELLS_AT_ONCE = 1 << 14
 _ROUNDING = 1e-9
 _MATCH = pa.struct(
@@ -96,57 +95,78 @@ class LicenseMatcher:
         bigrams = _bigrams(texts)
         numbers = find(self._vocabulary, bigrams.hashes)
         known = np.flatnonzero(numbers >= 0)
-        owners = np.searchsorted(bigrams.offsets, known, "right") - 1
-        begins = np.diff(known + owners * (_MAX_GAP + 1), prepend=-_MAX_GAP - 1) > _MAX_GAP
-        stretches = np.r_[np.flatnonzero(begins), len(known)]
+        bounds = np.searchsorted(known, bigrams.offsets)
 
         found = [[] for _ in range(len(texts))]
-        for stretch, template in self._candidates(numbers[known], np.diff(stretches)):
-            places = known[stretches[stretch] : stretches[stretch + 1]]
+        for text, template in self._candidates(numbers[known], np.diff(bounds)):
+            name, size = self._licenses[template], self._sizes[template]
+            places = known[bounds[text] : bounds[text + 1]]
             places = places[np.isin(numbers[places], self._sets[template])]
-            text = owners[stretches[stretch]]
-            for dice, first, last in self._passages(bigrams.hashes, places, self._sizes[template]):
-                at_word = int(first - bigrams.offsets[text])
-                found[text].append(Match(self._licenses[template], dice, at_word, last - first + 2))
+            for stretch in self._stretches(bigrams.hashes, places, size):
+                for dice, first, last in self._passages(bigrams.hashes, stretch, size):
+                    at_word = int(first - bigrams.offsets[text])
+                    found[text].append(Match(name, dice, at_word, last - first + 2))
         return [_without_overlaps(matches) for matches in found]
 
     def _candidates(self, numbers: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pair stretches with the templates of which they have enough distinct bigrams."""
+        """Pair texts with the templates of which they have enough distinct bigrams."""
         distinct = np.unique(owners_of(lengths) << 32 | numbers)
-        stretches, numbers = distinct >> 32, distinct & 0xFFFFFFFF
+        texts, numbers = distinct >> 32, distinct & 0xFFFFFFFF
         counts = np.diff(self._holder_offsets)[numbers]
         templates = self._holders[ranges(self._holder_offsets[numbers], counts)]
-        stretches = np.repeat(stretches, counts)
+        texts = np.repeat(texts, counts)
         least = self._size_ratio * self._sizes
-        fits = lengths[stretches] >= least[templates]
-        pairs, shared = np.unique(stretches[fits] << 32 | templates[fits], return_counts=True)
+        fits = lengths[texts] >= least[templates]
+        pairs, shared = np.unique(texts[fits] << 32 | templates[fits], return_counts=True)
         pairs = pairs[shared >= least[pairs & 0xFFFFFFFF]]
         return zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
 
+    def _stretches(self, hashes: np.ndarray, places: np.ndarray, size: int) -> list[np.ndarray]:
+        """Split the places of a template's bigrams at the gaps that no match can span."""
+        allowed = int(size * (2 - 2 * self._threshold) / self._threshold)
+
+        def is_too_varied(gap: np.ndarray) -> bool:
+            # The head of a long gap nearly always settles it.
+            return any(len(set(part.tolist())) > allowed for part in (gap[: 2 * allowed + 2], gap))
+
+        wide = np.flatnonzero(np.diff(places) - 1 > allowed) + 1
+        cuts = [at for at in wide if is_too_varied(hashes[places[at - 1] + 1 : places[at]])]
+        return [own for own in np.split(places, cuts) if len(own) >= self._size_ratio * size]
+
     def _passages(
         self, hashes: np.ndarray, places: np.ndarray, size: int
     ) -> Iterator[tuple[float, int, int]]:
         """Yield the best passage from each place of a template's bigram, if it is good enough."""
-        # Repeated bigrams do not make a passage's set larger, so its length needs its own bound.
-        reach = 2 * int(size / self._size_ratio)
-        ahead = np.searchsorted(places, places + reach) - np.arange(len(places))
         origin, stretch = int(places[0]), hashes[places[0] : places[-1] + 1]
-        starts = places[ahead >= self._size_ratio * size] - origin
         # One more cell, which is new to no passage, stands for all that lies past the stretch.
         previous = np.append(_previous_occurrences(stretch), len(stretch))
         wanted = np.zeros(len(previous), bool)
         wanted[places - origin] = True
+        is_last = wanted.copy()
+        is_last[previous[previous >= 0]] = False
+        ahead = is_last[::-1].cumsum()[::-1]
+        starts = np.flatnonzero(wanted & (ahead >= self._size_ratio * size))
 
-        steps = np.arange(min(reach, len(stretch)))
-        at_once = max(_CELLS_AT_ONCE // len(steps), 1)
-        for done in range(0, len(starts), at_once):
-            firsts = starts[done : done + at_once, None]
-            cells = np.minimum(firsts + steps, len(stretch))
-            new = previous[cells] < firsts
-            dice = 2 * (new & wanted[cells]).cumsum(axis=1) / (new.cumsum(axis=1) + size)
-            for row in np.flatnonzero(dice.max(axis=1) >= self._threshold):
-                first, length = origin + int(firsts[row, 0]), int(dice[row].argmax())
-                yield float(dice[row, length]), first, first + length
+        # Repeated bigrams do not make a passage's set larger, so its length has no bound. The reach
+        # doubles for the starts that the distinct bigrams ahead could still give a better match.
+        reach = 2 * int(size / self._size_ratio)
+        while len(starts):
+            steps, unsettled = np.arange(min(reach, len(stretch))), []
+            at_once = max(_CELLS_AT_ONCE // len(steps), 1)
+            for done in range(0, len(starts), at_once):
+                firsts = starts[done : done + at_once]
+                cells = np.minimum(firsts[:, None] + steps, len(stretch))
+                new = previous[cells] < firsts[:, None]
+                shared, distinct = (new & wanted[cells]).cumsum(axis=1), new.cumsum(axis=1)
+                dice = 2 * shared / (distinct + size)
+                best, foreign = dice.max(axis=1), distinct[:, -1] - shared[:, -1]
+                at_most = 2 * ahead[firsts] / (ahead[firsts] + foreign + size)
+                goes_on = (at_most > best) & (at_most >= self._threshold)
+                unsettled.append(firsts[goes_on])
+                for row in np.flatnonzero(~goes_on & (best >= self._threshold)):
+                    first = origin + int(firsts[row])
+                    yield float(best[row]), first, first + int(dice[row].argmax())
+            starts, reach = np.concatenate(unsettled), 2 * reach
 
 
 def _previous_occurrences(values: np.ndarray) -> np.ndarray:

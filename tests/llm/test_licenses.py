@@ -9,7 +9,16 @@ import pytest
 from pricewright.llm import queries
 from pricewright.llm.license_templates import WORDINGS, Template, default_templates
 from pricewright.llm.licenses import THRESHOLD, LicenseMatcher, scan_licenses
-from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, data_dir, documents, edited, prose, table
+from tests.llm.support import (
+    LONG_TEXT,
+    ODD_DOCUMENTS,
+    data_dir,
+    documents,
+    edited,
+    plain_words,
+    prose,
+    table,
+)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 0.9])
@@ -30,6 +39,20 @@ def test_pruning_never_loses_the_closest_passage(threshold):
         assert closest == pytest.approx(best if best >= threshold else 0)
 
 
+@pytest.mark.parametrize("words, repeats", [(11, 1), (45, 1), (49, 1), (50, 1), (60, 1), (3, 400)])
+def test_an_insertion_hides_a_licence_only_if_the_coefficient_is_too_low(words, repeats):
+    # The words put into the licence are made up for the test.
+    wording = plain_words(WORDINGS["MIT"])
+    text = [*wording[:80], *[f"x{n}" for n in range(words)] * repeats, *wording[80:]]
+    own, other = set(pairwise(wording)), set(pairwise(text))
+    dice = 2 * len(own & other) / (len(own) + len(other))
+
+    [found] = LicenseMatcher(default_templates(), THRESHOLD).scan(pa.array([" ".join(text)]))
+
+    expected = [("MIT", pytest.approx(dice), 0)] if dice >= THRESHOLD else []
+    assert [match[:3] for match in found] == expected
+
+
 def test_every_template_is_recognised_as_its_own_licence():
     templates = default_templates()
     texts = pa.array(f"{prose(1, 30)}\n{template.text}\n{prose(2, 30)}" for template in templates)
