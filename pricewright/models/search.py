@@ -1,7 +1,8 @@
 """Searching for the boosted-tree settings that are most accurate on a holdout.
 
 A fit passes over its rows once for each level of each tree, so passes are what a search costs.
-Trials that differ only in their number of trees therefore share one fit.
+Trials that differ only in their number of trees therefore share one fit, and many rows are
+counted by cell, once for all the fits.
 """
 
 import math
@@ -13,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pricewright.models.cells import WEIGHT, count_cells, quantile_bins, worth_counting
 from pricewright.models.trend import (
     DEFAULT_SEED,
     TreeSettings,
@@ -21,8 +23,9 @@ from pricewright.models.trend import (
     predict,
     score,
 )
+from pricewright.operators.features import FEATURES
 from pricewright.operators.splits import IS_TEST, IS_TRAIN
-from pricewright.session import side_by_side
+from pricewright.session import materialize, side_by_side
 
 # Each running MLlib fit keeps its own binned copy of the training rows.
 FITS_AT_ONCE = 5
@@ -135,8 +138,8 @@ class Holdout:
     def __init__(
         self, split_rows: DataFrame, seed: int = DEFAULT_SEED, stop_early: bool = False
     ) -> None:
-        self._train, self._test = split_rows.where(IS_TRAIN), split_rows.where(IS_TEST)
-        self._seed, self._stop_on = seed, self._test if stop_early else None
+        self._rows, self._seed, self._stop_early = split_rows, seed, stop_early
+        self._inputs: dict[int, tuple[DataFrame, Sequence[str], str | None]] = {}
 
     def run_trials(
         self,
@@ -150,25 +153,37 @@ class Holdout:
         sharing = defaultdict(list)
         for number, settings in planned.items():
             sharing[replace(settings, n_estimators=0)].append(number)
+            if settings.max_bins not in self._inputs:
+                self._inputs[settings.max_bins] = self._prepare(settings.max_bins)
 
         def longest(numbers: list[int]) -> TreeSettings:
             return max((planned[number] for number in numbers), key=lambda each: each.passes)
 
         def run(numbers: list[int]) -> list[Trial]:
-            options = {"seed": self._seed, "stop_on": self._stop_on}
-            whole, trials = fit_trend_model(self._train, longest(numbers), **options), []
+            settings, trials = longest(numbers), []
+            rows, features, weight = self._inputs[settings.max_bins]
+            train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
+            stop_on = test if self._stop_early else None
+            whole = fit_trend_model(train, settings, features, self._seed, stop_on, weight)
             for number in numbers:
                 model = first_trees(whole, planned[number].n_estimators)
-                accuracy, trees = score(predict(model, self._test)).accuracy, model.stages[-1]
+                accuracy, trees = score(predict(model, test), weight).accuracy, model.stages[-1]
                 trials.append(Trial(number, planned[number], accuracy, trees.getNumTrees))
             on_scored(trials)
             return trials
 
         # The longest fits start first, so that none of them is left to run alone at the end.
         fits = sorted(sharing.values(), key=lambda numbers: -longest(numbers).passes)
-        done = side_by_side(self._train.sparkSession, [partial(run, f) for f in fits], FITS_AT_ONCE)
+        done = side_by_side(self._rows.sparkSession, [partial(run, f) for f in fits], FITS_AT_ONCE)
         return sorted((trial for trials in done for trial in trials), key=lambda t: t.number)
 
+    def _prepare(self, max_bins: int) -> tuple[DataFrame, Sequence[str], str | None]:
+        """The rows or their cells, with features and weight. Only training rows place the bins."""
+        if not worth_counting(self._rows.where(IS_TRAIN)):
+            return self._rows, FEATURES, None
+        bins = quantile_bins(self._rows.where(IS_TRAIN), FEATURES, max_bins, self._seed)
+        return materialize(count_cells(self._rows, bins, "split")), bins.getOutputCols(), WEIGHT
+
 
 def adaptive_search(
     holdout: Holdout,

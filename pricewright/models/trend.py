@@ -4,6 +4,7 @@ MLlib fits it at every size, so the training rows never leave the executors. A m
 pipeline that holds the names of its features, so column order never matters when it is applied.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from pricewright.session import shared_folder
 
 DEFAULT_SEED = 42
 
+# With fewer weighted rows than this, starting a task costs more than its share of a pass.
+CELLS_PER_TASK = 64_000
+
 # What a prediction of 1 and of 0 is called in an answer.
 TREND_UP, TREND_DOWN = "Trend Up", "Trend Down"
 
@@ -63,10 +67,12 @@ def fit_trend_model(
     features: Sequence[str] = FEATURES,
     seed: int = DEFAULT_SEED,
     stop_on: DataFrame | None = None,
+    weight: str | None = None,
 ) -> PipelineModel:
     """Fit boosted trees with logistic loss to ``target``, on all the rows.
 
     Given rows to ``stop_on``, the fit ends early, before the first tree that raises their loss.
+    The column ``weight`` says how many rows each one stands for; a tree samples them together.
     """
     if rows.isEmpty():
         raise NoTrainingRowsError("No series is long enough to give a row to train on.")
@@ -86,12 +92,19 @@ def fit_trend_model(
         seed=seed,
     )
     trees.setProbabilityCol("_probability").setRawPredictionCol("")
-    inputs = rows.select(*features, "target", F.lit(False).alias("_watched"))
+    columns = [*features, "target"]
+    if weight:
+        columns.append(weight)
+        trees.setWeightCol(weight)
+    inputs = rows.select(*columns, F.lit(False).alias("_watched"))
     if stop_on is not None:
-        inputs = inputs.union(stop_on.select(*features, "target", F.lit(True)))
+        inputs = inputs.union(stop_on.select(*columns, F.lit(True)))
         trees.setParams(validationIndicatorCol="_watched", validationTol=0.0)
     # Every pass starts a task for each partition and waits for the slowest, so even them out.
-    even = inputs.hint("rebalance", *features).sortWithinPartitions(*inputs.columns)
+    even = inputs.hint("rebalance", *features)
+    if weight:
+        even = inputs.repartition(math.ceil(inputs.count() / CELLS_PER_TASK), *features)
+    even = even.sortWithinPartitions(*inputs.columns)
     return PipelineModel([assembler, trees.fit(assembler.transform(even))])
 
 
@@ -125,7 +138,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def score(predictions: DataFrame) -> Row:
-    """Return the number of ``rows`` and the ``accuracy``: the share predicted right, if any."""
-    share_right = "avg(double(prediction = target)) AS accuracy"
-    return predictions.selectExpr("count(*) AS rows", share_right).collect()[0]
+def score(predictions: DataFrame, weight: str | None = None) -> Row:
+    """Return the number of ``rows`` and the ``accuracy``: the share predicted right, if any.
+
+    The column ``weight`` says how many rows each one stands for.
+    """
+    count, right = F.col(weight) if weight else F.lit(1), F.expr("int(prediction = target)")
+    return predictions.agg(
+        F.coalesce(F.sum(count), F.lit(0)).alias("rows"),
+        (F.sum(count * right) / F.sum(F.when(right.isNotNull(), count))).alias("accuracy"),
+    ).collect()[0]
