@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import all_finite
+from pricewright.models.cells import WEIGHT, count_cells, quantile_bins, worth_counting
 from pricewright.operators.features import FEATURES
-from pricewright.session import shared_folder
+from pricewright.session import Scratch, shared_folder
 
 DEFAULT_SEED = 42
 
@@ -73,9 +74,17 @@ def fit_trend_model(
 
     Given rows to ``stop_on``, the fit ends early, before the first tree that raises their loss.
     The column ``weight`` says how many rows each one stands for; a tree samples them together.
+    Many rows without a weight are counted by cell first, and the model then starts with its bins.
     """
     if rows.isEmpty():
         raise NoTrainingRowsError("No series is long enough to give a row to train on.")
+    if not weight and worth_counting(rows):
+        bins = quantile_bins(rows, features, settings.max_bins, seed)
+        with Scratch(rows.sparkSession) as scratch:
+            cells = scratch.keep(count_cells(rows, bins))
+            watched = None if stop_on is None else scratch.keep(count_cells(stop_on, bins))
+            fitted = fit_trend_model(cells, settings, bins.getOutputCols(), seed, watched, WEIGHT)
+        return PipelineModel([bins, *fitted.stages])
     # MLlib cuts the lineage of a long fit only once the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_inputs", handleInvalid="keep")
@@ -110,14 +119,14 @@ def fit_trend_model(
 
 def first_trees(model: PipelineModel, count: int) -> PipelineModel:
     """Return the model as it stood after ``count`` trees, which is what a shorter fit gives."""
-    assembler, ensemble = model.stages
+    *preparation, ensemble = model.stages
     if count >= ensemble.getNumTrees:
         return model
     # MLlib offers the constructor of an ensemble to Java and Scala only.
     jvm, whole = SparkSession.active()._jvm, ensemble._java_obj
     parts = whole.trees()[:count], whole.treeWeights()[:count]
     shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), *parts)
-    return PipelineModel([assembler, ensemble._copyValues(GBTClassificationModel(shorter))])
+    return PipelineModel([*preparation, ensemble._copyValues(GBTClassificationModel(shorter))])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

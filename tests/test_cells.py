@@ -1,6 +1,7 @@
 """Fitting on rows that are counted by cell."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from pricewright.models import cells, search, trend
 from pricewright.models.trend import TreeSettings
 from pricewright.operators.features import FEATURES
 from pricewright.session import materialize
+from tests.support.snapshot import assert_same_rows, rows_of
 
 ROWS = 6000
 MOST_CELLS = 3 * 8 * 4 * 2
@@ -58,3 +60,17 @@ def test_bins_are_even_count_every_row_and_ignore_partitions(spark):
     sizes = [cell[cells.WEIGHT] for cell in cells.count_cells(made, bins).collect()]
     assert bins.getSplitsArray() == again.getSplitsArray()
     assert sum(sizes) == 60_000 and sizes == pytest.approx([7500] * 8, rel=0.1)
+
+
+def test_a_saved_fit_on_cells_predicts_like_a_fit_on_rows(rows, task_sizes, monkeypatch, tmp_path):
+    on_rows = trend.fit_trend_model(rows, TreeSettings(3, 3))
+    monkeypatch.setattr(cells, "FEW_ROWS", 1000)
+    longer = trend.fit_trend_model(rows, TreeSettings(4, 3))
+    trend.first_trees(longer, 3).save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+
+    asked = rows.where("id < 300").withColumn(
+        "low", F.expr("decode(id, 0, NULL, 1, double('nan'), 2, double('inf'), low)")
+    )
+    assert sum(task_sizes[0]) == ROWS and sum(task_sizes[1]) <= MOST_CELLS
+    assert_same_rows(*(rows_of(trend.predict(m, asked).drop("low")) for m in (loaded, on_rows)))
