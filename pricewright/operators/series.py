@@ -17,7 +17,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricewright.session import checkpoint
+from pricewright.session import checkpoint, materialize
 
 BLOCK = "_block"
 RANGE = "_range"
@@ -119,6 +119,27 @@ def over_series(rows: DataFrame, series: Series, **functions: SeriesFunction) ->
     )
 
 
+def row_at(rows: DataFrame, series: Series, place: Callable[[Column], Column]) -> DataFrame:
+    """Keep one row of each series: that whose `position` is the ``place`` for its `length`.
+
+    The sizes of the blocks tell which one holds that row, so no other block's rows are sorted.
+    """
+    blocked, size = rows.withColumn(BLOCK, series.block_of_row), F.col("_size")
+    total, before = (step.carry(size, series.across_blocks) for step in (length(), position()))
+    holders = (
+        blocked.groupBy(*series.block_key)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_wanted", place(total) - before + 1)
+        .where("_wanted BETWEEN 1 AND _size")
+    )
+    return (
+        blocked.join(materialize(holders), series.block_key)
+        .withColumn("_number", F.row_number().over(series.within_block))
+        .where("_number = _wanted")
+        .select(*rows.columns)
+    )
+
+
 def position() -> SeriesFunction:
     """The number of earlier rows in the series."""
     return sum_before(F.lit(1))

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.series import Series, length, over_series, position
+from pricewright.operators.series import Series, length, over_series, position, row_at
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
@@ -23,6 +23,16 @@ def chronological_split(rows: DataFrame, series: Series, test_share: float = 0.2
     return _with_place(rows, series, "split", f"if({is_test}, 'test', 'train')")
 
 
+def first_test_rows(rows: DataFrame, series: Series, test_share: float = 0.2) -> DataFrame:
+    """Keep the row of each series with which the test rows of `chronological_split` begin."""
+    trained = 1 - _exact(test_share)
+
+    def training_rows(count: Column) -> Column:
+        return F.call_function("div", count * trained.numerator, F.lit(trained.denominator))
+
+    return row_at(rows, series, training_rows)
+
+
 def chronological_parts(rows: DataFrame, series: Series, parts: int) -> DataFrame:
     """Add ``part``, from 0, which cuts each series into that many even stretches of rows."""
     return _with_place(rows, series, "part", f"int({parts} * _position div _length)")

@@ -49,10 +49,12 @@ def update_indicators(
     and earlier partitions are not rewritten. Versions may come in any order, and applying them
     again changes nothing.
     """
-    if table.is_empty():
-        table.rewrite(complete(continue_series(table.read(), current_bars(versions))))
-        return
+    # The current bars are kept, because `continue_series` goes through them three times.
     with Scratch(versions.sparkSession) as scratch:
+        if table.is_empty():
+            bars = scratch.keep(current_bars(versions))
+            table.rewrite(complete(continue_series(table.read(), bars)))
+            return
         earliest = versions.groupBy("symbol").agg(F.min("open_time").alias("open_time"))
         earliest, touched = table.stage(earliest, scratch)
         if not touched:
@@ -61,7 +63,7 @@ def update_indicators(
         _, later = table.split_at(touched)
         affected = table.read(later).join(changes, "symbol")
         affected = affected.where("open_time >= changed_from").select(*versions.columns)
-        bars = current_bars(affected.union(versions)).withColumn("age", F.lit(0))
+        bars = scratch.keep(current_bars(affected.union(versions))).withColumn("age", F.lit(0))
         recomputed = continue_series(_lead_in(table, changes, touched, scratch), bars)
         table.upsert(complete(recomputed.where("age = 0")), BAR_KEY)
 

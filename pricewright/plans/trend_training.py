@@ -33,7 +33,9 @@ from pricewright.operators.splits import (
     IS_TRAIN,
     chronological_parts,
     chronological_split,
+    first_test_rows,
 )
+from pricewright.schemas import BAR_KEY
 from pricewright.session import Scratch, local_table, materialize, side_by_side
 
 log = logging.getLogger(__name__)
@@ -60,9 +62,12 @@ FULL_STUDY = Study()
 
 def split_features(bars: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Return the feature rows of current bars with their time-ordered ``split``."""
-    tested = split_feature_keys(bars, test_share).where(IS_TEST)
-    cuts = tested.groupBy("symbol").agg(F.min("open_time").alias("cut"))
-    rows = look_up(feature_rows(bars), cuts, ["symbol"])
+    rows = feature_rows(bars)
+    with Scratch(bars.sparkSession) as scratch:
+        firsts = first_test_rows(scratch.keep(rows.select(*BAR_KEY)), BAR_SERIES, test_share)
+        # Knowing how few the cuts are, Spark does not shuffle the feature rows to meet them.
+        cuts = materialize(firsts.withColumnRenamed("open_time", "cut"))
+    rows = look_up(rows, cuts, ["symbol"])
     return rows.selectExpr("* EXCEPT (cut)", "if(open_time >= cut, 'test', 'train') AS split")
 
 

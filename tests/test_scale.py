@@ -15,7 +15,7 @@ from pricewright.operators.price_merge import (
     preview_merge,
 )
 from pricewright.plans.tables import CITY_PRICES
-from pricewright.plans.trend_training import split_features
+from pricewright.plans.trend_training import split_feature_keys, split_features
 from pricewright.queries import bars, bulletins, reports, runs
 from pricewright.queries.snapshot import load_bars
 from tests.support.odd_rows import NOON
@@ -117,3 +117,21 @@ def test_a_hot_day_is_written_by_several_tasks(hot, store):
     store.table(CITY_PRICES).append(hot)
     files = store.read(CITY_PRICES).inputFiles()
     assert len(files) > 1 and {Path(file).parent.name for file in files} == {"day=20250704"}
+
+
+@pytest.fixture
+def many_bars(spark):
+    """Hourly bars of 40 symbols, with histories of 1 to 79 bars."""
+    return spark.range(1600, numPartitions=2).selectExpr(
+        "string(int(sqrt(id))) AS symbol",
+        "timestamp_seconds(id * 3600) AS open_time",
+        *(f"double(id % 7) AS {name}" for name in ("open", "high", "low", "close")),
+        "if(id % 13 = 0, NULL, 1D) AS volume",
+    )
+
+
+@pytest.mark.parametrize("test_share", [0.2, 0.7])
+def test_feature_rows_are_split_without_being_shuffled(many_bars, test_share):
+    split, keys = split_features(many_bars, test_share), split_feature_keys(many_bars, test_share)
+    assert "hashpartitioning" not in executed_plan(split)
+    assert sorted(split.select(*keys.columns).collect()) == sorted(keys.collect())
