@@ -2,7 +2,6 @@
 
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +54,12 @@ def _records(envelope: Column, record_tag: str) -> Column:
 
     ``from_xml`` needs to know the path to the records and accepts text after the document, and
     ``xpath`` fails the job on one bad document. So each envelope goes through expat instead.
+    Without Arrow a worker holds a hundred envelopes at a time, and not thousands.
     """
-    arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in RECORD_COLUMNS]))
 
-    @F.arrow_udf(RECORDS_SCHEMA)
-    def read_records(envelopes: pa.Array) -> pa.Array:
-        records = (_read_envelope(text.as_py(), record_tag) for text in envelopes)
-        return pa.array(records, arrow_type)
+    @F.udf(RECORDS_SCHEMA, useArrow=False)
+    def read_records(text: str | None) -> list[tuple[str | None, ...]] | None:
+        return _read_envelope(text, record_tag)
 
     return read_records(envelope)
 

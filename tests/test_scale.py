@@ -18,6 +18,7 @@ from pricewright.plans.tables import CITY_PRICES
 from pricewright.plans.trend_training import split_feature_keys, split_features
 from pricewright.queries import bars, bulletins, reports, runs
 from pricewright.queries.snapshot import load_bars
+from pricewright.sources.price_xml import flatten_responses
 from tests.support.odd_rows import NOON
 
 ROWS = 30_000
@@ -135,3 +136,15 @@ def test_feature_rows_are_split_without_being_shuffled(many_bars, test_share):
     split, keys = split_features(many_bars, test_share), split_feature_keys(many_bars, test_share)
     assert "hashpartitioning" not in executed_plan(split)
     assert sorted(split.select(*keys.columns).collect()) == sorted(keys.collect())
+
+
+def test_responses_reach_their_parser_in_small_batches(spark):
+    # The responses are made up for the test.
+    responses = spark.range(250, numPartitions=1).selectExpr(
+        "id AS response_id",
+        "timestamp_seconds(id) AS fetched_at",
+        "concat('<a><return><codProducto>', id, '</codProducto></return></a>') AS envelope",
+    )
+    records = flatten_responses(responses)
+    assert re.findall(r"\w+EvalPython", executed_plan(records)) == ["BatchEvalPython"]
+    assert records.where("product_code = response_id").count() == 250
