@@ -11,6 +11,7 @@ from pricewright.operators.features import FEATURES, bar_indicators
 from pricewright.operators.keyed import look_up
 from pricewright.operators.sketches import value_ranges
 from pricewright.schemas import BAR_KEY
+from pricewright.session import materialize
 from pricewright.sources.requests import STATUSES
 
 # Two values of the RSI that are further apart than this many points count as different.
@@ -47,9 +48,14 @@ def judge_answers(answers: DataFrame, labels: DataFrame, training_keys: DataFram
     The ``outcome`` is 1 if that is above the close that was sent, and null while no bar follows.
     ``seen_in_training`` marks the bars that the model was fitted on, which flatter it.
     """
-    seen = training_keys.select(*BAR_KEY, F.lit(True).alias("seen"))
+    predicted = answers.where("prediction IS NOT NULL")
+    # Requests name few of the bars, so the others are dropped before the two histories are joined.
+    asked = materialize(predicted.select(*BAR_KEY).distinct().toDF("_symbol", "_open_time"))
+    is_asked = F.expr("open_time <=> _open_time AND symbol <=> _symbol")
+    labels, seen = (rows.join(asked, is_asked, "left_semi") for rows in (labels, training_keys))
+    seen = seen.select(*BAR_KEY, F.lit(True).alias("seen"))
     known = labels.select(*BAR_KEY, "next_close").join(seen, list(BAR_KEY), "left")
-    return look_up(answers.where("prediction IS NOT NULL"), known, BAR_KEY).selectExpr(
+    return look_up(predicted, known, BAR_KEY).selectExpr(
         "request_id",
         *BAR_KEY,
         "close",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.first_load import row_outcomes
 from pricewright.operators.keyed import assign_ids
+from pricewright.operators.monitoring import judge_answers
 from pricewright.operators.price_merge import (
     batch_records,
     merge_prices,
@@ -148,3 +149,14 @@ def test_responses_reach_their_parser_in_small_batches(spark):
     records = flatten_responses(responses)
     assert re.findall(r"\w+EvalPython", executed_plan(records)) == ["BatchEvalPython"]
     assert records.where("product_code = response_id").count() == 250
+
+
+def test_only_the_bars_that_were_asked_about_are_joined_to_the_answers(many_bars):
+    asked = many_bars.where("symbol = '2'")
+    answers = asked.selectExpr("*", "unix_seconds(open_time) AS request_id", "1 AS prediction")
+    labels = many_bars.withColumn("next_close", F.lit(4.5))
+    judged = judge_answers(answers, labels, many_bars.where("close > 4"))
+    assert executed_plan(judged).count("LeftSemi") == 2
+    assert sorted(judged.select("close", "correct", "seen_in_training").collect()) == [
+        (close, close < 4.5, close > 4) for close in (0, 1, 4, 5, 6)
+    ]
