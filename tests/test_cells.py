@@ -74,3 +74,12 @@ def test_a_saved_fit_on_cells_predicts_like_a_fit_on_rows(rows, task_sizes, monk
     )
     assert sum(task_sizes[0]) == ROWS and sum(task_sizes[1]) <= MOST_CELLS
     assert_same_rows(*(rows_of(trend.predict(m, asked).drop("low")) for m in (loaded, on_rows)))
+
+
+def test_tasks_stay_small_even_if_no_two_rows_share_a_cell(rows, task_sizes, monkeypatch):
+    monkeypatch.setattr(cells, "FEW_ROWS", 1000)
+    monkeypatch.setattr(trend, "CELLS_PER_TASK", 500)
+    unlike = rows.withColumns({name: F.hash("id", F.lit(name)).cast("double") for name in FEATURES})
+    for count in (ROWS // 4, ROWS):
+        trend.fit_trend_model(unlike.where(F.col("id") < count), TreeSettings(1, 1))
+        assert sum(task_sizes[-1]) == count and max(task_sizes[-1]) < 600
