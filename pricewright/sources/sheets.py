@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +24,11 @@ def decode_text_export(content: Column) -> Column:
 
 
 def decode_workbook(content: Column) -> Column:
-    """Decode the first sheet of a binary ``.xls`` workbook."""
+    """Decode the first sheet of a binary ``.xls`` workbook.
 
-    @F.arrow_udf("array<array<string>>")
-    def first_sheets(workbooks: pa.Array) -> pa.Array:
-        grids = (xls.read_first_sheet(workbook.as_py()) for workbook in workbooks)
-        return pa.array(grids, pa.list_(pa.list_(pa.string())))
-
-    return first_sheets(content)
+    Without Arrow a worker holds a hundred workbooks at a time, and not thousands.
+    """
+    return F.udf(xls.read_first_sheet, "array<array<string>>", useArrow=False)(content)
 
 
 def decode_workbook_or_export(content: Column) -> Column:

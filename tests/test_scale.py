@@ -20,6 +20,7 @@ from pricewright.plans.trend_training import split_feature_keys, split_features
 from pricewright.queries import bars, bulletins, reports, runs
 from pricewright.queries.snapshot import load_bars
 from pricewright.sources.price_xml import flatten_responses
+from pricewright.sources.sheets import decode_sheets, decode_workbook, sheet_cells
 from tests.support.odd_rows import NOON
 
 ROWS = 30_000
@@ -160,3 +161,11 @@ def test_only_the_bars_that_were_asked_about_are_joined_to_the_answers(many_bars
     assert sorted(judged.select("close", "correct", "seen_in_training").collect()) == [
         (close, close < 4.5, close > 4) for close in (0, 1, 4, 5, 6)
     ]
+
+
+def test_workbooks_reach_their_parser_in_small_batches(spark):
+    # The damaged files are made up for the test.
+    files = spark.range(250).selectExpr("string(id) AS file_name", "unhex(hex(id)) AS content")
+    cells = sheet_cells(decode_sheets(files, decode_workbook))
+    assert re.findall(r"\w+EvalPython", executed_plan(cells)) == ["BatchEvalPython"]
+    assert cells.where("error = 'undecodable'").count() == 250
